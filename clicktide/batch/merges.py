@@ -1,7 +1,7 @@
 """Stored results that new and late events bring up to date.
 
-A merge reads only the days that its events touch and writes only what changes. Merging the same events again changes
-nothing, so a merge that failed half-way is simply run again.
+``build`` writes the result of an archive, once. ``merge`` then recomputes only what its events touch and writes only
+what changes. Merging the same events again changes nothing, so a merge that failed half-way is simply run again.
 """
 
 from __future__ import annotations
@@ -25,12 +25,13 @@ TOPIC = "topic"
 class ClickTable:
     """Every click once, identified by ad, device and time, with its first ``arrival_ms`` and its ``origin``."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, archive: DataFrame) -> None:
+        self._archive = archive
         schema = "ad_id int, dev_id string, time_ms bigint, arrival_ms bigint, origin string"
         self._clicks = DistinctTable(path, schema, CLICK_FIELDS, "time_ms")
 
-    def build(self, archive: DataFrame) -> None:
-        self._insert(archive, ARCHIVE)
+    def build(self) -> None:
+        self._insert(self._archive, ARCHIVE)
 
     def merge(self, clicks: DataFrame) -> None:
         """Insert the clicks that the table lacks, and leave the others as they are."""
@@ -50,7 +51,8 @@ class ReachTable:
     Distinct counts cannot be added up, so the devices behind them are stored as well.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, archive: DataFrame) -> None:
+        self._archive = archive
         cell = "window_end_ms bigint, ad_id int"
         self._devices = DistinctTable(
             f"{path}/devices", f"{cell}, dev_id string, origin string", HOURLY_AD_REACH.member, WINDOW_END
@@ -59,9 +61,9 @@ class ReachTable:
             f"{path}/counts", f"{cell}, device_count bigint, added_devices bigint", HOURLY_AD_REACH.cell
         )
 
-    def build(self, archive: DataFrame) -> None:
-        self._devices.write(distinct_in_window(archive).withColumn("origin", F.lit(ARCHIVE)))
-        self._counts.reset(self._count(self._devices.read(archive.sparkSession)))
+    def build(self) -> None:
+        self._devices.write(distinct_in_window(self._archive).withColumn("origin", F.lit(ARCHIVE)))
+        self._counts.reset(self._count(self._devices.read(self._archive.sparkSession)))
 
     def merge(self, clicks: DataFrame) -> None:
         """Count in new clicks, however late they are."""

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicktide.functions.columns import as_column
+
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -25,10 +27,6 @@ _FIRST_STORAGE_DAY = -25_567
 _LAST_STORAGE_DAY = 84_005
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def clamp(value: Column | str, low: int, high: int) -> Column:
     """``value`` held between the bounds; null stays null."""
     value = as_column(value)

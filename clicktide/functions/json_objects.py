@@ -1,64 +1,72 @@
 """The members of a JSON object, with their kinds and their exact text.
 
-``from_json`` alone loses three things that validation needs: it ignores text after the first object, it rewrites
-numbers (``1.50`` becomes ``1.5``), and it gives a nested object the same text as a string that looks like one.
-So strings and numbers get a one-letter tag before Spark parses the message, and an untagged end marker, which no
-message can imitate, proves that nothing followed the object.
+``from_json`` alone loses three things that validation needs. It ignores text after the first object, it rewrites
+numbers (``1.50`` becomes ``1.5``), and it gives a nested object the same text as a string that looks like one. Each
+is made up for by preparing the text before Spark parses it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true", "allowNonNumericNumbers": "false"}
 
 _STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_REWRITTEN_NUMBER = r"(?:-0|-?[0-9]++[.eE])"
 
-# The kind of a member's value, by the first character of its tagged text.
-_KINDS = {"s": "string", "n": "number", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+# The kind of a value by its first character, once strings are tagged. Anything else is a number.
+_KINDS = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
-def _up_to_value(start: str) -> str:
-    """Pattern for all text from the previous match to the next member value that begins with ``start``."""
-    return rf"""\G((?:[^"':]++|{_STRING}|:(?!\s*+{start}))*+:\s*+)"""
-
-
-def _tag_scalars(text: Column) -> Column:
-    string_value = _up_to_value("[\"']") + r"""(?:(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+'))"""
-    number_value = _up_to_value("[-0-9]") + f"({_NUMBER})"
-    return F.regexp_replace(F.regexp_replace(text, string_value, "$1$2$4s$3$5"), number_value, '$1"n$2"')
+def numbers_as_written(text: Column) -> Column:
+    """The JSON text with quotes around the member values that the parser would otherwise rewrite."""
+    quoted = F.regexp_replace(text, f"{_up_to_value(_REWRITTEN_NUMBER)}({_NUMBER})", '$1"$2"')
+    return F.when(text.rlike(rf":\s*+{_REWRITTEN_NUMBER}"), quoted).otherwise(text)
 
 
-def parse_object(text: Column) -> Column:
-    """The costly step, to be evaluated once per row; ``members`` reads its result."""
-    framed = F.concat(F.lit("["), _tag_scalars(text), F.lit(',{"":"end"}]'))
-    return F.from_json(framed, "array<map<string, string>>", _OPTIONS)
+def strings_tagged(text: Column) -> Column:
+    """The JSON text with an ``s`` at the start of every string value, so that ``kind_of`` can tell values apart."""
+    string_value = r"""(?:(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+'))"""
+    return F.regexp_replace(text, _up_to_value("[\"']") + string_value, "$1$2$4s$3$5")
 
 
-def members(parsed: Column) -> Column:
-    """Parallel arrays ``names`` and ``values``, last member first; null unless the text was exactly one object."""
-    first, marker = F.get(parsed, 0), F.get(parsed, 1)
-    is_one_object = (F.size(parsed) == 2) & first.isNotNull() & (marker[""] == "end")
-    names, values = F.reverse(F.map_keys(first)), F.reverse(F.map_values(first))
-    return F.when(is_one_object, F.struct(names.alias("names"), values.alias("values")))
+def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add a column of parallel ``names`` and ``values``, last member first; null unless ``text`` is just one object."""
+    # The text is parsed inside an array that ends with its own hash. That is found only if nothing came between.
+    seal = F.xxhash64("_text").cast("string")
+    framed = F.concat(F.lit("["), "_text", F.lit(',{"":"'), "_seal", F.lit('"}]'))
+    first, last = F.get("_parsed", 0), F.get("_parsed", 1)
+    is_one_object = (F.size("_parsed") == 2) & first.isNotNull() & (last[""] == F.col("_seal"))
+    members = F.struct(F.reverse(F.map_keys(first)).alias("names"), F.reverse(F.map_values(first)).alias("values"))
+    return (
+        rows.withColumn("_text", text)
+        .withColumn("_seal", seal)
+        .withColumn("_parsed", F.from_json(framed, "array<map<string, string>>", _OPTIONS))
+        .withColumn(name, F.when(is_one_object, members))
+        .drop("_text", "_seal", "_parsed")
+    )
 
 
-def member(found: Column, name: Column | str) -> Column:
-    """The tagged value of the last member called ``name``; null if there is none or it is JSON null."""
-    return F.get(found["values"], F.array_position(found["names"], name).cast("int") - 1)
+def member(members: Column, name: Column | str) -> Column:
+    """The text of the last member called ``name``; null if there is none or it is JSON null."""
+    return F.get(members["values"], F.array_position(members["names"], name).cast("int") - 1)
 
 
-def kind_of(value: Column) -> Column:
+def kind_of(tagged_value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    kind = F.when(value.isNull(), "null")
+    kind = F.when(tagged_value.isNull(), "null")
     for first_character, name in _KINDS.items():
-        kind = kind.when(value.startswith(first_character), name)
-    return kind
+        kind = kind.when(tagged_value.startswith(first_character), name)
+    return kind.otherwise("number")
 
 
-def scalar_text(value: Column) -> Column:
-    """A string's content, or a number or boolean as it was written; null for nulls, arrays and objects."""
-    tagged = value.startswith("s") | value.startswith("n")
-    return F.when(tagged, F.substr(value, F.lit(2))).when(value.isin("true", "false"), value)
+def looks_nested(value: Column) -> Column:
+    """Whether a value starts like an array or an object. Among tagged values, only those do."""
+    return value.startswith("[") | value.startswith("{")
+
+
+def _up_to_value(start: str) -> str:
+    """Pattern for all text from the previous match to the next member value that begins with ``start``."""
+    return rf"""\G((?:[^"':]++|{_STRING}|:(?!\s*+{start}))*+:\s*+)"""

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?[0-9]++(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
 
 
 def plain_integer(text: Column, data_type: str) -> Column:
     """An optional sign and ASCII digits as ``data_type``; null for anything else, or if the number does not fit."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    # The cast rejects everything else except padding, so a look at both ends replaces a regular expression.
+    unpadded = F.substring(text, 1, 1).between("+", "9") & F.substring(text, -1, 1).between("0", "9")
+    return F.when(unpadded, text.try_cast(data_type))
 
 
 def whole_number(text: Column) -> Column:

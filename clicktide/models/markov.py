@@ -16,7 +16,7 @@ from clicktide.functions.literals import array_literal
 from clicktide.session import materialize
 
 CORE_PAGES = 4_096
-TOLERANCE = 1e-13
+TOLERANCE = 1e-12
 
 
 def goal_probabilities(moves: DataFrame, page: str = "page", core_pages: int = CORE_PAGES) -> DataFrame:
@@ -24,11 +24,11 @@ def goal_probabilities(moves: DataFrame, page: str = "page", core_pages: int = C
     pages, steps = _chain(moves, page, core_pages)
     size, total = pages.agg(F.count("slot"), F.count("*")).first()
     within_core = F.col("slot").isNotNull() & F.col("next_slot").isNotNull()
-    core_steps = _dense(steps.where(within_core).select("slot", "next_slot", "chance"), (size, size))
+    visits = _expected_visits(_dense(steps.where(within_core).select("slot", "next_slot", "chance"), (size, size)))
 
     def with_core_solved(estimates: DataFrame) -> DataFrame:
         inflow = _dense(estimates.where(F.col("slot").isNotNull()).select("slot", "inflow"), (size,))
-        solved = array_literal(_solve(core_steps, inflow).tolist(), T.DoubleType())
+        solved = array_literal((visits @ inflow).tolist(), T.DoubleType())
         return estimates.withColumn("probability", F.coalesce(F.get(solved, "slot"), "inflow"))
 
     # A page's inflow is its chance of reaching the goal directly or by way of a step that the core does not cover.
@@ -49,7 +49,8 @@ def goal_probabilities(moves: DataFrame, page: str = "page", core_pages: int = C
         )
         (change,) = improved.agg(F.max("change")).first()
         estimates = with_core_solved(improved)
-    return estimates.select(F.col("state.page").alias(page), "events", F.least("probability", F.lit(1.0)).alias("probability"))
+    probability = F.least("probability", F.lit(1.0))
+    return estimates.select(F.col("state.page").alias(page), "events", probability.alias("probability"))
 
 
 def _chain(moves: DataFrame, page: str, core_pages: int) -> tuple[DataFrame, DataFrame]:
@@ -89,12 +90,10 @@ def _dense(entries: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     return result
 
 
-def _solve(steps: np.ndarray, inflow: np.ndarray) -> np.ndarray:
-    """Solve ``x = inflow + steps @ x``. Pages from which no inflow can be reached get exactly 0."""
-    live = frontier = inflow > 0
-    while frontier.any():
-        frontier = steps[:, frontier].any(axis=1) & ~live
-        live = live | frontier
-    result = np.zeros_like(inflow)
-    result[live] = np.linalg.solve(np.eye(live.sum()) - steps[np.ix_(live, live)], inflow[live])
-    return result.clip(0.0, 1.0)
+def _expected_visits(steps: np.ndarray) -> np.ndarray:
+    """``(I - steps)^-1``: how often a visitor who starts on one core page sees another before leaving the core.
+
+    The transpose is diagonally dominant by columns, so it is inverted without swapping rows. Entries for pages that
+    cannot reach each other then stay exactly 0.
+    """
+    return np.linalg.inv(np.eye(len(steps)) - steps.T).T

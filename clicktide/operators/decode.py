@@ -9,12 +9,15 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions import json_objects
+from clicktide.functions.columns import evaluate_once
 from clicktide.functions.numbers import plain_integer, whole_number
 
 OnError = Literal["keep", "fail"]
@@ -59,7 +62,7 @@ def decode_delimited(
 ) -> DataFrame:
     """Bind the parts of a line to ``fields`` by position. There is no quoting or trimming; extra parts are ignored."""
     value, parts = F.col("value"), F.col("_parts")
-    rows = _evaluate_once(messages, _parts=F.split(value, re.escape(delimiter), len(fields) + 1))
+    rows = messages.withColumn("_parts", F.split(value, re.escape(delimiter), len(fields) + 1))
     typed = {
         field.name: F.get(parts, i) if field.data_type == "string" else plain_integer(F.get(parts, i), field.data_type)
         for i, field in enumerate(fields)
@@ -67,7 +70,7 @@ def decode_delimited(
     error = F.when(value.isNull() | (value == ""), "empty").when(F.size(parts) < len(fields), "too_few_fields")
     for field in fields:
         error = error.when(F.col(field.name).isNull(), field.error)
-    return _judge(_evaluate_once(rows, **typed), fields, error, on_error).drop("_parts")
+    return _judge(rows.withColumns(typed), fields, error, on_error).drop("_parts")
 
 
 def decode_json(messages: DataFrame, fields: Sequence[Field], *, on_error: OnError = "keep") -> DataFrame:
@@ -79,23 +82,22 @@ def decode_json(messages: DataFrame, fields: Sequence[Field], *, on_error: OnErr
     """
     if any(field.data_type == "bigint" for field in fields):
         raise ValueError("JSON fields must be of type int or string")
-    rows = with_json_members(messages)
-    typed = {}
-    error = F.when(F.col("value").isNull() | (F.col("value") == ""), "empty")
-    error = error.when(F.col("members").isNull(), "not_one_object")
-    for field in fields:
-        given = json_objects.member(F.col("members"), field.name)
-        text = json_objects.scalar_text(given)
-        typed[field.name] = text if field.data_type == "string" else F.when(given.isNull(), "0").otherwise(text)
-        error = error.when(F.col(field.name).isNull() & given.isNotNull(), field.error)
-    numbers = {field.name: whole_number(F.col(field.name)) for field in fields if field.data_type == "int"}
-    return _judge(_evaluate_once(rows, **typed).withColumns(numbers), fields, error, on_error).drop("members")
-
-
-def with_json_members(messages: DataFrame) -> DataFrame:
-    """Add ``members``, to be read with ``functions.json_objects``. It is null unless the value is one object."""
-    parsed = _evaluate_once(messages, _parsed=json_objects.parse_object(F.col("value")))
-    return _evaluate_once(parsed, members=json_objects.members(F.col("_parsed"))).drop("_parsed")
+    value = F.col("value")
+    given = {field: F.col(f"_given_{field.name}") for field in fields}
+    rows = json_objects.with_members(messages, "_members", json_objects.numbers_as_written(value))
+    rows = rows.withColumns({f"_given_{f.name}": json_objects.member(F.col("_members"), f.name) for f in fields})
+    # Only the rare message with a field that starts like an array or object is parsed again, to see if it is one.
+    in_doubt = reduce(or_, map(json_objects.looks_nested, given.values()))
+    rows = json_objects.with_members(rows, "_tagged", F.when(in_doubt, json_objects.strings_tagged(value)))
+
+    typed = {field.name: text if field.data_type == "string" else whole_number(text) for field, text in given.items()}
+    error = F.when(value.isNull() | (value == ""), "empty").when(F.col("_members").isNull(), "not_one_object")
+    for field, text in given.items():
+        is_nested = json_objects.looks_nested(json_objects.member(F.col("_tagged"), field.name))
+        error = error.when(is_nested | (text.isNotNull() & F.col(field.name).isNull()), field.error)
+        if field.data_type == "int":
+            typed[field.name] = F.when(text.isNull(), 0).otherwise(typed[field.name])
+    return _judge(rows.withColumns(typed), fields, error, on_error).select(*messages.columns, *typed, "error")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -109,22 +111,13 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNotNull()).select(*kept)
 
 
-def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator.
-
-    Catalyst would copy a plain projection into every filter that it pushes past it, and parse each message many
-    times over. It cannot push a filter on a generator's output, while filters on other columns still reach the scan.
-    """
-    named = (column.alias(name) for name, column in columns.items())
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
-
-
 def _judge(rows: DataFrame, fields: Sequence[Field], error: Column, on_error: OnError) -> DataFrame:
-    rows = _evaluate_once(rows, error=error)
+    if on_error not in ("keep", "fail"):
+        raise ValueError(f"on_error must be 'keep' or 'fail', not {on_error!r}")
     valid = F.col("error").isNull()
+    outputs = {field.name: F.when(valid, F.col(field.name)) for field in fields}
+    decoded = evaluate_once(rows.withColumn("error", error), **outputs, error=F.col("error"))
     if on_error == "keep":
-        return rows.withColumns({field.name: F.when(valid, F.col(field.name)) for field in fields})
-    if on_error == "fail":
-        # A filter, unlike a column, runs whichever columns the caller goes on to use.
-        return rows.where(F.assert_true(valid, F.concat(F.lit("Invalid message: "), "error")).isNull())
-    raise ValueError(f"on_error must be 'keep' or 'fail', not {on_error!r}")
+        return decoded
+    # A filter, unlike a column, runs whichever columns the caller goes on to use.
+    return decoded.where(F.assert_true(valid, F.concat(F.lit("Invalid message: "), "error")).isNull())

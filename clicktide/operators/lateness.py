@@ -18,7 +18,7 @@ from clicktide.functions.epoch import EARLIEST_MS, MINUTE_MS, earlier, elapsed
 from clicktide.operators.distinct import HOURLY_AD_REACH, WINDOW_END, Reach, with_window_end
 from clicktide.operators.timeline import Timeline, max_before, min_after
 from clicktide.schemas import ARRIVAL_ORDER
-from clicktide.session import materialize
+from clicktide.session import broadcast_if_small, materialize
 
 DEFAULT_DELAY_MS = MINUTE_MS
 
@@ -50,9 +50,9 @@ def mark_late(
 def split_late(
     rows: DataFrame, reach: Reach = HOURLY_AD_REACH, delay_ms: int = DEFAULT_DELAY_MS
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows that are on time, and those that are late."""
-    marked = mark_late(rows, reach, delay_ms)
-    return marked.where(~F.col("late")).drop("late"), marked.where("late").drop("late")
+    """The rows that are on time, and those that are late. Cheaper than ``mark_late``: it shuffles and drops no row."""
+    judged = with_window_end(rows, reach).join(_closing_rows(rows, reach, [delay_ms]), WINDOW_END)
+    return judged.where(~_after_closing()).select(*rows.columns), judged.where(_after_closing()).select(*rows.columns)
 
 
 def late_by_slowest_shard(
@@ -86,76 +86,83 @@ def window_closings(rows: DataFrame, reach: Reach = HOURLY_AD_REACH, delay_ms: i
     ``closing_seq`` names that row and ``wait_ms`` is how long after the window's end it arrived. Both are null for a
     window that never closes.
     """
-
-    def first_open_window(watermark: Column) -> Column:
-        return reach.window.end(earlier(watermark, 1))
-
-    opens = first_open_window(earlier(reach.time, delay_ms))
-    closes_windows = F.coalesce(opens > first_open_window(F.col("watermark_ms")), F.lit(True))
-    # A row that closes windows is noted a second time, at the first window that it leaves open.
-    as_member = F.struct(F.col(WINDOW_END), F.col("late"), F.lit(None).alias("closer"))
-    as_closer = F.struct(opens.alias(WINDOW_END), F.lit(None).alias("late"), F.struct(*ARRIVAL_ORDER).alias("closer"))
-    windows = materialize(
-        mark_late(rows, reach, delay_ms)
-        .select(F.inline(F.slice(F.array(as_member, as_closer), 1, closes_windows.cast("int") + 1)))
-        .groupBy(WINDOW_END)
-        .agg(
-            F.count_if(~F.col("late")).alias("on_time"),
-            F.count_if("late").alias("late"),
-            F.min("closer").alias("closer"),
-        )
-    )
+    closings = _closing_rows(rows, reach, [delay_ms])
+    closing = F.col("closings")[0]
     return (
-        Timeline.of(windows, [], [WINDOW_END])
-        .annotate(closing=min_after("closer"))
-        .rows.where(F.col("on_time") + F.col("late") > 0)
-        .select(
-            WINDOW_END,
-            F.col("closing.seq").alias("closing_seq"),
-            elapsed(WINDOW_END, "closing.arrival_ms").alias("wait_ms"),
-            "on_time",
-            "late",
-        )
+        with_window_end(rows, reach)
+        .select(WINDOW_END, *ARRIVAL_ORDER)
+        .distinct()
+        .join(closings, WINDOW_END)
+        .groupBy(WINDOW_END, closing.seq.alias("closing_seq"), elapsed(WINDOW_END, closing.arrival_ms).alias("wait_ms"))
+        .agg(F.count_if(~_after_closing()).alias("on_time"), F.count_if(_after_closing()).alias("late"))
     )
 
 
 def losses_to_lateness(rows: DataFrame, reach: Reach = HOURLY_AD_REACH, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
     """Per window and key with ``late_rows``: the items that were ``counted``, and those ``lost`` by being only late."""
     return (
-        mark_late(rows, reach, delay_ms)
-        .groupBy(*reach.member)
-        .agg(F.count_if("late").alias("late_rows"), F.bool_and("late").alias("is_lost"))
+        _lateness_per_item(rows, reach, [delay_ms])
         .groupBy(*reach.cell)
         .agg(
-            F.sum("late_rows").alias("late_rows"),
-            F.count_if(~F.col("is_lost")).alias("counted"),
-            F.count_if("is_lost").alias("lost"),
+            F.sum(F.col("late_rows")[0]).alias("late_rows"),
+            F.count_if(~F.col("is_lost")[0]).alias("counted"),
+            F.count_if(F.col("is_lost")[0]).alias("lost"),
         )
         .where(F.col("late_rows") > 0)
     )
 
 
 def delay_sweep(rows: DataFrame, delays_ms: Sequence[int], reach: Reach = HOURLY_AD_REACH) -> DataFrame:
-    """For each ``delay_ms``, the ``late_rows`` and the items ``lost`` from their windows. One pass serves all."""
-    overdue = elapsed(WINDOW_END, F.coalesce("high_water_ms", F.lit(EARLIEST_MS)))
-    members = (
-        with_window_end(with_high_water(rows, reach.time), reach)
-        .withColumn("overdue_ms", overdue)
-        .groupBy(*reach.member)
-        .agg(
-            F.min("overdue_ms").alias("least_overdue_ms"),
-            F.array(*(F.count_if(F.col("overdue_ms") > delay) for delay in delays_ms)).alias("late_rows"),
-        )
-    )
+    """For each ``delay_ms``, the ``late_rows`` and the items ``lost`` from their windows. One shuffle serves all."""
     results = (
         F.struct(
             F.lit(delay).cast("bigint").alias("delay_ms"),
-            F.coalesce(F.sum(F.col("late_rows")[i]), F.lit(0)).alias("late_rows"),
-            F.count_if(F.col("least_overdue_ms") > delay).alias("lost"),
+            F.zeroifnull(F.sum(F.col("late_rows")[i])).alias("late_rows"),
+            F.count_if(F.col("is_lost")[i]).alias("lost"),
         )
         for i, delay in enumerate(delays_ms)
     )
-    return members.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return _lateness_per_item(rows, reach, delays_ms).agg(F.array(*results).alias("all")).select(F.inline("all"))
+
+
+def _closing_rows(rows: DataFrame, reach: Reach, delays_ms: Sequence[int]) -> DataFrame:
+    """Per window, ``closings``: for each delay, the arrival of the first row whose time lies further past its end.
+
+    Joining this small table tells which rows are late without sorting or shuffling them.
+    """
+    first_open_windows = F.array(*(reach.window.end(earlier(reach.time, delay + 1)) for delay in delays_ms))
+    firsts = (
+        with_window_end(rows, reach)
+        .groupBy(WINDOW_END, first_open_windows.alias("first_open"))
+        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
+    )
+    # A row closes all windows before the first that it leaves open, so it is noted there and looked for from before.
+    closers = {f"closer_{i}": F.when(F.col("first_open")[i] == F.col("at"), F.col("arrival")) for i in range(len(delays_ms))}
+    windows = materialize(
+        firsts.withColumn("at", F.explode(F.array_append("first_open", F.col(WINDOW_END))))
+        .groupBy(F.col("at").alias(WINDOW_END))
+        .agg(*(F.min(closer).alias(name) for name, closer in closers.items()))
+    )
+    closings = Timeline.of(windows, [], [WINDOW_END]).annotate(**{name: min_after(name) for name in closers}).rows
+    return broadcast_if_small(closings.select(WINDOW_END, F.array(*closers).alias("closings")))
+
+
+def _lateness_per_item(rows: DataFrame, reach: Reach, delays_ms: Sequence[int]) -> DataFrame:
+    """Per window, key and item, with one entry per delay: its ``late_rows``, and whether it ``is_lost``."""
+    is_late = [_after_closing(i) for i in range(len(delays_ms))]
+    is_ever_late = is_late[list(delays_ms).index(min(delays_ms))]
+    judged = with_window_end(rows, reach).join(_closing_rows(rows, reach, delays_ms), WINDOW_END)
+    judged = judged.select(*reach.member, "seq", F.array(*is_late).alias("late"), is_ever_late.alias("is_ever_late"))
+    # Only late rows are counted, so only those few need their copies removed.
+    once = judged.where("is_ever_late").distinct().unionByName(judged.where(~F.col("is_ever_late")))
+    flags = [F.col("late")[i] for i in range(len(delays_ms))]
+    return once.groupBy(*reach.member).agg(
+        F.array(*map(F.count_if, flags)).alias("late_rows"), F.array(*map(F.bool_and, flags)).alias("is_lost")
+    )
+
+
+def _after_closing(delay_no: int = 0) -> Column:
+    return F.coalesce(F.struct(*ARRIVAL_ORDER) > F.col("closings")[delay_no], F.lit(False))
 
 
 def _closed_by(watermark: Column) -> Column:

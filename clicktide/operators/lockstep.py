@@ -39,6 +39,18 @@ def lockstep_groups(
     return connected_components(links).toDF(item, "group_id", "group_size")
 
 
+def count_groups_once(rows: DataFrame, groups: DataFrame, key: str = "ad_id", item: str = "dev_id") -> DataFrame:
+    """Per key: its distinct ``items``, those that are ``grouped``, and the ``actors`` left if a group counts as one."""
+    alone, group = F.count_if(F.col("group_id").isNull()), F.col("group_id")
+    return (
+        rows.select(key, item)
+        .distinct()
+        .join(groups, item, "left")
+        .groupBy(key)
+        .agg(F.count("*").alias("items"), F.count(group).alias("grouped"), (alone + F.count_distinct(group)).alias("actors"))
+    )
+
+
 def _candidates(presence: DataFrame) -> DataFrame:
     """The moments that an item shares with others, if they span enough keys, and whether the item ``signs``."""
     in_company = materialize(

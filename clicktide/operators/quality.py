@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions import json_objects
+from clicktide.functions.columns import evaluate_once
 from clicktide.functions.epoch import HOURS, elapsed
-from clicktide.operators.decode import with_json_members
 from clicktide.operators.lateness import DEFAULT_DELAY_MS
 from clicktide.schemas import ARRIVAL_ORDER
 from clicktide.session import broadcast_if_small, materialize
@@ -52,11 +52,38 @@ def first_failures(decoded: DataFrame, per: Sequence[str]) -> DataFrame:
     )
 
 
+def rejection_reasons(decoded: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Per ``error``: how many ``messages`` have it, the first of them, and when the last one arrived."""
+    first = F.min(F.struct(*ARRIVAL_ORDER))
+    return (
+        decoded.where(F.col("error").isNotNull())
+        .groupBy(*per, "error")
+        .agg(
+            F.count("*").alias("messages"),
+            first["seq"].alias("first_seq"),
+            first["arrival_ms"].alias("first_arrival_ms"),
+            F.max("arrival_ms").alias("last_arrival_ms"),
+        )
+    )
+
+
+def resends(messages: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Per number of ``deliveries``: the distinct ``values`` that came that often, and the longest time it took."""
+    return (
+        messages.where(F.col("value").isNotNull())
+        .groupBy(*per, "value")
+        .agg(F.count("*").alias("deliveries"), elapsed(F.min("arrival_ms"), F.max("arrival_ms")).alias("span_ms"))
+        .groupBy(*per, "deliveries")
+        .agg(F.count("*").alias("values"), F.max("span_ms").alias("longest_span_ms"))
+    )
+
+
 def field_profile(messages: DataFrame, known: Sequence[str]) -> DataFrame:
     """Per top-level ``field`` and ``kind`` of value in JSON messages: how many have it, and since when."""
     found = F.col("members")
+    parsed = json_objects.with_members(messages, "members", json_objects.strings_tagged(F.col("value")))
     return (
-        with_json_members(messages)
+        evaluate_once(parsed, members=found)
         .select("arrival_ms", found, F.explode(F.array_distinct(found["names"])).alias("field"))
         .groupBy("field", json_objects.kind_of(json_objects.member(found, F.col("field"))).alias("kind"))
         .agg(F.count("*").alias("messages"), F.min("arrival_ms").alias("first_arrival_ms"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.epoch import Tumbling, as_column
+from clicktide.functions.epoch import Tumbling
 from clicktide.operators.distinct import HOURLY_AD_REACH, WINDOW_END, Reach, with_window_end
 
 # Sketch sizes, and the standard errors that they give: 1.2% of a count, 0.8% of a union, 0.02% of a rank.
@@ -47,18 +47,19 @@ def estimate_overlap(rows: DataFrame, top: int, key: str = "ad_id", item: str =
         .agg(F.theta_sketch_agg(_fingerprint(item), THETA_LOG_ENTRIES).alias("sketch"))
         .groupBy(key)
         .agg(F.theta_union_agg("sketch", THETA_LOG_ENTRIES).alias("sketch"))
+        .withColumn("size", F.theta_sketch_estimate("sketch"))
     )
     # From here on there are only ``top`` sketches, whatever the size of the input.
     pairs = (
-        sketches.agg(F.sort_array(F.collect_list(F.struct(key, "sketch"))).alias("all"))
+        sketches.agg(F.sort_array(F.collect_list(F.struct(key, "size", "sketch"))).alias("all"))
         .select("all", F.posexplode("all").alias("place", "a"))
         .select("a", F.explode(F.slice("all", F.col("place") + 2, top)).alias("b"))
     )
-    return pairs.select(
+    return pairs.withColumn("shared", F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))).select(
         F.col("a")[key].alias("key_a"),
         F.col("b")[key].alias("key_b"),
-        F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch")).alias("shared"),
-        F.theta_sketch_estimate(F.theta_union("a.sketch", "b.sketch", THETA_LOG_ENTRIES)).alias("combined"),
+        "shared",
+        (F.col("a.size") + F.col("b.size") - F.col("shared")).alias("combined"),
     )
 
 
@@ -101,7 +102,7 @@ def heavy_hitters(rows: DataFrame, item: str, share: float) -> DataFrame:
 
 def _fingerprint(item: Column | str) -> Column:
     """Sketches skip the empty string, which is a device like any other; its hash is not skipped."""
-    return F.xxhash64(as_column(item))
+    return F.xxhash64(item)
 
 
 def _lane() -> Column:

@@ -14,23 +14,26 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktide.functions.epoch import as_column
-from clicktide.session import shuffle_width
+from clicktide.functions.columns import as_column, evaluate_once
+from clicktide.session import materialize, shuffle_width
 
 MIN_SLICE_ROWS_SETTING = "spark.clicktide.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
+DEFAULT_MIN_SLICE_ROWS = 2_000
 
 # Bounds the list of cuts and the broadcast table of slice summaries, whatever the size of the input.
 MAX_CUTS = 65_535
 
-_SLICES_PER_PARTITION = 4
+# Many small slices even out the partitions, and sort faster than a few large ones.
+_SLICES_PER_PARTITION = 32
 _SAMPLES_PER_SLICE = 16
+_MAX_INLINE_CUTS = 512
 _SLICE = "_slice"
-_BEFORE = (Window.unboundedPreceding, -1)
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class Scan:
     """A window function that can be put together from slices.
 
     ``over`` is applied to ``value`` within a slice, and to the slices' ``summary`` within a key, in reverse order
-    if ``backwards``. ``combine`` merges the two results. ``counts_rows`` says that copies would change the summary.
+    if ``backwards``. ``combine`` merges the two results. ``counts_rows`` says that copies would change them.
     """
 
     value: Column
@@ -49,66 +52,52 @@ class Scan:
     counts_rows: bool = False
 
 
-def following(value: Column | str) -> Scan:
-    """``value`` of the key's next row; null for its last row."""
-    return _neighbour(value, F.lead, F.min_by)
-
-
 def preceding(value: Column | str) -> Scan:
     """``value`` of the key's previous row; null for its first row."""
-    return _neighbour(value, F.lag, F.max_by)
+    return Scan(
+        # The struct tells a neighbour whose value is null from a neighbour that lies in another slice.
+        F.struct(as_column(value).alias("value")),
+        over=lambda boxed, window: F.lag(boxed).over(window),
+        summary=F.max_by,
+        combine=lambda own, others: F.coalesce(own, others)["value"],
+    )
+
+
+def following(value: Column | str) -> Scan:
+    """``value`` of the key's next row; null for its last row."""
+    return replace(preceding(value), summary=F.min_by, backwards=True)
 
 
 def max_before(value: Column | str) -> Scan:
     """The greatest ``value`` of the key's earlier rows."""
-    return Scan(
-        as_column(value),
-        lambda v, w: F.max(v).over(w.rowsBetween(*_BEFORE)),
-        lambda v, _: F.max(v),
-        F.greatest,
-    )
+    return _aggregate(value, F.max, _ALL_BEFORE, F.greatest)
 
 
 def min_after(value: Column | str) -> Scan:
     """The least ``value`` of the key's later rows."""
-    # Spark recomputes a frame that is open at the end for every row, so this one runs in reverse order instead.
-    return Scan(
-        as_column(value),
-        lambda v, w: F.min(v).over(w.rowsBetween(*_BEFORE)),
-        lambda v, _: F.min(v),
-        F.least,
-        backwards=True,
-    )
+    return replace(_aggregate(value, F.min, _ALL_BEFORE, F.least), backwards=True)
 
 
 def row_number() -> Scan:
     """The 64-bit position of the row within its key, from 1."""
-    return Scan(
-        F.lit(1),
-        lambda v, w: F.sum(v).over(w.rowsBetween(*_BEFORE)),
-        lambda v, _: F.sum(v),
-        lambda own, others: F.coalesce(own, F.lit(0)) + F.coalesce(others, F.lit(0)) + 1,
-        counts_rows=True,
-    )
+    scan = _aggregate(F.lit(1), F.sum, _ALL_BEFORE, lambda own, others: F.zeroifnull(own) + F.zeroifnull(others) + 1)
+    return replace(scan, counts_rows=True)
 
 
 def key_total(value: Column | str) -> Scan:
     """The sum of ``value`` over all rows of the key."""
+    return replace(_aggregate(value, F.sum, _ALL, lambda own, whole: F.coalesce(whole, own)), counts_rows=True)
+
+
+def _aggregate(value: Column | str, function: Callable, frame: tuple[int, int], combine: Callable) -> Scan:
     return Scan(
         as_column(value),
-        lambda v, w: F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        lambda v, _: F.sum(v),
-        lambda own, all_slices: F.coalesce(all_slices, own),
-        counts_rows=True,
+        over=lambda column, window: function(column).over(window.rowsBetween(*frame)),
+        summary=lambda column, _position: function(column),
+        combine=combine,
     )
 
 
-def _neighbour(value: Column | str, step: Callable[[Column], Column], edge: Callable[[Column, Column], Column]) -> Scan:
-    # The struct tells a neighbour whose value is null from a neighbour that lies in another slice.
-    boxed = F.struct(as_column(value).alias("value"))
-    return Scan(boxed, lambda v, w: step(v).over(w), edge, lambda own, others: F.coalesce(own, others)["value"])
-
-
 @dataclass(frozen=True)
 class Timeline:
     """Rows in ``order`` within ``keys``. Start with ``Timeline.of``; chained steps share one shuffle."""
@@ -116,8 +105,8 @@ class Timeline:
     _sliced: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _cuts: Column | None
     _has_copies: bool
+    _key_is_cut: Column | None = None
 
     @classmethod
     def of(
@@ -136,83 +125,91 @@ class Timeline:
         can give a cheaper table with a similar spread of those columns to sample instead.
         """
         keys, order = tuple(keys), tuple(order)
-        found = _sample_cuts(rows if like is None else like, keys, order)
-        if not found:
-            return cls(rows, keys, order, None, copies)
-        if copies and len(set(found)) < len(found):
+        cuts = _sample_cuts(rows if like is None else like, keys, order)
+        if not cuts:
+            return cls(rows, keys, order, copies)
+        if copies and len(set(cuts)) < len(cuts):
             # One row's copies fill whole slices. No cut can part them, so they are combined before the shuffle.
             rows, copies = rows.dropDuplicates([*keys, *order]), False
-
-        position = F.struct(*keys, *order)
-        cut_type = T.ArrayType(rows.select(position).schema[0].dataType)
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(found)}]"), cut_type))
-        # A binary search, one projection per bit: the slice is the number of cuts at or before the row.
-        sliced = rows.withColumn(_SLICE, F.lit(0))
-        for bit in reversed(range(len(found).bit_length())):
-            further = F.col(_SLICE) + 2**bit
-            sliced = sliced.withColumn(
-                _SLICE, F.when(F.get(cuts, further - 1) <= position, further).otherwise(F.col(_SLICE))
-            )
-        return cls(sliced, keys, order, cuts, copies)
+        sliced = _with_slice(rows, F.struct(*keys, *order), [cut.position for cut in cuts])
+        return cls(sliced, keys, order, copies, _key_hash(keys).isin(sorted({cut.key_hash for cut in cuts})))
 
     @property
     def rows(self) -> DataFrame:
-        return self._once().drop(_SLICE)
+        return self._without_copies()._sliced.drop(_SLICE)
 
     def where(self, condition: Column) -> Timeline:
         return replace(self, _sliced=self._sliced.where(condition))
 
     def annotate(self, **scans: Scan) -> Timeline:
         """Add one column for each scan."""
-        groups = self._groups()
-        rows = self._once().withColumns(
-            {name: scan.over(scan.value, _window(groups, self._order, scan.backwards)) for name, scan in scans.items()}
-        )
+        directions = {scan.backwards for scan in scans.values()}
+        if self._has_copies and (len(directions) > 1 or any(scan.counts_rows for scan in scans.values())):
+            return self._without_copies().annotate(**scans)
+
+        own = {name: scan.over(scan.value, self._window(scan.backwards)) for name, scan in scans.items()}
+        if self._has_copies:
+            # The first copy in the scans' direction has not met the others, so one pass can scan and drop copies.
+            position = F.struct(*self._order)
+            is_copy = position.eqNullSafe(F.lag(position).over(self._window(any(directions))))
+            rows = self._sliced.withColumns({**own, "_is_copy": is_copy}).where(~F.col("_is_copy"))
+        else:
+            rows = self._sliced.withColumns(own)
+
         others = dict.fromkeys(scans, F.lit(None))
-        if self._cuts is not None:
-            rows = rows.join(F.broadcast(self._other_slices(scans)), F.struct(*groups) == F.col("_group"), "left")
+        if scans and self._key_is_cut is not None:
+            rows = rows.join(F.broadcast(self._other_slices(scans)), F.struct(*self._groups) == F.col("_group"), "left")
             others = {name: F.col("_others")[name] for name in scans}
         rows = rows.withColumns({name: scan.combine(F.col(name), others[name]) for name, scan in scans.items()})
-        return replace(self, _sliced=rows.drop("_group", "_others"), _has_copies=False)
+        return replace(self, _sliced=rows.drop("_is_copy", "_group", "_others"), _has_copies=False)
 
+    @property
     def _groups(self) -> tuple[str, ...]:
-        return self._keys if self._cuts is None else (*self._keys, _SLICE)
+        return self._keys if self._key_is_cut is None else (*self._keys, _SLICE)
 
-    def _once(self) -> DataFrame:
-        """The rows without their copies, which lie side by side once the window has sorted them."""
-        if not self._has_copies:
-            return self._sliced
-        window = _window(self._groups(), self._order)
-        is_first_copy = F.rank().over(window) == F.row_number().over(window)
-        return self._sliced.withColumn("_first_copy", is_first_copy).where("_first_copy").drop("_first_copy")
+    def _window(self, backwards: bool) -> WindowSpec:
+        return _window(self._groups, self._order, backwards)
+
+    def _without_copies(self) -> Timeline:
+        return self.annotate() if self._has_copies else self
 
     def _other_slices(self, scans: Mapping[str, Scan]) -> DataFrame:
         """For each slice of a key that was cut, what the key's other slices contribute: at most two rows per cut."""
-        rows = self._once() if any(scan.counts_rows for scan in scans.values()) else self._sliced
-        if self._keys:
-            sides = (F.get(self._cuts, F.col(_SLICE) - 1), F.get(self._cuts, F.col(_SLICE)))
-            starts_at_cut, ends_at_cut = (
-                cut.isNotNull() & (F.struct(*(cut[key].alias(key) for key in self._keys)) == F.struct(*self._keys))
-                for cut in sides
-            )
-            rows = rows.where(starts_at_cut | ends_at_cut)
         position = F.struct(*self._order)
-        summaries = rows.groupBy(*self._groups()).agg(
-            F.struct(*(scan.summary(scan.value, position).alias(name) for name, scan in scans.items())).alias("_own")
-        )
+        own = F.struct(*(scan.summary(scan.value, position).alias(name) for name, scan in scans.items()))
+        summaries = self._sliced.where(self._key_is_cut).groupBy(*self._groups).agg(own.alias("_own"))
         others = (
             scan.over(F.col("_own")[name], _window(self._keys, [_SLICE], scan.backwards)).alias(name)
             for name, scan in scans.items()
         )
-        return summaries.select(F.struct(*self._groups()).alias("_group"), F.struct(*others).alias("_others"))
+        return summaries.select(F.struct(*self._groups).alias("_group"), F.struct(*others).alias("_others"))
 
 
-def _window(groups: Sequence[str], order: Sequence[str], backwards: bool = False) -> WindowSpec:
+def _window(groups: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(*(F.desc(name) if backwards else F.asc(name) for name in order))
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
-    """The places at which to cut oversized keys, each as a JSON object of the key and order columns."""
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def _with_slice(rows: DataFrame, position: Column, cuts_as_json: Sequence[str]) -> DataFrame:
+    """Add the number of cuts at or before each row, found by a binary search with one projection per bit."""
+    cut_type = T.ArrayType(rows.select(position).schema[0].dataType)
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts_as_json)}]"), cut_type))
+    if len(cuts_as_json) > _MAX_INLINE_CUTS:
+        # A long constant would be printed and serialized at every step; a subquery's result is one block of bytes.
+        cuts = materialize(rows.sparkSession.range(0, 1, numPartitions=1).select(cuts.alias("cuts"))).scalar()
+    passed = F.col("_passed")
+    rows = rows.withColumn("_passed", F.lit(0))
+    for bit in reversed(range(len(cuts_as_json).bit_length())):
+        further = passed + 2**bit
+        rows = rows.withColumn("_passed", F.when(F.get(cuts, further - 1) <= position, further).otherwise(passed))
+    return evaluate_once(rows, **{_SLICE: passed}).drop("_passed")
+
+
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+    """Where to cut the keys that would fill over half a shuffle partition: ``key_hash``, and ``position`` as JSON."""
     spark = rows.sparkSession
     positions = rows.select(*keys, *order)
     total = positions.count()
@@ -221,13 +218,13 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if slices < 2:
         return []
     step = min(_SAMPLES_PER_SLICE, total // slices)
-    sampled = F.col("_sampled")
-    cuts = (
+    oversized = step * max(2, slices // (2 * shuffle_width(spark)))
+    return (
         positions.sample(fraction=slices * step / total, seed=0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*keys, *order))).alias("_sampled"))
-        .where(F.size(sampled) >= 2 * step)
-        .select(F.explode(F.filter(sampled, lambda _, i: (i > 0) & (i % step == 0))).alias("cut"))
-        .select(F.to_json("cut"))
+        .groupBy(_key_hash(keys).alias("key_hash"))
+        .agg(F.sort_array(F.collect_list(F.struct(*keys, *order))).alias("sample"))
+        .where(F.size("sample") >= oversized)
+        .select("key_hash", F.explode(F.filter("sample", lambda _, i: (i > 0) & (i % step == 0))).alias("cut"))
+        .select("key_hash", F.to_json("cut").alias("position"))
+        .take(MAX_CUTS)
     )
-    return [cut for (cut,) in cuts.take(MAX_CUTS)]

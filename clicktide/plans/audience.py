@@ -9,7 +9,7 @@ from clicktide.functions.epoch import DAYS
 from clicktide.operators import sketches
 from clicktide.operators.audience import audience_overlap, greedy_coverage
 from clicktide.operators.distinct import WINDOW_END
-from clicktide.operators.lockstep import lockstep_groups
+from clicktide.operators.lockstep import count_groups_once, lockstep_groups
 from clicktide.plans.workspace import Workspace
 from clicktide.sources.tables import read_clicks, stream_clicks
 from clicktide.streaming.event_time import windowed_aggregate
@@ -31,6 +31,13 @@ def co_click_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lockstep_groups(read_clicks(spark, data_dir))
 
 
+def ad_reach_without_lockstep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ad's whole reach, and what is left of it when every group of lockstep devices counts as one device."""
+    clicks = read_clicks(spark, data_dir)
+    counts = count_groups_once(clicks, lockstep_groups(clicks))
+    return counts.toDF("ad_id", "device_count", "lockstep_devices", "adjusted_count")
+
+
 def heavy_click_devices(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """The devices that make at least a thousandth of all clicks, such as robots and placeholder ids."""
     return sketches.heavy_hitters(read_clicks(spark, data_dir), "dev_id", share).toDF("dev_id", "click_estimate")

@@ -34,3 +34,9 @@ WITH RECURSIVE {CLICKS},
         SELECT dev_id, dev_id AS reached FROM links
         UNION SELECT reachable.dev_id, other FROM reachable JOIN links ON reached = links.dev_id)
 SELECT dev_id, min(reached) AS group_id, count(*) AS group_size FROM reachable GROUP BY dev_id"""
+
+AD_REACH_WITHOUT_LOCKSTEP = f"""
+WITH {_MEMBERS}
+SELECT ad_id, count(*) AS device_count, count(group_id) AS lockstep_devices,
+       count(DISTINCT coalesce(group_id, dev_id)) AS adjusted_count
+FROM members LEFT JOIN ({CO_CLICK_DEVICE_GROUPS}) USING (dev_id) GROUP BY ad_id"""

@@ -145,8 +145,8 @@ def reach_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _build_and_merge(spark: SparkSession, data_dir: str, kind: type[ClickTable | ReachTable]) -> DataFrame:
     work = Workspace(spark, "click-merge")
-    table = kind(work.path("table"))
-    table.build(read_clicks(spark, data_dir))
+    table = kind(work.path("table"), read_clicks(spark, data_dir))
+    table.build()
     decoded = decode_clicks(read_table(spark, data_dir, TOPIC))
     with validated(decoded, message_quarantine(work.path("quarantine"))) as clicks:
         table.merge(clicks)

@@ -34,7 +34,9 @@ VALID_STUDENTS = rf"""{_MEMBERS},
 checked AS (
     SELECT *, CASE WHEN regexp_full_match(content, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
                     AND TRY_CAST(content AS DECIMAL(38, 27)) % 1 = 0
-                   THEN TRY_CAST(TRY_CAST(content AS DOUBLE) AS INTEGER) END AS whole
+                   THEN TRY_CAST(TRY_CAST(content AS DOUBLE) AS INTEGER) END AS whole,
+           field IN ('id', 'age') AND whole IS NULL
+           OR field IN ('name', 'password') AND kind IN ('array', 'object') AS is_bad
     FROM members WHERE kind <> 'null'),
 valid_students AS (
     SELECT seq, objects.arrival_ms,
@@ -43,9 +45,7 @@ valid_students AS (
            max(content) FILTER (field = 'password') AS password,
            coalesce(max(whole) FILTER (field = 'age'), 0) AS age
     FROM objects LEFT JOIN checked USING (seq)
-    GROUP BY seq, objects.arrival_ms
-    HAVING count(*) FILTER (field IN ('id', 'age') AND whole IS NULL
-                            OR field IN ('name', 'password') AND kind IN ('array', 'object')) = 0)"""
+    GROUP BY seq, objects.arrival_ms HAVING count(*) FILTER (is_bad) = 0)"""
 
 DECODE_STUDENT_MESSAGES = f"""
 WITH {VALID_STUDENTS}

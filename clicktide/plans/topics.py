@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.operators.decode import decode_clicks, decode_views
-from clicktide.operators.quality import first_failures, hourly_health
+from clicktide.functions.epoch import MINUTE_MS
+from clicktide.operators.decode import decode_clicks, decode_students, decode_views
+from clicktide.operators.inactivity import Inactivity, inactivity_alerts
+from clicktide.operators.quality import first_failures, hourly_health, rejection_reasons, resends
 from clicktide.plans.workspace import Workspace
 from clicktide.schemas import CLICK_FIELDS, VIEW_FIELDS
 from clicktide.sinks.tables import read_folders
@@ -14,7 +19,8 @@ from clicktide.sources.tables import read_table, stream_table
 from clicktide.streaming.loads import LANDED_MESSAGE, start_landing
 from clicktide.streaming.runner import Run
 
-TOPICS = ("click_messages", "view_messages", "student_messages")
+DECODERS = {"click_messages": decode_clicks, "view_messages": decode_views, "student_messages": decode_students}
+LINE_TOPICS = ("click_messages", "view_messages")
 
 
 def decode_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,27 +35,41 @@ def decode_view_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_line_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a job that fails on its first bad line would stop in each shard, and how many good lines it would block."""
-    return first_failures(_decoded_lines(spark, data_dir), ["topic", "shard"])
+    return first_failures(_decoded(spark, data_dir, LINE_TOPICS), ["topic", "shard"])
 
 
 def topic_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad lines, delayed events and events from fast clocks, per topic, shard and hour of arrival."""
-    return hourly_health(_decoded_lines(spark, data_dir), ["topic", "shard"])
+    return hourly_health(_decoded(spark, data_dir, LINE_TOPICS), ["topic", "shard"])
+
+
+def rejected_message_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each of the three topics' messages end up in quarantine, how often, and which one to look at first."""
+    return rejection_reasons(_decoded(spark, data_dir, DECODERS), ["topic"])
+
+
+def resent_message_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often senders repeat a valid message and over how long, which is how long a filter would have to remember."""
+    valid = _decoded(spark, data_dir, DECODERS).where(F.col("error").isNull())
+    return resends(valid, ["topic"]).withColumnRenamed("values", "distinct_values")
+
+
+def shard_stalls(spark: SparkSession, data_dir: str, longer_than_ms: int = 10 * MINUTE_MS) -> DataFrame:
+    """Each time that a shard of the click topic delivered nothing for over ten minutes and then resumed."""
+    rule = Inactivity(key="shard", time="arrival_ms", goal="false", timeout_ms=longer_than_ms, tie_break=())
+    gaps = inactivity_alerts(read_table(spark, data_dir, "ad_clicks"), rule).where(F.col("next_ms").isNotNull())
+    return gaps.select("shard", F.col("arrival_ms").alias("stalled_ms"), F.col("next_ms").alias("resumed_ms"))
 
 
 def land_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all three topics, unchanged, into one folder that is divided by topic and date of arrival."""
     work = Workspace(spark, "landing")
-    topics = {name: stream_table(spark, data_dir, name) for name in TOPICS}
+    topics = {name: stream_table(spark, data_dir, name) for name in DECODERS}
     start_landing(topics, work.path("landed"), Run(work.path("checkpoint"), drain=True)).awaitTermination()
     return read_folders(spark, [work.path("landed")], LANDED_MESSAGE)
 
 
-def _decoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    clicks, views = (
-        decode(read_table(spark, data_dir, topic)).select(
-            F.lit(topic).alias("topic"), "seq", "shard", "arrival_ms", "value", "time_ms", "error"
-        )
-        for topic, decode in (("click_messages", decode_clicks), ("view_messages", decode_views))
-    )
-    return clicks.unionByName(views)
+def _decoded(spark: SparkSession, data_dir: str, topics: Iterable[str]) -> DataFrame:
+    """The decoded messages of several topics, with the name of their ``topic``."""
+    decoded = (DECODERS[name](read_table(spark, data_dir, name)).withColumn("topic", F.lit(name)) for name in topics)
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), decoded)

@@ -1,6 +1,7 @@
 """What the queries in ``topics`` return, stated in DuckDB's SQL."""
 
 from clicktide.plans.shared_sql import CLICK_LINES, VIEW_LINES, window_end
+from clicktide.plans.students_sql import VALID_STUDENTS
 
 _LINES = f"""{CLICK_LINES}, {VIEW_LINES}, lines AS (
     SELECT 'click_messages' AS topic, seq, shard, arrival_ms, value, time_ms, error FROM click_lines
@@ -26,6 +27,35 @@ SELECT topic, shard, {window_end("arrival_ms")} AS hour_end_ms, count(*) AS mess
        count(*) FILTER (arrival_ms - 60000 > time_ms) AS delayed, count(*) FILTER (arrival_ms < time_ms) AS ahead
 FROM lines GROUP BY ALL"""
 
+_ALL_TOPICS = f"""{_LINES}, {VALID_STUDENTS},
+    faults AS (
+        SELECT seq, 'bad_' || arg_min(field, list_position(['id', 'name', 'password', 'age'], field)) AS fault
+        FROM checked WHERE is_bad GROUP BY seq),
+    messages AS (
+        SELECT topic, seq, arrival_ms, value, error FROM lines
+        UNION ALL
+        SELECT 'student_messages', seq, arrival_ms, value,
+               CASE WHEN value IS NULL OR value = '' THEN 'empty'
+                    WHEN seq NOT IN (SELECT seq FROM objects) THEN 'not_one_object' ELSE fault END
+        FROM student_messages LEFT JOIN faults USING (seq))"""
+
+REJECTED_MESSAGE_REASONS = f"""
+WITH {_ALL_TOPICS}
+SELECT topic, error, count(*) AS messages, first(seq ORDER BY arrival_ms, seq) AS first_seq,
+       min(arrival_ms) AS first_arrival_ms, max(arrival_ms) AS last_arrival_ms
+FROM messages WHERE error IS NOT NULL GROUP BY topic, error"""
+
+RESENT_MESSAGE_PROFILE = f"""
+WITH {_ALL_TOPICS}
+SELECT topic, deliveries, count(*) AS distinct_values, max(span_ms) AS longest_span_ms
+FROM (SELECT topic, count(*) AS deliveries, max(arrival_ms) - min(arrival_ms) AS span_ms
+      FROM messages WHERE error IS NULL GROUP BY topic, value)
+GROUP BY topic, deliveries"""
+
+SHARD_STALLS = """
+SELECT shard, arrival_ms AS stalled_ms, lead(arrival_ms) OVER (PARTITION BY shard ORDER BY arrival_ms) AS resumed_ms
+FROM ad_clicks QUALIFY resumed_ms > stalled_ms + 600000"""
+
 LAND_TOPIC_MESSAGES = """
 SELECT topic, seq, shard, arrival_ms, CAST(epoch_ms(arrival_ms) AS DATE) AS arrival_date, value
 FROM (SELECT 'click_messages' AS topic, * FROM click_messages
