@@ -35,4 +35,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _hashed(node: str, step: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(step)).alias("hash"), F.col(node).alias("node"))
+    """The order of nodes in a step. The first goes by the nodes themselves, which folds up a star around its least."""
+    return F.struct((F.xxhash64(node, F.lit(step)) if step else F.lit(0)).alias("hash"), F.col(node).alias("node"))

@@ -1,26 +1,31 @@
 """Find items (devices) that act in lockstep: on the same key (ad) in the same tick, for three different keys.
 
-A key and tick is a *moment*. Pairing up everything in a moment would be quadratic in the size of the crowd, so each
+A key and tick is a *moment*, and the items in it are its *crowd*. Pairing up every crowd would be quadratic, so each
 item is linked in whichever of two exact ways is cheaper for it:
 
-* by signature: the item names each triple of its moments, and items that name the same triple are chained together.
-  The cost does not depend on the crowds, so this suits an ordinary item in a huge one.
-* by lookup: the item is matched with the others in its moments. This suits a very busy item in small crowds.
+* By signature: the item names each triple of its moments, and items that name the same triple are linked. The cost
+  does not depend on the crowds, so this suits an ordinary item in a huge one.
+* By lookup: the item is matched with the others in its moments. This suits a very busy item in small crowds.
 
 Two linked items either both sign, or one of them looks the other up, so the groups come out complete.
+
+A large group that acts together often is costly both ways, but easy to find. In that case a few signatures per item
+first join most of it up. Its members then need not look for each other, only for the strangers in their moments.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.epoch import SECOND_MS, floor_div
 from clicktide.operators.components import connected_components
-from clicktide.operators.timeline import Timeline, following, key_total, preceding
+from clicktide.operators.timeline import Timeline, following, key_least, key_total, preceding
 from clicktide.session import materialize
 
-MIN_SHARED_KEYS = 3
+_SIGNATURE = ("first", "second", "third")
 
 # An item with more moments than this always looks its partners up, which bounds the list that a signer collects.
 _MAX_SIGNED_MOMENTS = 512
@@ -28,74 +33,113 @@ _MAX_SIGNED_MOMENTS = 512
 # A crowd is looked up in parts of this size, which go to different tasks.
 _CROWD_PART = 4_096
 
+# With more signatures and lookups than this per row, it pays to join up the obvious groups first.
+_MAX_WORK_PER_ROW = 64
+
 
 def lockstep_groups(
     rows: DataFrame, key: str = "ad_id", item: str = "dev_id", time: str = "time_ms", tick_ms: int = SECOND_MS
 ) -> DataFrame:
     """Each item that is linked to another, with the least item (``group_id``) and the ``group_size`` of its group."""
     presence = rows.select(F.col(key).alias("key"), floor_div(time, tick_ms).alias("tick"), F.col(item).alias("item"))
-    candidates = materialize(_candidates(presence))
-    links = _links_by_signature(candidates).unionByName(_links_by_lookup(candidates))
-    return connected_components(links).toDF(item, "group_id", "group_size")
+    crowds = Timeline.of(presence, ["key", "tick"], ["item"], copies=True).annotate(crowd=key_total(F.lit(1))).rows
+    candidates = _choose_ways(crowds.withColumns({"bloc": F.lit(0), "in_bloc": F.lit(False)}))
+    links = []
+    if (candidates.agg(F.avg("work")).first()[0] or 0) > _MAX_WORK_PER_ROW:
+        obvious = materialize(connected_components(_link_signers(_neighbouring_signatures(candidates))))
+        links.append(obvious.where(F.col("node") != F.col("least")).select("node", "least"))
+        candidates = _choose_ways(_with_blocs(candidates, obvious))
+    links += [_link_signers(_all_signatures(candidates.where("signs"))), _links_by_lookup(candidates)]
+    return connected_components(reduce(DataFrame.union, links).toDF("a", "b")).toDF(item, "group_id", "group_size")
 
 
 def count_groups_once(rows: DataFrame, groups: DataFrame, key: str = "ad_id", item: str = "dev_id") -> DataFrame:
     """Per key: its distinct ``items``, those that are ``grouped``, and the ``actors`` left if a group counts as one."""
-    alone, group = F.count_if(F.col("group_id").isNull()), F.col("group_id")
+    actors = F.count_if(F.col("group_id").isNull()) + F.count_distinct("group_id")
     return (
         rows.select(key, item)
         .distinct()
         .join(groups, item, "left")
         .groupBy(key)
-        .agg(F.count("*").alias("items"), F.count(group).alias("grouped"), (alone + F.count_distinct(group)).alias("actors"))
+        .agg(F.count("*").alias("items"), F.count("group_id").alias("grouped"), actors.alias("actors"))
     )
 
 
-def _candidates(presence: DataFrame) -> DataFrame:
-    """The moments that an item shares with others, if they span enough keys, and whether the item ``signs``."""
-    in_company = materialize(
-        Timeline.of(presence, ["key", "tick"], ["item"], copies=True)
-        .annotate(crowd=key_total(F.lit(1)))
-        .rows.where(F.col("crowd") > 1)
-    )
+def _choose_ways(crowds: DataFrame) -> DataFrame:
+    """Keep the moments in which an item meets strangers, if they span enough keys, and decide whether it ``signs``.
+
+    ``bloc`` is the number of items in a crowd that are known to be of one group, and ``in_bloc`` marks them.
+    """
+    strangers = F.col("crowd") - F.when(F.col("in_bloc"), F.col("bloc")).otherwise(1)
     is_new_key = ~F.col("key").eqNullSafe(F.col("previous_key"))
     moments = F.col("moments").cast("double")
     triples = moments * (moments - 1) * (moments - 2) / 6
-    return (
-        Timeline.of(in_company, ["item"], ["key", "tick"])
+    signs = (triples < F.col("lookups")) & (moments <= _MAX_SIGNED_MOMENTS)
+    work = F.when(signs, triples).otherwise(F.col("lookups")) / moments
+    return materialize(
+        Timeline.of(materialize(crowds.where(strangers > 0)), ["item"], ["key", "tick"])
         .annotate(previous_key=preceding("key"))
-        .annotate(keys=key_total(is_new_key.cast("int")), moments=key_total(F.lit(1)), partners=key_total("crowd"))
-        .rows.where(F.col("keys") >= MIN_SHARED_KEYS)
-        .withColumn("signs", (triples < F.col("partners")) & (moments <= _MAX_SIGNED_MOMENTS))
-        .select("key", "tick", "item", "crowd", "signs")
+        .annotate(keys=key_total(is_new_key.cast("int")), moments=key_total(F.lit(1)), lookups=key_total(strangers))
+        .rows.where(F.col("keys") >= len(_SIGNATURE))
+        .select("key", "tick", "item", "crowd", "bloc", "in_bloc", signs.alias("signs"), work.alias("work"))
     )
 
 
-def _links_by_signature(candidates: DataFrame) -> DataFrame:
-    signatures = candidates.where("signs").groupBy("item").agg(F.collect_list(F.struct("key", "tick")).alias("rest"))
-    places = [f"moment_{number}" for number in range(MIN_SHARED_KEYS)]
-    for place in places:
+def _with_blocs(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """Make the known group with most members in each crowd its bloc."""
+    grouped = candidates.join(groups, F.col("item") == F.col("node"), "left").select(
+        "key", "tick", "item", F.coalesce("least", "item").alias("group")
+    )
+    counted = Timeline.of(grouped, ["key", "tick", "group"], ["item"]).annotate(members=key_total(F.lit(1))).rows
+    largest_first = F.struct((-F.col("members")).alias("minus_members"), "group")
+    return (
+        Timeline.of(materialize(counted), ["key", "tick"], ["item"])
+        .annotate(crowd=key_total(F.lit(1)), largest=key_least(largest_first))
+        .rows.withColumns({"bloc": -F.col("largest.minus_members"), "in_bloc": F.expr("group = largest.group")})
+        .select("key", "tick", "item", "crowd", "bloc", "in_bloc")
+    )
+
+
+def _all_signatures(candidates: DataFrame) -> DataFrame:
+    signatures = candidates.groupBy("item").agg(F.collect_list(F.struct("key", "tick")).alias("rest"))
+    for place in _SIGNATURE:
         signatures = signatures.withColumn(place, F.explode("rest"))
         signatures = signatures.withColumn("rest", F.expr(f"filter(rest, moment -> moment.key > {place}.key)"))
-    signatures = materialize(signatures.drop("rest"))
-    # A chain through the items with one signature connects them as well as all their pairs would.
-    chained = Timeline.of(signatures, places, ["item"]).annotate(b=following("item")).rows
-    return chained.where(F.col("b").isNotNull()).select(F.col("item").alias("a"), "b")
+    return signatures
 
 
-def _links_by_lookup(candidates: DataFrame) -> DataFrame:
-    parts = F.ceil(F.col("crowd") / _CROWD_PART)
-    seekers = candidates.where(~F.col("signs")).select(
-        "key", "tick", F.col("item").alias("a"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
-    )
-    present = candidates.select(
-        "key", "tick", F.col("item").alias("b"), "signs", F.pmod(F.xxhash64("item"), parts).alias("part")
+def _neighbouring_signatures(candidates: DataFrame) -> DataFrame:
+    """One signature per moment: with its neighbours by size of crowd, which brings a large group's moments together."""
+    moments = candidates.withColumn("second", F.struct("key", "tick")).withColumn("shuffled", F.xxhash64("second"))
+    return (
+        Timeline.of(moments, ["item"], ["crowd", "shuffled", "key", "tick"])
+        .annotate(first=preceding("second"), third=following("second"))
+        .rows.where(F.size(F.array_distinct(F.array(*(f"{place}.key" for place in _SIGNATURE)))) == len(_SIGNATURE))
     )
+
+
+def _link_signers(signatures: DataFrame) -> DataFrame:
+    """Links to the least item with a signature, which connect its items as well as all their pairs would."""
+    signers = Timeline.of(materialize(signatures.select("item", *_SIGNATURE)), _SIGNATURE, ["item"])
+    linked = signers.annotate(b=key_least("item")).rows
+    return linked.where(F.col("item") != F.col("b")).select(F.col("item").alias("a"), "b")
+
+
+def _links_by_lookup(candidates: DataFrame) -> DataFrame:
+    # A crowd's first parts hold the items outside its bloc. Members of the bloc look in those parts only.
+    outer_parts = F.ceil((F.col("crowd") - F.col("bloc")) / _CROWD_PART)
+    bloc_parts = F.ceil(F.col("bloc") / _CROWD_PART)
+    in_bloc, spread = F.col("in_bloc"), F.xxhash64("item")
+    own_part = F.when(in_bloc, outer_parts + F.pmod(spread, bloc_parts)).otherwise(F.pmod(spread, outer_parts))
+    searched_parts = F.sequence(F.lit(0), outer_parts + F.when(in_bloc, 0).otherwise(bloc_parts) - 1)
+    present = candidates.select("key", "tick", F.col("item").alias("b"), "signs", own_part.alias("part"))
     return (
-        seekers.join(present, ["key", "tick", "part"])
+        candidates.where(~F.col("signs"))
+        .select("key", "tick", F.col("item").alias("a"), F.explode(searched_parts).alias("part"))
+        .join(present, ["key", "tick", "part"])
         .where(F.col("signs") | (F.col("a") < F.col("b")))
         .groupBy("a", "b")
         .agg(F.count_distinct("key").alias("keys"))
-        .where(F.col("keys") >= MIN_SHARED_KEYS)
+        .where(F.col("keys") >= len(_SIGNATURE))
         .select("a", "b")
     )

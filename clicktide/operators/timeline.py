@@ -89,6 +89,11 @@ def key_total(value: Column | str) -> Scan:
     return replace(_aggregate(value, F.sum, _ALL, lambda own, whole: F.coalesce(whole, own)), counts_rows=True)
 
 
+def key_least(value: Column | str) -> Scan:
+    """The least ``value`` of all rows of the key."""
+    return _aggregate(value, F.min, _ALL, F.least)
+
+
 def _aggregate(value: Column | str, function: Callable, frame: tuple[int, int], combine: Callable) -> Scan:
     return Scan(
         as_column(value),

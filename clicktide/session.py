@@ -52,7 +52,6 @@ def shared_root(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="clicktide-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
 
@@ -63,9 +62,14 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor, and cut their lineage."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor, and cut their lineage.
+
+    Unlike ``checkpoint()``, a Parquet table is compressed and tells Spark its true size. A checkpoint inherits the
+    estimate of its plan, which every join multiplies, so that a loop of joins ends up computing with huge numbers.
+    """
+    folder = new_work_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
