@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clicktide import schemas
 from clicktide.batch.loads import backfill_reach, daily_reach_table, insert_students, message_quarantine, validated
 from clicktide.batch.merges import AlertTable, ClickTable, ReachTable
-from clicktide.functions.epoch import HOUR_MS, Tumbling
+from clicktide.functions.epoch import HOUR_MS, SECOND_MS, Tumbling
 from clicktide.operators.decode import decode_clicks, decode_views
 from clicktide.operators.inactivity import DEFAULT_TIMEOUT_MS, SHOP_PAGE, Inactivity
 from clicktide.operators.lateness import DEFAULT_DELAY_MS
@@ -43,8 +43,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable, *option_sets: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        summary = inspect.getdoc(job)
-        sub = commands.add_parser(name, help=summary, description=summary, formatter_class=ArgumentDefaultsHelpFormatter)
+        text = inspect.getdoc(job)
+        sub = commands.add_parser(name, help=text, description=text, formatter_class=ArgumentDefaultsHelpFormatter)
         sub.set_defaults(job=job)
         for add_options in option_sets:
             add_options(sub)
@@ -63,6 +63,7 @@ def build_parser() -> ArgumentParser:
     sub = command("alerts", _alerts, *job_options, _rule_options)
     sub.add_argument("--clock", choices=["event", "arrival", "machine"], default="event", help="what passes deadlines")
     sub.add_argument("--delay-ms", type=int, default=0, help="disorder that the event clock tolerates")
+    sub.set_defaults(interval_ms=SECOND_MS)
 
     command("subscribe", _subscribe, _stream_options, _sink_options)
     sub = command("land", _land, _stream_options)

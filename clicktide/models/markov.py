@@ -8,7 +8,7 @@ those, the core, is solved directly; the long tail of other pages, however large
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,11 +58,9 @@ def _chain(moves: DataFrame, page: str, core_pages: int) -> tuple[DataFrame, Dat
 
     Staying on a page changes nothing, so chances are taken over the moves that leave it.
     """
-
-    def state(name: str) -> Column:
-        return F.struct(F.col(name).alias("page"))
-
-    counts = materialize(moves.groupBy(state(page).alias("state"), "move", state("next_page").alias("next_state")).count())
+    # Inside a struct, the null page joins like any other.
+    state, next_state = (F.struct(F.col(name).alias("page")) for name in (page, "next_page"))
+    counts = materialize(moves.groupBy(state.alias("state"), "move", next_state.alias("next_state")).count())
     to_page, stays = F.col("move") == "other", F.col("state") == F.col("next_state")
     totals = counts.groupBy("state").agg(
         F.sum("count").alias("events"),

@@ -43,8 +43,8 @@ class DailyRhythm:
         )
         weighted = F.col("count") * F.pow(F.lit(decay), "days_ago")
         by_hour = [F.sum(F.when(F.col("hour") == hour, weighted).otherwise(0.0)) for hour in range(_HOURS_PER_DAY)]
-        profiles = materialize(history.groupBy(key).agg(F.array(*by_hour).alias("hours"), F.sum(weighted).alias("total")))
-        cells = profiles.select(key, "total", F.posexplode("hours").alias("hour", "observed"))
+        profiles = history.groupBy(key).agg(F.array(*by_hour).alias("hours"), F.sum(weighted).alias("total"))
+        cells = materialize(profiles).select(key, "total", F.posexplode("hours").alias("hour", "observed"))
 
         hour_totals = dict(cells.groupBy("hour").agg(F.sum("observed")).collect())
         total = sum(hour_totals.values())

@@ -137,7 +137,9 @@ def _closing_rows(rows: DataFrame, reach: Reach, delays_ms: Sequence[int]) -> Da
         .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
     )
     # A row closes all windows before the first that it leaves open, so it is noted there and looked for from before.
-    closers = {f"closer_{i}": F.when(F.col("first_open")[i] == F.col("at"), F.col("arrival")) for i in range(len(delays_ms))}
+    closers = {
+        f"closer_{i}": F.when(F.col("first_open")[i] == F.col("at"), F.col("arrival")) for i in range(len(delays_ms))
+    }
     windows = materialize(
         firsts.withColumn("at", F.explode(F.array_append("first_open", F.col(WINDOW_END))))
         .groupBy(F.col("at").alias(WINDOW_END))

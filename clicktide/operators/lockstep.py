@@ -114,7 +114,7 @@ def _neighbouring_signatures(candidates: DataFrame) -> DataFrame:
     return (
         Timeline.of(moments, ["item"], ["crowd", "shuffled", "key", "tick"])
         .annotate(first=preceding("second"), third=following("second"))
-        .rows.where(F.size(F.array_distinct(F.array(*(f"{place}.key" for place in _SIGNATURE)))) == len(_SIGNATURE))
+        .rows.where("first.key != second.key AND second.key != third.key AND first.key != third.key")
     )
 
 

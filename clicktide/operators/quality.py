@@ -16,7 +16,7 @@ from clicktide.session import broadcast_if_small, materialize
 
 
 def hourly_health(decoded: DataFrame, per: Sequence[str], delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    """Per hour of arrival: all ``messages``, the ``rejected``, the ``delayed``, and those ``ahead`` of their arrival."""
+    """Per hour of arrival: all ``messages``, the ``rejected``, the ``delayed``, and those dated ``ahead``."""
     delay = elapsed("time_ms", "arrival_ms")
     return decoded.groupBy(*per, HOURS.end("arrival_ms").alias("hour_end_ms")).agg(
         F.count("*").alias("messages"),

@@ -86,11 +86,12 @@ def heavy_hitters(rows: DataFrame, item: str, share: float) -> DataFrame:
     """
     # The frequent-items sketch errs by at most 3.5 rows in every ``tracked``.
     tracked, most = F.lit(math.ceil(7 / share)), F.lit(math.ceil(2 / share))
+    sketched = F.call_function("approx_top_k_accumulate", F.col(item), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         rows.withColumn("lane", _lane())
         .groupBy("lane")
-        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", F.col(item), tracked).alias("sketch"))
+        .agg(F.count("*").alias("rows"), sketched.alias("sketch"))
         # Grouping by a constant gives no row for an empty input, on which the merge would fail.
         .groupBy(F.lit(True))
         .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))

@@ -56,7 +56,7 @@ def page_outcomes(events: DataFrame, rule: Inactivity = SHOP_INACTIVITY, page: s
 
 
 def follow_up(events: DataFrame, rule: Inactivity = SHOP_INACTIVITY) -> DataFrame:
-    """Each alerting event, with the time of the key's next event (``returned_ms``) and of its next goal (``goal_ms``)."""
+    """Each alerting event, with the times of the key's next event (``returned_ms``) and next goal (``goal_ms``)."""
     alerts = inactivity_alerts(events, rule, goal_ms=min_after(F.when(F.col("is_goal"), F.col(rule.time))))
     return alerts.withColumnRenamed("next_ms", "returned_ms")
 

@@ -49,7 +49,8 @@ valid_students AS (
 
 DECODE_STUDENT_MESSAGES = f"""
 WITH {VALID_STUDENTS}
-SELECT seq, id, name, password, age, id IS NOT NULL AS valid FROM student_messages LEFT JOIN valid_students USING (seq)"""
+SELECT seq, id, name, password, age, id IS NOT NULL AS valid
+FROM student_messages LEFT JOIN valid_students USING (seq)"""
 
 STUDENT_FIELD_PROFILE = f"""
 WITH {_MEMBERS}

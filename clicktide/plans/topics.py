@@ -55,7 +55,7 @@ def resent_message_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_stalls(spark: SparkSession, data_dir: str, longer_than_ms: int = 10 * MINUTE_MS) -> DataFrame:
-    """Each time that a shard of the click topic delivered nothing for over ten minutes and then resumed."""
+    """Each time in the click archive that a shard delivered nothing for over ten minutes and then resumed."""
     rule = Inactivity(key="shard", time="arrival_ms", goal="false", timeout_ms=longer_than_ms, tie_break=())
     gaps = inactivity_alerts(read_table(spark, data_dir, "ad_clicks"), rule).where(F.col("next_ms").isNotNull())
     return gaps.select("shard", F.col("arrival_ms").alias("stalled_ms"), F.col("next_ms").alias("resumed_ms"))

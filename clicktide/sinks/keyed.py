@@ -61,10 +61,11 @@ class KeyedTable(Sink):
         if not change_paths:
             return base
         changes = read_folders(spark, change_paths, f"{self.schema}, {DELETED} boolean, change_no int")
+        # Joined before they are grouped, because Spark splits a skewed key only in a join of two plain shuffles.
+        untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
         if len(change_paths) > 1:
             latest = F.max_by(F.struct(*self._columns, DELETED), "change_no")
             changes = changes.groupBy(*self.keys).agg(latest.alias("latest")).select("latest.*")
-        untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
         return untouched.unionByName(changes.where(~F.col(DELETED)).select(*self._columns))
 
     @property

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.epoch import EARLIEST_MS
+from clicktide.functions.epoch import EARLIEST_MS, earlier
 from clicktide.operators.decode import accepted, decode_views, rejected
 from clicktide.operators.inactivity import SHOP_INACTIVITY, Inactivity, goal_missed, pending, wall_clock_outcomes
 from clicktide.schemas import ARRIVAL_ORDER
@@ -14,7 +14,7 @@ from clicktide.session import cached
 from clicktide.sinks import Sink, StopOnInvalid
 from clicktide.streaming.carry import Carry
 from clicktide.streaming.event_time import inactivity_alerts
-from clicktide.streaming.runner import Batch, Run, start_batches, start_validated
+from clicktide.streaming.runner import Batch, Run, start_validated
 
 ALERT = "user_id bigint, alert_ms bigint"
 VIEW_ALERT = f"seq bigint, {ALERT}"
@@ -22,7 +22,13 @@ FIRED_ALERT = f"{VIEW_ALERT}, fired_ms bigint"
 
 
 def start_event_time_alert_job(
-    messages: DataFrame, sink: Sink, run: Run, *, quarantine: Sink, rule: Inactivity = SHOP_INACTIVITY, delay_ms: int = 0
+    messages: DataFrame,
+    sink: Sink,
+    run: Run,
+    *,
+    quarantine: Sink,
+    rule: Inactivity = SHOP_INACTIVITY,
+    delay_ms: int = 0,
 ) -> StreamingQuery:
     """From raw view lines, send each alert once event time is more than ``delay_ms`` past its deadline."""
     decoded = decode_views(messages)
@@ -53,10 +59,7 @@ def start_arrival_clock_alert_job(
     carry = Carry(run)
 
     def handle(batch: Batch) -> None:
-        newest = batch.rows.agg(F.max(F.struct(*ARRIVAL_ORDER))).first()[0]
-        if newest is None:
-            return
-        before = carry.load(batch)
+        before, newest = carry.load(batch), batch.totals.newest
         settled_ms = before.highest("settled_ms", newest.arrival_ms - (0 if newest.seq == last_seq else 1))
         views = before.joined_by(_essentials(accepted(batch.rows), rule, *ARRIVAL_ORDER))
         outcomes = wall_clock_outcomes(views, F.lit(settled_ms), rule.on_labelled())
@@ -66,7 +69,7 @@ def start_arrival_clock_alert_job(
             waiting = standing.where(F.col("outcome") == "pending").select(*views.columns)
             carry.save(batch, waiting, settled_ms=settled_ms)
 
-    return start_validated(decode_views(messages), handle, run, quarantine)
+    return start_validated(decode_views(messages), handle, run, quarantine, newest=F.max(F.struct(*ARRIVAL_ORDER)))
 
 
 def start_live_alert_job(
@@ -83,7 +86,7 @@ def start_live_alerts(views: DataFrame, sink: Sink, run: Run, rule: Inactivity =
     own duration. A batch applies its views before any deadline fires. With ``run.drain`` and a source without a rate
     limit, the job therefore catches up after an outage: it fires only the overdue alerts that still stand, and stops.
     """
-    return _start_on_machine_clock(views.withColumn("error", F.lit(None).cast("string")), sink, run, StopOnInvalid(), rule)
+    return _start_on_machine_clock(_all_valid(views), sink, run, StopOnInvalid(), rule)
 
 
 def start_goal_missed_alerts(
@@ -97,20 +100,17 @@ def start_goal_missed_alerts(
     carry = Carry(run)
 
     def handle(batch: Batch) -> None:
-        with cached(batch.rows):
-            (greatest_ms,) = batch.rows.agg(F.max(rule.time)).first()
-            if greatest_ms is None:
-                return
-            before = carry.load(batch)
-            watermark_ms = before.highest("watermark_ms", max(greatest_ms - delay_ms, EARLIEST_MS))
-            in_time = F.col("alert_ms") >= before.marks.get("watermark_ms", EARLIEST_MS)
-            recent = before.joined_by(batch.rows.where(in_time))
-            passed = F.col("alert_ms") < watermark_ms
-            missed = goal_missed(recent, rule.on_labelled()).where(passed)
-            sink.write(missed.select(*rule.tie_break, rule.key, "alert_ms"), batch.label)
-            carry.save(batch, recent.where(~passed), watermark_ms=watermark_ms)
-
-    return start_batches(_essentials(views, rule, *rule.tie_break), handle, run)
+        before = carry.load(batch)
+        watermark_ms = before.highest("watermark_ms", batch.totals.watermark_ms)
+        in_time = F.col("alert_ms") >= before.marks.get("watermark_ms", EARLIEST_MS)
+        recent = before.joined_by(accepted(batch.rows).where(in_time))
+        passed = F.col("alert_ms") < watermark_ms
+        missed = goal_missed(recent, rule.on_labelled()).where(passed)
+        sink.write(missed.select(*rule.tie_break, rule.key, "alert_ms"), batch.label)
+        carry.save(batch, recent.where(~passed), watermark_ms=watermark_ms)
+
+    feed = _all_valid(_essentials(views, rule, *rule.tie_break))
+    return start_validated(feed, handle, run, StopOnInvalid(), watermark_ms=earlier(F.max(rule.time), delay_ms))
 
 
 def _start_on_machine_clock(
@@ -124,10 +124,9 @@ def _start_on_machine_clock(
     feed = feed.withColumn("now_ms", F.unix_millis(F.current_timestamp()))
 
     def handle(batch: Batch) -> None:
-        now_ms, messages = batch.rows.agg(F.max("now_ms"), F.count_if(F.col("is_tick").isNull())).first()
-        before = carry.load(batch)
+        before, now_ms = carry.load(batch), batch.totals.now_ms
         next_deadline_ms = before.marks.get("next_deadline_ms")
-        if not messages and (now_ms is None or next_deadline_ms is None or now_ms <= next_deadline_ms):
+        if batch.totals.rows == batch.totals.ticks and (next_deadline_ms is None or now_ms <= next_deadline_ms):
             return
         new_views = accepted(batch.rows).where(F.col("is_tick").isNull())
         views = before.joined_by(_essentials(new_views, rule, *ARRIVAL_ORDER))
@@ -139,7 +138,11 @@ def _start_on_machine_clock(
             (next_deadline_ms,) = waiting.agg(F.min("alert_ms")).first()
             carry.save(batch, None if next_deadline_ms is None else waiting, next_deadline_ms=next_deadline_ms)
 
-    return start_validated(feed, handle, run, quarantine)
+    return start_validated(feed, handle, run, quarantine, now_ms=F.max("now_ms"), ticks=F.count("is_tick"))
+
+
+def _all_valid(views: DataFrame) -> DataFrame:
+    return views.withColumn("error", F.lit(None).cast("string"))
 
 
 def _essentials(views: DataFrame, rule: Inactivity, *order: str) -> DataFrame:

@@ -84,9 +84,9 @@ def start_late_click_report(
     def handle(batch: Batch) -> None:
         before, clicks = carry.load(batch), accepted(batch.rows)
         sink.write(_late_clicks(clicks, before, Reach(window=window), delay_ms), batch.label)
-        carry.save(batch, seen_ms=before.highest("seen_ms", _greatest_time(clicks)))
+        carry.save(batch, seen_ms=before.highest("seen_ms", batch.totals.greatest_ms))
 
-    return start_validated(decode_clicks(messages), handle, run, quarantine)
+    return start_validated(decode_clicks(messages), handle, run, quarantine, greatest_ms=F.max("time_ms"))
 
 
 def _start_counting(
@@ -106,12 +106,8 @@ def _start_counting(
     feed = decoded.unionByName(newcomers.drop(reach.item), allowMissingColumns=True)
 
     def handle(batch: Batch) -> None:
-        clicks = accepted(batch.rows).where(F.col("first_click").isNull())
-        greatest_ms = _greatest_time(clicks)
-        if greatest_ms is None:
-            return
-        before = carry.load(batch)
-        seen_ms = before.highest("seen_ms", greatest_ms)
+        before, clicks = carry.load(batch), accepted(batch.rows).where(F.col("first_click").isNull())
+        seen_ms = before.highest("seen_ms", batch.totals.greatest_ms)
         with cached(_late_clicks(clicks, before, reach, delay_ms)) as late:
             late_clicks.write(late, batch.label)
             first_clicks = batch.rows.where(F.col("first_click").isNotNull()).select(*reach.cell, "first_click.*")
@@ -121,7 +117,7 @@ def _start_counting(
                 still_open = counts.where(~F.col("closed")).drop("closed").withColumn("raised", F.lit(False))
                 carry.save(batch, still_open, seen_ms=seen_ms)
 
-    return start_validated(feed, handle, run, quarantine, output_mode="update")
+    return start_validated(feed, handle, run, quarantine, output_mode="update", greatest_ms=F.max("time_ms"))
 
 
 def _add_devices(before: Carried, first_clicks: DataFrame, reach: Reach) -> DataFrame:
@@ -145,7 +141,3 @@ def _add_devices(before: Carried, first_clicks: DataFrame, reach: Reach) -> Data
 def _late_clicks(clicks: DataFrame, before: Carried, reach: Reach, delay_ms: int) -> DataFrame:
     marked = mark_late(clicks.select(*ARRIVAL_ORDER, *CLICK_FIELDS), reach, delay_ms, before.marks.get("seen_ms"))
     return marked.where("late").select("seq", *CLICK_FIELDS, WINDOW_END, "watermark_ms")
-
-
-def _greatest_time(clicks: DataFrame) -> int | None:
-    return clicks.agg(F.max("time_ms")).first()[0]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktide.folders import Folder
@@ -52,6 +53,7 @@ class Batch:
     rows: DataFrame
     number: int
     label: str
+    totals: Row | None = None
 
 
 def start_writer(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
@@ -98,19 +100,28 @@ def start_stream(stream: DataFrame, sink: Sink, run: Run, output_mode: str = "ap
 
 
 def start_validated(
-    decoded: DataFrame, handle: Callable[[Batch], None], run: Run, quarantine: Sink, output_mode: str = "append"
+    decoded: DataFrame,
+    handle: Callable[[Batch], None],
+    run: Run,
+    quarantine: Sink,
+    output_mode: str = "append",
+    **totals: Column,
 ) -> StreamingQuery:
-    """Like ``start_batches``, but first hand the rows with an ``error`` to ``quarantine``.
+    """Like ``start_batches``, but first hand the rows with an ``error`` to ``quarantine``, and skip empty batches.
 
-    ``handle`` gets the whole batch, cached, so it may read it as often as it needs to.
+    ``handle`` gets the whole batch, cached, so it may read it as often as it needs to. The aggregates in ``totals``
+    are computed in the pass that fills the cache.
     """
+    named = [F.count("*").alias("rows"), F.count("error").alias("invalid")]
+    named += [column.alias(name) for name, column in totals.items()]
 
     def validate_and_handle(batch: Batch) -> None:
         with cached(batch.rows):
-            invalid = rejected(batch.rows)
-            if invalid.count():
-                quarantine.write(invalid, batch.label)
-            handle(batch)
+            found = batch.rows.agg(*named).first()
+            if found.invalid:
+                quarantine.write(rejected(batch.rows), batch.label)
+            if found.rows:
+                handle(replace(batch, totals=found))
 
     return start_batches(decoded, validate_and_handle, run, output_mode)
 

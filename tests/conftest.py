@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        # No result may depend on the zone, so the tests run in one that is not whole hours from UTC and changes its clocks.
+        # No result may depend on the zone, so the tests use one with a half-hour offset and daylight saving.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
     )

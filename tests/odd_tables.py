@@ -126,7 +126,7 @@ def _student_messages(chance):
 
 def _timestamped(chance, views):
     def instant(time_ms):
-        return datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=time_ms, microseconds=chance.choice([0, 999]))
+        return datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=time_ms * 1000 + chance.choice([0, 999]))
 
     kinds = ["purchase", "Purchase", "view", "view", None]
     rows = [(chance.randrange(5), instant(time), user, chance.choice(kinds)) for _, user, _, time in views]

@@ -24,6 +24,11 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
 
 
+def replay(inbox, sink, last_seq):
+    options = {"quarantine": inbox.quarantine, "last_seq": last_seq}
+    finish(alerts.start_arrival_clock_alert_job(inbox.stream(), sink, inbox.run, **options))
+
+
 def now_ms() -> int:
     return time.time_ns() // 1_000_000
 
@@ -58,17 +63,12 @@ def test_alerts_per_hour_survive_restarts(spark, tmp_path):
 
 def test_the_arrival_clock_does_not_depend_on_batches_or_failures(spark, inbox):
     output = inbox.table("alerts", alerts.FIRED_ALERT)
-
-    def run(sink):
-        job = alerts.start_arrival_clock_alert_job(inbox.stream(), sink, inbox.run, quarantine=inbox.quarantine, last_seq=239)
-        finish(job)
-
     first, *rest = cut(as_lines(DISORDERED), 60, 61, 170)
     inbox.deliver(first)
     with pytest.raises(StreamingQueryException):
-        run(BreaksAfterWriting(output))
+        replay(inbox, BreaksAfterWriting(output), last_seq=239)
     inbox.deliver(*rest)
-    run(output)
+    replay(inbox, output, last_seq=239)
     assert bag(output.read(spark)) == bag(by_hand.fire_by_arrival(DISORDERED))
 
 
@@ -78,7 +78,7 @@ def test_a_view_in_the_next_batch_cancels_within_the_same_millisecond(spark, inb
         [(0, 0, 0, "1,home,0"), (1, 0, 0, "2,home,0"), (2, 0, 1, "3,home,1"), (3, 0, TIMEOUT, "only moves the clock")],
         [(4, 0, TIMEOUT, "1,shop_page,5")],
     )
-    finish(alerts.start_arrival_clock_alert_job(inbox.stream(), output, inbox.run, quarantine=inbox.quarantine, last_seq=4))
+    replay(inbox, output, last_seq=4)
     assert bag(output.read(spark)) == bag([(1, 2, TIMEOUT, TIMEOUT)])
 
 

@@ -18,7 +18,7 @@ CLICK = "ad_id int, dev_id string, time_ms bigint"
 def random_clicks(seed, count, ads, devices, seconds):
     chance = random.Random(seed)
     return [
-        (chance.randrange(ads), str(int(devices * chance.random() ** 2)), chance.randrange(-1_000, seconds * 1_000 - 1_000))
+        (chance.randrange(ads), str(int(devices * chance.random() ** 2)), chance.randrange(seconds * 1_000) - 1_000)
         for _ in range(count)
     ]
 
@@ -48,7 +48,8 @@ def lockstep_by_hand(clicks):
 @pytest.mark.parametrize("tile", [1, 4])
 def test_overlap_is_exact_when_a_device_spans_many_tiles(spark, tiny_slices, tile):
     clicks = random_clicks(1, 150, 25, 40, 1) + [(ad, "", 0) for ad in range(70)]
-    expected = [(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(audiences(clicks).items(), 2)]
+    pairs = combinations(audiences(clicks).items(), 2)
+    expected = [(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in pairs]
     assert bag(audience_overlap(frame(spark, clicks, CLICK), tile=tile)) == bag(expected)
 
 
@@ -64,7 +65,8 @@ def test_greedy_picks_do_not_depend_on_the_shortlist(spark, shortlist):
 
 
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
-    links = [(n, n + 1) for n in range(200)] + [(999, n) for n in range(300, 340)] + [(500, 501), (501, 500), (503, 502)]
+    chain, star = [(n, n + 1) for n in range(200)], [(999, n) for n in range(300, 340)]
+    links = [*chain, *star, (500, 501), (501, 500), (503, 502)]
     assert bag(connected_components(frame(spark, links, "a int, b int"))) == bag(groups_of(links))
 
 
@@ -79,7 +81,9 @@ def test_lockstep_groups_in_large_and_small_crowds(spark, count, ads, devices, s
 
 def test_a_huge_crowd_is_not_paired_up(spark):
     clicks = spark.range(60_000).selectExpr(
-        "explode(if(id < 30000, array(1, 2, 3), array(1, 2))) AS ad_id", "format_string('%05d', id) AS dev_id", "0L AS time_ms"
+        "explode(if(id < 30000, array(1, 2, 3), array(1, 2))) AS ad_id",
+        "format_string('%05d', id) AS dev_id",
+        "0L AS time_ms",
     )
     assert bag(lockstep_groups(clicks).groupBy("group_id", "group_size").count()) == bag([("00000", 30_000, 30_000)])
 

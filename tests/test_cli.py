@@ -27,7 +27,8 @@ def run_job(spark, tmp_path):
     def run(command, values, *options):
         inbox = Inbox(spark, tmp_path)
         inbox.deliver(as_messages(values))
-        main([command, "--source", str(inbox.folder), "--checkpoint", inbox.run.checkpoint, "--drain", *map(str, options)])
+        arguments = [command, "--source", inbox.folder, "--checkpoint", inbox.run.checkpoint, "--drain", *options]
+        main([str(argument) for argument in arguments])
 
     return run
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -119,19 +120,11 @@ def test_failing_on_an_invalid_message(spark, decoder, good):
         decoder(frame(spark, as_messages([good, ""]), schemas.MESSAGE), on_error="fail").count()
 
 
-@settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.lists(st.text("0129+-. \neL/\x00٣", max_size=3), max_size=4).map(",".join), min_size=150, max_size=150))
-def test_lines_against_plain_python(spark, lines):
-    def expected(line):
-        parts = line.split(",")
-        if len(parts) < 3:
-            return "too_few_fields" if line else "empty"
-        for part, error in ((parts[0], "bad_id"), (parts[2], "bad_time")):
-            if not re.fullmatch("[+-]?[0-9]+", part):
-                return error
-        return int(parts[0]), parts[1], int(parts[2])
-
-    assert decode(spark, decode_clicks, lines) == [expected(line) for line in lines]
+def test_every_short_text_as_a_number(spark):
+    texts = ["".join(characters) for size in range(5) for characters in product("07+-. \neL/\x00٣", repeat=size)]
+    expected = [(int(text), "a", int(text)) if re.fullmatch("[+-]?[0-9]+", text) else "bad_id" for text in texts]
+    for decoder in (decode_clicks, decode_views):
+        assert decode(spark, decoder, [f"{text},a,{text}" for text in texts]) == expected
 
 
 TEXTS = st.none() | st.text() | st.text("{}[]:,\"'\\ 1.5e-0")

@@ -1,4 +1,4 @@
-"""The estimating queries stay within their error bounds, on odd rows and on more devices than a sketch holds exactly."""
+"""Estimates stay within their error bounds, on odd rows and on more devices than a sketch holds exactly."""
 
 from __future__ import annotations
 
@@ -75,7 +75,8 @@ def test_overlap(spark, data_dir, clicks):
 
 
 def test_heavy_devices(spark, data_dir, clicks):
-    counts, reported = Counter(click[1] for click in clicks), dict(audience.heavy_click_devices(spark, data_dir).collect())
+    counts = Counter(click[1] for click in clicks)
+    reported = dict(audience.heavy_click_devices(spark, data_dir).collect())
     assert {device for device, count in counts.items() if 1_000 * count >= len(clicks)} <= set(reported)
     for device, estimate in reported.items():
         assert 2_000 * counts[device] >= len(clicks) >= 2_000 * abs(estimate - counts[device])

@@ -58,4 +58,6 @@ def test_every_outcome_of_the_wall_clock(spark):
 
 def test_suppressed_alerts_do_not_extend_the_cooldown(spark):
     alerts = frame(spark, [(1, at) for at in (0, 6, 9, 10, 19, 25, 50)] + [(2, 5)], "user_id bigint, alert_ms bigint")
-    assert bag(with_cooldown(alerts, 10)) == bag([(1, 0, 1, 2), (1, 10, 2, 1), (1, 25, 3, 0), (1, 50, 4, 0), (2, 5, 1, 0)])
+    assert bag(with_cooldown(alerts, 10)) == bag(
+        [(1, 0, 1, 2), (1, 10, 2, 1), (1, 25, 3, 0), (1, 50, 4, 0), (2, 5, 1, 0)]
+    )

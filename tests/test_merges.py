@@ -20,9 +20,9 @@ def merged_twice(spark, tmp_path, kind):
 
 
 def test_stored_clicks_stay_as_they_are(spark, tmp_path):
-    assert merged_twice(spark, tmp_path, ClickTable) == bag(
-        [(1, "a", 5, 40, "archive"), (2, "a", 30 * HOUR, 60, "archive"), (1, "", 5, 80, "topic"), (1, "a", -1, 70, "topic")]
-    )
+    stored = [(1, "a", 5, 40, "archive"), (2, "a", 30 * HOUR, 60, "archive")]
+    inserted = [(1, "", 5, 80, "topic"), (1, "a", -1, 70, "topic")]
+    assert merged_twice(spark, tmp_path, ClickTable) == bag(stored + inserted)
 
 
 def test_old_hours_are_corrected_without_counting_a_device_twice(spark, tmp_path):
@@ -30,14 +30,16 @@ def test_old_hours_are_corrected_without_counting_a_device_twice(spark, tmp_path
 
 
 def test_successive_merges_give_the_alerts_of_all_views(spark, tmp_path):
-    views = random_events(5, 150, [1, 2], ["home", None, "shop_page"], [0, 1, 119_999, 120_000, 240_000], [0, HOUR, 2 * HOUR])
+    steps = [0, 1, 119_999, 120_000, 240_000]
+    views = random_events(5, 150, [1, 2], ["home", None, "shop_page"], steps, [0, HOUR, 2 * HOUR])
     table = AlertTable(str(tmp_path), frame(spark, as_rows(views[:60]), schemas.VIEW))
     table.build()
     for start, end in ((60, 100), (100, 150)):
         before, after = set(silent_views(views[:start])), set(silent_views(views[:end]))
         changes = table.merge(frame(spark, as_rows(views[start:end]), schemas.VIEW))
-        assert before - after
-        assert bag(changes) == bag([(*a, "added") for a in after - before] + [(*a, "withdrawn") for a in before - after])
+        withdrawn = [(*alert, "withdrawn") for alert in before - after]
+        assert withdrawn
+        assert bag(changes) == bag([(*alert, "added") for alert in after - before] + withdrawn)
         assert bag(table.read(spark)) == bag(after)
 
     files = stored_files(tmp_path)

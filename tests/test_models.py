@@ -35,7 +35,10 @@ def data_dir(request, odd_dir, data_root):
 
 @pytest.mark.parametrize(
     ("query", "examples_sql", "label_takes_ms", "slack"),
-    [(predictions.silence_prediction, SILENCES, 120_000, 1.03), (predictions.alert_return_propensity, RETURNS, 1_800_000, 1.05)],
+    [
+        (predictions.silence_prediction, SILENCES, 120_000, 1.03),
+        (predictions.alert_return_propensity, RETURNS, 1_800_000, 1.05),
+    ],
     ids=["silence", "return"],
 )
 def test_scores_against_the_mean_of_the_page(spark, data_dir, query, examples_sql, label_takes_ms, slack):
@@ -62,10 +65,8 @@ def test_scores_against_the_mean_of_the_page(spark, data_dir, query, examples_sq
 def test_scores_do_not_use_later_views(spark, tmp_path_factory, query):
     views = random_events(4, 600, [1, 2, 3], ["a", "b", None, "shop_page"], [1_000, 60_000, 1_200_000], [0])
     changed = views[:540] + [(seq, arrival, user, "shop_page", time) for seq, arrival, user, _, time in views[540:]]
-    before, after = (
-        {row[:2]: row.score for row in query(spark, write_tables(tmp_path_factory.mktemp("views"), page_views=rows)).collect()}
-        for rows in (as_rows(views), as_rows(changed))
-    )
+    folders = (write_tables(tmp_path_factory.mktemp("views"), page_views=as_rows(rows)) for rows in (views, changed))
+    before, after = ({row[:2]: row.score for row in query(spark, folder).collect()} for folder in folders)
     assert len(after) > 20
     assert after == pytest.approx({key: before[key] for key in after})
 
@@ -119,5 +120,6 @@ def test_long_circling_dead_ends_and_the_tail(spark, core_pages):
     result = goal_probabilities(frame(spark, circling + exits + tail, MOVE), core_pages=core_pages)
     found = {page: probability for page, _, probability in result.collect()}
     from_a = 1.99 / 3.99
-    assert found == pytest.approx({"a": from_a, None: from_a, "rare": 0.99 + from_a / 100, "dead": 0, "end": 0}, abs=1e-10)
+    expected = {"a": from_a, None: from_a, "rare": 0.99 + from_a / 100, "dead": 0, "end": 0}
+    assert found == pytest.approx(expected, abs=1e-10)
     assert found["dead"] == found["end"] == 0

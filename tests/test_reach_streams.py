@@ -11,7 +11,8 @@ from clicktide.streaming.runner import start_stream
 from tests.by_hand import DELAY, HOUR, as_lines, as_rows, count_reach, cut, random_events
 from tests.support import BreaksAfterWriting, Inbox, as_messages, bag, finish, frame, state_rows
 
-CLICKS = random_events(3, 240, [1, 1, 2], ["", "a", "A", "b", "c", "d"], [0, 1, DELAY, 4 * DELAY], [0, 0, 1, DELAY, HOUR])
+DEVICES = ["", "a", "A", "b", "c", "d"]
+CLICKS = random_events(3, 240, [1, 1, 2], DEVICES, [0, 1, DELAY, 4 * DELAY], [0, 0, 1, DELAY, HOUR])
 COUNTS, LATE, WATERMARK = count_reach(CLICKS)
 CLOSED = [count[:3] for count in COUNTS if count[0] < WATERMARK]
 
