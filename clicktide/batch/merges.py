@@ -117,9 +117,11 @@ class AlertTable:
         nearby = views.select("user_id", F.posexplode(around).alias("side", "time_ms"))
         spans = nearby.groupBy("user_id", floor_div("time_ms", timeout_ms).alias("span"))
         spans = broadcast_if_small(materialize(spans.agg((F.min("side") < 2).alias("may_change"))))
+        on_touched_day = storage_day("time_ms").isin(storage_days(nearby, "time_ms"))
 
         def in_spans(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("span", floor_div("time_ms", timeout_ms)).join(spans, ["user_id", "span"])
+            rows = rows.where(on_touched_day).withColumn("span", floor_div("time_ms", timeout_ms))
+            return rows.join(spans, ["user_id", "span"])
 
         all_views = self._archive.unionByName(self._merged.read(spark).withColumn("is_merged", F.lit(True)))
         current = inactivity_alerts(materialize(in_spans(all_views)), self._rule).withColumn("outcome", F.lit("added"))

@@ -14,7 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.session import materialize
+from clicktide.functions.epoch import HOURS
+from clicktide.session import broadcast_if_small, materialize
+
+# No hour's examples together weigh more than this many times those of a quiet hour.
+_MAX_HOUR_WEIGHT = 8
 
 
 @dataclass(frozen=True)
@@ -25,9 +29,13 @@ class RateModel:
     effects: dict[str, DataFrame]
 
     @classmethod
-    def fit(cls, examples: DataFrame, factors: Sequence[str], label: str = "label") -> RateModel:
+    def fit(cls, examples: DataFrame, factors: Sequence[str], time: str, label: str = "label") -> RateModel:
         """Fit to rows whose ``label`` is 0 or 1. Put the factor with the fewest values first."""
-        cells = materialize(examples.groupBy(*factors).agg(F.count("*").alias("trials"), F.sum(label).alias("hits")))
+        cells = materialize(
+            _with_weight(examples, time)
+            .groupBy(*factors)
+            .agg(F.sum("weight").alias("trials"), F.sum(F.col("weight") * F.col(label)).alias("hits"))
+        )
         trials, hits = cells.agg(F.sum("trials"), F.sum("hits")).fillna(0).first()
         model = cls(math.log((hits + 1) / (trials - hits + 1)), {})
         for factor in factors:
@@ -46,6 +54,15 @@ class RateModel:
         return scored.withColumn("score", 1 / (1 + F.exp(-F.col("log_odds")))).drop("log_odds")
 
 
+def _with_weight(examples: DataFrame, time: str) -> DataFrame:
+    """Weigh down the examples of an hour with a flood of traffic, which says little about the other hours."""
+    examples = examples.withColumn("hour", HOURS.end(time))
+    hours = examples.groupBy("hour").count()
+    quiet_hour = hours.agg(F.percentile("count", 0.25, frequency=F.col("count"))).scalar()
+    weights = hours.select("hour", F.least(_MAX_HOUR_WEIGHT * quiet_hour / F.col("count"), F.lit(1.0)).alias("weight"))
+    return examples.join(broadcast_if_small(materialize(weights)), "hour")
+
+
 def _fit_effects(cells: DataFrame, factor: str) -> DataFrame:
     """The effects that explain what the cells' current ``score`` leaves over."""
     trials, score = F.col("trials"), F.col("score")

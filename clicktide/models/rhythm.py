@@ -2,14 +2,15 @@
 
 A key's count in an hour of the day is expected to be its share of the traffic times that hour's share. Where its own
 history departs from this by more than chance, as for an ad that pauses every night, the forecast follows the history.
-The whole is scaled to the volume expected for the next day. Recent days weigh more than old ones.
+The whole is scaled to the volume expected for the next day. Recent days weigh more than old ones, and one-off
+bursts are not expected to return.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +23,10 @@ DAILY_DECAY = 0.85
 
 _HOURS_PER_DAY = DAY_MS // HOUR_MS
 
+# A count is a burst if it exceeds its key's median for that hour of the day by this factor and this margin.
+_BURST_FACTOR = 3
+_BURST_MARGIN = 10
+
 
 @dataclass(frozen=True)
 class DailyRhythm:
@@ -41,6 +46,7 @@ class DailyRhythm:
             floor_div(age_ms, DAY_MS).alias("days_ago"),
             (_HOURS_PER_DAY - 1 - floor_div(age_ms, HOUR_MS) % _HOURS_PER_DAY).alias("hour"),
         )
+        history = materialize(_without_bursts(history, key))
         weighted = F.col("count") * F.pow(F.lit(decay), "days_ago")
         by_hour = [F.sum(F.when(F.col("hour") == hour, weighted).otherwise(0.0)) for hour in range(_HOURS_PER_DAY)]
         profiles = history.groupBy(key).agg(F.array(*by_hour).alias("hours"), F.sum(weighted).alias("total"))
@@ -66,6 +72,18 @@ class DailyRhythm:
         return self.rates.select(window_end.alias(WINDOW_END), self.key, F.col("rate").alias("forecast"))
 
 
+def _without_bursts(history: DataFrame, key: str) -> DataFrame:
+    """Replace bursts by the usual count, for keys that are old enough to have one. A key has one row per hour."""
+    same_key, same_hour = Window.partitionBy(key), Window.partitionBy(key, "hour")
+    usual = F.when(F.count("*").over(same_hour) > 1, F.percentile_approx("count", 0.5).over(same_hour)).otherwise(0)
+    is_burst = (F.col("days_known") >= 2) & (F.col("count") > _BURST_FACTOR * F.col("usual") + _BURST_MARGIN)
+    return (
+        history.withColumn("days_known", F.max("days_ago").over(same_key))
+        .withColumn("usual", usual)
+        .select(key, "days_ago", "hour", F.when(is_burst, F.col("usual")).otherwise(F.col("count")).alias("count"))
+    )
+
+
 def _next_volume_and_noise(history: DataFrame, decay: float, total: float) -> tuple[float, float]:
     """The sum of all counts expected for the next day, and the variance per unit of a weighted sum of counts.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.epoch import MINUTE_MS, later
 from clicktide.operators.timeline import Scan, Timeline, following, min_after
 from clicktide.schemas import ARRIVAL_ORDER
+from clicktide.session import materialize
 
 # The page that counts as the goal, and how long a user may stay silent before reaching it.
 SHOP_PAGE = "shop_page"
@@ -124,17 +125,16 @@ def watermark_alerts(events: DataFrame, rule: Inactivity = SHOP_INACTIVITY) -> D
     that is later, unless the key's next event came first. ``fired_ms`` is the arrival time at that moment.
     """
     arrival = F.struct(*ARRIVAL_ORDER)
-    labelled = rule.label(events)
-    deadlines = (
-        Timeline.of(labelled, [rule.key], ARRIVAL_ORDER, copies=True)
+    deadlines = materialize(
+        Timeline.of(rule.label(events), [rule.key], ARRIVAL_ORDER, copies=True)
         .annotate(next=following(arrival))
         .rows.where(~F.col("is_goal"))
         .select(F.col("alert_ms").alias("at_ms"), F.lit(True).alias("is_deadline"), *ARRIVAL_ORDER, rule.key, "next")
     )
     # Deadlines and event times share one axis, on which the events that pass a deadline are those that follow it.
-    times = labelled.select(F.col(rule.time).alias("at_ms"), F.lit(False).alias("is_deadline"), *ARRIVAL_ORDER)
+    times = events.select(F.col(rule.time).alias("at_ms"), F.lit(False).alias("is_deadline"), *ARRIVAL_ORDER)
     both = deadlines.unionByName(times, allowMissingColumns=True)
-    axis = Timeline.of(both, [], ["at_ms", "is_deadline", "seq"], copies=True, like=times)
+    axis = Timeline.of(both, [], ["at_ms", "is_deadline", "seq"], copies=True)
     fired = F.greatest(arrival, "passed")
     return (
         axis.annotate(passed=min_after(F.when(~F.col("is_deadline"), arrival)))

@@ -51,7 +51,7 @@ def hourly_reach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def _score_after(examples: DataFrame, time: str, cut_ms: int, label_takes_ms: int) -> DataFrame:
     """Score the examples from the cut on, with a model that saw only labels already known at the cut."""
     examples = materialize(examples)
-    model = RateModel.fit(examples.where(F.col(time) < cut_ms - label_takes_ms), FACTORS)
+    model = RateModel.fit(examples.where(F.col(time) < cut_ms - label_takes_ms), FACTORS, time)
     return model.score(examples.where(F.col(time) >= cut_ms))
 
 

@@ -21,6 +21,8 @@ from clicktide.sinks.base import Sink
 # A Parquet file without rows holds only its schema, so anything larger need not be opened to know that it has some.
 _EMPTY_FILE_BYTES = 2_048
 
+_LANES_PER_PARTITION = 16
+
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     """The rows in some Parquet folders, with exactly the columns of ``schema``."""
@@ -120,6 +122,7 @@ class DailyTable(Sink):
 
 def _write_parquet(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> None:
     if partition_by:
-        # Gathers a small partition into one file and still spreads a large one over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
+        # Gathers a small partition into a few files, and still spreads a large one over as many tasks as it needs.
+        lane = F.pmod(F.xxhash64(*rows.columns), _LANES_PER_PARTITION)
+        rows = rows.withColumn("_lane", lane).hint("rebalance", *partition_by, "_lane").drop("_lane")
     rows.write.partitionBy(*partition_by).parquet(folder.path)

@@ -9,6 +9,15 @@ from clicktide.operators.timeline import MIN_SLICE_ROWS_SETTING
 from clicktide.session import settings
 from tests.odd_tables import write_odd_tables
 
+# The tests run thousands of tiny jobs, whose time goes into compiling and loading classes rather than into rows.
+QUICK_START = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_START)
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # No result may depend on the zone, so the tests use one with a half-hour offset and daylight saving.
         .config("spark.sql.session.timeZone", "America/St_Johns")

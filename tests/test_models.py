@@ -84,7 +84,7 @@ def test_the_forecast_against_yesterday(spark, data_dir):
         assert fmean((row.forecast - row.device_count) ** 2 for row in rows) <= yardstick
 
 
-def test_the_forecast_learns_a_nightly_pause_and_a_new_level(spark):
+def test_the_forecast_learns_a_nightly_pause_and_a_new_level_but_no_burst(spark):
     cut = 20_000 * DAY_MS
     counts = [
         (cut - day * DAY_MS + (hour + 1) * HOUR_MS, ad, 2_000 if day == 1 else 1_000)
@@ -93,7 +93,8 @@ def test_the_forecast_learns_a_nightly_pause_and_a_new_level(spark):
         for ad in (1, 2)
         if ad == 1 or hour >= 6
     ]
-    history = frame(spark, [*counts, (0, 3, 5)], "window_end_ms bigint, ad_id int, devices bigint")
+    burst, broken_clock = (cut - 2 * DAY_MS + HOUR_MS, 2, 500_000), (0, 3, 5)
+    history = frame(spark, [*counts, burst, broken_clock], "window_end_ms bigint, ad_id int, devices bigint")
     forecast = {row[:2]: row.forecast for row in DailyRhythm.fit(history, "ad_id", "devices", cut).forecast().collect()}
     expected = {(end + DAY_MS, ad): count for end, ad, count in counts if end > cut - DAY_MS}
     assert forecast == pytest.approx({cell: expected.get(cell, 0) for cell in forecast}, abs=20)
