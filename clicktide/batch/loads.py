@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide import schemas
-from clicktide.operators.decode import accepted, decode_clicks, decode_students, rejected
+from clicktide.operators.decode import accepted, decode_clicks, decode_students, rejected, without_valid_text
 from clicktide.operators.distinct import WINDOW_END, with_window_end
 from clicktide.session import cached
 from clicktide.sinks import DailyTable, DistinctTable, Sink
@@ -28,9 +28,9 @@ def daily_reach_table(path: str) -> DailyTable:
 @contextmanager
 def validated(decoded: DataFrame, quarantine: Sink) -> Iterator[DataFrame]:
     """Hand the invalid messages to ``quarantine`` and give the valid ones, decoded only once for the whole block."""
-    with cached(decoded):
-        quarantine.write(rejected(decoded))
-        yield accepted(decoded)
+    with cached(without_valid_text(decoded)) as messages:
+        quarantine.write(rejected(messages))
+        yield accepted(messages)
 
 
 def insert_students(messages: DataFrame, target: Sink, *, quarantine: Sink) -> None:

@@ -7,9 +7,14 @@ is made up for by preparing the text before Spark parses it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clicktide.functions.columns import bind
+
 _OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true", "allowNonNumericNumbers": "false"}
 
 _STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
@@ -20,6 +25,19 @@ _REWRITTEN_NUMBER = r"(?:-0|-?[0-9]++[.eE])"
 _KINDS = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
+def compact_values(text: Column, is_string: Mapping[str, bool]) -> Column:
+    """An array of the members' values if the text is as a serializer writes it, and null if it is not.
+
+    That means just the given members in their order, as integers or strings, without spaces or escapes. One pattern
+    reads such a text faster than the parser.
+    """
+    plain_string, integer = r'"([^"\\\x00-\x1f]*+)"', "(0|-?[1-9][0-9]*+)"
+    parts = (f'"{re.escape(name)}":{plain_string if quoted else integer}' for name, quoted in is_string.items())
+    between_quotes = '"'.join(f"${group}" for group in range(1, len(is_string) + 1))
+    rewritten = F.regexp_replace(text, r"\A\{" + ",".join(parts) + r"\}\z", between_quotes)
+    return bind(rewritten, lambda values: F.when(values != text, F.split(values, '"')))
+
+
 def numbers_as_written(text: Column) -> Column:
     """The JSON text with quotes around the member values that the parser would otherwise rewrite."""
     quoted = F.regexp_replace(text, f"{_up_to_value(_REWRITTEN_NUMBER)}({_NUMBER})", '$1"$2"')
@@ -32,26 +50,31 @@ def strings_tagged(text: Column) -> Column:
     return F.regexp_replace(text, _up_to_value("[\"']") + string_value, "$1$2$4s$3$5")
 
 
-def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add a column of parallel ``names`` and ``values``, last member first; null unless ``text`` is just one object."""
-    # The text is parsed inside an array that ends with its own hash. That is found only if nothing came between.
-    seal = F.xxhash64("_text").cast("string")
-    framed = F.concat(F.lit("["), "_text", F.lit(',{"":"'), "_seal", F.lit('"}]'))
-    first, last = F.get("_parsed", 0), F.get("_parsed", 1)
-    is_one_object = (F.size("_parsed") == 2) & first.isNotNull() & (last[""] == F.col("_seal"))
-    members = F.struct(F.reverse(F.map_keys(first)).alias("names"), F.reverse(F.map_values(first)).alias("values"))
-    return (
-        rows.withColumn("_text", text)
-        .withColumn("_seal", seal)
-        .withColumn("_parsed", F.from_json(framed, "array<map<string, string>>", _OPTIONS))
-        .withColumn(name, F.when(is_one_object, members))
-        .drop("_text", "_seal", "_parsed")
-    )
-
-
-def member(members: Column, name: Column | str) -> Column:
-    """The text of the last member called ``name``; null if there is none or it is JSON null."""
-    return F.get(members["values"], F.array_position(members["names"], name).cast("int") - 1)
+def members(text: Column) -> Column:
+    """Parallel arrays ``names`` and ``values``, last member first; null unless the text is exactly one object."""
+
+    def parse(source: Column) -> Column:
+        # The text is parsed inside an array that ends with its own hash. That is found only if nothing came between.
+        seal = F.xxhash64(source).cast("string")
+        framed = F.concat(F.lit("["), source, F.lit(',{"":"'), seal, F.lit('"}]'))
+        return bind(F.from_json(framed, "array<map<string, string>>", _OPTIONS), lambda parsed: unseal(parsed, seal))
+
+    def unseal(parsed: Column, seal: Column) -> Column:
+        first, last = F.get(parsed, 0), F.get(parsed, 1)
+        found = F.struct(F.reverse(F.map_keys(first)).alias("names"), F.reverse(F.map_values(first)).alias("values"))
+        return F.when((F.size(parsed) == 2) & first.isNotNull() & (last[""] == seal), found)
+
+    return bind(text, parse)
+
+
+def member(found: Column, name: Column | str) -> Column:
+    """The text of the last of ``members`` that is called ``name``; null if there is none or it is JSON null."""
+    return F.get(found["values"], F.array_position(found["names"], name).cast("int") - 1)
+
+
+def values_of(text: Column, names: Iterable[str]) -> Column:
+    """An array with the ``member`` of each name; null unless the text is exactly one object."""
+    return bind(members(text), lambda found: F.when(found.isNotNull(), F.array(*(member(found, n) for n in names))))
 
 
 def kind_of(tagged_value: Column) -> Column:

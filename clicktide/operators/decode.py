@@ -9,8 +9,6 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +29,10 @@ class Field:
     data_type: Literal["int", "bigint", "string"]
     error: str = "bad_field"
 
+    @property
+    def is_text(self) -> bool:
+        return self.data_type == "string"
+
 
 CLICK_LINE = (Field("ad_id", "int", "bad_id"), Field("dev_id", "string"), Field("time_ms", "bigint", "bad_time"))
 VIEW_LINE = (Field("user_id", "bigint", "bad_id"), Field("page", "string"), Field("time_ms", "bigint", "bad_time"))
@@ -64,7 +66,7 @@ def decode_delimited(
     value, parts = F.col("value"), F.col("_parts")
     rows = messages.withColumn("_parts", F.split(value, re.escape(delimiter), len(fields) + 1))
     typed = {
-        field.name: F.get(parts, i) if field.data_type == "string" else plain_integer(F.get(parts, i), field.data_type)
+        field.name: F.get(parts, i) if field.is_text else plain_integer(F.get(parts, i), field.data_type)
         for i, field in enumerate(fields)
     }
     error = F.when(value.isNull() | (value == ""), "empty").when(F.size(parts) < len(fields), "too_few_fields")
@@ -82,22 +84,24 @@ def decode_json(messages: DataFrame, fields: Sequence[Field], *, on_error: OnErr
     """
     if any(field.data_type == "bigint" for field in fields):
         raise ValueError("JSON fields must be of type int or string")
-    value = F.col("value")
-    given = {field: F.col(f"_given_{field.name}") for field in fields}
-    rows = json_objects.with_members(messages, "_members", json_objects.numbers_as_written(value))
-    rows = rows.withColumns({f"_given_{f.name}": json_objects.member(F.col("_members"), f.name) for f in fields})
+    value, is_text = F.col("value"), {field.name: field.is_text for field in fields}
+    parsed = json_objects.values_of(json_objects.numbers_as_written(value), is_text)
+    rows = messages.withColumn("_texts", F.coalesce(json_objects.compact_values(value, is_text), parsed))
     # Only the rare message with a field that starts like an array or object is parsed again, to see if it is one.
-    in_doubt = reduce(or_, map(json_objects.looks_nested, given.values()))
-    rows = json_objects.with_members(rows, "_tagged", F.when(in_doubt, json_objects.strings_tagged(value)))
+    in_doubt = F.exists("_texts", json_objects.looks_nested)
+    added = {"_tagged": F.when(in_doubt, json_objects.values_of(json_objects.strings_tagged(value), is_text))}
 
-    typed = {field.name: text if field.data_type == "string" else whole_number(text) for field, text in given.items()}
-    error = F.when(value.isNull() | (value == ""), "empty").when(F.col("_members").isNull(), "not_one_object")
-    for field, text in given.items():
-        is_nested = json_objects.looks_nested(json_objects.member(F.col("_tagged"), field.name))
+    error = F.when(value.isNull() | (value == ""), "empty").when(F.col("_texts").isNull(), "not_one_object")
+    for i, field in enumerate(fields):
+        text, is_nested = F.get("_texts", i), json_objects.looks_nested(F.get("_tagged", i))
+        added[field.name] = text if field.is_text else F.when(text.isNull(), 0).otherwise(whole_number(text))
         error = error.when(is_nested | (text.isNotNull() & F.col(field.name).isNull()), field.error)
-        if field.data_type == "int":
-            typed[field.name] = F.when(text.isNull(), 0).otherwise(typed[field.name])
-    return _judge(rows.withColumns(typed), fields, error, on_error).select(*messages.columns, *typed, "error")
+    return _judge(rows.withColumns(added), fields, error, on_error).drop("_texts", "_tagged")
+
+
+def without_valid_text(decoded: DataFrame) -> DataFrame:
+    """The decoded messages with ``value`` kept only where it is invalid, which about halves them for caching."""
+    return decoded.withColumn("value", F.when(F.col("error").isNotNull(), F.col("value")))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

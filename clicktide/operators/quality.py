@@ -81,9 +81,8 @@ def resends(messages: DataFrame, per: Sequence[str]) -> DataFrame:
 def field_profile(messages: DataFrame, known: Sequence[str]) -> DataFrame:
     """Per top-level ``field`` and ``kind`` of value in JSON messages: how many have it, and since when."""
     found = F.col("members")
-    parsed = json_objects.with_members(messages, "members", json_objects.strings_tagged(F.col("value")))
     return (
-        evaluate_once(parsed, members=found)
+        evaluate_once(messages, members=json_objects.members(json_objects.strings_tagged(F.col("value"))))
         .select("arrival_ms", found, F.explode(F.array_distinct(found["names"])).alias("field"))
         .groupBy("field", json_objects.kind_of(json_objects.member(found, F.col("field"))).alias("kind"))
         .agg(F.count("*").alias("messages"), F.min("arrival_ms").alias("first_arrival_ms"))

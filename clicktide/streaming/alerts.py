@@ -142,7 +142,8 @@ def _start_on_machine_clock(
 
 
 def _all_valid(views: DataFrame) -> DataFrame:
-    return views.withColumn("error", F.lit(None).cast("string"))
+    """Typed views in the shape of decoded messages."""
+    return views.withColumns(dict.fromkeys(["value", "error"], F.lit(None).cast("string")))
 
 
 def _essentials(views: DataFrame, rule: Inactivity, *order: str) -> DataFrame:

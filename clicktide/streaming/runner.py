@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktide.folders import Folder
 from clicktide.functions.epoch import SECOND_MS
-from clicktide.operators.decode import rejected
+from clicktide.operators.decode import rejected, without_valid_text
 from clicktide.session import cached, settings
 from clicktide.sinks import Sink
 
@@ -123,7 +123,7 @@ def start_validated(
             if found.rows:
                 handle(replace(batch, totals=found))
 
-    return start_batches(decoded, validate_and_handle, run, output_mode)
+    return start_batches(without_valid_text(decoded), validate_and_handle, run, output_mode)
 
 
 def stop_between_batches(query: StreamingQuery, poll_seconds: float = 0.02) -> None:

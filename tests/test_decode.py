@@ -45,6 +45,8 @@ CLICK_CASES = {
 
 STUDENT_CASES = {
     '{"id":1,"name":"a","password":"p","age":18}': (1, "a", "p", 18),
+    '{"id":-1,"name":"","password":"","age":0}': (-1, "", "", 0),
+    '{"id":1,"name":"{$1}","password":"[\u2028","age":18}': (1, "{$1}", "[\u2028", 18),
     '{"id":2}': (2, None, None, 0),
     '{"id":"3","name":7,"age":"20"}': (3, "7", None, 20),
     "{id:4,name:'d'}": (4, "d", None, 0),
@@ -67,7 +69,10 @@ STUDENT_CASES = {
     "7": "not_one_object",
     '{"id":': "not_one_object",
     '{"id":1,}': "not_one_object",
-    '{"id":007}': "not_one_object",
+    '{"id":007,"name":"a","password":"p","age":18}': "not_one_object",
+    '{"id":1,"name":"a\tb","password":"p","age":18}': "not_one_object",
+    '{"id":1,"name":"a","password":"p","age":18}}': "not_one_object",
+    '1"a"p"18': "not_one_object",
     '{"name":NaN}': "not_one_object",
     '{"name":1.}': "not_one_object",
     '{"name":"\\u12"}': "not_one_object",
@@ -80,6 +85,7 @@ STUDENT_CASES = {
     '{"name":{"a":1}}': "bad_name",
     '{"name":"{","password":[]}': "bad_password",
     '{"age":18.5}': "bad_age",
+    '{"id":1,"name":"a","password":"p","age":2147483648}': "bad_age",
     '{"age":18.000000000000000000001}': "bad_age",
     '{"age":1e-400}': "bad_age",
     '{"age":true}': "bad_age",
@@ -134,9 +140,10 @@ INTS = st.integers(-(2**31), 2**31 - 1)
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.tuples(INTS, TEXTS, TEXTS, INTS), min_size=40, max_size=40), st.booleans(), st.none() | st.just(2))
 def test_students_survive_json(spark, students, ascii_only, indent):
-    objects = (dict(zip(schemas.STUDENT_FIELDS, student), grade=2.5) for student in students)
-    values = [json.dumps(found, ensure_ascii=ascii_only, indent=indent) for found in objects]
-    assert decode(spark, decode_students, values) == students
+    objects = [dict(zip(schemas.STUDENT_FIELDS, student)) for student in students]
+    compact = [json.dumps(found, ensure_ascii=ascii_only, separators=(",", ":")) for found in objects]
+    spaced = [json.dumps({**found, "grade": 2.5}, ensure_ascii=ascii_only, indent=indent) for found in objects]
+    assert decode(spark, decode_students, compact + spaced) == students * 2
 
 
 def test_field_profile_tells_kinds_apart(spark):
