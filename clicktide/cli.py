@@ -63,6 +63,7 @@ def build_parser() -> ArgumentParser:
     sub = command("alerts", _alerts, *job_options, _rule_options)
     sub.add_argument("--clock", choices=["event", "arrival", "machine"], default="event", help="what passes deadlines")
     sub.add_argument("--delay-ms", type=int, default=0, help="disorder that the event clock tolerates")
+    sub.add_argument("--catch-up", action="store_true", help="on the machine clock, apply the backlog before firing")
     sub.set_defaults(interval_ms=SECOND_MS)
 
     command("subscribe", _subscribe, _stream_options, _sink_options)
@@ -176,7 +177,7 @@ def _alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
         return alerts.start_event_time_alert_job(*job, **options, delay_ms=args.delay_ms)
     if args.clock == "arrival":
         return alerts.start_arrival_clock_alert_job(*job, **options)
-    return alerts.start_live_alert_job(*job, **options)
+    return alerts.start_live_alert_job(*job, **options, catch_up=args.catch_up)
 
 
 def _subscribe(spark: SparkSession, args: Namespace) -> StreamingQuery:

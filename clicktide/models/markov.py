@@ -1,7 +1,7 @@
 """The chance of reaching the goal from each page, when visitors move between pages as they have been seen to.
 
 The pages are the states of an absorbing Markov chain, and the chances solve ``x = b + P x``. Plain iteration crawls
-where visitors circle for long, but that takes many views, so it happens among the busiest pages. A fixed number of
+where visitors circle for long, but that takes many views, so it is likeliest on the busiest pages. A fixed number of
 those, the core, is solved directly; the long tail of other pages, however large, is iterated with joins.
 """
 

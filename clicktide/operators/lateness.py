@@ -50,7 +50,7 @@ def mark_late(
 def split_late(
     rows: DataFrame, reach: Reach = HOURLY_AD_REACH, delay_ms: int = DEFAULT_DELAY_MS
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows that are on time, and those that are late. Cheaper than ``mark_late``: it shuffles and drops no row."""
+    """The rows that are on time, and those that are late. Unlike ``mark_late`` it sorts nothing and keeps copies."""
     judged = with_window_end(rows, reach).join(_closing_rows(rows, reach, [delay_ms]), WINDOW_END)
     return judged.where(~_after_closing()).select(*rows.columns), judged.where(_after_closing()).select(*rows.columns)
 

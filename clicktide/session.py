@@ -73,14 +73,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark materialized rows of fixed width for broadcast if their count allows; more rows are joined by shuffle."""
+    """Count rows of fixed width, which should be cheap to read, and mark them for broadcast only if they are few."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block runs several actions on them."""
-    rows.persist()
+    # Lets Spark merge small partitions of a cached result, which would otherwise be written as many small files.
+    with settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.schemas import ARRIVAL_ORDER
@@ -18,10 +18,10 @@ class Sink(ABC):
         """Deliver all of ``rows`` or raise. A batch that is replayed after a restart has the same ``label``."""
         if label is None:
             self.deliver(rows, uuid.uuid4().hex)
-        elif not self.holds(rows, label):
+        elif not self.holds(rows.sparkSession, label):
             self.deliver(rows, label)
 
-    def holds(self, rows: DataFrame, label: str) -> bool:
+    def holds(self, spark: SparkSession, label: str) -> bool:
         """Whether this batch was delivered before. A sink that cannot tell gets its rows at least once."""
         return False
 

@@ -37,8 +37,8 @@ class KeyedTable(Sink):
             rows.to(as_struct_type(self.schema)).write.parquet(f"{draft.path}/base")
             draft.publish_as(_generation(root, _newest_generation(root) + 1))
 
-    def holds(self, rows: DataFrame, label: str) -> bool:
-        return any(name.split("-", 1)[1] == label for name in self._current(rows.sparkSession).names("changes="))
+    def holds(self, spark: SparkSession, label: str) -> bool:
+        return any(name.split("-", 1)[1] == label for name in self._current(spark).names("changes="))
 
     def deliver(self, rows: DataFrame, label: str) -> None:
         spark = rows.sparkSession

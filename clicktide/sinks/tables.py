@@ -44,8 +44,8 @@ class AppendTable(Sink):
     schema: str | None = None
     partition_by: Sequence[str] = ()
 
-    def holds(self, rows: DataFrame, label: str) -> bool:
-        return (Folder(rows.sparkSession, self.path) / f"batch={label}").exists()
+    def holds(self, spark: SparkSession, label: str) -> bool:
+        return (Folder(spark, self.path) / f"batch={label}").exists()
 
     def deliver(self, rows: DataFrame, label: str) -> None:
         spark = rows.sparkSession

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,18 +75,31 @@ def start_arrival_clock_alert_job(
 
 
 def start_live_alert_job(
-    messages: DataFrame, sink: Sink, run: Run, *, quarantine: Sink, rule: Inactivity = SHOP_INACTIVITY
+    messages: DataFrame,
+    sink: Sink,
+    run: Run,
+    *,
+    quarantine: Sink,
+    rule: Inactivity = SHOP_INACTIVITY,
+    catch_up: bool = False,
 ) -> StreamingQuery:
-    """From raw view lines, send alerts by the machine's own clock; see ``start_live_alerts``."""
-    return _start_on_machine_clock(decode_views(messages), sink, run, quarantine, rule)
+    """From raw view lines, send alerts by the machine's own clock, as ``start_live_alerts`` does for typed views.
+
+    A source with a rate limit cuts a backlog into several batches, between which stale deadlines would fire. With
+    ``catch_up``, the call first works off the whole backlog without firing any, and only then starts the job.
+    """
+    decoded = decode_views(messages)
+    if catch_up:
+        _start_on_machine_clock(decoded, sink, replace(run, drain=True), quarantine, rule, hold=True).awaitTermination()
+    return _start_on_machine_clock(decoded, sink, run, quarantine, rule)
 
 
 def start_live_alerts(views: DataFrame, sink: Sink, run: Run, rule: Inactivity = SHOP_INACTIVITY) -> StreamingQuery:
     """From typed views, send an alert when the machine's clock passes the deadline of a user's last-arrived view.
 
     A batch runs at every interval, with or without input, so an alert is late by at most the interval and the batch's
-    own duration. A batch applies its views before any deadline fires. With ``run.drain`` and a source without a rate
-    limit, the job therefore catches up after an outage: it fires only the overdue alerts that still stand, and stops.
+    own duration. A batch applies its views before any deadline fires, so after an outage whose backlog comes as one
+    batch, only the overdue alerts that still stand are sent. With ``run.drain`` the job then stops.
     """
     return _start_on_machine_clock(_all_valid(views), sink, run, StopOnInvalid(), rule)
 
@@ -114,7 +129,7 @@ def start_goal_missed_alerts(
 
 
 def _start_on_machine_clock(
-    decoded: DataFrame, sink: Sink, run: Run, quarantine: Sink, rule: Inactivity
+    decoded: DataFrame, sink: Sink, run: Run, quarantine: Sink, rule: Inactivity, hold: bool = False
 ) -> StreamingQuery:
     carry = Carry(run)
     # This source always has one more row, which makes Spark run a batch when the topic is silent, also after a restart.
@@ -131,7 +146,9 @@ def _start_on_machine_clock(
         new_views = accepted(batch.rows).where(F.col("is_tick").isNull())
         views = before.joined_by(_essentials(new_views, rule, *ARRIVAL_ORDER))
         with cached(pending(views, rule.on_labelled(), ARRIVAL_ORDER)) as deadlines:
-            overdue = F.col("alert_ms") < now_ms
+            # A batch that fired before it was interrupted is finished the same way, or its alerts would come twice.
+            fires = not hold or sink.holds(batch.spark, batch.label)
+            overdue = F.lit(fires) & (F.col("alert_ms") < now_ms)
             fired_ms = F.lit(now_ms).cast("bigint").alias("fired_ms")
             sink.write(deadlines.where(overdue).select("seq", rule.key, "alert_ms", fired_ms), batch.label)
             waiting = deadlines.where(~overdue)

@@ -43,7 +43,7 @@ class Carry:
         self._saved: deque[Draft] = deque()
 
     def load(self, batch: Batch) -> Carried:
-        root = Folder(batch.rows.sparkSession, self._path)
+        root = Folder(batch.spark, self._path)
         earlier = [name for name in root.names("after=") if name < _name(batch)]
         if not earlier:
             return Carried()
@@ -53,7 +53,7 @@ class Carry:
 
     def save(self, batch: Batch, rows: DataFrame | None = None, **marks: int | None) -> None:
         """Hand on ``rows`` and ``marks``, and free the remainders of this run that no restart can need any more."""
-        root = Folder(batch.rows.sparkSession, self._path)
+        root = Folder(batch.spark, self._path)
         target = root / _name(batch)
         if target.exists():
             return

@@ -55,6 +55,10 @@ class Batch:
     label: str
     totals: Row | None = None
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.rows.sparkSession
+
 
 def start_writer(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
     """Start any stream writer the way that ``run`` asks for."""
@@ -90,7 +94,7 @@ def start_stream(stream: DataFrame, sink: Sink, run: Run, output_mode: str = "ap
     """Write a stream to a sink."""
 
     def handle(batch: Batch) -> None:
-        if sink.holds(batch.rows, batch.label):
+        if sink.holds(batch.spark, batch.label):
             # The batch still has to run, because that is what saves its state.
             batch.rows.write.format("noop").mode("append").save()
         else:

@@ -102,6 +102,8 @@ def test_the_live_job_fires_on_time_without_further_messages(spark, inbox):
 def test_catching_up_keeps_future_deadlines_for_the_next_start(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, schemas.VIEW)
     output = inbox.table("alerts", alerts.ALERT)
+    # A first, idle run takes the start-up time out of the few seconds that the deadline lies ahead.
+    finish(alerts.start_live_alerts(inbox.stream(), output, inbox.run))
     soon = now_ms() + 8_000
     inbox.deliver(as_rows([(0, 0, 1, "home", 5), (1, 1, 1, None, 3), (2, 2, 2, "home", soon - TIMEOUT)]))
     finish(alerts.start_live_alerts(inbox.stream(), output, inbox.run))
@@ -113,6 +115,18 @@ def test_catching_up_keeps_future_deadlines_for_the_next_start(spark, tmp_path):
         assert bag(output.read(spark)) == bag([(1, 3 + TIMEOUT), (2, soon)])
 
 
+def test_a_backlog_in_several_batches_is_applied_before_anything_fires(spark, inbox):
+    output = inbox.table("alerts", alerts.ALERT)
+    messages = as_messages(["9,home,1", "1,home,5", "2,home,6", "1,shop_page,7", "2,home,8"])
+    inbox.deliver(messages[:1])
+    with pytest.raises(StreamingQueryException):
+        broken = BreaksAfterWriting(output)
+        finish(alerts.start_live_alert_job(inbox.stream(), broken, inbox.run, quarantine=inbox.quarantine))
+    inbox.deliver(messages[1:3], messages[3:])
+    finish(alerts.start_live_alert_job(inbox.stream(), output, inbox.run, quarantine=inbox.quarantine, catch_up=True))
+    assert bag(output.read(spark)) == bag([(9, 1 + TIMEOUT), (2, 8 + TIMEOUT)])
+
+
 def test_views_without_shop_alert_once_and_are_forgotten(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, schemas.VIEW)
     output = inbox.table("alerts", alerts.VIEW_ALERT)
