@@ -21,15 +21,13 @@ def audience_overlap(rows: DataFrame, key: str = "ad_id", item: str = "dev_id",
     spread over the cluster. Each task sums its tiles before anything more is shuffled.
     """
     members = rows.select(F.col(key).alias("key"), F.col(item).alias("item"))
-    blocks = (
+    blocks = materialize(
         Timeline.of(members, ["item"], ["key"], copies=True)
         .annotate(place=row_number(), keys_of_item=key_total(F.lit(1)))
-        .rows.where(F.col("keys_of_item") > 1)
-        .withColumns({"block": F.ceil(F.col("place") / tile), "blocks": F.ceil(F.col("keys_of_item") / tile)})
+        .rows.withColumns({"block": F.ceil(F.col("place") / tile), "blocks": F.ceil(F.col("keys_of_item") / tile)})
         .groupBy("item", "block", "blocks")
         .agg(F.sort_array(F.collect_list("key")).alias("keys"))
     )
-    blocks = materialize(blocks)
     on_diagonal = blocks.select("keys", F.posexplode("keys").alias("place", "key_a")).select(
         "key_a", F.explode(F.slice("keys", F.col("place") + 2, tile)).alias("key_b")
     )
@@ -50,7 +48,7 @@ def audience_overlap(rows: DataFrame, key: str = "ad_id", item: str = "dev_id",
         .select("key_a", F.explode("other_keys").alias("key_b"))
     )
     shared = on_diagonal.unionByName(off_diagonal).groupBy("key_a", "key_b").agg(F.count("*").alias("shared"))
-    sizes = members.groupBy("key").agg(F.count_distinct("item").alias("size"))
+    sizes = blocks.select(F.explode("keys").alias("key")).groupBy("key").count()
     for side in ("a", "b"):
         shared = shared.join(sizes.toDF(f"key_{side}", f"size_{side}"), f"key_{side}")
     either = F.col("size_a") + F.col("size_b") - F.col("shared")

@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.epoch import MINUTE_MS, later
+from clicktide.functions.epoch import MINUTE_MS, floor_div, later
 from clicktide.operators.timeline import Scan, Timeline, following, min_after
 from clicktide.schemas import ARRIVAL_ORDER
 from clicktide.session import materialize
@@ -71,6 +71,20 @@ def inactivity_alerts(events: DataFrame, rule: Inactivity = SHOP_INACTIVITY, **e
     return with_silence(events, rule, **extra).where(F.col("silent") & ~F.col("is_goal")).drop("silent", "is_goal")
 
 
+def silences(events: DataFrame, key: str, time: str, longer_than_ms: int) -> DataFrame:
+    """Each silence of a key, from its ``last_ms`` event to its ``resumed_ms`` (null if it lasts). There is no goal.
+
+    No such silence fits inside a span of that length, so only each span's first and last time are shuffled. For busy
+    keys, such as ads or shards, that is a tiny part of the events.
+    """
+    spans = events.groupBy(key, floor_div(time, longer_than_ms).alias("span")).agg(
+        F.min(time).alias("first_ms"), F.max(time).alias("last_ms")
+    )
+    resumed = F.lead("first_ms").over(Window.partitionBy(key).orderBy("span"))
+    long_enough = F.coalesce(F.col("resumed_ms") > later("last_ms", longer_than_ms), F.lit(True))
+    return spans.select(key, "last_ms", resumed.alias("resumed_ms")).where(long_enough)
+
+
 def goal_missed(events: DataFrame, rule: Inactivity = SHOP_INACTIVITY) -> DataFrame:
     """The non-goal events with no goal from their own time to their deadline. Other events do not cancel."""
     goals_last = [rule.time, "is_goal", *(name for name in rule.tie_break if name != "is_goal")]

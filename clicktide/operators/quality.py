@@ -26,29 +26,31 @@ def hourly_health(decoded: DataFrame, per: Sequence[str], delay_ms: int = DEFAUL
     )
 
 
-def first_failures(decoded: DataFrame, per: Sequence[str]) -> DataFrame:
+def first_failures(messages: DataFrame, decoded: DataFrame, per: Sequence[str]) -> DataFrame:
     """Where a reader that stops at its first invalid message would stop, in each group of ``per``.
 
     ``stop_seq`` and ``stop_value`` name that message, ``passed`` counts the messages before it, and ``blocked`` the
-    valid ones behind it. The messages are scanned twice, and neither sorted nor shuffled.
+    valid ones behind it. One scan of ``decoded`` finds the stops, and one of the same ``messages`` without their text
+    counts up to them. Neither sorts or shuffles a message.
     """
-    per = list(per)
-    position = F.struct(*ARRIVAL_ORDER)
+    per, position = list(per), F.struct(*ARRIVAL_ORDER)
+    failure = F.when(F.col("error").isNotNull(), F.struct(position.alias("position"), "value"))
     stops = materialize(
-        decoded.where(F.col("error").isNotNull())
+        decoded.withColumn("failure", failure)
         .groupBy(*per)
-        .agg(F.min(position).alias("stop"), F.min_by("value", position).alias("stop_value"))
+        .agg(F.min("failure").alias("stop"), F.count_if(F.col("failure").isNull()).alias("valid"))
     )
     counts = (
-        decoded.join(broadcast_if_small(stops.drop("stop_value")), per, "left")
+        messages.join(broadcast_if_small(stops.select(*per, "stop.position")), per)
         .groupBy(*per)
-        .agg(
-            F.count_if(F.col("stop").isNull() | (position < F.col("stop"))).alias("passed"),
-            F.count_if(F.col("error").isNull() & (position > F.col("stop"))).alias("blocked"),
-        )
+        .agg(F.count_if(F.col("position").isNull() | (position < F.col("position"))).alias("passed"))
     )
-    return counts.join(stops, per, "left").select(
-        *per, F.col("stop.seq").alias("stop_seq"), "stop_value", "passed", "blocked"
+    return counts.join(stops, per).select(
+        *per,
+        F.col("stop.position.seq").alias("stop_seq"),
+        F.col("stop.value").alias("stop_value"),
+        "passed",
+        (F.col("valid") - F.col("passed")).alias("blocked"),
     )
 
 

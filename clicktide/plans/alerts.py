@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktide.batch.loads import message_quarantine, validated
 from clicktide.batch.merges import AlertTable
-from clicktide.functions.epoch import HOUR_MS, epoch_ms
+from clicktide.functions.epoch import HOUR_MS, epoch_ms, later
 from clicktide.operators import inactivity
 from clicktide.operators.decode import decode_views
 from clicktide.operators.inactivity import DEFAULT_TIMEOUT_MS, Inactivity
@@ -112,11 +112,10 @@ def alert_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_ad_alerts(spark: SparkSession, data_dir: str, timeout_ms: int = HOUR_MS) -> DataFrame:
     """The same rule applied to ads: each time that one gets no click for over an hour, and when clicks resume."""
     clicks = read_clicks(spark, data_dir)
-    rule = Inactivity(key="ad_id", goal="false", timeout_ms=timeout_ms, tie_break=())
     return (
-        inactivity.inactivity_alerts(clicks, rule)
+        inactivity.silences(clicks, "ad_id", "time_ms", timeout_ms)
+        .select("ad_id", later("last_ms", timeout_ms).alias("alert_ms"), "resumed_ms")
         .where(F.col("alert_ms") < clicks.agg(F.max("time_ms")).scalar())
-        .select("ad_id", "alert_ms", F.col("next_ms").alias("resumed_ms"))
     )
 
 

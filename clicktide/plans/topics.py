@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.epoch import MINUTE_MS
 from clicktide.operators.decode import decode_clicks, decode_students, decode_views
-from clicktide.operators.inactivity import Inactivity, inactivity_alerts
+from clicktide.operators.inactivity import silences
 from clicktide.operators.quality import first_failures, hourly_health, rejection_reasons, resends
 from clicktide.plans.workspace import Workspace
 from clicktide.schemas import CLICK_FIELDS, VIEW_FIELDS
 from clicktide.sinks.tables import read_folders
 from clicktide.sources.tables import read_table, stream_table
+from clicktide.sources.topics import by_topic
 from clicktide.streaming.loads import LANDED_MESSAGE, start_landing
 from clicktide.streaming.runner import Run
 
@@ -35,7 +35,8 @@ def decode_view_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_line_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a job that fails on its first bad line would stop in each shard, and how many good lines it would block."""
-    return first_failures(_decoded(spark, data_dir, LINE_TOPICS), ["topic", "shard"])
+    messages = by_topic({name: read_table(spark, data_dir, name) for name in LINE_TOPICS})
+    return first_failures(messages, _decoded(spark, data_dir, LINE_TOPICS), ["topic", "shard"])
 
 
 def topic_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +57,8 @@ def resent_message_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_stalls(spark: SparkSession, data_dir: str, longer_than_ms: int = 10 * MINUTE_MS) -> DataFrame:
     """Each time in the click archive that a shard delivered nothing for over ten minutes and then resumed."""
-    rule = Inactivity(key="shard", time="arrival_ms", goal="false", timeout_ms=longer_than_ms, tie_break=())
-    gaps = inactivity_alerts(read_table(spark, data_dir, "ad_clicks"), rule).where(F.col("next_ms").isNotNull())
-    return gaps.select("shard", F.col("arrival_ms").alias("stalled_ms"), F.col("next_ms").alias("resumed_ms"))
+    stalls = silences(read_table(spark, data_dir, "ad_clicks"), "shard", "arrival_ms", longer_than_ms)
+    return stalls.where(F.col("resumed_ms").isNotNull()).withColumnRenamed("last_ms", "stalled_ms")
 
 
 def land_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,4 @@ def land_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, data_dir: str, topics: Iterable[str]) -> DataFrame:
-    """The decoded messages of several topics, with the name of their ``topic``."""
-    decoded = (DECODERS[name](read_table(spark, data_dir, name)).withColumn("topic", F.lit(name)) for name in topics)
-    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), decoded)
+    return by_topic({name: DECODERS[name](read_table(spark, data_dir, name)) for name in topics})

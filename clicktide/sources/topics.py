@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Literal
 from urllib.parse import urlsplit
 
@@ -134,6 +135,12 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def by_topic(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several topics together, each with the name of its ``topic``."""
+    named = (rows.withColumn("topic", F.lit(name)) for name, rows in topics.items())
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
+
+
 def read_lines(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
     """Each line of a folder's text files as ``value``, with the ``file`` that it came from."""
     lines = (spark.readStream if streaming else spark.read).text(folder)

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 
 from clicktide import schemas
 from clicktide.operators.decode import Field, decode_clicks, decode_delimited, decode_students, decode_views
-from clicktide.operators.quality import field_profile
+from clicktide.operators.quality import field_profile, first_failures
 from clicktide.session import settings as session_settings
 from tests.support import as_messages, bag, frame
 
@@ -146,6 +146,14 @@ def test_students_survive_json(spark, students, ascii_only, indent):
     assert decode(spark, decode_students, compact + spaced) == students * 2
 
 
+def test_a_strict_reader_stops_only_in_shards_with_a_bad_line(spark):
+    good = "1,a,1"
+    rows = [(1, 0, 5, good), (2, 0, 5, None), (3, 0, 5, good), (0, 0, 6, "bad"), (4, 0, 7, good), (5, 1, 0, good)]
+    messages = frame(spark, rows, schemas.MESSAGE)
+    stops = first_failures(messages, decode_clicks(messages), ["shard"])
+    assert bag(stops) == bag([(0, 2, None, 1, 2), (1, None, None, 1, 0)])
+
+
 def test_field_profile_tells_kinds_apart(spark):
     values = ["{a:1,a:'true',b:true,c:null,d:[],e:{f:1},g:-1.5}", '{"a":"[","G":"1"}', '{"a":1} x', None]
     assert bag(field_profile(frame(spark, as_messages(values), schemas.MESSAGE), ["a"])) == bag(

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from clicktide.operators.timeline import MIN_SLICE_ROWS_SETTING
 from clicktide.plans import alerts_sql, audience_sql, lateness_sql, reach_sql, students_sql, topics_sql, visits_sql
 from clicktide.plans.catalog import all_queries
 from tests.support import assert_matches_sql
@@ -31,12 +34,26 @@ def test_only_estimates_and_models_lack_sql():
     }
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.001"
-    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_dir):
+    """Runs the selected comparisons side by side, each in its own session, since one alone leaves most cores idle."""
+
+    def compare(name, tables):
+        session, data_dir = spark.newSession(), f"{data_root}/{tables}"
+        if tables == "odd":
+            # Keys are cut into slices here, and left whole on the sample tables.
+            session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
+            data_dir = odd_dir
+        return assert_matches_sql(QUERIES[name](session, data_dir), SQL[name], data_dir)
+
+    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", SQL)
-def test_on_odd_rows_with_keys_cut_into_slices(spark, odd_dir, tiny_slices, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir) > 0
+def test_same_rows_as_sql(comparisons, name, tables):
+    rows = comparisons[name, tables].result()
+    assert rows > 0 or tables != "odd"

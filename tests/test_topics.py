@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
@@ -32,6 +33,24 @@ def test_kafka_starts_at_saved_positions_or_else_at_the_latest_message():
     assert json.loads(starts) == {"clicks": {"0": 0, "1": -1, "2": 17}}
 
 
+def test_saved_positions_cover_every_partition_of_the_topic():
+    def record(**values):
+        return Mock(**{f"{name}.return_value": value for name, value in values.items()})
+
+    session = Mock()
+    admin = session._jvm.org.apache.kafka.clients.admin.AdminClient.create()
+    admin.describeTopics().allTopicNames().get.return_value = {
+        "clicks": record(partitions=[record(partition=number) for number in range(3)])
+    }
+    admin.listConsumerGroupOffsets().partitionsToOffsetAndMetadata().get.return_value = {
+        record(topic="clicks", partition=0): record(offset=17),
+        record(topic="clicks", partition=1): None,
+        record(topic="views", partition=2): record(offset=5),
+    }
+    assert KafkaTopic("a:1", "clicks", "reach").saved_positions(session) == {0: 17, 1: None, 2: None}
+    admin.close.assert_called_once()
+
+
 def test_kafka_records_become_messages(spark):
     records = spark.sql(
         "SELECT partition, offset, timestamp_millis(7) AS timestamp, CAST(text AS BINARY) AS value"
