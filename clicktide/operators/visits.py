@@ -11,6 +11,8 @@ from clicktide.functions.epoch import LATEST_MS, elapsed, later
 from clicktide.operators.inactivity import SHOP_INACTIVITY, Inactivity, inactivity_alerts, with_silence
 from clicktide.operators.timeline import Timeline, following, max_before, min_after, preceding
 
+_ALERTS_PER_FOLD = 512
+
 
 def sessions(events: DataFrame, rule: Inactivity = SHOP_INACTIVITY, page: str = "page") -> DataFrame:
     """One row per run of events without a silence: its span, its counts, its last page, and whether it alerts."""
@@ -107,13 +109,7 @@ def with_cooldown(alerts: DataFrame, cooldown_ms: int, key: str = "user_id") ->
             (F.max("alert_no") + 1).alias("next_burst_no"),
         )
     )
-
-    def push_if_cooled(pushed: Column, alert: Column) -> Column:
-        cooled = alert["alert_ms"] >= later(F.element_at(pushed, -1)["alert_ms"], cooldown_ms)
-        return F.when(cooled, F.concat(pushed, F.array(alert))).otherwise(pushed)
-
-    rest = F.slice("alerts", 2, F.size("alerts"))
-    pushes = bursts.select(key, "next_burst_no", F.inline(F.aggregate(rest, F.slice("alerts", 1, 1), push_if_cooled)))
+    pushes = bursts.select(key, "next_burst_no", F.inline(_pushed(F.col("alerts"), cooldown_ms)))
     next_push_no = F.coalesce(F.lead("alert_no").over(in_time), "next_burst_no")
     return pushes.select(
         key,
@@ -121,3 +117,21 @@ def with_cooldown(alerts: DataFrame, cooldown_ms: int, key: str = "user_id") ->
         F.row_number().over(in_time).cast("bigint").alias("push_no"),
         (next_push_no - F.col("alert_no") - 1).cast("bigint").alias("suppressed"),
     )
+
+
+def _pushed(alerts: Column, cooldown_ms: int) -> Column:
+    """The first of some sorted alerts, and each that comes a whole cooldown after the last one taken.
+
+    A fold copies its result at every step, so a long array is folded in parts that each start from one push.
+    """
+
+    def take_if_cooled(pushed: Column, alert: Column) -> Column:
+        cooled = alert["alert_ms"] >= later(F.element_at(pushed, -1)["alert_ms"], cooldown_ms)
+        return F.when(cooled, F.concat(pushed, F.array(alert))).otherwise(pushed)
+
+    def take_from_part(pushed: Column, start: Column) -> Column:
+        found = F.aggregate(F.slice(alerts, start, _ALERTS_PER_FOLD), F.slice(pushed, -1, 1), take_if_cooled)
+        return F.concat(pushed, F.slice(found, 2, _ALERTS_PER_FOLD))
+
+    starts = F.sequence(F.lit(2), F.size(alerts) + 1, F.lit(_ALERTS_PER_FOLD))
+    return F.aggregate(starts, F.slice(alerts, 1, 1), take_from_part)

@@ -61,3 +61,9 @@ def test_suppressed_alerts_do_not_extend_the_cooldown(spark):
     assert bag(with_cooldown(alerts, 10)) == bag(
         [(1, 0, 1, 2), (1, 10, 2, 1), (1, 25, 3, 0), (1, 50, 4, 0), (2, 5, 1, 0)]
     )
+
+
+def test_a_year_of_alerts_without_a_break(spark):
+    alerts = spark.range(240_000).selectExpr("1L AS user_id", "id * 130000 AS alert_ms")
+    expected = [(1, number * 130_000, number // 28 + 1, min(27, 239_999 - number)) for number in range(0, 240_000, 28)]
+    assert bag(with_cooldown(alerts, 3_600_000)) == bag(expected)
