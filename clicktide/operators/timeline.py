@@ -163,7 +163,8 @@ class Timeline:
 
         others = dict.fromkeys(scans, F.lit(None))
         if scans and self._key_is_cut is not None:
-            rows = rows.join(F.broadcast(self._other_slices(scans)), F.struct(*self._groups) == F.col("_group"), "left")
+            same_slice = [F.col(name).eqNullSafe(F.col("_group")[name]) for name in self._groups]
+            rows = rows.join(F.broadcast(self._other_slices(scans)), same_slice, "left")
             others = {name: F.col("_others")[name] for name in scans}
         rows = rows.withColumns({name: scan.combine(F.col(name), others[name]) for name, scan in scans.items()})
         return replace(self, _sliced=rows.drop("_is_copy", "_group", "_others"), _has_copies=False)
@@ -206,11 +207,11 @@ def _with_slice(rows: DataFrame, position: Column, cuts_as_json: Sequence[str])
         # A long constant would be printed and serialized at every step; a subquery's result is one block of bytes.
         cuts = materialize(rows.sparkSession.range(0, 1, numPartitions=1).select(cuts.alias("cuts"))).scalar()
     passed = F.col("_passed")
-    rows = rows.withColumn("_passed", F.lit(0))
+    rows = rows.withColumns({"_position": position, "_passed": F.lit(0)})
     for bit in reversed(range(len(cuts_as_json).bit_length())):
-        further = passed + 2**bit
-        rows = rows.withColumn("_passed", F.when(F.get(cuts, further - 1) <= position, further).otherwise(passed))
-    return evaluate_once(rows, **{_SLICE: passed}).drop("_passed")
+        goes_further = F.get(cuts, passed + (2**bit - 1)) <= F.col("_position")
+        rows = rows.withColumn("_passed", F.when(goes_further, passed + 2**bit).otherwise(passed))
+    return evaluate_once(rows, **{_SLICE: passed}).drop("_position", "_passed")
 
 
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
