@@ -21,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, for Spark calls that would take a bare path for a local one."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -43,10 +47,13 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file. Fails if it exists."""
         stream = self._files.create((self / name)._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

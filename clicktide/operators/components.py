@@ -5,33 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.session import materialize
+from clicktide.operators.joins import lookup
+from clicktide.session import Scratch, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links ``(a, b)`` between different nodes: each ``node``, its component's ``least`` node and its ``size``.
 
     In each step every node merges into its neighbour with the lowest hash. That removes a constant share of the nodes
-    whatever the graph's shape, so even a long chain takes a logarithmic number of ever smaller steps.
+    whatever the graph's shape, so even a long chain takes a logarithmic number of ever smaller steps. A hub or a
+    component of any size is spread over the tasks.
     """
-    edges = materialize(links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")).distinct())
-    merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        lowest = F.least(F.min(_hashed("b", len(merges))), _hashed("a", len(merges)))
-        merge = materialize(edges.groupBy("a").agg(lowest["node"]).toDF("node", "into"))
-        merges.append(merge)
-        for end in ("a", "b"):
-            edges = edges.join(merge.toDF(end, "into"), end).withColumn(end, F.col("into")).drop("into")
-        edges = materialize(edges.where(F.col("a") != F.col("b")).distinct())
-
-    # Follow the merges from the last and smallest step back to the first.
-    labels = merges.pop()
-    for merge in reversed(merges):
-        onward = labels.toDF("into", "finally")
-        labels = merge.join(onward, "into", "left").select("node", F.coalesce("finally", "into").alias("into"))
-    labels = materialize(labels)
-    components = materialize(labels.groupBy("into").agg(F.min("node").alias("least"), F.count("*").alias("size")))
-    return labels.join(components, "into").drop("into")
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.table(links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")).distinct())
+        merges: list[DataFrame] = []
+        while not merges or not edges.isEmpty():
+            lowest = F.least(F.min(_hashed("b", len(merges))), _hashed("a", len(merges)))
+            merges.append(scratch.table(edges.groupBy("a").agg(lowest["node"]).toDF("node", "into")))
+            moved = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1]).select("next_a", "next_b").toDF("a", "b")
+            edges = scratch.table(moved.where(F.col("a") != F.col("b")).distinct(), replacing=edges)
+
+        # Follow the merges from the last and smallest step back to the first.
+        labels = merges.pop()
+        for merge in reversed(merges):
+            onward = _follow(merge, "into", labels).select("node", F.col("next_into").alias("into"))
+            labels = scratch.table(onward, replacing=labels)
+        components = scratch.table(labels.groupBy("into").agg(F.min("node").alias("least"), F.count("*").alias("size")))
+        return materialize(lookup(labels, components, "into").drop("into"))
+
+
+def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+    """Add ``next_<column>``: the node that this one has merged into, or else itself."""
+    target = f"next_{column}"
+    return lookup(rows, merge.toDF(column, target), column, "left").withColumn(target, F.coalesce(target, column))
 
 
 def _hashed(node: str, step: int) -> Column:

@@ -8,10 +8,14 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clicktide.folders import Draft, Folder
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def get_session(app_name: str = "clicktide") -> SparkSession:
@@ -67,14 +71,64 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike ``checkpoint()``, a Parquet table is compressed and tells Spark its true size. A checkpoint inherits the
     estimate of its plan, which every join multiplies, so that a loop of joins ends up computing with huge numbers.
     """
-    folder = new_work_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, new_work_folder(rows.sparkSession, "step"))
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables that last for one ``with`` block. What has to outlive it goes through ``materialize``."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._root = Folder(spark, shared_root(spark)) / "clicktide"
+        self._drafts: dict[DataFrame, Draft] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.free(*self._drafts)
+
+    def table(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """``rows`` computed once into the shared folder. The table that they supersede is then freed."""
+        draft = Draft(self._root)
+        stored = _write_and_read(rows, f"{draft.path}/rows")
+        self._drafts[stored] = draft
+        self.free(replacing)
+        return stored
+
+    def free(self, *tables: DataFrame | None) -> None:
+        """Remove those of ``tables`` that this block has written."""
+        for table in tables:
+            if table in self._drafts:
+                self._drafts.pop(table).discard()
+
+
+def byte_size(value: Column, data_type: T.DataType) -> Column:
+    """Roughly the bytes that a value takes in one of Spark's rows."""
+    if isinstance(data_type, T.StructType):
+        return sum((byte_size(value[field.name], field.dataType) for field in data_type), F.lit(8).cast("long"))
+    if isinstance(data_type, T.ArrayType):
+        content = F.aggregate(value, F.lit(8).cast("long"), lambda n, item: n + byte_size(item, data_type.elementType))
+    elif isinstance(data_type, (T.StringType, T.BinaryType, T.MapType)):
+        content = F.octet_length(value.cast("string") if isinstance(data_type, T.MapType) else value)
+    else:
+        return F.lit(8)
+    return F.coalesce(content, F.lit(0)) + 8
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows``, which should be cheap to read, against the limits in rows and in bytes."""
+    count, size = rows.agg(F.count("*"), F.sum(byte_size(F.struct("*"), rows.schema))).first()
+    return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count rows of fixed width, which should be cheap to read, and mark them for broadcast only if they are few."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    """``rows``, marked for broadcast only if they are measured to be small."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 @contextmanager
