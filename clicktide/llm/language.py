@@ -19,7 +19,7 @@ from clicktide.llm.workers import text_function
 UNDETERMINED = "und"
 MAX_MODEL_BYTES = 512 << 20
 _PASSAGE_BYTES = 256
-_LANE_BYTES = 256
+_LANE_BYTES = 251
 _CHUNK_BYTES = 2 << 20
 _KEPT_TABLE_BYTES = 96 << 20
 _END, _SPACE = 0, 32

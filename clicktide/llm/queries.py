@@ -11,6 +11,7 @@ from clicktide.llm import chat, decontamination, language, licenses, toxicity, u
 from clicktide.llm.near_duplicates import near_duplicate_classes
 from clicktide.llm.packing import pack
 from clicktide.llm.sharding import shard_by_bytes
+from clicktide.llm.toxicity_training import fit_toxicity
 from clicktide.llm.url_filter import ALLOW, BLOCK, Rule
 from clicktide.sources.tables import read_table
 
@@ -42,7 +43,7 @@ def language_model(documents: DataFrame) -> language.LanguageModel:
 
 def toxicity_model(documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     labels = read_table(documents.sparkSession, data_dir, "labels")
-    return toxicity.fit_toxicity(documents, labels.where(~held_out(TOXICITY_FOLDS, 0)))
+    return fit_toxicity(documents, labels.where(~held_out(TOXICITY_FOLDS, 0)))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def forward(weights: Weights, inputs: np.ndarray, mask: np.ndarray, training: bo
     for step in range(steps):
         driven, echoed = weights["input"] @ both[step], weights["recurrent"] @ states[step]
         driven += weights["bias"]
-        keep, reset = np.split(sigmoid(driven[:, :-hidden] + echoed[:, :-hidden]), 2, axis=1)
+        opened = sigmoid(driven[:, :-hidden] + echoed[:, :-hidden])
+        keep, reset = opened[:, :hidden], opened[:, hidden:]
         fresh = np.tanh(driven[:, -hidden:] + reset * echoed[:, -hidden:])
         np.add(fresh, keep * (states[step] - fresh), out=states[step + 1])
         if training:

@@ -1,48 +1,27 @@
 """Toxicity scores from a bidirectional recurrent network that reads all overlapping windows of a text.
 
 A word enters as its own embedding beside the max-pooled embeddings of its character n-grams, so an unseen form of a
-known stem still counts. Labels are per document, so a text scores as its worst window, and learns through that window.
+known stem still counts. A text scores as its worst window. ``toxicity_training`` fits the model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
 from clicktide.llm import recurrent
-from clicktide.llm.sampling import sample_texts
 from clicktide.llm.words import Words
-from clicktide.llm.workers import chunks, offsets_of, ranges, run_bounds, text_function
+from clicktide.llm.workers import offsets_of, ranges, text_function
 
 # Character inputs, in UTF-8 bytes: a word's beginnings of these lengths, and all its inner n-grams of this length.
 STEM_LENGTHS = range(3, 10)
 GRAM_LENGTH = 5
 _WINDOWS_PER_PASS = 512
-
-
-@dataclass(frozen=True)
-class Training:
-    """The network's shape and how it is fitted. At most ``sample_texts`` and ``sample_bytes`` per label are read."""
-
-    sample_texts: int = 3000
-    sample_bytes: int = 12 << 20
-    window: int = 32
-    stride: int = 26
-    embedding: int = 6
-    hidden: int = 12
-    vocabulary: int = 4096
-    rounds: int = 3
-    steps_per_round: int = 120
-    batch: int = 96
-    learning_rate: float = 0.01
-    embedding_rate: float = 0.003
-    seed: int = 7
+_CHUNK_BYTES = 15 << 17
 
 
 class Features:
@@ -60,7 +39,8 @@ class Features:
         counts = stems + np.maximum(lengths - GRAM_LENGTH, 0)
         place = ranges(0, counts)
         inner = np.maximum(place - np.repeat(stems, counts) + 1, 0)
-        grams = words.span_hashes(np.repeat(starts, counts) + inner, np.where(inner, GRAM_LENGTH, place + STEM_LENGTHS.start))
+        spans = np.where(inner, GRAM_LENGTH, place + STEM_LENGTHS.start)
+        grams = words.span_hashes(np.repeat(starts, counts) + inner, spans)
         self.hashes = {"words": encoded.dictionary.to_numpy(), "grams": grams + (inner > 0)}
         self.counts = {"words": np.ones(len(example), np.int64), "grams": counts}
 
@@ -102,6 +82,18 @@ class Windows:
     def padding(self) -> int:
         return len(self.bags["words"].offsets) - 2
 
+    @classmethod
+    def join(cls, parts: list[Windows], text_counts: list[int]) -> Windows:
+        """The windows of several chunks as those of one."""
+        *firsts, padding = offsets_of([part.padding for part in parts])
+        words = [np.where(part.words < part.padding, part.words + first, padding) for part, first in zip(parts, firsts)]
+        texts = [part.texts + first for part, first in zip(parts, offsets_of(text_counts))]
+        bags = {}
+        for kind in parts[0].bags:
+            sizes = np.concatenate([*(np.diff(part.bags[kind].offsets[:-1]) for part in parts), [0]])
+            bags[kind] = Bags(np.concatenate([part.bags[kind].rows for part in parts]), offsets_of(sizes))
+        return cls(np.concatenate(words, dtype=np.int32), np.concatenate(texts), bags)
+
     def take(self, chosen: np.ndarray) -> Windows:
         """Some of the windows, with only the bags that they use."""
         used, words = np.unique(np.append(self.words[chosen], self.padding), return_inverse=True)
@@ -154,137 +146,9 @@ class ToxicityModel:
         return np.concatenate([self.read(embedded, words).logits for words in parts])
 
 
-def train(texts: Sequence[str], labels: Sequence[bool], training: Training = Training()) -> ToxicityModel:
-    """Fit a model to a sample in memory. With one label only, every text with words gets it; with none, all are clean."""
-    random = np.random.default_rng(training.seed)
-    labels = np.array(labels, np.float32)
-    parts = list(chunks(pa.array(texts, pa.large_string())))
-    part_labels = np.split(labels, offsets_of([len(part) for part in parts])[1:-1])
-
-    weights, vocabulary = recurrent.initial_weights(2 * training.embedding, training.hidden, random), {}
-    for kind, (hashes, evidence) in _vocabulary(parts, part_labels, training.vocabulary).items():
-        vocabulary[kind] = hashes
-        weights[kind] = random.normal(0, 0.02, (len(hashes), training.embedding)).astype(np.float32)
-        weights[kind][:, 0] = evidence
-    model = ToxicityModel(vocabulary, weights, training.window, training.stride)
-    sample = _joined([model.windows(Features(part)) for part in parts], [len(part) for part in parts]) if parts else None
-    if sample is None or len(np.unique(labels[sample.texts])) < 2:
-        weights["heads"][:] = 0
-        weights["prior"][:] = 4 if len(labels) and labels.all() else -4
-        return model
-
-    rates = {name: training.embedding_rate if name in vocabulary else training.learning_rate for name in weights}
-    optimiser = recurrent.Adam(weights, rates)
-    chosen = np.empty(0, np.int64)
-    for number in range(training.rounds):
-        # Before the network has learned anything, the evidence in the embeddings tells which window is a text's worst.
-        badness = model.logits(sample) if number else (model.embed(sample) ** 2).sum(axis=1)[sample.words].max(axis=1)
-        worst = np.lexsort((-badness, sample.texts))[run_bounds(sample.texts)[:-1]]
-        # Every window of a clean text is clean, so those of earlier rounds stay.
-        chosen = np.union1d(worst, chosen[labels[sample.texts[chosen]] == 0])
-        for _ in range(training.steps_per_round):
-            batch = sample.take(random.choice(chosen, training.batch))
-            optimiser.step(_gradients(model, batch, labels[batch.texts]), 1 - number / training.rounds)
-    return model
-
-
-def _gradients(model: ToxicityModel, batch: Windows, labels: np.ndarray) -> recurrent.Weights:
-    """The gradients of the mean cross-entropy, down to the embeddings."""
-    embedded = model.embed(batch)
-    run = model.read(embedded, batch.words, training=True)
-    gradients, to_inputs = recurrent.backward(model.weights, run, (recurrent.sigmoid(run.logits) - labels) / len(labels))
-    to_embedded = np.zeros_like(embedded)
-    np.add.at(to_embedded, batch.words.T, to_inputs.mT)
-    for (kind, bags), part in zip(batch.bags.items(), np.hsplit(to_embedded, 2)):
-        gradients[kind] = bags.gradient(model.weights[kind], part)
-    return gradients
-
-
-def _joined(parts: list[Windows], text_counts: list[int]) -> Windows:
-    """The windows of several chunks as those of one."""
-    firsts, first_texts = offsets_of([part.padding for part in parts]), offsets_of(text_counts)
-    words = [np.where(part.words < part.padding, part.words + first, firsts[-1]) for part, first in zip(parts, firsts)]
-    bags = {}
-    for kind in parts[0].bags:
-        sizes = [np.diff(part.bags[kind].offsets[:-1]) for part in parts]
-        bags[kind] = Bags(np.concatenate([part.bags[kind].rows for part in parts]), offsets_of(np.concatenate([*sizes, [0]])))
-    texts = np.concatenate([part.texts + first for part, first in zip(parts, first_texts)])
-    return Windows(np.concatenate(words, dtype=np.int32), texts, bags)
-
-
-def _vocabulary(parts: list[pa.Array], labels: list[np.ndarray], size: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Per kind of input: the hashes of the most telling and the most common features, and the evidence in each.
-
-    Document labels are too weak to find a few telling words among all others from a random start. So the first column
-    of each embedding starts as the feature's log-count ratio (Wang and Manning, 2012), less what chance would explain.
-    """
-    counted = {"words": [], "grams": []}
-    for part, part_labels in zip(parts, labels):
-        for kind, counts in _text_counts(Features(part), part_labels):
-            counted[kind].append(counts)
-    vocabulary = {}
-    for kind, tables in counted.items():
-        hashes, texts, toxic = _sum_counts(tables)
-        evidence = _evidence(toxic, texts - toxic)
-        kept = np.union1d(np.lexsort((-texts, -evidence))[: size // 2], np.argsort(-texts, kind="stable")[: size // 2])
-        vocabulary[kind] = hashes[kept], evidence[kept]
-    return vocabulary
-
-
-def _text_counts(features: Features, labels: np.ndarray) -> Iterator[tuple[str, tuple[np.ndarray, ...]]]:
-    """Per kind of input: each feature's hash, the number of texts that have it, and the number of toxic ones."""
-    count = len(labels)
-    owners = np.repeat(np.arange(count), np.diff(features.text_offsets))
-    words, texts = np.divmod(_distinct(features.tokens.astype(np.int64) * count + owners), count)
-    for kind, sizes in features.counts.items():
-        encoded = pa.array(features.hashes[kind]).dictionary_encode()
-        found = encoded.indices.to_numpy().astype(np.int64)[ranges(offsets_of(sizes)[words], sizes[words])]
-        found, holders = np.divmod(_distinct(found * count + np.repeat(texts, sizes[words])), count)
-        yield kind, (encoded.dictionary.to_numpy(), np.bincount(found), np.bincount(found, labels[holders]))
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[run_bounds(values)[:-1]]
-
-
-def _sum_counts(tables: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    hashes, texts, toxic = map(np.concatenate, zip((np.empty(0, np.uint64), [], []), *tables))
-    encoded = pa.array(hashes).dictionary_encode()
-    index = encoded.indices.to_numpy()
-    return encoded.dictionary.to_numpy(), np.bincount(index, texts), np.bincount(index, toxic)
-
-
-def _evidence(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """The log ratio of a feature's rates in toxic and clean texts, times the belief that it is no accident."""
-    base = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-    share = (toxic + base / 2) / (toxic + clean + 0.5)
-    surprise = toxic * np.log(share / base) + clean * np.log((1 - share) / (1 - base))
-    ratio = np.log(share / (1 - share) * (1 - base) / base)
-    return np.clip(ratio, 0, 4) * recurrent.sigmoid(surprise - np.log(1 + np.count_nonzero(toxic > 2)))
-
-
-def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    training: Training = Training(),
-    id_column: str = "doc_id",
-    text: str = "text",
-    label: str = "toxic",
-) -> ToxicityModel:
-    """Fit a model on a bounded sample of the documents that ``labels`` marks as toxic (not 0) or clean (0).
-
-    Rows with a null id, label or text teach nothing, and a repeated text counts once per label.
-    """
-    known = labels.select(id_column, F.col(label).cast("boolean")).toDF("id", "label")
-    texts = documents.select(id_column, text).toDF("id", "text")
-    sample = sample_texts(texts, training.sample_texts, training.sample_bytes, known)
-    return train([row.text for row in sample], [row.label for row in sample], training)
-
-
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
     """From 0 to 1: the probability of the worst of all windows of the whole text, however long it is.
 
     A text that is null or has no words scores 0. Being a column, it depends on no other row and shuffles nothing.
     """
-    return text_function(lambda: lambda texts: pa.array(model.score(texts)), "double", 2 << 20)(text)
+    return text_function(lambda: lambda texts: pa.array(model.score(texts)), "double", _CHUNK_BYTES)(text)
