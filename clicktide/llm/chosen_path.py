@@ -62,8 +62,9 @@ class ChosenPath:
         together = (np.arange(self.tokens + 1) >= max(self.min_shared, 1)) * 1.0
         if self._agreement @ together <= self.recall:
             raise ValueError("Too few tokens for this threshold and recall")
-        for _ in range(self.max_depth):
-            together = 1 - np.prod(1 - np.outer(self.branches, share * together), axis=0)
+        # All pairs share the same roots, so there only the branches that are certain can be counted on.
+        for branches in [*[self.branches] * (self.max_depth - 1), np.floor(self.branches)]:
+            together = 1 - np.prod(1 - np.outer(branches, share * together), axis=0)
         return next(runs for runs in count(1) if self._agreement @ (1 - together) ** runs <= 1 - self.recall)
 
     def split(self, rows: np.ndarray, paths: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
