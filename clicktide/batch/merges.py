@@ -16,7 +16,7 @@ from clicktide.schemas import CLICK_FIELDS, VIEW_FIELDS
 from clicktide.session import broadcast_if_small, materialize
 from clicktide.sinks import DistinctTable, KeyedTable
 from clicktide.sinks.keyed import DELETED
-from clicktide.sinks.tables import storage_days
+from clicktide.sinks.tables import Days
 
 ARCHIVE = "archive"
 TOPIC = "topic"
@@ -72,9 +72,9 @@ class ReachTable:
         self._devices.write(devices.withColumn("origin", F.lit(TOPIC)))
 
         touched = materialize(devices.select(*HOURLY_AD_REACH.cell).distinct())
-        days, touched = storage_days(touched, WINDOW_END), broadcast_if_small(touched)
+        days, touched = Days.covering(touched, WINDOW_END), broadcast_if_small(touched)
         current = self._count(self._devices.read(spark, days).join(touched, HOURLY_AD_REACH.cell, "left_semi"))
-        stored = self.read(spark).where(storage_day(WINDOW_END).isin(days))
+        stored = self.read(spark).where(days.include(storage_day(WINDOW_END)))
         _apply(materialize(current.join(stored, current.columns, "left_anti")), self._counts)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -117,7 +117,7 @@ class AlertTable:
         nearby = views.select("user_id", F.posexplode(around).alias("side", "time_ms"))
         spans = nearby.groupBy("user_id", floor_div("time_ms", timeout_ms).alias("span"))
         spans = broadcast_if_small(materialize(spans.agg((F.min("side") < 2).alias("may_change"))))
-        on_touched_day = storage_day("time_ms").isin(storage_days(nearby, "time_ms"))
+        on_touched_day = Days.covering(nearby, "time_ms").include(storage_day("time_ms"))
 
         def in_spans(rows: DataFrame) -> DataFrame:
             rows = rows.where(on_touched_day).withColumn("span", floor_div("time_ms", timeout_ms))

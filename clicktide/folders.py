@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+COMMIT_MARKER = "_COMMITTED"
+
 
 class Folder:
     """A path with the few Hadoop file system calls that the sinks need. It cannot delete anything."""
@@ -21,6 +24,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rsplit("/", 1)[0])
+
     def uri(self) -> str:
         """The path with its scheme, for Spark calls that would take a bare path for a local one."""
         return self._files.makeQualified(self._location).toUri().toString()
@@ -39,6 +46,18 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in found if name.startswith(prefix))
 
+    def is_published(self) -> bool:
+        return (self / COMMIT_MARKER).exists()
+
+    def published(self, prefix: str) -> list[str]:
+        """Sorted names of the completely published folders in this one that start with ``prefix``."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        markers = self._files.globStatus(Folder(self.spark, f"{literal}/{prefix}*/{COMMIT_MARKER}")._location)
+        return sorted(marker.getPath().toString().split("/")[-2] for marker in markers or [])
+
+    def set_modified(self, time_ms: int) -> None:
+        self._files.setTimes(self._location, time_ms, -1)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open((self / name)._location)
         try:
@@ -58,10 +77,19 @@ class Folder:
             stream.close()
 
     def publish_as(self, target: Folder) -> None:
-        """Rename this folder to ``target``, which must be new, so that readers see all of it or nothing."""
+        """Rename this folder to ``target`` and then mark it as complete, since an object store renames file by file.
+
+        What an interrupted attempt has left under that name is kept beside it under a hidden one.
+        """
         self._files.mkdirs(target._location.getParent())
+        if target.exists() and not target.is_published():
+            target._rename(target.parent / f"_incomplete-{uuid.uuid4().hex}")
+        self._rename(target)
+        target.write_text(COMMIT_MARKER, "")
+
+    def _rename(self, target: Folder) -> None:
         if target.exists() or not self._files.rename(self._location, target._location):
-            raise OSError(f"Could not publish {self.path} as {target.path}")
+            raise OSError(f"Could not rename {self.path} to {target.path}")
 
 
 class Draft(Folder):

@@ -22,10 +22,6 @@ DAY_MS = 24 * HOUR_MS
 EARLIEST_MS = -(2**63)
 LATEST_MS = 2**63 - 1
 
-# 1900-01-01 and 2199-12-31, as days since 1970.
-_FIRST_STORAGE_DAY = -25_567
-_LAST_STORAGE_DAY = 84_005
-
 
 def clamp(value: Column | str, low: int, high: int) -> Column:
     """``value`` held between the bounds; null stays null."""
@@ -89,11 +85,8 @@ def utc_date(time: Column | str) -> Column:
 
 
 def storage_day(time: Column | str) -> Column:
-    """The UTC date under which a row is filed.
-
-    Times before 1900 or after 2199 share the first or last day, so broken clocks cannot open folders without limit.
-    """
-    return F.date_from_unix_date(clamp(floor_div(time, DAY_MS), _FIRST_STORAGE_DAY, _LAST_STORAGE_DAY).cast("int"))
+    """The UTC day under which a row is filed, counted from 1970, because no date can hold every time."""
+    return floor_div(time, DAY_MS)
 
 
 def epoch_ms(rows: DataFrame, column: str) -> Column:

@@ -1,7 +1,7 @@
 """Where results go: the console, a database, or Parquet tables in a folder."""
 
 from clicktide.sinks.base import ConsoleSink, InvalidMessage, Sink, StopOnInvalid
-from clicktide.sinks.jdbc import JdbcSink
+from clicktide.sinks.jdbc import JdbcSink, JdbcUpsert
 from clicktide.sinks.keyed import KeyedTable
 from clicktide.sinks.tables import AppendTable, DailyTable, DistinctTable
 
@@ -12,6 +12,7 @@ __all__ = [
     "DistinctTable",
     "InvalidMessage",
     "JdbcSink",
+    "JdbcUpsert",
     "KeyedTable",
     "Sink",
     "StopOnInvalid",

@@ -14,12 +14,16 @@ from clicktide.sinks.base import Sink
 from clicktide.sinks.tables import read_folders
 
 DELETED = "deleted"
+_VERSION = "row_version"
 
 
 @dataclass(frozen=True)
 class KeyedTable(Sink):
     """Each written row replaces all stored rows with its ``keys``, or removes them if its ``deleted`` is true.
 
+    Without a ``version``, the later batch wins. With one, the row with the greater values in those whole-number columns
+    wins whenever it is written, and deletions are remembered, so rows may be delivered again and in any order.
+
     A batch must not repeat a key. It is stored beside the table's base and merged in by ``read``, so a write costs as
     much as the batch, however large the table is. After ``compact_every`` batches the merged rows become the base of
     a new ``generation=<number>`` folder. Only the newest generation is read; older ones are left to retention rules.
@@ -29,44 +33,56 @@ class KeyedTable(Sink):
     schema: str
     keys: Sequence[str]
     compact_every: int = 360
+    version: Sequence[str] = ()
 
     def reset(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table. They may repeat keys; columns that they lack are null."""
-        root = Folder(rows.sparkSession, self.path)
-        with drafting(root) as draft:
-            rows.to(as_struct_type(self.schema)).write.parquet(f"{draft.path}/base")
-            draft.publish_as(_generation(root, _newest_generation(root) + 1))
+        self._start_generation(rows.to(as_struct_type(self.schema)))
 
     def holds(self, spark: SparkSession, label: str) -> bool:
-        return any(name.split("-", 1)[1] == label for name in self._current(spark).names("changes="))
+        return any(name.split("-", 1)[1] == label for name in self._current(spark).published("changes="))
 
     def deliver(self, rows: DataFrame, label: str) -> None:
         spark = rows.sparkSession
         # Compacting before the write keeps the latest label, the only one a restart replays, where holds() looks.
-        if len(self._current(spark).names("changes=")) >= self.compact_every:
-            self.reset(self.read(spark))
+        if len(self._current(spark).published("changes=")) >= self.compact_every:
+            self._start_generation(self._merged(spark) if self.version else self.read(spark))
         current = self._current(spark)
-        number = len(current.names("changes=")) + 1
+        number = len(current.published("changes=")) + 1
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        changes = rows.select(*self._columns, deleted.alias(DELETED), F.lit(number).alias("change_no"))
+        version = F.array(*(self.version or [F.lit(number)])).cast("array<bigint>")
         with drafting(current) as draft:
-            changes.write.parquet(draft.path)
+            rows.select(*self._columns, deleted.alias(DELETED), version.alias(_VERSION)).write.parquet(draft.path)
             draft.publish_as(current / f"changes={number:06d}-{label}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        current = self._current(spark)
+        return self._merged(spark).where(~F.col(DELETED).eqNullSafe(True)).select(*self._columns)
+
+    def _merged(self, spark: SparkSession) -> DataFrame:
+        """The winning rows, deletions included. Base rows without a version lose to any change."""
+        current, stored = self._current(spark), f"{self.schema}, {DELETED} boolean, {_VERSION} array<bigint>"
         base_paths = [f"{current.path}/{name}" for name in current.names("base")]
-        change_paths = [f"{current.path}/{name}" for name in current.names("changes=")]
-        base = read_folders(spark, base_paths, self.schema)
+        change_paths = [f"{current.path}/{name}" for name in current.published("changes=")]
+        base = read_folders(spark, base_paths, stored)
         if not change_paths:
             return base
-        changes = read_folders(spark, change_paths, f"{self.schema}, {DELETED} boolean, change_no int")
+        changes = read_folders(spark, change_paths, stored)
         # Joined before they are grouped, because Spark splits a skewed key only in a join of two plain shuffles.
-        untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
-        if len(change_paths) > 1:
-            latest = F.max_by(F.struct(*self._columns, DELETED), "change_no")
+        same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
+        untouched = base.join(changes, same_key, "left_anti")
+        base_competes = bool(self.version and base_paths)
+        if base_competes:
+            changes = changes.unionByName(base.where(F.col(_VERSION).isNotNull()).join(changes, same_key, "left_semi"))
+        if base_competes or len(change_paths) > 1:
+            latest = F.max_by(F.struct(*changes.columns), _VERSION)
             changes = changes.groupBy(*self.keys).agg(latest.alias("latest")).select("latest.*")
-        return untouched.unionByName(changes.where(~F.col(DELETED)).select(*self._columns))
+        return untouched.unionByName(changes)
+
+    def _start_generation(self, base: DataFrame) -> None:
+        root = Folder(base.sparkSession, self.path)
+        with drafting(root) as draft:
+            base.write.parquet(f"{draft.path}/base")
+            draft.publish_as(_generation(root, _newest_generation(root) + 1))
 
     @property
     def _columns(self) -> list[str]:
@@ -82,4 +98,4 @@ def _generation(root: Folder, number: int) -> Folder:
 
 
 def _newest_generation(root: Folder) -> int:
-    return max((int(name.removeprefix("generation=")) for name in root.names("generation=")), default=0)
+    return max((int(name.removeprefix("generation=")) for name in root.published("generation=")), default=0)

@@ -1,12 +1,12 @@
 """Parquet tables that grow by whole folders.
 
-A batch is written to a hidden folder and then renamed into place, so readers never see half of it and a failed write
-leaves the table as it was. Stored files are never changed or removed. A table has one writer at a time.
+A batch is written to a hidden folder, renamed into place and then marked as complete, so readers never see half of it
+and a failed write leaves the table as it was. Stored files are never changed or removed. A table has one writer at a
+time.
 """
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,46 +22,70 @@ from clicktide.sinks.base import Sink
 _EMPTY_FILE_BYTES = 2_048
 
 _LANES_PER_PARTITION = 16
+_MAX_LISTED_DAYS = 1_000
 
 
-def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: str, **options: str) -> DataFrame:
     """The rows in some Parquet folders, with exactly the columns of ``schema``."""
     if not paths:
         return small_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*as_struct_type(schema).names)
+    return spark.read.schema(schema).options(**options).parquet(*paths).select(*as_struct_type(schema).names)
 
 
-def storage_days(rows: DataFrame, time: Column | str) -> list[datetime.date]:
-    """The days on which ``rows`` fall. ``storage_day`` bounds their number by the calendar."""
-    return [day for (day,) in rows.select(storage_day(time)).distinct().collect()]
+@dataclass(frozen=True)
+class Days:
+    """Storage days that a scan can be narrowed to. ``None`` stands for all days."""
+
+    numbers: Sequence[int] | None = None
+
+    @classmethod
+    def covering(cls, rows: DataFrame, time: Column | str) -> Days:
+        """The days on which ``rows`` fall, or all days if those are too many to list."""
+        found = rows.select(storage_day(time)).distinct().take(_MAX_LISTED_DAYS + 1)
+        return cls([day for (day,) in found] if len(found) <= _MAX_LISTED_DAYS else None)
+
+    def include(self, day: Column) -> Column:
+        return F.lit(True) if self.numbers is None else day.isin(list(self.numbers))
+
+
+ALL_DAYS = Days()
 
 
 @dataclass(frozen=True)
 class AppendTable(Sink):
-    """Adds each batch exactly once, as ``<path>/batch=<label>``. ``schema`` lets ``read`` work while it is empty."""
+    """Adds each batch exactly once, as ``<path>/batch=<label>``. ``schema`` lets ``read`` work while it is empty.
+
+    A batch is written by the tasks that computed it, or by ``writers`` tasks if that is set. ``rows_per_file`` limits
+    how much each writes at a time.
+    """
 
     path: str
     schema: str | None = None
     partition_by: Sequence[str] = ()
+    writers: int | None = None
+    rows_per_file: int | None = None
 
     def holds(self, spark: SparkSession, label: str) -> bool:
-        return (Folder(spark, self.path) / f"batch={label}").exists()
+        return Folder(spark, f"{self.path}/batch={label}").is_published()
 
     def deliver(self, rows: DataFrame, label: str) -> None:
         spark = rows.sparkSession
         root = Folder(spark, self.path)
+        dealt = rows.repartition(self.writers) if self.writers else _gathered(rows, self.partition_by)
+        limit = {"maxRecordsPerFile": self.rows_per_file} if self.rows_per_file else {}
         with drafting(root) as draft:
-            _write_parquet(rows, draft, self.partition_by)
+            dealt.write.options(**limit).partitionBy(*self.partition_by).parquet(draft.path)
             if draft.size() > _EMPTY_FILE_BYTES or not spark.read.schema(rows.schema).parquet(draft.path).isEmpty():
                 draft.publish_as(root / f"batch={label}")
 
     def is_empty(self, spark: SparkSession) -> bool:
-        return not Folder(spark, self.path).names("batch=")
+        return not Folder(spark, self.path).published("batch=")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in Folder(spark, self.path).published("batch=")]
         if self.schema is None:
-            return spark.read.parquet(self.path).drop("batch")
-        return read_folders(spark, [self.path] if Folder(spark, self.path).exists() else [], self.schema)
+            return spark.read.option("basePath", self.path).parquet(*paths).drop("batch")
+        return read_folders(spark, paths, self.schema, basePath=self.path)
 
 
 @dataclass(frozen=True)
@@ -80,26 +104,25 @@ class DistinctTable(Sink):
         spark = rows.sparkSession
         rows = rows.select(*as_struct_type(self.schema).names)
         if not self._batches.is_empty(spark):
-            stored = self.read(spark, storage_days(rows, self.time))
+            stored = self.read(spark, Days.covering(rows, self.time))
             rows = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in self.keys], "left_anti")
         self._batches.write(rows.withColumn("day", storage_day(self.time)), label)
 
-    def read(self, spark: SparkSession, days: Sequence[datetime.date] | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, days: Days = ALL_DAYS) -> DataFrame:
         """All rows, or those of some days."""
-        rows = self._batches.read(spark)
-        return (rows if days is None else rows.where(F.col("day").isin(list(days)))).drop("day")
+        return self._batches.read(spark).where(days.include(F.col("day"))).drop("day")
 
     @property
     def _batches(self) -> AppendTable:
-        return AppendTable(self.path, f"{self.schema}, day date", ["day"])
+        return AppendTable(self.path, f"{self.schema}, day bigint", ["day"])
 
 
 @dataclass(frozen=True)
 class DailyTable(Sink):
     """Each write replaces the UTC days that it has rows for, and leaves the other days alone.
 
-    A day is stored as ``<path>/day=<date>/run=<number>``, and ``read`` takes its highest run. Lower runs stay as
-    history until the storage's retention rules remove them. Rows are filed by ``time``, a SQL expression.
+    A day is stored as ``<path>/day=<days since 1970>/run=<number>``, and ``read`` takes its highest run. Lower runs
+    stay as history until the storage's retention rules remove them. Rows are filed by ``time``, a SQL expression.
     """
 
     path: str
@@ -109,20 +132,22 @@ class DailyTable(Sink):
     def deliver(self, rows: DataFrame, label: str) -> None:
         root = Folder(rows.sparkSession, self.path)
         with drafting(root) as draft:
-            _write_parquet(rows.withColumn("day", storage_day(F.expr(self.time))), draft, ["day"])
+            filed = rows.withColumn("day", storage_day(F.expr(self.time)))
+            _gathered(filed, ["day"]).write.partitionBy("day").parquet(draft.path)
             for day in draft.names("day="):
-                number = max((int(run.removeprefix("run=")) for run in (root / day).names("run=")), default=0) + 1
+                number = max((int(run.removeprefix("run=")) for run in (root / day).published("run=")), default=0) + 1
                 (draft / day).publish_as(root / f"{day}/run={number:06d}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         root = Folder(spark, self.path)
         days = (root / day for day in root.names("day="))
-        return read_folders(spark, [f"{day.path}/{run}" for day in days for run in day.names("run=")[-1:]], self.schema)
+        latest = [f"{day.path}/{run}" for day in days for run in day.published("run=")[-1:]]
+        return read_folders(spark, latest, self.schema)
 
 
-def _write_parquet(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> None:
-    if partition_by:
-        # Gathers a small partition into a few files, and still spreads a large one over as many tasks as it needs.
-        lane = F.pmod(F.xxhash64(*rows.columns), _LANES_PER_PARTITION)
-        rows = rows.withColumn("_lane", lane).hint("rebalance", *partition_by, "_lane").drop("_lane")
-    rows.write.partitionBy(*partition_by).parquet(folder.path)
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gathers a small partition into a few files, and still spreads a large one over as many tasks as it needs."""
+    if not partition_by:
+        return rows
+    lane = F.pmod(F.xxhash64(*rows.columns), _LANES_PER_PARTITION)
+    return rows.withColumn("_lane", lane).hint("rebalance", *partition_by, "_lane").drop("_lane")

@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-import datetime
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,9 +33,9 @@ def test_null_stays_null(spark):
     assert apply(spark, columns, [None]) == [[None, None, None]]
 
 
-def test_storage_days_are_utc_and_bounded(spark):
+def test_storage_days_are_utc_and_never_shared(spark):
     days = apply(spark, epoch.storage_day("time"), [EARLIEST_MS, -1, 0, LATEST_MS])
-    assert days == [datetime.date(*day) for day in [(1900, 1, 1), (1969, 12, 31), (1970, 1, 1), (2199, 12, 31)]]
+    assert days == [EARLIEST_MS // epoch.DAY_MS, -1, 0, LATEST_MS // epoch.DAY_MS]
 
 
 def test_timestamps_become_milliseconds_whatever_the_zone(spark):

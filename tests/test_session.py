@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
 
 from clicktide import session
+from clicktide.operators.joins import lookup
 from clicktide.plans.reach import distinct_clicks_stream
-from tests.support import plan_of
+from tests.support import bag, plan_of
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -32,6 +34,34 @@ def test_only_counted_rows_are_broadcast(spark, monkeypatch, rows, join):
         assert join in plan_of(spark.range(100).join(session.broadcast_if_small(spark.range(rows)), "id"))
 
 
+def test_few_rows_of_long_text_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", 1_000)
+    rows = [spark.sql(f"SELECT named_struct('a', array(repeat('x', {size})))") for size in (10, 2_000)]
+    assert [session.fits_broadcast(each) for each in rows] == [True, False]
+
+
+def test_a_lookup_spreads_a_hot_key_and_keeps_every_row(spark, monkeypatch):
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 0)
+    rows = spark.range(6_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    table = spark.range(3_000).selectExpr("id AS key", "-id AS found")
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, table, "key", "left")
+        assert bag(joined) == bag(rows.join(table, "key", "left"))
+        assert joined.selectExpr("key", "spark_partition_id()").where("key = 7").distinct().count() > 1
+
+
+def test_scratch_tables_are_freed_when_replaced_and_at_the_end(spark):
+    def exists(table):
+        return Path(urlsplit(table.inputFiles()[0]).path).exists()
+
+    foreign = session.materialize(spark.range(3))
+    with session.Scratch(spark) as scratch:
+        first = scratch.table(foreign, replacing=foreign)
+        second = scratch.table(first, replacing=first)
+        assert [exists(table) for table in (foreign, first, second)] == [True, False, True]
+    assert exists(foreign) and not exists(second)
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, odd_dir):
     before = spark.conf.getAll
     distinct_clicks_stream(spark, odd_dir)

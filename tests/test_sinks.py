@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import datetime
 import json
 import random
 
@@ -8,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.functions.epoch import DAY_MS
-from clicktide.sinks import AppendTable, ConsoleSink, DistinctTable, KeyedTable
+from clicktide.sinks import AppendTable, ConsoleSink, DailyTable, DistinctTable, KeyedTable
+from clicktide.sinks.tables import Days
 from tests.support import bag, frame, plan_of, stored_files
 
 
@@ -36,7 +36,7 @@ def test_a_distinct_table_reads_only_the_days_asked_for(spark, tmp_path):
     table = DistinctTable(str(tmp_path), schema, ["name", "time_ms"], "time_ms")
     table.write(frame(spark, [(None, 0, "first"), ("a", DAY_MS, "first")], schema))
     table.write(frame(spark, [(None, 0, "second"), ("", 0, "second")], schema))
-    first_day = table.read(spark, [datetime.date(1970, 1, 1)])
+    first_day = table.read(spark, Days([0]))
     assert bag(first_day) == bag([(None, 0, "first"), ("", 0, "second")])
     assert "PartitionFilters: [isnotnull(day" in plan_of(first_day)
 
@@ -55,3 +55,34 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_
         files = stored_files(tmp_path)
     assert len(list(tmp_path.glob("generation=*"))) == 3
     assert len(list(tmp_path.glob("*/changes=*"))) == 8
+
+
+def test_with_versions_any_change_may_come_again_and_in_any_order(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), "key string, value int", ["key"], compact_every=2, version=["value"])
+    chance, delivered = random.Random(1), []
+    history = {key: [(key, value, chance.random() < 0.4) for value in range(6)] for key in (None, *"abcdef")}
+    for _ in range(6):
+        batch = [chance.choice(changes) for changes in chance.sample(list(history.values()), 5)]
+        table.write(frame(spark, batch, "key string, value int, deleted boolean"))
+        delivered += batch
+        newest = {change[0]: change for change in sorted(delivered, key=lambda change: change[1])}
+        assert bag(table.read(spark)) == bag((key, value) for key, value, deleted in newest.values() if not deleted)
+
+
+def test_a_half_done_rename_counts_as_not_delivered(spark, tmp_path):
+    table = AppendTable(str(tmp_path), "id bigint")
+    spark.range(1).write.parquet(f"{table.path}/batch=a")
+    assert not table.holds(spark, "a") and table.read(spark).isEmpty()
+    table.write(spark.range(3), "a")
+    assert table.holds(spark, "a") and bag(table.read(spark)) == bag([(0,), (1,), (2,)])
+
+
+def test_far_off_days_do_not_replace_each_other(spark, tmp_path):
+    table, times = DailyTable(str(tmp_path), "time_ms bigint", "time_ms"), [(4 * 10**15,), (2**63 - 1,), (-(2**63),)]
+    for time in times:
+        table.write(frame(spark, [time], table.schema))
+    assert bag(table.read(spark)) == bag(times)
+
+
+def test_too_many_days_to_list_mean_all_days(spark):
+    assert Days.covering(spark.range(5_000), F.col("id") * DAY_MS) == Days(None)
