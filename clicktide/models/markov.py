@@ -1,97 +1,126 @@
 """The chance of reaching the goal from each page, when visitors move between pages as they have been seen to.
 
-The pages are the states of an absorbing Markov chain, and the chances solve ``x = b + P x``. Plain iteration crawls
-where visitors circle for long, but that takes many views, so it is likeliest on the busiest pages. A fixed number of
-those, the core, is solved directly; the long tail of other pages, however large, is iterated with joins.
+The pages are the states of an absorbing Markov chain. Each has a ``lower`` bound of its chance and a ``gap`` up to an
+upper bound, and sweeps of joins narrow them until every gap is within the tolerance.
+
+Sweeps alone crawl along a long chain of pages, and where visitors circle. So states whose gaps fail to halve are also
+contracted: a move to one of them is replaced by the moves that follow it, and moves that come back are removed.
+That keeps the solution and doubles the distance that a move spans, so the number of rounds is logarithmic.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from clicktide.functions.literals import array_literal
-from clicktide.session import materialize
+from clicktide.operators.joins import lookup
+from clicktide.session import Scratch, materialize, settings
 
-CORE_PAGES = 4_096
 TOLERANCE = 1e-12
 
-
-def goal_probabilities(moves: DataFrame, page: str = "page", core_pages: int = CORE_PAGES) -> DataFrame:
-    """From the output of ``visits.page_moves``: each page, its number of ``events`` and its ``probability``."""
-    pages, steps = _chain(moves, page, core_pages)
-    size, total = pages.agg(F.count("slot"), F.count("*")).first()
-    within_core = F.col("slot").isNotNull() & F.col("next_slot").isNotNull()
-    visits = _expected_visits(_dense(steps.where(within_core).select("slot", "next_slot", "chance"), (size, size)))
-
-    def with_core_solved(estimates: DataFrame) -> DataFrame:
-        inflow = _dense(estimates.where(F.col("slot").isNotNull()).select("slot", "inflow"), (size,))
-        solved = array_literal((visits @ inflow).tolist(), T.DoubleType())
-        return estimates.withColumn("probability", F.coalesce(F.get(solved, "slot"), "inflow"))
-
-    # A page's inflow is its chance of reaching the goal directly or by way of a step that the core does not cover.
-    estimates = with_core_solved(pages.withColumn("inflow", F.col("direct")))
-    change = float(total > size)
-    while change > TOLERANCE:
-        onward = (
-            steps.where(~within_core)
-            .join(estimates.select(F.col("state").alias("next_state"), "probability"), "next_state")
-            .groupBy("state")
-            .agg(F.sum(F.col("chance") * F.col("probability")).alias("onward"))
-        )
-        inflow = F.col("direct") + F.coalesce("onward", F.lit(0.0))
-        improved = materialize(
-            estimates.join(onward, "state", "left").select(
-                *pages.columns, inflow.alias("inflow"), F.abs(inflow - estimates["inflow"]).alias("change")
-            )
-        )
-        (change,) = improved.agg(F.max("change")).first()
-        estimates = with_core_solved(improved)
-    probability = F.least("probability", F.lit(1.0))
-    return estimates.select(F.col("state.page").alias(page), "events", probability.alias("probability"))
+# The two absorbing states. Those of the pages are not negative.
+_GOAL, _SILENCE = -1, -2
+_SWEEPS_PER_ROUND = 5
+_MOVES_PER_LANE = 100_000
+_MOVES_PER_TASK = 500_000
+# The moves that a contraction may give a state at first. It doubles with every round in which states stay slow.
+_FIRST_FILL = 16.0
 
 
-def _chain(moves: DataFrame, page: str, core_pages: int) -> tuple[DataFrame, DataFrame]:
-    """The pages with their ``direct`` chance and their ``slot`` in the core, and the steps between different pages.
+def goal_probabilities(moves: DataFrame, page: str = "page", tolerance: float = TOLERANCE) -> DataFrame:
+    """From the output of ``visits.page_moves``: each page, its number of ``events`` and its ``probability``.
 
-    Staying on a page changes nothing, so chances are taken over the moves that leave it.
+    The probability is at most ``tolerance`` below the exact one, and exactly 0 where no moves lead to the goal.
     """
+    with Scratch(moves.sparkSession) as scratch:
+        pages, counted = _numbered(moves, page, scratch)
+        chain, fill = _Chain(counted, scratch), _FIRST_FILL
+        bounds = pages.select("state", F.lit(0.0).alias("lower"), F.lit(1.0).alias("gap"))
+        while True:
+            bounds = chain.narrow(bounds)
+            is_slow = (F.col("gap") > tolerance) & (F.col("gap") > F.col("gap_before") / 2)
+            widest, any_slow = bounds.agg(F.max("gap"), F.bool_or(is_slow)).first()
+            if (widest or 0.0) <= tolerance:
+                break
+            if any_slow:
+                chain, fill = chain.contracted(bounds.where(is_slow).select("state"), fill), 2 * fill
+        probability = F.least("lower", F.lit(1.0)).alias("probability")
+        return materialize(pages.join(bounds, "state").select(F.col("page.name").alias(page), "events", probability))
+
+
+def _numbered(moves: DataFrame, page: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The pages with their ``state`` and ``events``, and the ``weight`` of each move from a state to the ``next``."""
     # Inside a struct, the null page joins like any other.
-    state, next_state = (F.struct(F.col(name).alias("page")) for name in (page, "next_page"))
-    counts = materialize(moves.groupBy(state.alias("state"), "move", next_state.alias("next_state")).count())
-    to_page, stays = F.col("move") == "other", F.col("state") == F.col("next_state")
-    totals = counts.groupBy("state").agg(
-        F.sum("count").alias("events"),
-        F.sum(F.when(~(to_page & stays), F.col("count"))).alias("leaving"),
-        F.sum(F.when(F.col("move") == "goal", F.col("count")).otherwise(0)).alias("to_goal"),
-    )
-    busiest_first = [F.desc("events"), F.asc("state")]
-    slot = F.row_number().over(Window.orderBy(*busiest_first)) - 1
-    core = totals.orderBy(*busiest_first).limit(core_pages).select("state", slot.alias("slot"))
-    pages = materialize(totals.join(core, "state", "left").withColumn("direct", F.col("to_goal") / F.col("leaving")))
-    steps = materialize(
-        counts.where(to_page & ~stays)
-        .join(pages, "state")
-        .join(pages.select(F.col("state").alias("next_state"), F.col("slot").alias("next_slot")), "next_state")
-        .select("state", "slot", "next_state", "next_slot", (F.col("count") / F.col("leaving")).alias("chance"))
-    )
-    return pages.select("state", "slot", "events", "direct"), steps
-
-
-def _dense(entries: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    """Rows of core slots and a value, as an array. The size of the core bounds their number."""
-    *slots, values = (column.to_numpy() for column in entries.toArrow().columns)
-    result = np.zeros(shape)
-    result[tuple(slots)] = values
-    return result
-
-
-def _expected_visits(steps: np.ndarray) -> np.ndarray:
-    """``(I - steps)^-1``: how often a visitor who starts on one core page sees another before leaving the core.
-
-    The transpose is diagonally dominant by columns, so it is inverted without swapping rows. Entries for pages that
-    cannot reach each other then stay exactly 0.
-    """
-    return np.linalg.inv(np.eye(len(steps)) - steps.T).T
+    here, there = (F.struct(F.col(name).alias("name")) for name in (page, "next_page"))
+    counts = scratch.table(moves.groupBy(here.alias("page"), "move", there.alias("next_page")).count())
+    visited = counts.groupBy("page").agg(F.sum("count").alias("events"))
+    pages = scratch.table(visited.withColumn("state", F.monotonically_increasing_id()))
+    states = pages.select("page", "state")
+    both = lookup(lookup(counts, states, "page"), states.toDF("next_page", "next"), "next_page", "left")
+    move = F.col("move")
+    target = F.coalesce(F.when(move == "goal", _GOAL).when(move == "other", F.col("next")), F.lit(_SILENCE))
+    return pages, both.select("state", target.alias("next"), F.col("count").alias("weight"))
+
+
+class _Chain:
+    """The ``chance`` of each move. Staying on a page changes nothing, so only the moves that leave it count."""
+
+    def __init__(self, weighted: DataFrame, scratch: Scratch) -> None:
+        leaving = weighted.where(F.col("state") != F.col("next")).groupBy("state", "next")
+        summed = scratch.table(leaving.agg(F.sum("weight").alias("weight")))
+        ends = F.stack(F.lit(2), "state", "weight", "next", F.lit(None)).alias("state", "weight")
+        self._scratch = scratch
+        self._states = scratch.table(
+            summed.select(ends)
+            .groupBy("state")
+            .agg(
+                F.sum("weight").alias("total"),
+                F.count("weight").alias("exits"),
+                (F.floor(F.count_if(F.col("weight").isNull()) / _MOVES_PER_LANE) + 1).alias("lanes"),
+            )
+        )
+        # The moves into a popular page are dealt over lanes, so that no task gets all of them.
+        shared = lookup(summed, self._states.select("state", "total"), "state")
+        lane = F.pmod(F.xxhash64("state"), F.col("lanes")).alias("lane")
+        dealt = lookup(shared, self._states.select(F.col("state").alias("next"), "lanes"), "next")
+        chance = (F.col("weight") / F.col("total")).alias("chance")
+        self._moves = scratch.table(dealt.select("state", "next", lane, chance), replacing=summed)
+
+    def narrow(self, bounds: DataFrame) -> DataFrame:
+        """The bounds after a round of sweeps, with each state's ``gap_before`` it."""
+        direct = self._moves.where(F.col("next") == _GOAL).select("state", F.col("chance").alias("lower"))
+        start = bounds.join(self._states.select("state", "lanes"), "state")
+        fixed = start.select("state", "lanes", F.col("gap").alias("gap_before")).unionByName(direct, True)
+        swept = start
+        for _ in range(_SWEEPS_PER_ROUND):
+            weighted = [(F.col("chance") * F.col(bound)).alias(bound) for bound in ("lower", "gap")]
+            onward = self._arriving_at(swept, "lower", "gap").select("state", *weighted)
+            swept = fixed.unionByName(onward, True).groupBy("state").agg(
+                *(F.coalesce(F.sum(bound), F.lit(0.0)).alias(bound) for bound in ("lower", "gap")),
+                *(F.max(name).alias(name) for name in ("lanes", "gap_before")),
+            )
+        # Lanes already even out the tasks, so there is nothing to gain from planning anew after each of these stages.
+        tasks = self._moves.count() // _MOVES_PER_TASK + 1
+        fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+        with settings(bounds.sparkSession, fixed_plan):
+            return self._scratch.table(swept.drop("lanes"), replacing=bounds)
+
+    def contracted(self, slow: DataFrame, fill: float) -> _Chain:
+        """An equivalent chain, in which the likelier moves to ``slow`` states are replaced by the moves after them.
+
+        No state gains more than ``fill`` moves. This chain cannot be used afterwards.
+        """
+        slow = self._scratch.table(self._states.join(slow, "state").select(F.col("state").alias("next"), "exits"))
+        marked = lookup(self._moves, slow, "next", "left")
+        skips = F.coalesce(F.col("chance") * fill >= F.col("exits"), F.lit(False))
+        following = self._moves.select("state", "next", "chance").toDF("next", "then", "then_chance")
+        longer = lookup(marked.where(skips), following, "next").select("state", "then", F.expr("chance * then_chance"))
+        unchanged = marked.where(~skips).select("state", "next", F.col("chance").alias("weight"))
+        chain = _Chain(unchanged.union(longer), self._scratch)
+        self._scratch.free(slow, self._states, self._moves)
+        return chain
+
+    def _arriving_at(self, states: DataFrame, *columns: str) -> DataFrame:
+        lanes = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+        between_pages = self._moves.where(F.col("next") >= 0)
+        return between_pages.join(states.select(F.col("state").alias("next"), lanes, *columns), ["next", "lane"])

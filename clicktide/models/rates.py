@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.epoch import HOURS
-from clicktide.session import broadcast_if_small, materialize
+from clicktide.operators.joins import lookup
+from clicktide.session import materialize
 
-# No hour's examples together weigh more than this many times those of a quiet hour.
-_MAX_HOUR_WEIGHT = 8
+DEFAULT_MAX_HOUR_WEIGHT = 8.0
 
 
 @dataclass(frozen=True)
@@ -29,10 +29,21 @@ class RateModel:
     effects: dict[str, DataFrame]
 
     @classmethod
-    def fit(cls, examples: DataFrame, factors: Sequence[str], time: str, label: str = "label") -> RateModel:
-        """Fit to rows whose ``label`` is 0 or 1. Put the factor with the fewest values first."""
+    def fit(
+        cls,
+        examples: DataFrame,
+        factors: Sequence[str],
+        time: str,
+        label: str = "label",
+        max_hour_weight: float | None = DEFAULT_MAX_HOUR_WEIGHT,
+    ) -> RateModel:
+        """Fit to all rows, whose ``label`` is 0 or 1. Put the factor with the fewest values first.
+
+        A flood of traffic says little about other hours, so the examples of one hour together weigh at most
+        ``max_hour_weight`` times those of a quiet hour. With ``None``, every example weighs the same.
+        """
         cells = materialize(
-            _with_weight(examples, time)
+            _with_weight(examples, time, max_hour_weight)
             .groupBy(*factors)
             .agg(F.sum("weight").alias("trials"), F.sum(F.col("weight") * F.col(label)).alias("hits"))
         )
@@ -47,27 +58,33 @@ class RateModel:
         scored = rows.withColumn("log_odds", F.lit(self.intercept))
         for factor, effects in self.effects.items():
             scored = (
-                scored.join(effects, F.col(factor).eqNullSafe(F.col("level")), "left")
+                lookup(scored.withColumn("level", _level(factor)), effects, "level", "left")
                 .withColumn("log_odds", F.col("log_odds") + F.coalesce("effect", F.lit(0.0)))
                 .drop("level", "effect")
             )
         return scored.withColumn("score", 1 / (1 + F.exp(-F.col("log_odds")))).drop("log_odds")
 
 
-def _with_weight(examples: DataFrame, time: str) -> DataFrame:
-    """Weigh down the examples of an hour with a flood of traffic, which says little about the other hours."""
+def _level(factor: str) -> Column:
+    """Inside a struct, a null value joins like any other."""
+    return F.struct(F.col(factor).alias("value"))
+
+
+def _with_weight(examples: DataFrame, time: str, max_hour_weight: float | None) -> DataFrame:
+    if max_hour_weight is None:
+        return examples.withColumn("weight", F.lit(1.0))
     examples = examples.withColumn("hour", HOURS.end(time))
     hours = examples.groupBy("hour").count()
     quiet_hour = hours.agg(F.percentile("count", 0.25, frequency=F.col("count"))).scalar()
-    weights = hours.select("hour", F.least(_MAX_HOUR_WEIGHT * quiet_hour / F.col("count"), F.lit(1.0)).alias("weight"))
-    return examples.join(broadcast_if_small(materialize(weights)), "hour")
+    weights = hours.select("hour", F.least(max_hour_weight * quiet_hour / F.col("count"), F.lit(1.0)).alias("weight"))
+    return lookup(examples, materialize(weights), "hour")
 
 
 def _fit_effects(cells: DataFrame, factor: str) -> DataFrame:
     """The effects that explain what the cells' current ``score`` leaves over."""
     trials, score = F.col("trials"), F.col("score")
     levels = materialize(
-        cells.groupBy(F.col(factor).alias("level")).agg(
+        cells.groupBy(_level(factor).alias("level")).agg(
             F.sum(trials).alias("trials"),
             F.sum("hits").alias("hits"),
             F.sum(trials * score).alias("expected"),

@@ -2,15 +2,18 @@
 
 A key's count in an hour of the day is expected to be its share of the traffic times that hour's share. Where its own
 history departs from this by more than chance, as for an ad that pauses every night, the forecast follows the history.
-The whole is scaled to the volume expected for the next day. Recent days weigh more than old ones, and one-off
-bursts are not expected to return.
+The whole is scaled to the volume expected for the next day, and recent days weigh more than old ones.
+
+That rhythm is blended with the last day's counts, by a weight that is fitted per key: the part of their difference
+that chance does not explain. A steady key thus follows its rhythm, while one that has just been launched, or whose
+history holds an old burst, follows its last day. No count is altered or left out.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,9 +26,8 @@ DAILY_DECAY = 0.85
 
 _HOURS_PER_DAY = DAY_MS // HOUR_MS
 
-# A count is a burst if it exceeds its key's median for that hour of the day by this factor and this margin.
-_BURST_FACTOR = 3
-_BURST_MARGIN = 10
+# A key's last day departs from its rhythm by chance up to this many standard deviations above the usual.
+_CHANCE_DEVIATIONS = 2
 
 
 @dataclass(frozen=True)
@@ -46,11 +48,11 @@ class DailyRhythm:
             floor_div(age_ms, DAY_MS).alias("days_ago"),
             (_HOURS_PER_DAY - 1 - floor_div(age_ms, HOUR_MS) % _HOURS_PER_DAY).alias("hour"),
         )
-        history = materialize(_without_bursts(history, key))
+        history = materialize(history)
         weighted = F.col("count") * F.pow(F.lit(decay), "days_ago")
-        by_hour = [F.sum(F.when(F.col("hour") == hour, weighted).otherwise(0.0)) for hour in range(_HOURS_PER_DAY)]
-        profiles = history.groupBy(key).agg(F.array(*by_hour).alias("hours"), F.sum(weighted).alias("total"))
-        cells = materialize(profiles).select(key, "total", F.posexplode("hours").alias("hour", "observed"))
+        last_day = _by_hour(F.when(F.col("days_ago") == 0, F.col("count")).otherwise(0)).alias("last_day")
+        profiles = history.groupBy(key).agg(_by_hour(weighted).alias("hours"), F.sum(weighted).alias("total"), last_day)
+        cells = materialize(profiles).select(key, "total", "last_day", F.posexplode("hours").alias("hour", "observed"))
 
         hour_totals = dict(cells.groupBy("hour").agg(F.sum("observed")).collect())
         total = sum(hour_totals.values())
@@ -63,8 +65,9 @@ class DailyRhythm:
         volume, noise = _next_volume_and_noise(history, decay, total)
         (excess,) = cells.where(expected > 0).agg(F.sum(departure**2 / expected - noise)).first()
         signal = expected * max(excess, 0.0) / total
-        rate = (expected + departure * signal / (signal + noise)) / total * volume
-        return cls(cells.select(key, "hour", rate.alias("rate")), key, cut_ms)
+        rhythm = (expected + departure * signal / (signal + noise)) / total * volume
+        both = cells.select(key, "hour", rhythm.alias("rhythm"), F.get("last_day", "hour").alias("last"))
+        return cls(both.select(key, "hour", _blend(key).alias("rate")), key, cut_ms)
 
     def forecast(self) -> DataFrame:
         """The ``forecast`` for each key and each of the 24 windows after the cut."""
@@ -72,16 +75,18 @@ class DailyRhythm:
         return self.rates.select(window_end.alias(WINDOW_END), self.key, F.col("rate").alias("forecast"))
 
 
-def _without_bursts(history: DataFrame, key: str) -> DataFrame:
-    """Replace bursts by the usual count, for keys that are old enough to have one. A key has one row per hour."""
-    same_key, same_hour = Window.partitionBy(key), Window.partitionBy(key, "hour")
-    usual = F.when(F.count("*").over(same_hour) > 1, F.percentile_approx("count", 0.5).over(same_hour)).otherwise(0)
-    is_burst = (F.col("days_known") >= 2) & (F.col("count") > _BURST_FACTOR * F.col("usual") + _BURST_MARGIN)
-    return (
-        history.withColumn("days_known", F.max("days_ago").over(same_key))
-        .withColumn("usual", usual)
-        .select(key, "days_ago", "hour", F.when(is_burst, F.col("usual")).otherwise(F.col("count")).alias("count"))
-    )
+def _by_hour(value: Column) -> Column:
+    return F.array(*(F.sum(F.when(F.col("hour") == hour, value).otherwise(0.0)) for hour in range(_HOURS_PER_DAY)))
+
+
+def _blend(key: str) -> Column:
+    """Shrink a key's ``last`` day towards its ``rhythm`` (James and Stein, 1961), taking the counts to be Poisson."""
+    whole_day = Window.partitionBy(key)
+    difference, variance = F.col("last") - F.col("rhythm"), (F.col("last") + F.col("rhythm")) / 2
+    deviation = F.sqrt(F.sum(2 * variance**2 + variance).over(whole_day))
+    by_chance = F.sum(variance).over(whole_day) + _CHANCE_DEVIATIONS * deviation
+    weight = F.greatest(1 - F.try_divide(by_chance, F.sum(difference**2).over(whole_day)), F.lit(0.0))
+    return F.col("rhythm") + weight * difference
 
 
 def _next_volume_and_noise(history: DataFrame, decay: float, total: float) -> tuple[float, float]:

@@ -1,4 +1,7 @@
-"""Models of what users and ads do next. The predictors learn from all but the archive's last day and score that day."""
+"""Models of what users and ads do next. The predictors learn from all but the archive's last day and score that day.
+
+``max_hour_weight`` is explained at ``RateModel.fit``.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, later
 from clicktide.models.markov import goal_probabilities
-from clicktide.models.rates import RateModel
+from clicktide.models.rates import DEFAULT_MAX_HOUR_WEIGHT, RateModel
 from clicktide.models.rhythm import DailyRhythm
 from clicktide.operators.distinct import HOURLY_AD_REACH, windowed_distinct_count
 from clicktide.operators.inactivity import DEFAULT_TIMEOUT_MS, with_silence
@@ -23,20 +26,29 @@ def shop_arrival_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return goal_probabilities(page_moves(read_views(spark, data_dir))).toDF("page", "views", "shop_probability")
 
 
-def silence_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def silence_prediction(
+    spark: SparkSession, data_dir: str, max_hour_weight: float | None = DEFAULT_MAX_HOUR_WEIGHT
+) -> DataFrame:
     """At the moment of a view, the chance that the user falls silent, so that an offer need not wait two minutes."""
     views = with_silence(read_views(spark, data_dir)).where(~F.col("is_goal"))
     examples = views.select("seq", *FACTORS, "time_ms", F.col("silent").cast("int").alias("label"))
     cut_ms = _last_arrival(spark, data_dir, "page_views") - DAY_MS
-    return _score_after(examples, "time_ms", cut_ms, DEFAULT_TIMEOUT_MS).select("seq", "user_id", "label", "score")
+    scored = _score_after(examples, "time_ms", cut_ms, DEFAULT_TIMEOUT_MS, max_hour_weight)
+    return scored.select("seq", "user_id", "label", "score")
 
 
-def alert_return_propensity(spark: SparkSession, data_dir: str, within_ms: int = 30 * MINUTE_MS) -> DataFrame:
+def alert_return_propensity(
+    spark: SparkSession,
+    data_dir: str,
+    within_ms: int = 30 * MINUTE_MS,
+    max_hour_weight: float | None = DEFAULT_MAX_HOUR_WEIGHT,
+) -> DataFrame:
     """At the moment of an alert, the chance that the user reaches the shop within half an hour."""
     returned = F.coalesce(F.col("goal_ms") <= later("alert_ms", within_ms), F.lit(False))
     examples = follow_up(read_views(spark, data_dir)).select(*FACTORS, "alert_ms", returned.cast("int").alias("label"))
     cut_ms = _last_arrival(spark, data_dir, "page_views") - DAY_MS
-    return _score_after(examples, "alert_ms", cut_ms, within_ms).select("user_id", "alert_ms", "label", "score")
+    scored = _score_after(examples, "alert_ms", cut_ms, within_ms, max_hour_weight)
+    return scored.select("user_id", "alert_ms", "label", "score")
 
 
 def hourly_reach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +60,13 @@ def hourly_reach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select(*HOURLY_AD_REACH.cell, "device_count", "forecast")
 
 
-def _score_after(examples: DataFrame, time: str, cut_ms: int, label_takes_ms: int) -> DataFrame:
+def _score_after(
+    examples: DataFrame, time: str, cut_ms: int, label_takes_ms: int, max_hour_weight: float | None
+) -> DataFrame:
     """Score the examples from the cut on, with a model that saw only labels already known at the cut."""
     examples = materialize(examples)
-    model = RateModel.fit(examples.where(F.col(time) < cut_ms - label_takes_ms), FACTORS, time)
+    known = examples.where(F.col(time) < cut_ms - label_takes_ms)
+    model = RateModel.fit(known, FACTORS, time, max_hour_weight=max_hour_weight)
     return model.score(examples.where(F.col(time) >= cut_ms))
 
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
 
 from clicktide.functions.epoch import DAY_MS, HOUR_MS
+from clicktide.models import markov
 from clicktide.models.markov import goal_probabilities
+from clicktide.models.rates import RateModel
 from clicktide.models.rhythm import DailyRhythm
 from clicktide.plans import predictions
 from clicktide.plans.reach_sql import HOURLY_AD_REACH_BACKFILL
@@ -101,6 +104,22 @@ def test_the_forecast_learns_a_nightly_pause_and_a_new_level_but_no_burst(spark)
     assert len(forecast) == 3 * 24
 
 
+def test_the_forecast_follows_a_launch(spark):
+    cut, chance = 20_000 * DAY_MS, random.Random(1)
+    steady = [(cut - hour * HOUR_MS, ad, chance.randint(1, 3)) for hour in range(5 * 24) for ad in range(20)]
+    launched = [(cut - 3 * DAY_MS, 99, 1), *((cut - hour * HOUR_MS, 99, 30) for hour in range(24))]
+    history = frame(spark, steady + launched, "window_end_ms bigint, ad_id int, devices bigint")
+    for row in DailyRhythm.fit(history, "ad_id", "devices", cut).forecast().collect():
+        assert row.forecast == (pytest.approx(30, abs=2) if row.ad_id == 99 else pytest.approx(2, abs=1.6))
+
+
+def test_the_weight_of_a_flooded_hour_is_an_option(spark):
+    quiet = [(hour * HOUR_MS, "a", 0) for hour in range(100) for _ in range(5)]
+    examples = frame(spark, quiet + [(-1, "a", 1)] * 500, "time_ms bigint, page string, label int")
+    odds = [math.exp(RateModel.fit(examples, [], "time_ms", max_hour_weight=most).intercept) for most in (None, 8)]
+    assert odds == pytest.approx([1, 41 / 501])
+
+
 def test_shop_probabilities_solve_their_equations(spark, data_dir):
     moves = f"""
     WITH {ALERTS} SELECT page, silent, next_is_shop, lead(page) OVER (PARTITION BY user_id ORDER BY time_ms, seq)
@@ -113,12 +132,21 @@ def test_shop_probabilities_solve_their_equations(spark, data_dir):
     assert found == pytest.approx({page: fmean(values) for page, values in worths.items()}, abs=1e-12)
 
 
-@pytest.mark.parametrize("core_pages", [2, 100])
-def test_long_circling_dead_ends_and_the_tail(spark, core_pages):
+def test_a_long_chain_of_pages_takes_a_logarithmic_number_of_rounds(spark, monkeypatch):
+    length, rounds, narrow = 20_000, [], markov._Chain.narrow
+    monkeypatch.setattr(markov._Chain, "narrow", lambda chain, bounds: rounds.append(chain) or narrow(chain, bounds))
+    chain = [(str(page), "other", str(page + 1)) for page in range(1, length)]
+    ends = [(str(length), "goal", None), (str(length), "silence", None)]
+    found = goal_probabilities(frame(spark, chain + ends, MOVE)).collect()
+    assert [row.probability for row in found] == pytest.approx([0.5] * length, abs=1e-12)
+    assert len(rounds) <= math.log2(length)
+
+
+def test_long_circling_dead_ends_and_the_tail(spark):
     circling = [("a", "other", None), (None, "other", "a"), ("a", "other", "a")] * 5_000
     exits = [("a", "goal", None), ("a", "silence", None), ("a", "other", "rare"), ("a", "other", "dead")]
     tail = [("rare", "goal", None)] * 99 + [("rare", "other", "a"), ("dead", "other", "end"), ("end", "silence", None)]
-    result = goal_probabilities(frame(spark, circling + exits + tail, MOVE), core_pages=core_pages)
+    result = goal_probabilities(frame(spark, circling + exits + tail, MOVE))
     found = {page: probability for page, _, probability in result.collect()}
     from_a = 1.99 / 3.99
     expected = {"a": from_a, None: from_a, "rare": 0.99 + from_a / 100, "dead": 0, "end": 0}
