@@ -6,6 +6,8 @@ import inspect
 import json
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +17,23 @@ from pyspark.sql.streaming import StreamingQuery
 from clicktide import schemas
 from clicktide.batch.loads import backfill_reach, daily_reach_table, insert_students, message_quarantine, validated
 from clicktide.batch.merges import AlertTable, ClickTable, ReachTable
+from clicktide.batch.recovery import line_quarantine, recovered_table, retry_quarantine
 from clicktide.functions.epoch import HOUR_MS, SECOND_MS, Tumbling
-from clicktide.operators.decode import decode_clicks, decode_views
+from clicktide.operators.decode import CLICK_LINE, VIEW_LINE, decode_clicks, decode_views
 from clicktide.operators.inactivity import DEFAULT_TIMEOUT_MS, SHOP_PAGE, Inactivity
 from clicktide.operators.lateness import DEFAULT_DELAY_MS
 from clicktide.plans.catalog import all_queries
 from clicktide.session import get_session
-from clicktide.sinks import AppendTable, ConsoleSink, JdbcSink, Sink, StopOnInvalid
+from clicktide.sinks import AppendTable, ConsoleSink, JdbcSink, JdbcUpsert, Sink, StopOnInvalid
 from clicktide.sinks.jdbc import DEFAULT_BATCH_SIZE, DEFAULT_WRITERS
 from clicktide.sources.tables import usable_clicks, usable_views
-from clicktide.sources.topics import open_topic, read_lines
+from clicktide.sources.topics import FolderTopic, KafkaTopic, open_topic, read_lines
 from clicktide.streaming import alerts, loads, reach
 from clicktide.streaming.runner import DEFAULT_INTERVAL_MS, Run, start_stream
 
 CONSOLE = "console"
+CLOCKS = ("event", "watermark", "arrival", "machine")
+LINES = {"clicks": CLICK_LINE, "views": VIEW_LINE}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -50,24 +55,29 @@ def build_parser() -> ArgumentParser:
             add_options(sub)
         return sub
 
-    job_options = (_stream_options, _sink_options, _validation_options)
-    command("load-students", _load_students, *job_options)
-    command("upsert-students", _upsert_students, *job_options)
-    command("pending-views", _pending_views, *job_options, _rule_options)
-    command("late-clicks", _late_clicks, *job_options, _window_options)
+    load_options = (_stream_options, _group_options, _sink_options, _validation_options)
+    command("load-students", _load_students, *load_options, _bound_options)
+    command("upsert-students", _upsert_students, *load_options, _bound_options)
+    command("pending-views", _pending_views, *load_options, _bound_options, _rule_options)
 
-    sub = command("reach", _reach, *job_options, _window_options)
-    sub.add_argument("--running", action="store_true", help="upsert counts as they rise, not once per closed window")
-    sub.add_argument("--late", help="'console' or a folder for the late clicks; else <checkpoint>/late")
+    # Only these jobs, whose output is a small part of their input, print it unless told otherwise.
+    report_options = (_stream_options, _group_options, partial(_sink_options, default=CONSOLE), _validation_options)
+    command("late-clicks", _late_clicks, *report_options, _window_options)
 
-    sub = command("alerts", _alerts, *job_options, _rule_options)
-    sub.add_argument("--clock", choices=["event", "arrival", "machine"], default="event", help="what passes deadlines")
+    sub = command("reach", _reach, *report_options, _window_options, _late_options)
+    mode = sub.add_mutually_exclusive_group()
+    mode.add_argument("--running", action="store_true", help="upsert counts as they rise, not once per closed window")
+    mode.add_argument("--correction-ms", type=int, help="go on correcting a closed window for this long")
+
+    sub = command("alerts", _alerts, *report_options, _rule_options, _late_options)
+    sub.add_argument("--clock", choices=CLOCKS, default="event", help="what passes deadlines")
+    sub.add_argument("--last-seq", type=int, help="on the arrival clock, the message with which a recording ends")
     sub.add_argument("--delay-ms", type=int, default=0, help="disorder that the event clock tolerates")
     sub.add_argument("--catch-up", action="store_true", help="on the machine clock, apply the backlog before firing")
     sub.set_defaults(interval_ms=SECOND_MS)
 
-    command("subscribe", _subscribe, _stream_options, _sink_options)
-    sub = command("land", _land, _stream_options)
+    command("subscribe", _subscribe, _stream_options, _group_options, _bound_options, _sink_options)
+    sub = command("land", _land, _stream_options, _bound_options)
     sub.add_argument("--name", required=True, help="the name under which the topic is filed")
     sub.add_argument("--sink", required=True, help="a folder that only this job writes")
 
@@ -76,6 +86,11 @@ def build_parser() -> ArgumentParser:
     command("build", _build, _stored_result_options)
     command("merge", _merge, _stored_result_options, _backlog_options, _validation_options)
 
+    sub = command("retry", _retry, _backlog_options)
+    sub.add_argument("kind", choices=sorted(LINES), help="which topic's lines")
+    sub.add_argument("--quarantine", required=True, help="folder of the table that keeps the messages still invalid")
+    sub.add_argument("--sink", required=True, help="folder of the recovered events")
+
     sub = command("query", _query, _sink_options)
     sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     sub.add_argument("--data", required=True, help="the folder that holds the tables as <name>.parquet")
@@ -84,23 +99,34 @@ def build_parser() -> ArgumentParser:
 
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="kafka://host:port/topic, or a folder of Parquet messages")
-    parser.add_argument("--group", help="Kafka consumer group whose saved positions a new job starts from")
-    parser.add_argument("--start", choices=["earliest", "latest"], help="else Kafka starts latest, a folder earliest")
+    parser.add_argument("--start", choices=["earliest", "latest"], help="else latest for Kafka or a group")
     parser.add_argument("--source-option", action="append", default=[], metavar="KEY=VALUE", help="for Spark's source")
     parser.add_argument("--checkpoint", required=True, help="folder from which a restart resumes")
     parser.add_argument("--interval-ms", type=int, default=DEFAULT_INTERVAL_MS, help="time between checkpoints")
     parser.add_argument("--drain", action="store_true", help="stop after the messages that are there now")
 
 
+def _group_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--group", help="consumer group whose positions a new job starts from, and which it moves")
+
+
+def _bound_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--max-batch", type=int, help="files, or Kafka messages, per checkpoint; else by the cores")
+
+
+def _late_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--late", help="'console' or a folder for the late events; else <checkpoint>/late")
+
+
 def _backlog_options(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="folder of input files")
 
 
-def _sink_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--sink", default=CONSOLE, help="'console', a folder, or a jdbc: URL")
+def _sink_options(parser: ArgumentParser, default: str | None = None) -> None:
+    parser.add_argument("--sink", default=default, required=default is None, help="'console', a folder, or a jdbc: URL")
     parser.add_argument("--table", help="the table behind a jdbc: URL")
-    parser.add_argument("--writers", type=int, default=DEFAULT_WRITERS, help="parallel database connections")
-    parser.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="rows per database batch")
+    parser.add_argument("--writers", type=int, help=f"parallel writers; for a database {DEFAULT_WRITERS}")
+    parser.add_argument("--batch-size", type=int, help=f"rows per file or batch; for a database {DEFAULT_BATCH_SIZE}")
     parser.add_argument("--jdbc-options", type=Path, help="JSON file of JDBC options, such as user and password")
 
 
@@ -132,8 +158,9 @@ def _load_students(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 def _upsert_students(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep a stored student table current by id."""
-    target = _sink(args, loads.student_table)
+    """Keep a student table current by id, in a folder or, through a staging table, in a database."""
+    in_database = args.sink.startswith("jdbc:")
+    target = JdbcUpsert(_sink(args), "id", loads.STUDENT_VERSION) if in_database else _sink(args, loads.student_table)
     return loads.start_student_upsert(_messages(spark, args), target, _run(args), quarantine=_quarantine(args))
 
 
@@ -146,12 +173,14 @@ def _pending_views(spark: SparkSession, args: Namespace) -> StreamingQuery:
 def _reach(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Count each ad's distinct devices per window of event time, and report the late clicks."""
     start = reach.start_running_reach_job if args.running else reach.start_reach_job
+    if args.correction_ms is not None:
+        start = partial(reach.start_reach_corrections, correction_ms=args.correction_ms)
     return start(
         _messages(spark, args),
         _sink(args, reach.running_reach_table if args.running else AppendTable),
         _run(args),
         quarantine=_quarantine(args),
-        late_clicks=ConsoleSink() if args.late == CONSOLE else AppendTable(args.late or f"{args.checkpoint}/late"),
+        late_clicks=_late(args),
         window=Tumbling(args.window_ms, args.offset_ms),
         delay_ms=args.delay_ms,
     )
@@ -174,9 +203,11 @@ def _alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     job = (_messages(spark, args), _sink(args), _run(args))
     options = {"quarantine": _quarantine(args), "rule": _rule(args)}
     if args.clock == "event":
-        return alerts.start_event_time_alert_job(*job, **options, delay_ms=args.delay_ms)
+        return alerts.start_event_time_alert_job(*job, **options, late_views=_late(args), delay_ms=args.delay_ms)
+    if args.clock == "watermark":
+        return alerts.start_out_of_order_alert_job(*job, **options, late_views=_late(args))
     if args.clock == "arrival":
-        return alerts.start_arrival_clock_alert_job(*job, **options)
+        return alerts.start_arrival_clock_alert_job(*job, **options, last_seq=args.last_seq)
     return alerts.start_live_alert_job(*job, **options, catch_up=args.catch_up)
 
 
@@ -212,14 +243,25 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         _stored_result(spark, args).merge(events)
 
 
+def _retry(spark: SparkSession, args: Namespace) -> None:
+    """Recover, from a folder that a job has quarantined lines in, those that only white space has spoiled."""
+    fields, quarantine = LINES[args.kind], line_quarantine(args.quarantine)
+    quarantine.reset(AppendTable(args.source, schemas.REJECTED_MESSAGE).read(spark).distinct())
+    retry_quarantine(spark, quarantine, recovered_table(args.sink, fields), fields)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     _sink(args).write(all_queries()[args.name](spark, args.data))
 
 
-def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+def _topic(args: Namespace) -> KafkaTopic | FolderTopic:
     options = dict(option.split("=", 1) for option in args.source_option)
-    topic = open_topic(args.source, group=args.group, start=args.start, options=options)
+    return open_topic(args.source, group=getattr(args, "group", None), start=args.start, options=options)
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    topic = _topic(args).bounded(spark, args.max_batch) if "max_batch" in args else _topic(args)
     return topic.subscribe(spark, args.checkpoint)
 
 
@@ -228,7 +270,11 @@ def _backlog(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _run(args: Namespace) -> Run:
-    return Run(args.checkpoint, args.drain, args.interval_ms)
+    return Run(args.checkpoint, args.drain, args.interval_ms, acknowledge=_topic(args).acknowledge)
+
+
+def _late(args: Namespace) -> Sink:
+    return ConsoleSink() if args.late == CONSOLE else AppendTable(args.late or f"{args.checkpoint}/late")
 
 
 def _rule(args: Namespace) -> Inactivity:
@@ -236,16 +282,20 @@ def _rule(args: Namespace) -> Inactivity:
 
 
 def _sink(args: Namespace, in_folder: Callable[[str], Sink] = AppendTable) -> Sink:
-    if args.sink == CONSOLE:
-        return ConsoleSink()
     if not args.sink.startswith("jdbc:"):
-        return in_folder(args.sink)
+        sink = ConsoleSink() if args.sink == CONSOLE else in_folder(args.sink)
+        if isinstance(sink, AppendTable):
+            return replace(sink, writers=args.writers, rows_per_file=args.batch_size)
+        if args.writers or args.batch_size:
+            raise SystemExit("--writers and --batch-size apply only to a database, or a folder that is appended to")
+        return sink
     if in_folder is not AppendTable:
         raise SystemExit("This job replaces rows, which a jdbc: sink cannot do; give it a folder")
     if args.table is None:
         raise SystemExit("A jdbc: sink needs --table")
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    return JdbcSink(args.sink, args.table, args.writers, args.batch_size, options)
+    writers, batch_size = args.writers or DEFAULT_WRITERS, args.batch_size or DEFAULT_BATCH_SIZE
+    return JdbcSink(args.sink, args.table, writers, batch_size, options)
 
 
 def _quarantine(args: Namespace, in_folder: Callable[[str], Sink] = AppendTable) -> Sink:

@@ -85,6 +85,21 @@ def silences(events: DataFrame, key: str, time: str, longer_than_ms: int) -> Dat
     return spans.select(key, "last_ms", resumed.alias("resumed_ms")).where(long_enough)
 
 
+def activity_spans(events: DataFrame, rule: Inactivity = SHOP_INACTIVITY) -> DataFrame:
+    """Per key and ``span`` of one timeout: ``first_ms``, and the ``last`` event, the only one that can alert."""
+    last = F.struct(*dict.fromkeys([*rule.order, "is_goal", "alert_ms"]))
+    spans = rule.label(events).groupBy(rule.key, floor_div(rule.time, rule.timeout_ms).alias("span"))
+    return spans.agg(F.min(rule.time).alias("first_ms"), F.max(last).alias("last"))
+
+
+def judge_spans(spans: DataFrame, rule: Inactivity = SHOP_INACTIVITY) -> DataFrame:
+    """Merge the ``activity_spans`` of several batches, and add whether each span's last event ``alerts``."""
+    merged = spans.groupBy(rule.key, "span").agg(F.min("first_ms").alias("first_ms"), F.max("last").alias("last"))
+    next_ms = F.lead("first_ms").over(Window.partitionBy(rule.key).orderBy("span"))
+    silent = F.coalesce(next_ms > F.col("last.alert_ms"), F.lit(True))
+    return merged.withColumn("alerts", silent & ~F.col("last.is_goal"))
+
+
 def goal_missed(events: DataFrame, rule: Inactivity = SHOP_INACTIVITY) -> DataFrame:
     """The non-goal events with no goal from their own time to their deadline. Other events do not cancel."""
     goals_last = [rule.time, "is_goal", *(name for name in rule.tie_break if name != "is_goal")]
@@ -138,23 +153,29 @@ def watermark_alerts(events: DataFrame, rule: Inactivity = SHOP_INACTIVITY) -> D
     A deadline is passed by the first arrival, of any key, with a greater time. It fires then, or when it is set if
     that is later, unless the key's next event came first. ``fired_ms`` is the arrival time at that moment.
     """
-    arrival = F.struct(*ARRIVAL_ORDER)
-    deadlines = materialize(
-        Timeline.of(rule.label(events), [rule.key], ARRIVAL_ORDER, copies=True)
-        .annotate(next=following(arrival))
-        .rows.where(~F.col("is_goal"))
-        .select(F.col("alert_ms").alias("at_ms"), F.lit(True).alias("is_deadline"), *ARRIVAL_ORDER, rule.key, "next")
-    )
+    outcomes = watermark_outcomes(materialize(deadlines_by_arrival(events, rule)), events, rule)
+    return outcomes.where("fires").select("seq", rule.key, "alert_ms", "fired_ms")
+
+
+def deadlines_by_arrival(events: DataFrame, rule: Inactivity = SHOP_INACTIVITY, keep: Sequence[str] = ()) -> DataFrame:
+    """The deadline of each non-goal event, with the arrival of the key's ``next`` event and the columns in ``keep``."""
+    arrivals = Timeline.of(rule.label(events), [rule.key], ARRIVAL_ORDER, copies=True)
+    rows = arrivals.annotate(next=following(F.struct(*ARRIVAL_ORDER))).rows
+    return rows.where(~F.col("is_goal")).select("alert_ms", *ARRIVAL_ORDER, rule.key, "next", *keep)
+
+
+def watermark_outcomes(deadlines: DataFrame, events: DataFrame, rule: Inactivity = SHOP_INACTIVITY) -> DataFrame:
+    """Add to ``deadlines_by_arrival`` whether each ``fires``, its ``fired_ms``, and the time that ``passed_ms`` it."""
+    arrival, is_deadline = F.struct(*ARRIVAL_ORDER), F.col("is_deadline")
     # Deadlines and event times share one axis, on which the events that pass a deadline are those that follow it.
-    times = events.select(F.col(rule.time).alias("at_ms"), F.lit(False).alias("is_deadline"), *ARRIVAL_ORDER)
-    both = deadlines.unionByName(times, allowMissingColumns=True)
-    axis = Timeline.of(both, [], ["at_ms", "is_deadline", "seq"], copies=True)
-    fired = F.greatest(arrival, "passed")
-    return (
-        axis.annotate(passed=min_after(F.when(~F.col("is_deadline"), arrival)))
-        .rows.where(F.col("is_deadline") & F.col("passed").isNotNull() & F.coalesce(fired < F.col("next"), F.lit(True)))
-        .select("seq", rule.key, F.col("at_ms").alias("alert_ms"), fired["arrival_ms"].alias("fired_ms"))
-    )
+    times = events.select(F.col(rule.time).alias("alert_ms"), F.lit(False).alias("is_deadline"), *ARRIVAL_ORDER)
+    both = deadlines.withColumn("is_deadline", F.lit(True)).unionByName(times, allowMissingColumns=True)
+    axis = Timeline.of(both, [], ["alert_ms", "is_deadline", "seq"], copies=True)
+    passer = F.when(~is_deadline, F.struct(arrival.alias("arrival"), F.col("alert_ms").alias("time_ms")))
+    fired = F.greatest(arrival, "passer.arrival")
+    fires = F.col("passer").isNotNull() & F.coalesce(fired < F.col("next"), F.lit(True))
+    added = [fires.alias("fires"), fired["arrival_ms"].alias("fired_ms"), F.col("passer.time_ms").alias("passed_ms")]
+    return axis.annotate(passer=min_after(passer)).rows.where(is_deadline).select(*deadlines.columns, *added)
 
 
 def clock_differences(events: DataFrame, rule: Inactivity = SHOP_INACTIVITY) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.epoch import EARLIEST_MS, MINUTE_MS, earlier, elapsed
+from clicktide.functions.epoch import EARLIEST_MS, LATEST_MS, MINUTE_MS, earlier, elapsed
 from clicktide.operators.distinct import HOURLY_AD_REACH, WINDOW_END, Reach, with_window_end
 from clicktide.operators.timeline import Timeline, max_before, min_after
 from clicktide.schemas import ARRIVAL_ORDER
@@ -23,9 +23,12 @@ from clicktide.session import broadcast_if_small, materialize
 DEFAULT_DELAY_MS = MINUTE_MS
 
 
-def with_high_water(rows: DataFrame, time: str = "time_ms", per: Sequence[str] = ()) -> DataFrame:
+def with_high_water(
+    rows: DataFrame, time: str = "time_ms", per: Sequence[str] = (), size: int | None = None
+) -> DataFrame:
     """Add ``high_water_ms``, the greatest time of the rows that arrived earlier; null for the first row."""
-    return Timeline.of(rows, per, ARRIVAL_ORDER, copies=True).annotate(high_water_ms=max_before(time)).rows
+    arrivals = Timeline.of(rows, per, ARRIVAL_ORDER, copies=True, size=size)
+    return arrivals.annotate(high_water_ms=max_before(time)).rows
 
 
 def out_of_order(rows: DataFrame, time: str = "time_ms") -> DataFrame:
@@ -35,12 +38,16 @@ def out_of_order(rows: DataFrame, time: str = "time_ms") -> DataFrame:
 
 
 def mark_late(
-    rows: DataFrame, reach: Reach = HOURLY_AD_REACH, delay_ms: int = DEFAULT_DELAY_MS, seen_ms: int | None = None
+    rows: DataFrame,
+    reach: Reach = HOURLY_AD_REACH,
+    delay_ms: int = DEFAULT_DELAY_MS,
+    seen_ms: int | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Add ``window_end_ms``, ``watermark_ms`` and ``late``. ``seen_ms`` is the greatest time of earlier batches."""
     high_water = F.greatest("high_water_ms", F.lit(seen_ms).cast("bigint"))
     return (
-        with_window_end(with_high_water(rows, reach.time), reach)
+        with_window_end(with_high_water(rows, reach.time, size=size), reach)
         .withColumn("watermark_ms", earlier(high_water, delay_ms))
         .withColumn("late", _closed_by(F.col("watermark_ms")))
         .drop("high_water_ms")
@@ -125,6 +132,14 @@ def delay_sweep(rows: DataFrame, delays_ms: Sequence[int], reach: Reach = HOURLY
     return _lateness_per_item(rows, reach, delays_ms).agg(F.array(*results).alias("all")).select(F.inline("all"))
 
 
+def with_closing_time(cells: DataFrame, rows: DataFrame, reach: Reach, delay_ms: int) -> DataFrame:
+    """Add ``closed_ms``, the arrival of the first of ``rows`` that closes a cell's window, even if none lies in it."""
+    # Each window is entered as a row that arrives after all others, and so closes nothing that they close.
+    stand_ins = cells.select(earlier(WINDOW_END, 1), F.lit(LATEST_MS), F.lit(LATEST_MS))
+    closings = _closing_rows(rows.select(reach.time, *ARRIVAL_ORDER).union(stand_ins), reach, [delay_ms])
+    return cells.join(closings, WINDOW_END).withColumn("closed_ms", F.col("closings")[0].arrival_ms).drop("closings")
+
+
 def _closing_rows(rows: DataFrame, reach: Reach, delays_ms: Sequence[int]) -> DataFrame:
     """Per window, ``closings``: for each delay, the arrival of the first row whose time lies further past its end.
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.epoch import SECOND_MS, floor_div
 from clicktide.operators.components import connected_components
+from clicktide.operators.joins import lookup
 from clicktide.operators.timeline import Timeline, following, key_least, key_total, preceding
 from clicktide.session import materialize
 
@@ -46,7 +47,7 @@ def lockstep_groups(
     candidates = _choose_ways(crowds.withColumns({"bloc": F.lit(0), "in_bloc": F.lit(False)}))
     links = []
     if (candidates.agg(F.avg("work")).first()[0] or 0) > _MAX_WORK_PER_ROW:
-        obvious = materialize(connected_components(_link_signers(_neighbouring_signatures(candidates))))
+        obvious = connected_components(_link_signers(_neighbouring_signatures(candidates)))
         links.append(obvious.where(F.col("node") != F.col("least")).select("node", "least"))
         candidates = _choose_ways(_with_blocs(candidates, obvious))
     links += [_link_signers(_all_signatures(candidates.where("signs"))), _links_by_lookup(candidates)]
@@ -56,13 +57,8 @@ def lockstep_groups(
 def count_groups_once(rows: DataFrame, groups: DataFrame, key: str = "ad_id", item: str = "dev_id") -> DataFrame:
     """Per key: its distinct ``items``, those that are ``grouped``, and the ``actors`` left if a group counts as one."""
     actors = F.count_if(F.col("group_id").isNull()) + F.count_distinct("group_id")
-    return (
-        rows.select(key, item)
-        .distinct()
-        .join(groups, item, "left")
-        .groupBy(key)
-        .agg(F.count("*").alias("items"), F.count("group_id").alias("grouped"), actors.alias("actors"))
-    )
+    per_key = lookup(rows.select(key, item).distinct(), groups, item, "left").groupBy(key)
+    return per_key.agg(F.count("*").alias("items"), F.count("group_id").alias("grouped"), actors.alias("actors"))
 
 
 def _choose_ways(crowds: DataFrame) -> DataFrame:
@@ -87,7 +83,7 @@ def _choose_ways(crowds: DataFrame) -> DataFrame:
 
 def _with_blocs(candidates: DataFrame, groups: DataFrame) -> DataFrame:
     """Make the known group with most members in each crowd its bloc."""
-    grouped = candidates.join(groups, F.col("item") == F.col("node"), "left").select(
+    grouped = lookup(candidates, groups.withColumnRenamed("node", "item"), "item", "left").select(
         "key", "tick", "item", F.coalesce("least", "item").alias("group")
     )
     counted = Timeline.of(grouped, ["key", "tick", "group"], ["item"]).annotate(members=key_total(F.lit(1))).rows

@@ -122,15 +122,17 @@ class Timeline:
         *,
         copies: bool = False,
         like: DataFrame | None = None,
+        size: int | None = None,
     ) -> Timeline:
         """Plan the slices, which takes a count and a sample of the key and order columns.
 
         ``keys`` may be empty. Together with ``order`` they must identify a row. With ``copies``, rows that agree in
         them are taken to be the same row stored again, and count once. If ``rows`` is costly to compute, ``like``
-        can give a cheaper table with a similar spread of those columns to sample instead.
+        can give a cheaper table with a similar spread of those columns to sample instead. A caller that knows
+        roughly how many rows there are saves the count by giving that ``size``.
         """
         keys, order = tuple(keys), tuple(order)
-        cuts = _sample_cuts(rows if like is None else like, keys, order)
+        cuts = _sample_cuts(rows if like is None else like, keys, order, size)
         if not cuts:
             return cls(rows, keys, order, copies)
         if copies and len(set(cuts)) < len(cuts):
@@ -164,7 +166,9 @@ class Timeline:
         others = dict.fromkeys(scans, F.lit(None))
         if scans and self._key_is_cut is not None:
             same_slice = [F.col(name).eqNullSafe(F.col("_group")[name]) for name in self._groups]
-            rows = rows.join(F.broadcast(self._other_slices(scans)), same_slice, "left")
+            summaries = self._other_slices(scans)
+            # Their rows are bounded. Their bytes are too unless they carry text, which Spark is then left to measure.
+            rows = rows.join(F.broadcast(summaries) if _is_narrow(summaries.schema) else summaries, same_slice, "left")
             others = {name: F.col("_others")[name] for name in scans}
         rows = rows.withColumns({name: scan.combine(F.col(name), others[name]) for name, scan in scans.items()})
         return replace(self, _sliced=rows.drop("_is_copy", "_group", "_others"), _has_copies=False)
@@ -195,6 +199,12 @@ def _window(groups: Sequence[str], order: Sequence[str], backwards: bool) -> Win
     return Window.partitionBy(*groups).orderBy(*(F.desc(name) if backwards else F.asc(name) for name in order))
 
 
+def _is_narrow(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return all(_is_narrow(field.dataType) for field in data_type)
+    return isinstance(data_type, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType))
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
@@ -214,11 +224,11 @@ def _with_slice(rows: DataFrame, position: Column, cuts_as_json: Sequence[str])
     return evaluate_once(rows, **{_SLICE: passed}).drop("_position", "_passed")
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None) -> list[Row]:
     """Where to cut the keys that would fill over half a shuffle partition: ``key_hash``, and ``position`` as JSON."""
     spark = rows.sparkSession
     positions = rows.select(*keys, *order)
-    total = positions.count()
+    total = positions.count() if size is None else size
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slices = min(total // min_slice_rows, _SLICES_PER_PARTITION * shuffle_width(spark), MAX_CUTS)
     if slices < 2:

@@ -7,26 +7,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.epoch import LATEST_MS, elapsed, later
+from clicktide.functions.epoch import LATEST_MS, elapsed, floor_div, later
 from clicktide.operators.inactivity import SHOP_INACTIVITY, Inactivity, inactivity_alerts, with_silence
-from clicktide.operators.timeline import Timeline, following, max_before, min_after, preceding
+from clicktide.operators.timeline import following, min_after
 
 _ALERTS_PER_FOLD = 512
 
 
 def sessions(events: DataFrame, rule: Inactivity = SHOP_INACTIVITY, page: str = "page") -> DataFrame:
-    """One row per run of events without a silence: its span, its counts, its last page, and whether it alerts."""
-    starts = F.when(F.coalesce(F.col(rule.time) > F.col("previous_alert_ms"), F.lit(True)), F.col(rule.time))
-    in_time = (
-        Timeline.of(rule.label(events), [rule.key], rule.order, copies=True)
-        .annotate(previous_alert_ms=preceding("alert_ms"))
-        .annotate(earlier_start_ms=max_before(starts))
+    """One row per run of events without a silence: its span, its counts, its last page, and whether it alerts.
+
+    No silence fits inside a span of one timeout, so the events are first summed up per span, and only those sums are
+    stitched together. A key has at most one per timeout, however many events it has.
+    """
+    kept = list(dict.fromkeys([*rule.order, "is_goal", "alert_ms", page]))
+    spans = (
+        rule.label(events)
+        .select(rule.key, *kept)
+        .distinct()
+        .groupBy(rule.key, floor_div(rule.time, rule.timeout_ms).alias("span"))
+        .agg(
+            F.min(rule.time).alias("first_ms"),
+            F.max(F.struct(*kept)).alias("last"),
+            F.count("*").alias("events"),
+            F.count_if("is_goal").alias("goals"),
+        )
     )
-    last = F.max(F.struct(*dict.fromkeys([*rule.order, "is_goal", page])))
-    return in_time.rows.groupBy(rule.key, F.coalesce(starts, "earlier_start_ms").alias("start_ms")).agg(
-        F.max("alert_ms").alias("end_ms"),
-        F.count("*").alias("events"),
-        F.count_if("is_goal").alias("goals"),
+    in_time = Window.partitionBy(rule.key).orderBy("span")
+    starts = F.coalesce(F.col("first_ms") > F.lag("last.alert_ms").over(in_time), F.lit(True))
+    start_ms = F.max(F.when(F.col("starts"), F.col("first_ms"))).over(in_time)
+    stitched = spans.withColumn("starts", starts).withColumn("start_ms", start_ms)
+    last = F.max("last")
+    return stitched.groupBy(rule.key, "start_ms").agg(
+        last["alert_ms"].alias("end_ms"),
+        F.sum("events").alias("events"),
+        F.sum("goals").alias("goals"),
         last[page].alias("last_page"),
         (~last["is_goal"]).alias("alerted"),
     )

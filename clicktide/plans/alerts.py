@@ -15,7 +15,7 @@ from clicktide.operators.decode import decode_views
 from clicktide.operators.inactivity import DEFAULT_TIMEOUT_MS, Inactivity
 from clicktide.plans.workspace import Workspace
 from clicktide.sources.tables import complete, read_clicks, read_table, read_views, stream_table, stream_views
-from clicktide.streaming import alerts, event_time
+from clicktide.streaming import alerts
 from clicktide.streaming.runner import stop_between_batches
 
 TOPIC = "view_messages"
@@ -30,6 +30,17 @@ def event_time_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read(spark)
 
 
+def out_of_order_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the view topic as it arrives, and return the alerts together with the log of the views out of order."""
+    work = Workspace(spark, "out-of-order-alerts")
+    output, log = work.table("alerts", alerts.CLOCKED_ALERT), work.table("late", alerts.LATE_VIEW)
+    messages, run = stream_table(spark, data_dir, TOPIC), work.backlog_run(data_dir, TOPIC)
+    job = alerts.start_out_of_order_alert_job(messages, output, run, quarantine=work.quarantine, late_views=log)
+    job.awaitTermination()
+    both = output.read(spark).select(F.lit("alert"), "*").union(log.read(spark).select(F.lit("out_of_order"), "*"))
+    return both.toDF("kind", "seq", "user_id", "event_ms", "clock_ms")
+
+
 def wall_clock_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the wall-clock alert job over the view topic, on a clock that follows the recorded arrivals."""
     work = Workspace(spark, "arrival-clock-alerts")
@@ -71,9 +82,9 @@ def no_shop_within_timeout_stream(spark: SparkSession, data_dir: str) -> DataFra
 def hourly_alerted_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the view archive into alerts, and those into the number of alerts and alerted users per closed hour."""
     work = Workspace(spark, "alerted-users")
-    counts = event_time.alerts_per_window(stream_views(spark, data_dir))
-    counts = counts.withColumnRenamed("alerted_keys", "alerted_users")
-    return work.drain(counts, work.backlog_run(data_dir, "page_views"))
+    output, run = work.table("hours", alerts.ALERTS_PER_WINDOW), work.backlog_run(data_dir, "page_views")
+    alerts.start_alerts_per_window(stream_views(spark, data_dir), output, run).awaitTermination()
+    return output.read(spark).withColumnRenamed("alerted_keys", "alerted_users")
 
 
 def inactivity_alerts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,3 +96,15 @@ WITH timed AS (
            {window_end("epoch_us(ts)", 1_000)} // 1000 - 1 AS time_ms, time_ms + 120000 AS alert_ms
     FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL)
 SELECT user_id, alert_ms FROM ({with_next_view("timed", "time_ms, event_id, is_shop")}) WHERE silent AND NOT is_shop"""
+
+OUT_OF_ORDER_ALERT_JOB = f"""
+WITH {TOPIC_VIEWS},
+    numbered AS (
+        SELECT *, row_number() OVER arrivals AS place, max(time_ms) OVER arrivals AS clock_ms
+        FROM topic_views WINDOW arrivals AS (ORDER BY arrival_ms, seq)),
+    deadlines AS (SELECT *, lead(place) OVER (PARTITION BY user_id ORDER BY place) AS next_place FROM numbered),
+    clock AS (SELECT clock_ms AS passed_ms, min(place) AS passed_place FROM numbered GROUP BY ALL)
+SELECT 'alert' AS kind, seq, user_id, alert_ms AS event_ms, greatest(clock_ms, passed_ms) AS clock_ms
+FROM deadlines ASOF JOIN clock ON alert_ms < passed_ms
+WHERE NOT is_shop AND coalesce(passed_place < next_place, true)
+UNION ALL SELECT 'out_of_order', seq, user_id, time_ms, clock_ms FROM numbered WHERE time_ms < clock_ms"""

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from clicktide.functions.epoch import DAYS
 from clicktide.operators import sketches
 from clicktide.operators.audience import audience_overlap, greedy_coverage
-from clicktide.operators.distinct import WINDOW_END
+from clicktide.operators.distinct import WINDOW_END, Reach
 from clicktide.operators.lockstep import count_groups_once, lockstep_groups
 from clicktide.plans.workspace import Workspace
 from clicktide.sources.tables import read_clicks, stream_clicks
-from clicktide.streaming.event_time import windowed_aggregate
+from clicktide.streaming.event_time import start_windowed_aggregate
 
 
 def ad_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,8 @@ def approx_reach_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_hourly_ad_reach_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the click archive into estimated hourly reach, keeping at most 8 KB per ad and open hour."""
     work = Workspace(spark, "approximate-reach")
-    estimate = F.hll_sketch_estimate(sketches.audience_sketch("dev_id")).alias("device_estimate")
-    estimates = windowed_aggregate(stream_clicks(spark, data_dir), estimate)
-    return work.drain(estimates, work.backlog_run(data_dir, "ad_clicks"))
+    output = work.table("estimates", "window_end_ms bigint, ad_id int, device_estimate bigint")
+    clicks, run = stream_clicks(spark, data_dir), work.backlog_run(data_dir, "ad_clicks")
+    estimate = F.hll_sketch_estimate(sketches.audience_sketch("dev_id"))
+    start_windowed_aggregate(clicks, estimate, output, run, Reach(count="device_estimate")).awaitTermination()
+    return output.read(spark)

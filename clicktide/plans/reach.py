@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.batch.loads import message_quarantine, validated
 from clicktide.batch.merges import ClickTable, ReachTable
-from clicktide.functions.epoch import DAYS, HOURS, Tumbling, local_days
+from clicktide.functions.epoch import DAY_MS, DAYS, HOURS, Tumbling, local_days
 from clicktide.operators import distinct
 from clicktide.operators.decode import decode_clicks
 from clicktide.operators.distinct import HOURLY_AD_REACH, WINDOW_END, Reach
@@ -17,8 +17,10 @@ from clicktide.sources.tables import complete, read_clicks, read_table, stream_c
 from clicktide.streaming import event_time
 from clicktide.streaming.reach import (
     CLOSED_REACH,
+    CORRECTED_REACH,
     LATE_CLICK,
     running_reach_table,
+    start_reach_corrections,
     start_reach_job,
     start_running_reach_job,
 )
@@ -55,6 +57,21 @@ def running_ad_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def hourly_reach_corrections_stream(spark: SparkSession, data_dir: str, correction_ms: int = DAY_MS) -> DataFrame:
+    """Stream the click topic into each closed hour's reach, and a correction for each late device within a day."""
+    work = Workspace(spark, "reach-corrections")
+    output = work.table("reach", CORRECTED_REACH)
+    start_reach_corrections(
+        stream_table(spark, data_dir, TOPIC),
+        output,
+        work.backlog_run(data_dir, TOPIC),
+        quarantine=work.quarantine,
+        late_clicks=work.table("dropped", LATE_CLICK),
+        correction_ms=correction_ms,
+    ).awaitTermination()
+    return output.read(spark)
+
+
 def distinct_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the click archive and pass each device on once per ad and hour, without waiting for the hour to close."""
     work = Workspace(spark, "distinct-clicks")
@@ -67,8 +84,10 @@ def local_day_ad_reach_stream(
 ) -> DataFrame:
     """Stream the click archive into each ad's reach per closed calendar day, by default at UTC+8."""
     work = Workspace(spark, "daily-reach")
-    counts = event_time.windowed_distinct_count(stream_clicks(spark, data_dir), Reach(window=window), delay_ms)
-    return work.drain(counts.withColumnRenamed(WINDOW_END, "day_end_ms"), work.backlog_run(data_dir, "ad_clicks"))
+    clicks, output = stream_clicks(spark, data_dir), work.table("reach", CLOSED_REACH)
+    run = work.backlog_run(data_dir, "ad_clicks")
+    event_time.start_windowed_distinct_count(clicks, output, run, Reach(window=window), delay_ms).awaitTermination()
+    return output.read(spark).withColumnRenamed(WINDOW_END, "day_end_ms")
 
 
 def hourly_ad_reach_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

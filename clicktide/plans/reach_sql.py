@@ -91,3 +91,19 @@ WITH {_ARCHIVE_AND_TOPIC}
 SELECT window_end_ms, ad_id, count(DISTINCT dev_id) AS device_count,
        device_count - count(DISTINCT dev_id) FILTER (origin = 'archive') AS added_devices
 FROM all_clicks GROUP BY window_end_ms, ad_id"""
+
+HOURLY_REACH_CORRECTIONS_STREAM = f"""
+WITH {TOPIC_CLICKS},
+    clocked AS (SELECT *, max(time_ms) OVER {EARLIER_ARRIVALS} AS seen_ms FROM topic_clicks),
+    firsts AS (
+        SELECT *, coalesce(seen_ms > window_end_ms + 60000, false) AS late FROM clocked
+        WHERE coalesce(seen_ms <= window_end_ms + 86460000, true)
+        QUALIFY row_number() OVER (PARTITION BY window_end_ms, ad_id, dev_id ORDER BY arrival_ms, seq) = 1),
+    counted AS (
+        SELECT *, count(*) FILTER (late) OVER so_far AS revision, count(*) OVER so_far AS device_count FROM firsts
+        WINDOW so_far AS (PARTITION BY window_end_ms, ad_id ORDER BY arrival_ms, seq)),
+    on_time AS (SELECT window_end_ms, ad_id, count(*) AS device_count FROM firsts WHERE NOT late GROUP BY ALL),
+    clock AS (SELECT arrival_ms, time_ms - 60000 AS watermark_ms FROM clocked WHERE coalesce(time_ms > seen_ms, true))
+SELECT window_end_ms, ad_id, revision, device_count, arrival_ms AS emitted_ms FROM counted WHERE late
+UNION ALL
+SELECT window_end_ms, ad_id, 0, device_count, arrival_ms FROM on_time ASOF JOIN clock ON window_end_ms < watermark_ms"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,15 +36,27 @@ def student_load_job(spark: SparkSession, data_dir: str, database: JdbcSink | No
     """Stream the student topic into a database table, or else into a new stored table, and return that table."""
     work = Workspace(spark, "student-load")
     target = database or work.table("students", STUDENT)
-    messages, run = stream_table(spark, data_dir, TOPIC), work.backlog_run(data_dir, TOPIC)
+    messages, run = stream_table(spark, data_dir, TOPIC, bounded=True), work.backlog_run(data_dir, TOPIC)
     start_student_load(messages, target, run, quarantine=work.quarantine).awaitTermination()
     return target.read(spark)
 
 
-def student_bulk_insert(spark: SparkSession, data_dir: str, database: JdbcSink | None = None) -> DataFrame:
-    """Copy the student table to a database or a stored table, and append the topic's backlog in one load."""
+def student_bulk_insert(
+    spark: SparkSession,
+    data_dir: str,
+    database: JdbcSink | None = None,
+    writers: int | None = None,
+    batch_size: int | None = None,
+) -> DataFrame:
+    """Copy the student table to a database or a stored table, and append the topic's backlog in one load.
+
+    A database has five ``writers`` by default, and a stored table as many as there are tasks. There a batch is a file.
+    """
     work = Workspace(spark, "student-insert")
-    target = database or work.table("students", STUDENT)
+    if database is None:
+        target = replace(work.table("students", STUDENT), writers=writers, rows_per_file=batch_size)
+    else:
+        target = replace(database, writers=writers or database.writers, batch_size=batch_size or database.batch_size)
     target.write(read_table(spark, data_dir, "students"))
     insert_students(read_table(spark, data_dir, TOPIC), target, quarantine=work.quarantine)
     return target.read(spark)
@@ -54,7 +68,7 @@ def student_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     students = read_table(spark, data_dir, "students")
     target = student_table(work.path("students"))
     target.reset(students)
-    messages, run = stream_table(spark, data_dir, TOPIC), work.backlog_run(data_dir, TOPIC)
+    messages, run = stream_table(spark, data_dir, TOPIC, bounded=True), work.backlog_run(data_dir, TOPIC)
     start_student_upsert(messages, target, run, quarantine=work.quarantine).awaitTermination()
 
     rows = target.read(spark)

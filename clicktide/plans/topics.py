@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.epoch import MINUTE_MS
-from clicktide.operators.decode import decode_clicks, decode_students, decode_views
+from clicktide.batch.recovery import line_quarantine, recovered_table, retry_quarantine
+from clicktide.functions.epoch import MINUTE_MS, later
+from clicktide.operators.decode import CLICK_LINE, VIEW_LINE, decode_clicks, decode_students, decode_views, rejected
 from clicktide.operators.inactivity import silences
 from clicktide.operators.quality import first_failures, hourly_health, rejection_reasons, resends
 from clicktide.plans.workspace import Workspace
@@ -56,9 +57,10 @@ def resent_message_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_stalls(spark: SparkSession, data_dir: str, longer_than_ms: int = 10 * MINUTE_MS) -> DataFrame:
-    """Each time in the click archive that a shard delivered nothing for over ten minutes and then resumed."""
-    stalls = silences(read_table(spark, data_dir, "ad_clicks"), "shard", "arrival_ms", longer_than_ms)
-    return stalls.where(F.col("resumed_ms").isNotNull()).withColumnRenamed("last_ms", "stalled_ms")
+    """Each time that a shard of the click archive was silent for over ten minutes, and when it resumed, if ever."""
+    clicks = read_table(spark, data_dir, "ad_clicks")
+    stalls = silences(clicks, "shard", "arrival_ms", longer_than_ms).withColumnRenamed("last_ms", "stalled_ms")
+    return stalls.where(later("stalled_ms", longer_than_ms) < clicks.agg(F.max("arrival_ms")).scalar())
 
 
 def land_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +71,20 @@ def land_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_folders(spark, [work.path("landed")], LANDED_MESSAGE)
 
 
+def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the invalid click and view lines, retry them without stray white space, and tell which recovered."""
+    work = Workspace(spark, "quarantine-replay")
+    outcomes = {}
+    for name, fields in zip(LINE_TOPICS, (CLICK_LINE, VIEW_LINE)):
+        quarantine = line_quarantine(work.path(f"quarantine/{name}"))
+        events = recovered_table(work.path(f"recovered/{name}"), fields)
+        quarantine.write(rejected(DECODERS[name](read_table(spark, data_dir, name))))
+        retry_quarantine(spark, quarantine, events, fields)
+        typed = events.read(spark).select("seq", F.lit(True), *(field.name for field in fields))
+        left = quarantine.read(spark).select("seq", F.lit(False).alias("recovered"))
+        outcomes[name] = typed.toDF("seq", "recovered", "key_id", "item", "time_ms").unionByName(left, True)
+    return by_topic(outcomes).select("topic", "seq", "recovered", "key_id", "item", "time_ms")
+
+
 def _decoded(spark: SparkSession, data_dir: str, topics: Iterable[str]) -> DataFrame:
     return by_topic({name: DECODERS[name](read_table(spark, data_dir, name)) for name in topics})

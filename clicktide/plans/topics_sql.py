@@ -1,6 +1,6 @@
 """What the queries in ``topics`` return, stated in DuckDB's SQL."""
 
-from clicktide.plans.shared_sql import CLICK_LINES, VIEW_LINES, window_end
+from clicktide.plans.shared_sql import CLICK_LINES, VIEW_LINES, decoded_lines, window_end
 from clicktide.plans.students_sql import VALID_STUDENTS
 
 _LINES = f"""{CLICK_LINES}, {VIEW_LINES}, lines AS (
@@ -54,10 +54,26 @@ GROUP BY topic, deliveries"""
 
 SHARD_STALLS = """
 SELECT shard, arrival_ms AS stalled_ms, lead(arrival_ms) OVER (PARTITION BY shard ORDER BY arrival_ms) AS resumed_ms
-FROM ad_clicks QUALIFY resumed_ms > stalled_ms + 600000"""
+FROM ad_clicks QUALIFY coalesce(resumed_ms, max(arrival_ms) OVER ()) > stalled_ms + 600000"""
 
 LAND_TOPIC_MESSAGES = """
 SELECT topic, seq, shard, arrival_ms, CAST(epoch_ms(arrival_ms) AS DATE) AS arrival_date, value
 FROM (SELECT 'click_messages' AS topic, * FROM click_messages
       UNION ALL SELECT 'view_messages', * FROM view_messages
       UNION ALL SELECT 'student_messages', * FROM student_messages)"""
+
+
+def _retried(topic: str, lines: str, key_type: str) -> str:
+    mended = f"""(
+        SELECT seq, shard, arrival_ms, array_to_string(list_transform(
+            string_split(value, CASE WHEN contains(value, ',') THEN ',' ELSE chr(9) END),
+            lambda part: trim(part, ' ' || chr(9) || chr(10) || chr(13))), ',') AS value
+        FROM {lines} WHERE error IS NOT NULL)"""
+    return f"""
+    SELECT '{topic}' AS topic, seq, error IS NULL AS recovered, CAST(key_id AS BIGINT) AS key_id, item, time_ms
+    FROM ({decoded_lines(mended, "key_id", key_type, "item")})"""
+
+
+QUARANTINE_REPLAY_JOB = f"""
+WITH {CLICK_LINES}, {VIEW_LINES}
+{_retried("click_messages", "click_lines", "INTEGER")} UNION ALL {_retried("view_messages", "view_lines", "BIGINT")}"""

@@ -14,7 +14,6 @@ from clicktide.sources.tables import table_path
 from clicktide.streaming.runner import Run, start_stream
 
 _STORED_BYTES_PER_STATE_PARTITION = 64 * 2**20
-_MAX_STATE_PARTITIONS_PER_CORE = 8
 
 
 class Workspace:
@@ -38,8 +37,7 @@ class Workspace:
         """A run that works off a stored table and stops, with state partitions to suit the table and the cluster."""
         cores = self.spark.sparkContext.defaultParallelism
         needed = math.ceil(Folder(self.spark, table_path(data_dir, table)).size() / _STORED_BYTES_PER_STATE_PARTITION)
-        partitions = min(max(needed, cores), cores * _MAX_STATE_PARTITIONS_PER_CORE)
-        return Run(self.path("checkpoint"), drain=True, state_partitions=partitions)
+        return Run(self.path("checkpoint"), drain=True, state_partitions=max(needed, cores))
 
     def drain(self, stream: DataFrame, run: Run, output_mode: str = "append") -> DataFrame:
         """Run a stream into an output folder, and return what the folder then holds."""

@@ -18,10 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream whose first micro-batch holds everything stored so far."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, *, bounded: bool = False) -> DataFrame:
+    """A table as a stream. A micro-batch holds everything stored so far, or if ``bounded`` one file per core."""
+    limit = {"maxFilesPerTrigger": spark.sparkContext.defaultParallelism} if bounded else {}
     # The file source takes a plain path for a folder; a pattern may match a single file too.
-    return spark.readStream.schema(schemas.TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return spark.readStream.schema(schemas.TABLES[name]).options(**limit).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def complete(rows: DataFrame, *columns: str) -> DataFrame:

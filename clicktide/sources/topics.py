@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from contextlib import closing
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Literal
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide import schemas
-from clicktide.folders import Folder, drafting
+from clicktide.folders import Draft, Folder
 
 Start = Literal["earliest", "latest"]
+Positions = dict[int, list[int]]
 
 # A message's seq is its offset times this number plus its partition: unique, and ascending within a partition.
 _MAX_KAFKA_PARTITIONS = 2**16
@@ -23,13 +26,16 @@ _MAX_KAFKA_PARTITIONS = 2**16
 # The offsets by which Spark's Kafka source means the two ends of a partition.
 _KAFKA_ENDS = {"earliest": -2, "latest": -1}
 
+_MESSAGES_PER_CORE = 100_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's Kafka connector on the class path.
 
     A job without a checkpoint starts at the positions that ``group`` has saved on the broker, and at ``start`` where
-    there are none, so it can take over from another consumer. From then on its checkpoint holds the positions.
+    there are none, so it can take over from another consumer. From then on its checkpoint holds the positions, and
+    ``acknowledge`` also saves them for the group.
     ``options`` go to Spark's Kafka source, for instance ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
     """
 
@@ -56,13 +62,7 @@ class KafkaTopic:
 
     def saved_positions(self, spark: SparkSession) -> dict[int, int | None]:
         """Ask the broker for the group's position in every partition; Spark's source never does."""
-        java = spark._jvm
-        properties = java.java.util.Properties()
-        for key, value in self.source_options({}).items():
-            if key.startswith("kafka."):
-                properties.put(key.removeprefix("kafka."), value)
-        admin = java.org.apache.kafka.clients.admin.AdminClient.create(properties)
-        try:
+        with closing(self._admin(spark)) as admin:
             partitions = admin.describeTopics([self.name]).allTopicNames().get()[self.name].partitions()
             offsets = admin.listConsumerGroupOffsets(self.group).partitionsToOffsetAndMetadata().get()
             saved = {
@@ -71,51 +71,122 @@ class KafkaTopic:
                 if place.topic() == self.name and position is not None
             }
             return {partition.partition(): saved.get(partition.partition()) for partition in partitions}
-        finally:
-            admin.close()
+
+    def acknowledge(self, messages: DataFrame) -> None:
+        """Move the group's positions on the broker past ``messages``."""
+        if self.group is None or not (ends := _shard_ends(messages, "seq")):
+            return
+        kafka = messages.sparkSession._jvm.org.apache.kafka
+        place, position = kafka.common.TopicPartition, kafka.clients.consumer.OffsetAndMetadata
+        offsets = {place(self.name, at): position(seq // _MAX_KAFKA_PARTITIONS + 1) for at, (seq,) in ends.items()}
+        with closing(self._admin(messages.sparkSession)) as admin:
+            admin.alterConsumerGroupOffsets(self.group, offsets).all().get()
+
+    def bounded(self, spark: SparkSession, limit: int | None = None) -> KafkaTopic:
+        """The topic with at most ``limit`` messages in a batch, by default 100,000 per core, unless options say so."""
+        limit = limit or _MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        return replace(self, options={"maxOffsetsPerTrigger": str(limit), **self.options})
+
+    def _admin(self, spark: SparkSession):
+        properties = spark._jvm.java.util.Properties()
+        for key, value in self.source_options({}).items():
+            if key.startswith("kafka."):
+                properties.put(key.removeprefix("kafka."), value)
+        return spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(properties)
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A folder into which Parquet files of messages are delivered in order of arrival.
 
-    With ``start="latest"``, a job skips the messages that were there when it first subscribed. ``options`` go to
-    Spark's file source, for instance ``maxFilesPerTrigger``.
+    A job without a checkpoint starts each shard after the position that ``group`` has saved for it, and at ``start``
+    where there is none. Positions lie in the topic's hidden folder ``_groups``, and ``acknowledge`` moves them.
+    ``options`` go to Spark's file source, for instance ``maxFilesPerTrigger``.
     """
 
     path: str
     start: Start = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
+    group: str | None = None
+    _saved: deque[Draft] = field(default_factory=deque, init=False, repr=False, compare=False)
 
     def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         reader = spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", "true")
         messages = reader.options(**self.options).parquet(self.path)
-        last_skipped = self._last_message_at_first_start(Folder(spark, checkpoint)) if self.start == "latest" else None
-        if last_skipped is None:
+        if self.start == "earliest" and self.group is None:
             return messages
-        arrival_ms, seq = last_skipped
-        return messages.where(
-            (F.col("arrival_ms") > arrival_ms) | ((F.col("arrival_ms") == arrival_ms) & (F.col("seq") > seq))
-        )
-
-    def _last_message_at_first_start(self, checkpoint: Folder) -> list[int] | None:
-        note = checkpoint / "subscription"
-        if not note.exists():
-            present = checkpoint.spark.read.schema(schemas.MESSAGE).parquet(self.path, recursiveFileLookup=True)
-            (last,) = present.agg(F.max(F.struct(*schemas.ARRIVAL_ORDER))).first()
-            with drafting(checkpoint) as draft:
-                draft.write_text("start.json", json.dumps(last))
-                draft.publish_as(note)
-        return json.loads(note.read_text("start.json"))
+        note = Folder(spark, checkpoint) / "subscription"
+        if not note.is_published():
+            _write_positions(note, self._starting_positions(spark))
+        by_shard = F.from_json(F.lit(json.dumps(_read_positions(note))), "map<string, array<bigint>>")
+        is_beyond = F.array(*schemas.ARRIVAL_ORDER) > by_shard[F.col("shard").cast("string")]
+        return messages.where(F.coalesce(is_beyond, F.lit(True)))
+
+    def saved_positions(self, spark: SparkSession) -> Positions:
+        """Per shard, the ``arrival_ms`` and ``seq`` of the last message that the group has dealt with."""
+        versions = self._group_folder(spark).published("version=") if self.group else []
+        return _read_positions(self._group_folder(spark) / versions[-1]) if versions else {}
+
+    def acknowledge(self, messages: DataFrame) -> None:
+        """Move the group's positions past ``messages``. They never move back."""
+        if self.group is not None:
+            self._advance(messages.sparkSession, _shard_ends(messages, *schemas.ARRIVAL_ORDER))
+
+    def bounded(self, spark: SparkSession, limit: int | None = None) -> FolderTopic:
+        """The topic with at most ``limit`` files in a batch, by default one per core, unless options bound it."""
+        if "maxBytesPerTrigger" in self.options:
+            return self
+        limit = limit or spark.sparkContext.defaultParallelism
+        return replace(self, options={"maxFilesPerTrigger": str(limit), **self.options})
+
+    def _starting_positions(self, spark: SparkSession) -> Positions:
+        positions = self.saved_positions(spark)
+        if self.start == "latest":
+            present = spark.read.schema(schemas.MESSAGE).parquet(self.path, recursiveFileLookup=True)
+            positions = _shard_ends(present, *schemas.ARRIVAL_ORDER) | positions
+        if self.group is not None:
+            self._advance(spark, positions)
+        return positions
+
+    def _advance(self, spark: SparkSession, reached: Positions) -> None:
+        folder, saved = self._group_folder(spark), self.saved_positions(spark)
+        positions = saved | {shard: max(position, saved.get(shard, position)) for shard, position in reached.items()}
+        if positions != saved:
+            number = max((int(name.removeprefix("version=")) for name in folder.published("version=")), default=0)
+            self._saved.append(_write_positions(folder / f"version={number + 1:012d}", positions))
+            if len(self._saved) > 2:
+                self._saved.popleft().discard()
+
+    def _group_folder(self, spark: SparkSession) -> Folder:
+        return Folder(spark, self.path) / f"_groups/group={quote(self.group, safe='')}"
+
+
+def _shard_ends(messages: DataFrame, *order: str) -> Positions:
+    ends = messages.where(F.col("shard").isNotNull()).groupBy("shard").agg(F.max(F.array(*order)))
+    return dict(ends.collect())
+
+
+def _write_positions(target: Folder, positions: Positions) -> Draft:
+    draft = Draft(target.parent)
+    draft.write_text("positions.json", json.dumps(positions))
+    draft.publish_as(target)
+    return draft
+
+
+def _read_positions(folder: Folder) -> Positions:
+    return {int(shard): position for shard, position in json.loads(folder.read_text("positions.json")).items()}
 
 
 def open_topic(
     address: str, *, group: str | None = None, start: Start | None = None, options: Mapping[str, str] | None = None
 ) -> KafkaTopic | FolderTopic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or in the folder that any other address names."""
+    """The topic at ``kafka://host:port[,host:port]/name``, or in the folder that any other address names.
+
+    Without saved positions or a ``start``, a group begins at the latest message, and so does any reader of a broker.
+    """
     parts = urlsplit(address)
     if parts.scheme != "kafka":
-        return FolderTopic(address, start or "earliest", options or {})
+        return FolderTopic(address, start or ("latest" if group else "earliest"), options or {}, group)
     name = parts.path.strip("/")
     if not parts.netloc or not name:
         raise ValueError(f"Expected kafka://host:port/topic, not {address}")

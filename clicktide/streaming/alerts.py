@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.epoch import EARLIEST_MS, earlier
-from clicktide.operators.decode import accepted, decode_views, rejected
+from clicktide.functions.epoch import EARLIEST_MS, HOURS, Tumbling, earlier
+from clicktide.operators import inactivity
+from clicktide.operators.decode import accepted, decode_views
+from clicktide.operators.distinct import WINDOW_END
 from clicktide.operators.inactivity import SHOP_INACTIVITY, Inactivity, goal_missed, pending, wall_clock_outcomes
+from clicktide.operators.lateness import with_high_water
 from clicktide.schemas import ARRIVAL_ORDER
 from clicktide.session import cached
-from clicktide.sinks import Sink, StopOnInvalid
-from clicktide.streaming.carry import Carry
-from clicktide.streaming.event_time import inactivity_alerts
-from clicktide.streaming.runner import Batch, Run, start_validated
+from clicktide.sinks import AppendTable, Sink, StopOnInvalid
+from clicktide.streaming.carry import Carry, Spool, Watermark
+from clicktide.streaming.runner import Batch, Run, all_valid, start_typed, start_validated, with_ticks
 
 ALERT = "user_id bigint, alert_ms bigint"
 VIEW_ALERT = f"seq bigint, {ALERT}"
 FIRED_ALERT = f"{VIEW_ALERT}, fired_ms bigint"
+CLOCKED_ALERT = f"{VIEW_ALERT}, clock_ms bigint"
+LATE_VIEW = "seq bigint, user_id bigint, time_ms bigint, clock_ms bigint"
+ALERTS_PER_WINDOW = "window_end_ms bigint, alerts bigint, alerted_keys bigint"
 
 
 def start_event_time_alert_job(
@@ -29,18 +35,80 @@ def start_event_time_alert_job(
     run: Run,
     *,
     quarantine: Sink,
+    late_views: Sink | None = None,
     rule: Inactivity = SHOP_INACTIVITY,
     delay_ms: int = 0,
 ) -> StreamingQuery:
-    """From raw view lines, send each alert once event time is more than ``delay_ms`` past its deadline."""
-    decoded = decode_views(messages)
-    alerts = inactivity_alerts(accepted(decoded), rule, delay_ms)
+    """From raw view lines, send each alert once event time is more than ``delay_ms`` past its deadline.
 
-    def handle(batch: Batch) -> None:
-        sink.write(accepted(batch.rows).select(rule.key, "alert_ms"), batch.label)
+    The call first works off the waiting backlog with the watermark held, so those views take their place by time
+    however many batches they come in. No view is dropped after that either: one that is behind the watermark goes to
+    ``late_views`` (by default a folder in the checkpoint) and is judged among its user's views that are still held.
+    A view is held until its own deadline has passed.
+    """
+    return _start_on_event_clock(decode_views(messages), sink, run, quarantine, late_views, rule, delay_ms)
+
+
+def start_event_time_alerts(
+    views: DataFrame, sink: Sink, run: Run, rule: Inactivity = SHOP_INACTIVITY, delay_ms: int = 0
+) -> StreamingQuery:
+    """``start_event_time_alert_job`` for typed views."""
+    return _start_on_event_clock(all_valid(views), sink, run, StopOnInvalid(), None, rule, delay_ms)
+
+
+def start_alerts_per_window(
+    views: DataFrame,
+    sink: Sink,
+    run: Run,
+    rule: Inactivity = SHOP_INACTIVITY,
+    window: Tumbling = HOURS,
+    delay_ms: int = 0,
+) -> StreamingQuery:
+    """From typed views, send each window's event-time ``alerts`` and ``alerted_keys``, once, when it closes."""
+    spool = Spool(run, "alerts")
 
-    # Invalid messages travel beside the alerts, so that one checkpoint covers both outputs.
-    return start_validated(alerts.unionByName(rejected(decoded), allowMissingColumns=True), handle, run, quarantine)
+    def count(batch: Batch, alerts: DataFrame, watermark: Watermark) -> DataFrame:
+        due = alerts.withColumn(WINDOW_END, window.end("alert_ms"))
+        spool.add(batch, due.where(~watermark.has_passed(WINDOW_END)), watermark.after_ms + window.size_ms)
+        spool.free(watermark.before_ms)
+        if watermark.closes_any(window):
+            due = spool.joined_by(batch, due, watermark.before_ms)
+        closed = due.where(watermark.passes(WINDOW_END)).distinct().groupBy(WINDOW_END)
+        return closed.agg(F.count("*").alias("alerts"), F.count_distinct(rule.key).alias("alerted_keys"))
+
+    return _start_on_event_clock(all_valid(views), sink, run, StopOnInvalid(), None, rule, delay_ms, count)
+
+
+def start_out_of_order_alert_job(
+    messages: DataFrame, sink: Sink, run: Run, *, quarantine: Sink, late_views: Sink, rule: Inactivity = SHOP_INACTIVITY
+) -> StreamingQuery:
+    """From raw view lines, apply each view as it arrives, on a clock that is the greatest time of any view so far.
+
+    A view behind the clock goes to ``late_views`` and still sets or clears its user's deadline. A deadline fires as
+    soon as the clock is beyond it. Only the clock and the pending deadlines are kept, and batch cuts change nothing.
+    """
+    carry, labelled = Carry(run), rule.on_labelled()
+
+    def handle(batch: Batch) -> None:
+        before = carry.load(batch)
+        views = _essentials(accepted(batch.rows), rule, *ARRIVAL_ORDER)
+        clock = F.greatest("high_water_ms", rule.time, F.lit(before.marks.get("seen_ms")).cast("bigint"))
+        clocked = with_high_water(views, rule.time, size=batch.totals.rows).withColumn("clock_ms", clock)
+        with cached(clocked.drop("high_water_ms")) as clocked:
+            is_behind = F.col(rule.time) < F.col("clock_ms")
+            late_views.write(clocked.where(is_behind).select("seq", rule.key, rule.time, "clock_ms"), batch.label)
+            kept = [rule.time, "is_goal", "clock_ms"]
+            with cached(inactivity.deadlines_by_arrival(before.joined_by(clocked), labelled, kept)) as deadlines:
+                outcomes = inactivity.watermark_outcomes(deadlines, clocked.where(~is_behind), labelled)
+                at_once = F.col("alert_ms") < F.col("clock_ms")
+                fired_at = F.when(at_once, F.col("clock_ms")).otherwise(F.col("passed_ms")).alias("clock_ms")
+                fired = outcomes.where(at_once | F.col("fires"))
+                sink.write(fired.select("seq", rule.key, "alert_ms", fired_at), batch.label)
+                watermark = Watermark.of(before, batch.totals.greatest_ms, 0)
+                waiting = deadlines.where(F.col("next").isNull() & ~watermark.has_passed("alert_ms"))
+                carry.save(batch, waiting.select(*clocked.columns), seen_ms=watermark.seen_ms)
+
+    return start_validated(decode_views(messages), handle, run, quarantine, greatest_ms=F.max(rule.time))
 
 
 def start_arrival_clock_alert_job(
@@ -101,7 +169,7 @@ def start_live_alerts(views: DataFrame, sink: Sink, run: Run, rule: Inactivity =
     own duration. A batch applies its views before any deadline fires, so after an outage whose backlog comes as one
     batch, only the overdue alerts that still stand are sent. With ``run.drain`` the job then stops.
     """
-    return _start_on_machine_clock(_all_valid(views), sink, run, StopOnInvalid(), rule)
+    return _start_on_machine_clock(all_valid(views), sink, run, StopOnInvalid(), rule)
 
 
 def start_goal_missed_alerts(
@@ -124,19 +192,61 @@ def start_goal_missed_alerts(
         sink.write(missed.select(*rule.tie_break, rule.key, "alert_ms"), batch.label)
         carry.save(batch, recent.where(~passed), watermark_ms=watermark_ms)
 
-    feed = _all_valid(_essentials(views, rule, *rule.tie_break))
-    return start_validated(feed, handle, run, StopOnInvalid(), watermark_ms=earlier(F.max(rule.time), delay_ms))
+    feed = _essentials(views, rule, *rule.tie_break)
+    return start_typed(feed, handle, run, watermark_ms=earlier(F.max(rule.time), delay_ms))
+
+
+def _start_on_event_clock(
+    decoded: DataFrame,
+    sink: Sink,
+    run: Run,
+    quarantine: Sink,
+    late_views: Sink | None,
+    rule: Inactivity,
+    delay_ms: int,
+    output: Callable[[Batch, DataFrame, Watermark], DataFrame] = lambda _batch, alerts, _watermark: alerts,
+) -> StreamingQuery:
+    carry, backlog = Carry(run), Spool(run, "backlog")
+    late_views = late_views or AppendTable(f"{run.checkpoint}/late")
+
+    def handle(batch: Batch, hold: bool) -> None:
+        before, views = carry.load(batch), accepted(batch.rows).where(F.col("is_tick").isNull())
+        held_ms, first_unapplied = Watermark.of(before, None, delay_ms).before_ms, before.marks.get("applied", -1) + 1
+        has_views = batch.totals.least_ms is not None
+        if has_views and batch.totals.least_ms < held_ms:
+            behind = views.where(F.col(rule.time) < held_ms).select(*rule.tie_break, rule.key, rule.time)
+            late_views.write(behind.withColumn("clock_ms", F.lit(before.marks["seen_ms"]).cast("bigint")), batch.label)
+        new = inactivity.activity_spans(views, rule)
+        # A batch that fired before it was interrupted is finished the same way, or its alerts would come twice.
+        if hold and not sink.holds(batch.spark, batch.label):
+            if has_views:
+                backlog.add(batch, new, until=batch.number)
+            return
+        unapplied = backlog.joined_by(batch, new, first_unapplied)
+        backlog.free(first_unapplied)
+        if unapplied is new and not has_views:
+            return
+        with cached(inactivity.judge_spans(before.joined_by(unapplied), rule)) as spans:
+            watermark = Watermark.of(before, spans.agg(F.max(F.col("last")[rule.time])).first()[0], delay_ms)
+            passed = watermark.has_passed("last.alert_ms")
+            alerts = spans.where(passed & F.col("alerts")).select(rule.key, "last.alert_ms")
+            sink.write(output(batch, alerts, watermark), batch.label)
+            carry.save(batch, spans.where(~passed).drop("alerts"), seen_ms=watermark.seen_ms, applied=batch.number)
+
+    def start(run: Run, hold: bool) -> StreamingQuery:
+        feed, least_ms = with_ticks(decoded), F.min(rule.time)
+        return start_validated(feed, lambda batch: handle(batch, hold), run, quarantine, least_ms=least_ms)
+
+    start(replace(run, drain=True), hold=True).awaitTermination()
+    return start(run, hold=False)
 
 
 def _start_on_machine_clock(
     decoded: DataFrame, sink: Sink, run: Run, quarantine: Sink, rule: Inactivity, hold: bool = False
 ) -> StreamingQuery:
     carry = Carry(run)
-    # This source always has one more row, which makes Spark run a batch when the topic is silent, also after a restart.
-    ticks = decoded.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    feed = decoded.unionByName(ticks.select(F.lit(True).alias("is_tick")), allowMissingColumns=True)
     # On a stream this is the batch's start as noted in the checkpoint, so a replay fires the same deadlines.
-    feed = feed.withColumn("now_ms", F.unix_millis(F.current_timestamp()))
+    feed = with_ticks(decoded).withColumn("now_ms", F.unix_millis(F.current_timestamp()))
 
     def handle(batch: Batch) -> None:
         before, now_ms = carry.load(batch), batch.totals.now_ms
@@ -158,11 +268,6 @@ def _start_on_machine_clock(
     return start_validated(feed, handle, run, quarantine, now_ms=F.max("now_ms"), ticks=F.count("is_tick"))
 
 
-def _all_valid(views: DataFrame) -> DataFrame:
-    """Typed views in the shape of decoded messages."""
-    return views.withColumns(dict.fromkeys(["value", "error"], F.lit(None).cast("string")))
-
-
 def _essentials(views: DataFrame, rule: Inactivity, *order: str) -> DataFrame:
     """Only what the rule needs to know of a view, so that long page names are neither shuffled nor carried."""
     return rule.label(views).select(*dict.fromkeys([rule.key, rule.time, *order, "is_goal", "alert_ms"]))

@@ -2,7 +2,8 @@
 
 Some rules need the exact order of rows across keys, or a clock other than Spark's watermark. Their jobs run a batch
 operator over each micro-batch together with what the previous one left open, such as the deadlines of the last two
-minutes. That remainder is a small Parquet table and a few numbers inside the job's checkpoint.
+minutes. That remainder is a small Parquet table and a few numbers inside the job's checkpoint. Rows that are only
+needed once, many batches later, wait in a spool instead, where they are not rewritten.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ import json
 from collections import deque
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from clicktide.folders import Draft, Folder
+from clicktide.functions.epoch import EARLIEST_MS, Tumbling
 from clicktide.streaming.runner import Batch, Run
 
 
@@ -44,7 +47,7 @@ class Carry:
 
     def load(self, batch: Batch) -> Carried:
         root = Folder(batch.spark, self._path)
-        earlier = [name for name in root.names("after=") if name < _name(batch)]
+        earlier = [name for name in root.published("after=") if name < _name(batch)]
         if not earlier:
             return Carried()
         latest = root / earlier[-1]
@@ -55,7 +58,7 @@ class Carry:
         """Hand on ``rows`` and ``marks``, and free the remainders of this run that no restart can need any more."""
         root = Folder(batch.spark, self._path)
         target = root / _name(batch)
-        if target.exists():
+        if target.is_published():
             return
         draft = Draft(root)
         draft.write_text("marks.json", json.dumps(marks))
@@ -67,5 +70,62 @@ class Carry:
             self._saved.popleft().discard()
 
 
+class Spool:
+    """Rows that batches set aside, each with the mark ``until`` which they matter. Every row is written once."""
+
+    def __init__(self, run: Run, name: str) -> None:
+        self._path = f"{run.checkpoint}/{name}"
+        self._written: list[tuple[int, Draft]] = []
+
+    def add(self, batch: Batch, rows: DataFrame, until: int) -> None:
+        root = Folder(batch.spark, self._path)
+        target = root / f"{_name(batch)}_{until}"
+        if not target.is_published():
+            draft = Draft(root)
+            rows.write.parquet(draft.path)
+            draft.publish_as(target)
+            self._written.append((until, draft))
+
+    def joined_by(self, batch: Batch, new_rows: DataFrame, since: int) -> DataFrame:
+        """New rows together with those of earlier batches that matter at the mark ``since`` or later."""
+        names = Folder(batch.spark, self._path).published("after=")
+        paths = [f"{self._path}/{name}" for name in names if name < _name(batch) and int(name.split("_")[1]) >= since]
+        return new_rows.unionByName(batch.spark.read.schema(new_rows.schema).parquet(*paths)) if paths else new_rows
+
+    def free(self, before: int) -> None:
+        """Remove what this run has set aside for marks that even a replay of the current batch is beyond."""
+        for until, draft in self._written:
+            if until < before:
+                draft.discard()
+        self._written = [entry for entry in self._written if entry[0] >= before]
+
+
+@dataclass(frozen=True)
+class Watermark:
+    """How a batch moves a watermark on true 64-bit times. A moment has passed once the watermark is beyond it."""
+
+    seen_ms: int | None
+    before_ms: int
+    after_ms: int
+
+    @classmethod
+    def of(cls, carried: Carried, greatest_ms: int | None, delay_ms: int) -> Watermark:
+        """From the carried mark ``seen_ms`` and the greatest time of the batch."""
+        seen = [carried.marks.get("seen_ms"), carried.highest("seen_ms", greatest_ms)]
+        return cls(seen[1], *(EARLIEST_MS if time is None else max(time - delay_ms, EARLIEST_MS) for time in seen))
+
+    def had_passed(self, time: str) -> Column:
+        return F.col(time) < self.before_ms
+
+    def has_passed(self, time: str) -> Column:
+        return F.col(time) < self.after_ms
+
+    def passes(self, time: str) -> Column:
+        return self.has_passed(time) & ~self.had_passed(time)
+
+    def closes_any(self, window: Tumbling) -> bool:
+        return self.before_ms + (window.offset_ms - self.before_ms) % window.size_ms < self.after_ms
+
+
 def _name(batch: Batch) -> str:
     return f"after={batch.number:012d}"

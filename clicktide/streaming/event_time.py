@@ -1,23 +1,31 @@
 """Operators on Spark's own watermark and state store.
 
 All of them are aggregations, so rows are combined before they are shuffled and a flood of equal rows costs one task
-no more than any other. Their state is freed when the watermark passes it.
+no more than any other. Spark's watermark only frees their state. It cannot hold every 64-bit time, so windows close by
+the true greatest time, which is carried from batch to batch beside one result per open window and key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.epoch import DAY_MS, HOURS, Tumbling, clamp, epoch_ms
+from clicktide.functions.epoch import DAY_MS, Tumbling, clamp, epoch_ms
 from clicktide.operators.distinct import HOURLY_AD_REACH, WINDOW_END, Reach, with_window_end
-from clicktide.operators.inactivity import SHOP_INACTIVITY, Inactivity
 from clicktide.operators.lateness import DEFAULT_DELAY_MS
+from clicktide.session import cached
+from clicktide.sinks import Sink
+from clicktide.streaming.carry import Carry, Watermark
+from clicktide.streaming.runner import Batch, Run, start_typed
 
 EVENT_TIME = "event_time"
 
 # Spark's watermark starts at 1970 and would drop anything earlier, so the column that drives it runs 100,000 calendar
-# years ahead. Progress reports show 2025 as the year 102025. Results are computed from the true times.
+# years ahead. Progress reports show 2025 as the year 102025. Times beyond that range count as its ends, which can
+# only keep their state for longer. Results are computed from the true times.
 _SHIFT_MS = 250 * 146_097 * DAY_MS
 
 
@@ -36,81 +44,60 @@ def distinct_in_window(
     ``extra`` aggregates are computed over the item's rows in that batch. ``dropDuplicates`` would shuffle every row,
     and could not say which of them came first.
     """
-    in_one_batch_only = F.min("batch_time") == F.max("batch_time")
-    return (
-        _in_windows(stream, reach, delay_ms)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("window", *reach.member)
-        .agg(in_one_batch_only.alias("is_new"), *(column.alias(name) for name, column in extra.items()))
-        .where("is_new")
-        .select(*reach.member, *extra)
-    )
-
-
-def windowed_distinct_count(
-    stream: DataFrame, reach: Reach = HOURLY_AD_REACH, delay_ms: int = DEFAULT_DELAY_MS
-) -> DataFrame:
-    """The exact number of distinct items per window and key, once, when the window closes.
+    return _touched_items(stream, reach, delay_ms, **extra).where("is_new").select(*reach.member, *extra)
+
+
+def start_windowed_distinct_count(
+    stream: DataFrame, sink: Sink, run: Run, reach: Reach = HOURLY_AD_REACH, delay_ms: int = DEFAULT_DELAY_MS
+) -> StreamingQuery:
+    """Send the exact number of distinct items per window and key, once, after the batch that closes the window.
 
     Each item is a state row of its own, so the items of a busy key are spread over all executors.
     """
-    members = _in_windows(stream, reach, delay_ms).groupBy("window", *reach.member).agg({})
-    return members.groupBy("window", *reach.cell).agg(F.count("*").alias(reach.count)).drop("window")
+    items = _touched_items(stream, reach, delay_ms, latest_ms=F.max(epoch_ms(stream, reach.time)))
+    steps = items.select(*reach.cell, "latest_ms", F.col("is_new").cast("bigint").alias("step"))
+    return _start_closing(steps, F.sum, F.col("step").alias(reach.count), sink, run, reach, delay_ms)
 
 
-def windowed_aggregate(
-    stream: DataFrame, result: Column, reach: Reach = HOURLY_AD_REACH, delay_ms: int = DEFAULT_DELAY_MS
-) -> DataFrame:
-    """The aggregate ``result`` per window and key, once, when the window closes."""
-    return _in_windows(stream, reach, delay_ms).groupBy("window", *reach.cell).agg(result).drop("window")
+def start_windowed_aggregate(
+    stream: DataFrame, result: Column, sink: Sink, run: Run, reach: Reach, delay_ms: int = DEFAULT_DELAY_MS
+) -> StreamingQuery:
+    """Send the aggregate ``result``, named ``reach.count``, per window and key, once, when the window closes."""
+    cells = _in_windows(stream, reach, delay_ms).groupBy("window", *reach.cell)
+    versioned = F.struct(F.max("batch_time").alias("version"), result.alias("result"))
+    steps = cells.agg(F.max(epoch_ms(stream, reach.time)).alias("latest_ms"), versioned.alias("step")).drop("window")
+    return _start_closing(steps, F.max, F.col("step.result").alias(reach.count), sink, run, reach, delay_ms)
 
 
-def inactivity_alerts(stream: DataFrame, rule: Inactivity = SHOP_INACTIVITY, delay_ms: int = 0) -> DataFrame:
-    """The key and ``alert_ms`` of each alert, once event time is more than ``delay_ms`` past it.
+def _start_closing(
+    steps: DataFrame, merge: Callable[[str], Column], result: Column, sink: Sink, run: Run, reach: Reach, delay_ms: int
+) -> StreamingQuery:
+    """``merge`` each cell's ``step`` values over the batches, and send its ``result`` when its window closes."""
+    carry = Carry(run)
 
-    An event that arrives out of order takes its place by time, unless its own deadline passed in an earlier batch.
-    """
-    return _silent_sessions(stream, rule, delay_ms).drop("session_window")
+    def handle(batch: Batch) -> None:
+        before = carry.load(batch)
+        watermark = Watermark.of(before, batch.totals.greatest_ms, delay_ms)
+        in_time = batch.rows.where(~watermark.had_passed(WINDOW_END)).select(*reach.cell, "step")
+        with cached(before.joined_by(in_time).groupBy(*reach.cell).agg(merge("step").alias("step"))) as cells:
+            sink.write(cells.where(watermark.has_passed(WINDOW_END)).select(*reach.cell, result), batch.label)
+            carry.save(batch, cells.where(~watermark.has_passed(WINDOW_END)), seen_ms=watermark.seen_ms)
 
+    return start_typed(steps, handle, run, "update", greatest_ms=F.max("latest_ms"))
 
-def alerts_per_window(
-    stream: DataFrame, rule: Inactivity = SHOP_INACTIVITY, window: Tumbling = HOURS, delay_ms: int = 0
-) -> DataFrame:
-    """The ``alerts`` that fall due in each window and the number of ``alerted_keys``, once, when it closes."""
-    # window_time is the deadline less a microsecond, and is how Spark lets a watermark pass on from sessions.
-    due_in = _state_window(F.window_time("session_window"), window)
-    return (
-        _silent_sessions(stream, rule, delay_ms)
-        .groupBy(due_in, window.end("alert_ms").alias(WINDOW_END), rule.key)
-        .agg(F.count("*").alias("alerts"))
-        .groupBy("window", WINDOW_END)
-        .agg(F.sum("alerts").alias("alerts"), F.count("*").alias("alerted_keys"))
-        .drop("window")
-    )
-
-
-def _silent_sessions(stream: DataFrame, rule: Inactivity, delay_ms: int) -> DataFrame:
-    session = F.session_window(EVENT_TIME, f"{rule.timeout_ms} milliseconds")
-    last = F.max(F.struct(*dict.fromkeys([*rule.order, "is_goal", "alert_ms"])))
-    return (
-        with_event_time(rule.label(stream), rule.time, delay_ms)
-        .groupBy(rule.key, session)
-        .agg(last.alias("last"))
-        .where(~F.col("last.is_goal"))
-        .select(rule.key, "last.alert_ms", "session_window")
-    )
+
+def _touched_items(stream: DataFrame, reach: Reach, delay_ms: int, **extra: Column) -> DataFrame:
+    in_one_batch_only = F.min("batch_time") == F.max("batch_time")
+    items = _in_windows(stream, reach, delay_ms).groupBy("window", *reach.member)
+    return items.agg(in_one_batch_only.alias("is_new"), *(column.alias(name) for name, column in extra.items()))
 
 
 def _in_windows(stream: DataFrame, reach: Reach, delay_ms: int) -> DataFrame:
     timed = with_event_time(with_window_end(stream, reach), reach.time, delay_ms)
-    return timed.withColumn("window", _state_window(F.col(EVENT_TIME), reach.window))
-
+    return timed.withColumns({"window": _state_window(reach.window), "batch_time": F.current_timestamp()})
 
-def _state_window(time: Column, window: Tumbling) -> Column:
-    """The Spark window under which state is kept.
 
-    Its edges lie a microsecond early. That moves no whole millisecond, and puts the ``window_time`` of a session that
-    ends exactly on an edge into the window that starts there.
-    """
-    start_us = ((window.offset_ms + _SHIFT_MS) * 1_000 - 1) % (window.size_ms * 1_000)
-    return F.window(time, f"{window.size_ms} milliseconds", startTime=f"{start_us} microseconds")
+def _state_window(window: Tumbling) -> Column:
+    """The Spark window under which state is kept."""
+    start_ms = (window.offset_ms + _SHIFT_MS) % window.size_ms
+    return F.window(EVENT_TIME, f"{window.size_ms} milliseconds", startTime=f"{start_ms} milliseconds")

@@ -1,31 +1,36 @@
 """The reach jobs: from raw click lines to the exact number of distinct devices per ad and hour.
 
 Lateness is judged click by click, in order of arrival, so results do not depend on how the stream is cut into
-batches. The large state, which devices each open hour has seen, is in Spark's state store. Only the greatest click
-time and one count per open hour and ad are carried from batch to batch.
+batches. The large state is which devices each open hour has seen. The job that reports only closed hours spools them
+and counts once. The jobs that report each new device look it up in Spark's state store; as that store drops late rows,
+they read the topic a second time to report those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.epoch import HOURS, Tumbling, earlier
+from clicktide.functions.epoch import DAY_MS, HOURS, Tumbling, earlier
 from clicktide.operators.decode import accepted, decode_clicks
-from clicktide.operators.distinct import WINDOW_END, Reach
-from clicktide.operators.lateness import DEFAULT_DELAY_MS, mark_late
+from clicktide.operators.distinct import WINDOW_END, Reach, with_window_end
+from clicktide.operators.joins import lookup
+from clicktide.operators.lateness import DEFAULT_DELAY_MS, mark_late, with_closing_time
+from clicktide.operators.timeline import Timeline, row_number
 from clicktide.schemas import ARRIVAL_ORDER, CLICK_FIELDS
 from clicktide.session import cached
 from clicktide.sinks import KeyedTable, Sink
-from clicktide.streaming.carry import Carried, Carry
+from clicktide.streaming.carry import Carried, Carry, Spool, Watermark
 from clicktide.streaming.event_time import distinct_in_window
 from clicktide.streaming.runner import Batch, Run, start_validated
 
 CLOSED_REACH = "window_end_ms bigint, ad_id int, device_count bigint"
 RUNNING_REACH = f"{CLOSED_REACH}, changed_ms bigint"
+CORRECTED_REACH = "window_end_ms bigint, ad_id int, revision bigint, device_count bigint, emitted_ms bigint"
 LATE_CLICK = "seq bigint, ad_id int, dev_id string, time_ms bigint, window_end_ms bigint, watermark_ms bigint"
 
 
@@ -44,11 +49,20 @@ def start_reach_job(
     delay_ms: int = DEFAULT_DELAY_MS,
 ) -> StreamingQuery:
     """Send each ad's reach in a window to ``sink`` once, when the window closes."""
+    reach, spool = Reach(window=window), Spool(run, "devices")
 
-    def closed(counts: DataFrame) -> DataFrame:
-        return counts.where("closed").select(WINDOW_END, "ad_id", "device_count")
+    def handle(step: _Step) -> None:
+        batch, watermark = step.batch, step.watermark
+        with step.on_time(with_window_end(step.clicks, reach), late_clicks) as clicks:
+            devices = clicks.select(*reach.member)
+            if watermark.closes_any(window):
+                closed = spool.joined_by(batch, devices, watermark.before_ms).where(watermark.passes(WINDOW_END))
+                sink.write(closed.distinct().groupBy(*reach.cell).agg(F.count("*").alias(reach.count)), batch.label)
+            still_open = devices.where(~watermark.has_passed(WINDOW_END)).distinct()
+            spool.add(batch, still_open, until=batch.totals.last_window_ms)
+        spool.free(watermark.before_ms)
 
-    return _start_counting(messages, closed, sink, run, quarantine, late_clicks, Reach(window=window), delay_ms)
+    return _start(decode_clicks(messages), handle, run, quarantine, reach, delay_ms)
 
 
 def start_running_reach_job(
@@ -62,82 +76,158 @@ def start_running_reach_job(
     delay_ms: int = DEFAULT_DELAY_MS,
 ) -> StreamingQuery:
     """Send the counts that a batch has raised to ``sink``, with the arrival of the last new device (``changed_ms``)."""
+    reach = Reach(window=window)
 
-    def raised(counts: DataFrame) -> DataFrame:
-        return counts.where("raised").select(WINDOW_END, "ad_id", "device_count", "changed_ms")
+    def handle(step: _Step) -> None:
+        with step.on_time(step.first_clicks, late_clicks) as firsts:
+            raised = firsts.select(*reach.cell, _bigint(1).alias(reach.count), F.col("arrival_ms").alias("changed_ms"))
+            cells = step.before.joined_by(raised).groupBy(*reach.cell)
+            counts = cells.agg(F.sum(reach.count).alias(reach.count), F.max("changed_ms").alias("changed_ms"))
+            with cached(counts):
+                sink.write(counts.where(F.col("changed_ms").isNotNull()), step.batch.label)
+                still_open = counts.where(~step.watermark.has_passed(WINDOW_END))
+                step.hand_on(still_open.withColumn("changed_ms", _bigint(None)))
 
-    return _start_counting(messages, raised, sink, run, quarantine, late_clicks, Reach(window=window), delay_ms)
+    return _start(_with_first_clicks(messages, reach, delay_ms), handle, run, quarantine, reach, delay_ms)
 
 
-def start_late_click_report(
+def start_reach_corrections(
     messages: DataFrame,
     sink: Sink,
     run: Run,
     *,
     quarantine: Sink,
+    late_clicks: Sink,
     window: Tumbling = HOURS,
     delay_ms: int = DEFAULT_DELAY_MS,
+    correction_ms: int = DAY_MS,
 ) -> StreamingQuery:
-    """Only list the clicks that the reach jobs drop. The whole state of this job is one number."""
-    carry = Carry(run)
+    """Send each ad's reach as ``revision`` 0 when its window closes, and a further revision for each late new device.
+
+    Clicks that come more than ``correction_ms`` of event time after the closing are dropped, and go to ``late_clicks``.
+    """
+    reach = Reach(window=window)
+    too_late = F.coalesce(earlier("watermark_ms", correction_ms) > F.col(WINDOW_END), F.lit(False))
 
-    def handle(batch: Batch) -> None:
-        before, clicks = carry.load(batch), accepted(batch.rows)
-        sink.write(_late_clicks(clicks, before, Reach(window=window), delay_ms), batch.label)
-        carry.save(batch, seen_ms=before.highest("seen_ms", batch.totals.greatest_ms))
+    def handle(step: _Step) -> None:
+        with cached(step.late_clicks()) as late:
+            late_clicks.write(late.where(too_late), step.batch.label)
+            firsts = step.first_clicks.join(late.select("seq", "watermark_ms"), "seq", "left").where(~too_late)
+            is_late = F.col("watermark_ms").isNotNull()
+            added = {reach.count: _bigint(1), "revision": _bigint(is_late), "fresh": _bigint(is_late)}
+            steps = step.before.joined_by(firsts.withColumns(added).select(*reach.cell, *added))
+            with cached(steps.groupBy(*reach.cell).agg(*(F.sum(name).alias(name) for name in added))) as counts:
+                sink.write(_revisions(step, counts, firsts.where(is_late)), step.batch.label)
+                correctable = earlier(F.lit(step.watermark.after_ms), correction_ms) <= F.col(WINDOW_END)
+                step.hand_on(counts.where(correctable).withColumn("fresh", _bigint(0)))
 
-    return start_validated(decode_clicks(messages), handle, run, quarantine, greatest_ms=F.max("time_ms"))
+    feed = _with_first_clicks(messages, reach, delay_ms + correction_ms)
+    return _start(feed, handle, run, quarantine, reach, delay_ms)
 
 
-def _start_counting(
+def start_late_click_report(
     messages: DataFrame,
-    select_output: Callable[[DataFrame], DataFrame],
     sink: Sink,
     run: Run,
+    *,
     quarantine: Sink,
-    late_clicks: Sink,
-    reach: Reach,
-    delay_ms: int,
+    window: Tumbling = HOURS,
+    delay_ms: int = DEFAULT_DELAY_MS,
+) -> StreamingQuery:
+    """Only list the clicks that the reach jobs drop. The whole state of this job is one number."""
+
+    def handle(step: _Step) -> None:
+        if step.may_be_late:
+            sink.write(step.late_clicks(), step.batch.label)
+
+    return _start(decode_clicks(messages), handle, run, quarantine, Reach(window=window), delay_ms)
+
+
+class _Step:
+    """A micro-batch with at least one click, what the batch before it left, and how it moves the watermark."""
+
+    def __init__(self, batch: Batch, carry: Carry, reach: Reach, delay_ms: int) -> None:
+        self.batch, self.reach, self.delay_ms, self._carry = batch, reach, delay_ms, carry
+        self.before: Carried = carry.load(batch)
+        self.watermark = Watermark.of(self.before, batch.totals.greatest_ms, delay_ms)
+        self.clicks = accepted(batch.rows).where(F.col("seq").isNotNull()).select(*ARRIVAL_ORDER, *CLICK_FIELDS)
+
+    @property
+    def first_clicks(self) -> DataFrame:
+        """Of a feed ``_with_first_clicks``: the arrival of each device that is new to its window and ad."""
+        return self.batch.rows.where(F.col("first_click").isNotNull()).select(*self.reach.cell, "first_click.*")
+
+    @property
+    def may_be_late(self) -> bool:
+        return self.batch.totals.first_window_ms < self.watermark.after_ms
+
+    def late_clicks(self) -> DataFrame:
+        """Only the clicks that may be late are sorted, together with the bare times that may raise the watermark."""
+        seen_ms, is_suspect = self.before.marks.get("seen_ms"), self.watermark.has_passed(WINDOW_END)
+        may_raise = F.lit(True) if seen_ms is None else F.col("time_ms") > seen_ms
+        relevant = with_window_end(self.clicks, self.reach).where(F.lit(self.may_be_late) & (is_suspect | may_raise))
+        bare = relevant.withColumns({name: F.when(is_suspect, F.col(name)) for name in ("ad_id", "dev_id")})
+        marked = mark_late(bare, self.reach, self.delay_ms, seen_ms, self.batch.totals.rows * self.may_be_late)
+        return marked.where("late").select("seq", *CLICK_FIELDS, WINDOW_END, "watermark_ms")
+
+    @contextmanager
+    def on_time(self, clicks: DataFrame, report: Sink) -> Iterator[DataFrame]:
+        """Report the batch's late clicks, and give the others of ``clicks``. Nothing is sorted if none can be late."""
+        if not self.may_be_late:
+            yield clicks
+            return
+        with cached(self.late_clicks()) as late:
+            report.write(late, self.batch.label)
+            yield clicks.join(late, "seq", "left_anti")
+
+    def hand_on(self, counts: DataFrame | None = None) -> None:
+        """Save the watermark and ``counts`` for the next batch. Only a batch's first call has an effect."""
+        self._carry.save(self.batch, counts, seen_ms=self.watermark.seen_ms)
+
+
+def _start(
+    feed: DataFrame, handle: Callable[[_Step], None], run: Run, quarantine: Sink, reach: Reach, delay_ms: int
 ) -> StreamingQuery:
     carry = Carry(run)
-    decoded = decode_clicks(messages)
-    # A batch holds its messages, and one more row, marked by first_click, for each device that is new to its hour.
-    newcomers = distinct_in_window(accepted(decoded), reach, delay_ms, first_click=F.min(F.struct(*ARRIVAL_ORDER)))
-    feed = decoded.unionByName(newcomers.drop(reach.item), allowMissingColumns=True)
-
-    def handle(batch: Batch) -> None:
-        before, clicks = carry.load(batch), accepted(batch.rows).where(F.col("first_click").isNull())
-        seen_ms = before.highest("seen_ms", batch.totals.greatest_ms)
-        with cached(_late_clicks(clicks, before, reach, delay_ms)) as late:
-            late_clicks.write(late, batch.label)
-            first_clicks = batch.rows.where(F.col("first_click").isNotNull()).select(*reach.cell, "first_click.*")
-            counts = _add_devices(before, first_clicks.join(late, "seq", "left_anti"), reach)
-            with cached(counts.withColumn("closed", earlier(F.lit(seen_ms), delay_ms) > F.col(WINDOW_END))) as counts:
-                sink.write(select_output(counts), batch.label)
-                still_open = counts.where(~F.col("closed")).drop("closed").withColumn("raised", F.lit(False))
-                carry.save(batch, still_open, seen_ms=seen_ms)
-
-    return start_validated(feed, handle, run, quarantine, output_mode="update", greatest_ms=F.max("time_ms"))
-
-
-def _add_devices(before: Carried, first_clicks: DataFrame, reach: Reach) -> DataFrame:
-    steps = first_clicks.select(
-        *reach.cell,
-        F.lit(1).cast("bigint").alias("device_count"),
-        F.col("arrival_ms").alias("changed_ms"),
-        F.lit(True).alias("raised"),
-    )
-    return (
-        before.joined_by(steps)
-        .groupBy(*reach.cell)
-        .agg(
-            F.sum("device_count").alias("device_count"),
-            F.max("changed_ms").alias("changed_ms"),
-            F.bool_or("raised").alias("raised"),
-        )
+
+    def handle_batch(batch: Batch) -> None:
+        if batch.totals.greatest_ms is not None:
+            step = _Step(batch, carry, reach, delay_ms)
+            handle(step)
+            step.hand_on()
+
+    return start_validated(
+        feed,
+        handle_batch,
+        run,
+        quarantine,
+        output_mode="update",
+        greatest_ms=F.max("time_ms"),
+        first_window_ms=reach.window.end(F.min("time_ms")),
+        last_window_ms=reach.window.end(F.max("time_ms")),
     )
 
 
-def _late_clicks(clicks: DataFrame, before: Carried, reach: Reach, delay_ms: int) -> DataFrame:
-    marked = mark_late(clicks.select(*ARRIVAL_ORDER, *CLICK_FIELDS), reach, delay_ms, before.marks.get("seen_ms"))
-    return marked.where("late").select("seq", *CLICK_FIELDS, WINDOW_END, "watermark_ms")
+def _with_first_clicks(messages: DataFrame, reach: Reach, remember_ms: int) -> DataFrame:
+    """The decoded messages, and one more row, marked by ``first_click``, for each device that is new to its window."""
+    decoded = decode_clicks(messages)
+    newcomers = distinct_in_window(accepted(decoded), reach, remember_ms, first_click=F.min(F.struct(*ARRIVAL_ORDER)))
+    return decoded.unionByName(newcomers.drop(reach.item), allowMissingColumns=True)
+
+
+def _revisions(step: _Step, counts: DataFrame, late_devices: DataFrame) -> DataFrame:
+    """What a batch emits, counted back from its final ``counts``, which include its ``fresh`` late devices."""
+    reach = step.reach
+    numbered = Timeline.of(late_devices, reach.cell, ARRIVAL_ORDER).annotate(number=row_number()).rows
+    corrections = numbered.select(*reach.cell, "number", F.col("arrival_ms").alias("emitted_ms"))
+    emitted = lookup(corrections, counts, reach.cell)
+    if step.watermark.closes_any(reach.window):
+        closing = counts.where(step.watermark.passes(WINDOW_END) & (F.col(reach.count) > F.col("fresh")))
+        closed = with_closing_time(closing.withColumn("number", F.lit(0)), step.clicks, reach, step.delay_ms)
+        emitted = emitted.unionByName(closed.withColumnRenamed("closed_ms", "emitted_ms"))
+    back = [(F.col(name) - F.col("fresh") + F.col("number")).alias(name) for name in ("revision", reach.count)]
+    return emitted.select(*reach.cell, *back, "emitted_ms")
+
+
+def _bigint(value: Column | int | None) -> Column:
+    return F.lit(value).cast("bigint")

@@ -15,7 +15,7 @@ from clicktide.folders import Folder
 from clicktide.functions.epoch import SECOND_MS
 from clicktide.operators.decode import rejected, without_valid_text
 from clicktide.session import cached, settings
-from clicktide.sinks import Sink
+from clicktide.sinks import Sink, StopOnInvalid
 
 DEFAULT_INTERVAL_MS = 10 * SECOND_MS
 
@@ -26,8 +26,6 @@ _DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A very active user's views shrink to a few sessions per task before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -38,12 +36,14 @@ class Run:
     It takes a micro-batch and checkpoints every ``interval_ms``, and a job that is started on the same ``checkpoint``
     resumes there. With ``drain`` it stops once it has worked off what was available at its start. The number of
     ``state_partitions``, by default the session's shuffle partitions, is fixed by the checkpoint's first run.
+    ``acknowledge``, such as a topic's, gets each batch's messages once all their results are written.
     """
 
     checkpoint: str
     drain: bool = False
     interval_ms: int = DEFAULT_INTERVAL_MS
     state_partitions: int | None = None
+    acknowledge: Callable[[DataFrame], None] = lambda messages: None
 
 
 @dataclass(frozen=True)
@@ -99,6 +99,7 @@ def start_stream(stream: DataFrame, sink: Sink, run: Run, output_mode: str = "ap
             batch.rows.write.format("noop").mode("append").save()
         else:
             sink.write(batch.rows, batch.label)
+        run.acknowledge(batch.rows)
 
     return start_batches(stream, handle, run, output_mode)
 
@@ -126,10 +127,29 @@ def start_validated(
                 quarantine.write(rejected(batch.rows), batch.label)
             if found.rows:
                 handle(replace(batch, totals=found))
+                run.acknowledge(batch.rows)
 
     return start_batches(without_valid_text(decoded), validate_and_handle, run, output_mode)
 
 
+def start_typed(
+    rows: DataFrame, handle: Callable[[Batch], None], run: Run, output_mode: str = "append", **totals: Column
+) -> StreamingQuery:
+    """``start_validated`` for rows that need no decoding."""
+    return start_validated(all_valid(rows), handle, run, StopOnInvalid(), output_mode, **totals)
+
+
+def all_valid(rows: DataFrame) -> DataFrame:
+    """Typed rows in the shape of decoded messages."""
+    return rows.withColumns(dict.fromkeys(["value", "error"], F.lit(None).cast("string")))
+
+
+def with_ticks(stream: DataFrame) -> DataFrame:
+    """Add a row marked ``is_tick`` to every batch. Spark then runs batches even while the topic is silent."""
+    ticks = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return stream.unionByName(ticks.select(F.lit(True).alias("is_tick")), allowMissingColumns=True)
+
+
 def stop_between_batches(query: StreamingQuery, poll_seconds: float = 0.02) -> None:
     """Stop an endless query once it has finished a batch, at a moment when it is not writing another, if any comes.
 

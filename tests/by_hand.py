@@ -44,6 +44,35 @@ def count_reach(clicks):
     return [(*cell, len(seen), changed[cell]) for cell, seen in devices.items()], late, watermark
 
 
+def correct_reach(clicks, allowed):
+    """The emissions (window end, ad, revision, devices, arrival), and the numbers of the dropped clicks."""
+    devices, revisions, emitted, dropped, watermark = defaultdict(set), defaultdict(int), [], [], float("-inf")
+    for seq, arrival, ad, device, time in clicks:
+        cell = ((time // HOUR + 1) * HOUR, ad)
+        if watermark > cell[0] + allowed:
+            dropped.append((seq,))
+        elif device not in devices[cell]:
+            devices[cell].add(device)
+            if watermark > cell[0]:
+                revisions[cell] += 1
+                emitted.append((*cell, revisions[cell], len(devices[cell]), arrival))
+        emitted += [(*at, 0, len(seen), arrival) for at, seen in devices.items() if watermark <= at[0] < time - DELAY]
+        watermark = max(watermark, time - DELAY)
+    return emitted, dropped
+
+
+def fire_by_watermark(views):
+    """The alerts and the views behind the clock, as (seq, user, time, clock), and the timers left."""
+    timers, fired, behind, clock = {}, [], [], float("-inf")
+    for seq, _, user, page, time in views:
+        clock = max(clock, time)
+        behind += [(seq, user, time, clock)] * (time < clock)
+        timers[user] = None if page == "shop_page" else (seq, user, time + TIMEOUT)
+        fired += [(*timer, clock) for timer in timers.values() if timer and timer[-1] < clock]
+        timers = {user: timer for user, timer in timers.items() if timer and timer[-1] >= clock}
+    return fired, behind, list(timers.values())
+
+
 def fire_by_arrival(views):
     """The alerts (seq, user, deadline, fired) of timers on a clock that stops at the last arrival."""
     timers, fired = {}, []

@@ -109,5 +109,16 @@ def state_rows(query) -> int:
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
+def carried_rows(inbox: Inbox):
+    """The rows that a job's last batch has handed on."""
+    return inbox.spark.read.parquet(f"{max((inbox.root / 'checkpoint/carry').glob('after=*'))}/rows")
+
+
+def spooled_rows(inbox: Inbox, name: str, since: int):
+    """The rows that a job has set aside and would still read at the mark ``since``."""
+    folders = (inbox.root / "checkpoint" / name).glob("after=*")
+    return inbox.spark.read.parquet(*(str(folder) for folder in folders if int(folder.name.split("_")[1]) >= since))
+
+
 def stored_files(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

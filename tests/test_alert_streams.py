@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clicktide import schemas
-from clicktide.streaming import alerts, event_time
-from clicktide.streaming.runner import start_stream, stop_between_batches
+from clicktide.streaming import alerts
+from clicktide.streaming.runner import stop_between_batches
 from tests import by_hand
 from tests.by_hand import HOUR, TIMEOUT, as_lines, as_rows, cut, random_events
-from tests.support import BreaksAfterWriting, Inbox, as_messages, bag, finish, state_rows
+from tests.support import BreaksAfterWriting, Inbox, as_messages, bag, carried_rows, finish, spooled_rows
 
 USERS, PAGES, STEPS = [1, 1, 2, 2**53 + 1], ["home", "", "shop_page"], [0, 0, 60_000, 60_000, 120_000]
 IN_ORDER = random_events(1, 240, USERS, PAGES, STEPS, [0])
@@ -45,7 +45,47 @@ def test_event_time_alerts_survive_restarts(spark, inbox, views, delay_ms):
     watermark = max(view[-1] for view in views) - delay_ms
     assert bag(output.read(spark)) == bag(alert for alert in by_hand.silent_views(views) if alert[1] < watermark)
     assert bag(inbox.quarantine.read(spark).select("seq", "error")) == bag([(999, "empty")])
-    assert state_rows(job) <= sum(view[-1] + TIMEOUT >= watermark for view in views)
+    assert carried_rows(inbox).count() <= sum(view[-1] + TIMEOUT >= watermark for view in views)
+
+
+def test_a_disordered_backlog_gives_the_same_alerts_in_any_number_of_batches(spark, inbox):
+    output = inbox.table("alerts", alerts.ALERT)
+    inbox.deliver(*cut(as_lines(DISORDERED), 40, 81, 160, 200))
+    with pytest.raises(StreamingQueryException):
+        broken = BreaksAfterWriting(output)
+        finish(alerts.start_event_time_alert_job(inbox.stream(), broken, inbox.run, quarantine=inbox.quarantine))
+    finish(alerts.start_event_time_alert_job(inbox.stream(), output, inbox.run, quarantine=inbox.quarantine))
+    latest = max(view[-1] for view in DISORDERED)
+    assert bag(output.read(spark)) == bag(alert for alert in by_hand.silent_views(DISORDERED) if alert[1] < latest)
+
+
+def test_views_behind_a_fast_clock_are_reported_and_still_alert(spark, inbox):
+    output, late = inbox.table("alerts", alerts.ALERT), inbox.table("late", alerts.LATE_VIEW)
+    ahead, *behind = [1578466369000, 1578269580000, 1578269760000, 1578271800000]
+    for message in as_messages([f"411,page1,{time_ms}" for time_ms in (ahead, *behind)]):
+        inbox.deliver([message])
+        sinks = {"quarantine": inbox.quarantine, "late_views": late}
+        finish(alerts.start_event_time_alert_job(inbox.stream(), output, inbox.run, **sinks))
+    assert bag(output.read(spark)) == bag([(411, 1578269700000), (411, 1578269880000), (411, 1578271920000)])
+    assert bag(late.read(spark)) == bag((seq, 411, time_ms, ahead) for seq, time_ms in enumerate(behind, 1))
+
+
+def test_views_out_of_order_apply_as_they_arrive_whatever_the_batches(spark, inbox):
+    output, late = inbox.table("alerts", alerts.CLOCKED_ALERT), inbox.table("late", alerts.LATE_VIEW)
+
+    def run(sink):
+        sinks = {"quarantine": inbox.quarantine, "late_views": late}
+        finish(alerts.start_out_of_order_alert_job(inbox.stream(), sink, inbox.run, **sinks))
+
+    first, *rest = cut(as_lines(DISORDERED), 60, 61, 170)
+    inbox.deliver(first)
+    with pytest.raises(StreamingQueryException):
+        run(BreaksAfterWriting(output))
+    inbox.deliver([(999, 0, 0, "not a view")], *rest)
+    run(output)
+    fired, behind, waiting = by_hand.fire_by_watermark(DISORDERED)
+    assert (bag(output.read(spark)), bag(late.read(spark))) == (bag(fired), bag(behind))
+    assert bag(carried_rows(inbox).select("seq", "user_id", "alert_ms")) == bag(waiting)
 
 
 def test_alerts_per_hour_survive_restarts(spark, tmp_path):
@@ -54,11 +94,13 @@ def test_alerts_per_hour_survive_restarts(spark, tmp_path):
     views = sorted([*IN_ORDER, (1_000, HOUR - TIMEOUT, 9, "due on the hour", HOUR - TIMEOUT)], key=lambda v: v[1])
     for batch in cut(as_rows(views), 100):
         inbox.deliver(batch)
-        query = finish(start_stream(event_time.alerts_per_window(inbox.stream()), output, inbox.run))
+        finish(alerts.start_alerts_per_window(inbox.stream(), output, inbox.run))
     due = [((deadline // HOUR + 1) * HOUR, user) for user, deadline in by_hand.silent_views(views)]
+    pending = sum(deadline >= views[-1][-1] for _, deadline in by_hand.silent_views(views))
     counts, users = Counter(end for end, _ in due), Counter(end for end, _ in set(due))
     assert bag(output.read(spark)) == bag((end, counts[end], users[end]) for end in counts if end < views[-1][-1])
-    assert state_rows(query) <= 2 * len(set(USERS))
+    assert carried_rows(inbox).count() <= 2 * len(set(USERS))
+    assert spooled_rows(inbox, "alerts", views[-1][-1]).count() == sum(end >= views[-1][-1] for end, _ in due) - pending
 
 
 def test_the_arrival_clock_does_not_depend_on_batches_or_failures(spark, inbox):

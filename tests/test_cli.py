@@ -12,9 +12,10 @@ from clicktide.plans.reach_sql import REACH_TABLE_MERGE
 from clicktide.plans.visits_sql import PENDING_VIEWS
 from clicktide.sinks import AppendTable, JdbcSink
 from clicktide.sources.tables import read_clicks
+from clicktide.sources.topics import FolderTopic
 from clicktide.streaming.loads import pending_view_table, student_table
 from clicktide.streaming.reach import running_reach_table
-from tests.support import Inbox, as_messages, assert_matches_sql, bag
+from tests.support import Inbox, as_messages, assert_matches_sql, bag, stored_files
 
 CLICKS = ["1,a,10", "1,b,20", "1,a,30", "2,a,200", "1,late,40"]
 SHORT_WINDOWS = ["--window-ms", "100", "--delay-ms", "50"]
@@ -44,12 +45,42 @@ def test_reach_to_the_console(spark, tmp_path, run_job, capsys):
     assert bag(spark.read.parquet(f"{tmp_path}/checkpoint/quarantine").select("value")) == bag([("bad",)])
 
 
+def test_corrected_reach_to_the_console(run_job, capsys):
+    run_job("reach", CLICKS, *SHORT_WINDOWS, "--correction-ms", "100")
+    emitted = [(row["revision"], row["device_count"], row["emitted_ms"]) for row in printed(capsys)]
+    assert sorted(emitted) == [(0, 2, 3), (1, 3, 4)]
+
+
+def test_a_recording_fires_the_deadline_of_its_last_millisecond(run_job, capsys):
+    run_job("alerts", ["1,home,0", "2,till,0", "2,till,0"], "--clock", "arrival", "--last-seq", "2", *SHORT_RULE)
+    assert [alert["fired_ms"] for alert in printed(capsys)] == [2]
+
+
+def test_a_folder_honours_writers_and_batch_size_and_the_group_moves_on(spark, tmp_path, run_job):
+    options = ["--writers", "2", "--batch-size", "3", "--group", "load", "--start", "earliest"]
+    run_job("load-students", ["{id:1}"] * 10, "--sink", tmp_path / "table", *options)
+    assert len(stored_files(tmp_path / "table")) == 4
+    assert FolderTopic(f"{tmp_path}/inbox", group="load").saved_positions(spark) == {0: [9, 9]}
+
+
+def test_no_sink_ignores_the_writers(run_job):
+    with pytest.raises(SystemExit, match="--writers"):
+        run_job("reach", [], "--writers", "2")
+
+
+def test_the_quarantine_of_a_job_is_retried(spark, tmp_path, run_job):
+    run_job("late-clicks", ["1,a, 5", "bad"])
+    folders = ["--quarantine", f"{tmp_path}/left", "--sink", f"{tmp_path}/clicks"]
+    main(["retry", "clicks", "--source", f"{tmp_path}/checkpoint/quarantine", *folders])
+    assert bag(spark.read.parquet(f"{tmp_path}/clicks").select("ad_id", "dev_id", "time_ms")) == bag([(1, "a", 5)])
+
+
 def test_late_clicks_to_the_console(run_job, capsys):
     run_job("late-clicks", CLICKS, *SHORT_WINDOWS)
     assert [(click["dev_id"], click["watermark_ms"]) for click in printed(capsys)] == [("late", 150)]
 
 
-@pytest.mark.parametrize("clock", ["event", "arrival", "machine"])
+@pytest.mark.parametrize("clock", ["event", "watermark", "arrival", "machine"])
 def test_alerts_on_each_clock(run_job, capsys, clock):
     run_job("alerts", VIEWS, "--clock", clock, *SHORT_RULE)
     assert [(alert["user_id"], alert["alert_ms"]) for alert in printed(capsys)] == [(1, 2)]
@@ -99,7 +130,7 @@ def test_a_query_by_name(spark, tmp_path, odd_dir):
     assert_matches_sql(AppendTable(str(tmp_path)).read(spark), PENDING_VIEWS, odd_dir)
 
 
-@pytest.mark.parametrize(("command", "complaint"), [("load-students", "--table"), ("upsert-students", "replaces rows")])
+@pytest.mark.parametrize(("command", "complaint"), [("load-students", "--table"), ("pending-views", "replaces rows")])
 def test_impossible_sinks_are_refused(run_job, command, complaint):
     with pytest.raises(SystemExit, match=complaint):
         run_job(command, [], "--sink", "jdbc:derby:memory:unused")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,9 +13,12 @@ from pyspark.errors import StreamingQueryException
 
 from clicktide import schemas
 from clicktide.batch.loads import backfill_reach, daily_reach_table, insert_students, message_quarantine
-from clicktide.sinks import AppendTable, InvalidMessage, JdbcSink, StopOnInvalid
-from clicktide.sources.topics import read_lines
+from clicktide.batch.recovery import line_quarantine, recovered_table, retry_quarantine
+from clicktide.operators.decode import CLICK_LINE, decode_clicks, rejected
+from clicktide.sinks import AppendTable, InvalidMessage, JdbcSink, JdbcUpsert, StopOnInvalid
+from clicktide.sources.topics import FolderTopic, read_lines
 from clicktide.streaming import loads
+from clicktide.streaming.runner import Run
 from tests.support import BreaksAfterWriting, Inbox, as_messages, bag, finish, frame
 
 NAMES = [None, "", " padded ", "O'Neil, \"x\"", "\U0001f331" * 40_000]
@@ -100,10 +104,74 @@ def test_replaying_a_topic_leaves_upserted_students_unchanged(spark, inbox):
         )
 
 
+def test_a_message_that_comes_again_brings_no_old_record_back(spark, inbox, database):
+    in_folder = loads.student_table(str(inbox.root / "students"))
+    in_database = JdbcUpsert(database, "id", loads.STUDENT_VERSION)
+    in_database.create(frame(spark, [(1, "preloaded", "pw", 1, None, None)] * 2, loads.VERSIONED_STUDENT))
+    messages = student_messages([(1, "old", "pw", 1), (1, NAMES[-1], None, 2)])
+    old, new = ((seq, 0, 5, value) for seq, _, _, value in messages)
+    inbox.deliver([old, new], [new], [old])
+    for number, target in enumerate([in_folder, in_database]):
+        run = replace(inbox.run, checkpoint=str(inbox.root / f"checkpoint-{number}"))
+        finish(loads.start_student_upsert(inbox.stream(), target, run, quarantine=inbox.quarantine))
+        assert bag(target.read(spark).select(*schemas.STUDENT_FIELDS)) == bag([(1, NAMES[-1], None, 2)])
+
+
+def test_a_database_upsert_applies_all_of_a_batch_or_none(spark, database, monkeypatch):
+    target, stored = JdbcUpsert(database, "id", ["seq"]), [(1, "a", None), (1, "b", None), (2, "kept", None)]
+    target.create(frame(spark, stored, "id int, name string, seq bigint"))
+    changes = frame(spark, [(1, "", 7), (3, None, 8)], "id int, name string, seq bigint")
+    statements = JdbcUpsert.merge_statements
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError, match="Syntax error"):
+        patch.setattr(JdbcUpsert, "merge_statements", lambda *given: [*statements(*given)[:2], "broken on purpose"])
+        target.write(changes)
+    assert bag(target.read(spark)) == bag(stored)
+    target.write(changes)
+    assert bag(target.read(spark)) == bag([(1, "", 7), (2, "kept", None), (3, None, 8)])
+    assert target.staging.read(spark).isEmpty()
+
+
+def test_a_backlog_is_loaded_in_bounded_batches_and_a_failure_repeats_only_its_own(spark, inbox, database):
+    cores = spark.sparkContext.defaultParallelism
+    inbox.deliver(*([message] for message in student_messages([(1, "a", "pw", 1)] * (cores + 1))))
+    messages = FolderTopic(str(inbox.folder)).bounded(spark).subscribe(spark, inbox.run.checkpoint)
+    options = {"quarantine": inbox.quarantine, "traced": True}
+    with pytest.raises(StreamingQueryException):
+        finish(loads.start_student_load(messages, BreaksAfterWriting(database), inbox.run, **options))
+    finish(loads.start_student_load(messages, database, inbox.run, **options))
+    repeated = [(seq, 1) for seq in range(cores)] * 2
+    assert bag(database.read(spark).select("seq", "batch_no")) == bag([*repeated, (cores, 2)])
+
+
+def test_a_live_load_checkpoints_every_ten_seconds(spark, inbox):
+    target, run = inbox.table("students", schemas.STUDENT), Run(inbox.run.checkpoint)
+    inbox.deliver(*([message] for message in student_messages(STUDENTS[:2])))
+    query = loads.start_student_load(inbox.stream(), target, run, quarantine=inbox.quarantine)
+    while len(query.recentProgress) < 2:
+        query.awaitTermination(0.2)
+    query.stop()
+    first, second = (datetime.strptime(batch.timestamp, "%Y-%m-%dT%H:%M:%S.%f%z") for batch in query.recentProgress[:2])
+    assert second.timestamp() // 10 == first.timestamp() // 10 + 1
+
+
+def test_a_retry_delivers_mended_lines_once_and_keeps_the_rest(spark, tmp_path):
+    # The lines are damaged on purpose.
+    lines = [" 1 , a b ,5\r\n", "2\t\t6\tx", "3\ta,7", None, "1 2,a,8", f" {2**31},a,9"]
+    quarantine, clicks = line_quarantine(f"{tmp_path}/quarantine"), recovered_table(f"{tmp_path}/clicks", CLICK_LINE)
+    quarantine.write(rejected(decode_clicks(frame(spark, as_messages(lines), schemas.MESSAGE))))
+    with pytest.raises(ConnectionError):
+        retry_quarantine(spark, quarantine, BreaksAfterWriting(clicks), CLICK_LINE)
+    for _ in range(2):
+        retry_quarantine(spark, quarantine, clicks, CLICK_LINE)
+    assert bag(clicks.read(spark)) == bag([(0, 0, 0, 1, "a b", 5), (1, 0, 1, 2, "", 6)])
+    assert bag(quarantine.read(spark).drop("error")) == bag(as_messages(lines)[2:])
+
+
 def test_pending_views_are_overwritten_and_deleted(spark, inbox):
     table = loads.pending_view_table(str(inbox.root / "pending"))
     messages = as_messages(["1,a,50", "2,a,60", "3,shop_page,1", "1,b,40", "2,shop_page,5", "3,a,70"])
-    for batch, expected in ((messages[:3], [(1, 50), (2, 60)]), (messages[3:], [(1, 40), (3, 70)])):
+    final = [(1, 40), (3, 70)]
+    for batch, expected in ((messages[:3], [(1, 50), (2, 60)]), (messages[3:], final), (messages[:3], final)):
         inbox.deliver(batch)
         finish(loads.start_pending_views(inbox.stream(), table, inbox.run, quarantine=inbox.quarantine))
         assert bag(table.read(spark)) == bag(expected)

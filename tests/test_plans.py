@@ -6,9 +6,12 @@ import re
 
 import pytest
 
-from clicktide.functions.epoch import EARLIEST_MS, HOUR_MS, LATEST_MS
-from clicktide.plans import alerts, lateness, reach, students, topics
+from clicktide.functions.epoch import DAY_MS, EARLIEST_MS, HOUR_MS, LATEST_MS
+from clicktide.operators.visits import page_moves
+from clicktide.plans import alerts, audience, lateness, reach, students, topics, visits
 from clicktide.plans.catalog import all_queries
+from clicktide.session import settings
+from clicktide.sources.tables import read_views
 from tests.odd_tables import write_tables
 from tests.support import as_messages, bag, plan_of
 
@@ -40,6 +43,17 @@ def test_cutting_keys_adds_no_shuffle_of_the_rows(spark, odd_dir, tiny_slices, q
     assert "partial_" in summaries_side.rsplit("Exchange", 1)[1]
 
 
+def test_sessions_scan_once_and_meet_by_user_only_as_sums(spark, odd_dir, tiny_slices):
+    plan = plan_of(visits.browsing_sessions(spark, odd_dir))
+    by_user, by_span, by_view = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert plan.count("FileScan") == 1 and "seq" in by_view and "span" in by_span and by_user.count("#") == 1
+
+
+def test_summaries_that_carry_text_are_not_forced_into_a_broadcast(spark, odd_dir, tiny_slices):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "BroadcastExchange" not in plan_of(page_moves(read_views(spark, odd_dir)))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -65,3 +79,24 @@ def test_the_wildest_clocks_do_not_stop_a_job(spark, tmp_path):
     first_hour = (EARLIEST_MS // HOUR_MS + 1) * HOUR_MS
     assert bag(reach.hourly_ad_reach_job(spark, data_dir)) == bag([(first_hour, 1, 1), (HOUR_MS, 1, 1)])
     assert bag(alerts.event_time_alert_job(spark, data_dir)) == bag([(1, EARLIEST_MS + 120_000), (1, 120_005)])
+
+
+FAR_MS = 4 * 10**15
+FAR_HOUR = (FAR_MS // HOUR_MS + 1) * HOUR_MS
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (alerts.event_time_alert_job, (1, FAR_MS + 120_000)),
+        (alerts.hourly_alerted_users_stream, (FAR_HOUR, 1, 1)),
+        (audience.approx_hourly_ad_reach_stream, (FAR_HOUR, 1, 1)),
+        (reach.local_day_ad_reach_stream, (FAR_MS + (16 * HOUR_MS - FAR_MS) % DAY_MS, 1, 1)),
+    ],
+    ids=["alerts", "alerted users", "estimates", "local days"],
+)
+def test_times_beyond_any_calendar_still_close(spark, tmp_path, query, expected):
+    events = [(seq, 0, seq, 1, "a", time) for seq, time in enumerate([FAR_MS, 5 * 10**15])]
+    messages = as_messages([f"1,a,{event[-1]}" for event in events])
+    data_dir = write_tables(tmp_path, ad_clicks=events, page_views=events, view_messages=messages)
+    assert bag(query(spark, data_dir)) == bag([expected])

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,8 +10,18 @@ from clicktide.operators.lateness import split_late
 from clicktide.sinks import StopOnInvalid
 from clicktide.streaming import event_time, reach
 from clicktide.streaming.runner import start_stream
-from tests.by_hand import DELAY, HOUR, as_lines, as_rows, count_reach, cut, random_events
-from tests.support import BreaksAfterWriting, Inbox, as_messages, bag, finish, frame, state_rows
+from tests.by_hand import DELAY, HOUR, as_lines, as_rows, correct_reach, count_reach, cut, random_events
+from tests.support import (
+    BreaksAfterWriting,
+    Inbox,
+    as_messages,
+    bag,
+    carried_rows,
+    finish,
+    frame,
+    spooled_rows,
+    state_rows,
+)
 
 DEVICES = ["", "a", "A", "b", "c", "d"]
 CLICKS = random_events(3, 240, [1, 1, 2], DEVICES, [0, 1, DELAY, 4 * DELAY], [0, 0, 1, DELAY, HOUR])
@@ -38,9 +50,41 @@ def test_an_hour_closes_one_millisecond_after_the_watermark_reaches_its_end(spar
 
     inbox.deliver(messages[6:])
     query, late = run_job(inbox, reach.start_reach_job, output)
+    assert query.lastProgress.numInputRows == 2
     assert bag(output.read(spark)) == bag([(3_600_000, 1, 3)])
     assert bag(late) == bag([(7, 1, "f", 3_599_990, 3_600_000, 3_600_001)])
-    assert state_rows(query) == 2
+    still_open = spooled_rows(inbox, "devices", 3_600_001).where("window_end_ms > 3600000").distinct()
+    assert bag(still_open) == bag([(7_200_000, 1, "b"), (7_200_000, 1, "d")])
+
+
+def test_closed_hours_are_freed_and_batches_without_late_clicks_are_not_sorted(spark, inbox, monkeypatch):
+    monkeypatch.delattr(reach, "mark_late")
+    output = inbox.table("reach", reach.CLOSED_REACH)
+    inbox.deliver(*([message] for message in as_messages([f"1,a,{hour * HOUR + 2 * DELAY}" for hour in range(4)])))
+    run_job(inbox, reach.start_reach_job, output)
+    assert bag(output.read(spark)) == bag((hour * HOUR, 1, 1) for hour in (1, 2, 3))
+    assert bag(spooled_rows(inbox, "devices", 0)) == bag([(3 * HOUR, 1, "a"), (4 * HOUR, 1, "a")])
+
+
+def test_corrections_do_not_depend_on_batches_or_failures(spark, inbox):
+    lags = [0, 0, DELAY, HOUR, 2 * HOUR, 3 * HOUR]
+    clicks = random_events(5, 200, [1, 1, 2], DEVICES, [0, 1, DELAY, 9 * DELAY], lags)
+    output = inbox.table("reach", reach.CORRECTED_REACH)
+    start = partial(reach.start_reach_corrections, correction_ms=2 * HOUR)
+    first, *rest = cut(as_lines(clicks), 70, 71, 150)
+    inbox.deliver(first)
+    with pytest.raises(StreamingQueryException, match="connection lost"):
+        run_job(inbox, start, BreaksAfterWriting(output))
+    inbox.deliver(*rest)
+    query, late = run_job(inbox, start, output)
+
+    emitted, dropped = correct_reach(clicks, 2 * HOUR)
+    assert bag(output.read(spark)) == bag(emitted)
+    assert bag(late.select("seq")) == bag(dropped)
+    oldest = max(click[-1] for click in clicks) - DELAY - 2 * HOUR
+    correctable = {(time // HOUR, ad, device) for *_, ad, device, time in clicks if time // HOUR >= oldest // HOUR}
+    assert dropped and state_rows(query) == len(correctable)
+    assert carried_rows(inbox).count() == len({member[:2] for member in correctable})
 
 
 def test_closed_hours_do_not_depend_on_batches_or_failures(spark, inbox):
@@ -60,7 +104,8 @@ def test_closed_hours_do_not_depend_on_batches_or_failures(spark, inbox):
     assert bag(inbox.quarantine.read(spark)) == bag([(999, 0, 0, "not a click", "too_few_fields")])
     remainders = sorted((inbox.root / "checkpoint/carry").glob("after=*"))
     assert len(remainders) == 3
-    assert spark.read.parquet(f"{remainders[-1]}/rows").count() == len(COUNTS) - len(CLOSED)
+    still_open = spooled_rows(inbox, "devices", WATERMARK).where(f"window_end_ms >= {WATERMARK}")
+    assert still_open.drop("dev_id").distinct().count() == len(COUNTS) - len(CLOSED)
 
 
 def test_running_counts_are_current_after_every_run(spark, inbox):
@@ -111,10 +156,10 @@ def test_counts_on_the_native_watermark_resume_with_their_open_hours(spark, tmp_
     output = inbox.table("reach", reach.CLOSED_REACH)
     for batch in ([(1, "a", -1), (1, "a", 1), (1, "b", HOUR + DELAY)], [(1, "late", -1), (1, "a", 2), (1, "c", 3)]):
         inbox.deliver(batch)
-        finish(start_stream(event_time.windowed_distinct_count(inbox.stream()), output, inbox.run))
+        finish(event_time.start_windowed_distinct_count(inbox.stream(), output, inbox.run))
         assert bag(output.read(spark)) == bag([(0, 1, 1)])
     inbox.deliver([(1, "b", HOUR + DELAY + 1)])
-    query = finish(start_stream(event_time.windowed_distinct_count(inbox.stream()), output, inbox.run))
+    query = finish(event_time.start_windowed_distinct_count(inbox.stream(), output, inbox.run))
     assert bag(output.read(spark)) == bag([(0, 1, 1), (HOUR, 1, 2)])
     assert state_rows(query) == 1
 

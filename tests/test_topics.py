@@ -6,12 +6,13 @@ import json
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clicktide import schemas
 from clicktide.operators.decode import decode_clicks
 from clicktide.sources.topics import FolderTopic, KafkaTopic, kafka_messages, open_topic, read_lines
-from clicktide.streaming.runner import start_stream
-from tests.support import Inbox, as_messages, bag, finish
+from clicktide.streaming.runner import Run, start_stream
+from tests.support import BreaksAfterWriting, Inbox, as_messages, bag, finish
 
 
 def test_addresses():
@@ -71,6 +72,35 @@ def test_a_folder_subscription_resumes_where_it_stopped(spark, tmp_path, start,
     assert bag(output.read(spark)) == bag(messages[first_read:])
 
 
+def test_a_group_resumes_each_shard_without_its_checkpoint_and_a_new_group_starts_at_the_end(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+
+    def read(group, name, sink=lambda output: output):
+        topic, output = open_topic(str(inbox.folder), group=group), inbox.table(name, schemas.MESSAGE)
+        run = Run(str(tmp_path / f"checkpoint-{name}"), drain=True, acknowledge=topic.acknowledge)
+        finish(start_stream(topic.subscribe(spark, run.checkpoint), sink(output), run))
+        return sorted(row.value for row in output.read(spark).collect())
+
+    inbox.deliver([(0, 0, 100, "fast"), (1, 1, 5, "slow")])
+    assert read("known", "joins") == []
+    inbox.deliver([(2, 0, 101, "fast again"), (3, 1, 6, "slow again")])
+    assert read("new/one", "joins later") == []
+    with pytest.raises(StreamingQueryException):
+        read("known", "fails", BreaksAfterWriting)
+    assert read("known", "resumes") == ["fast again", "slow again"]
+    assert read("known", "is done") == []
+
+
+def test_a_group_on_a_broker_is_moved_past_what_was_written(spark):
+    messages = Mock()
+    messages.where().groupBy().agg().collect.return_value = [(3, [17 * 2**16 + 3])]
+    kafka = messages.sparkSession._jvm.org.apache.kafka
+    kafka.common.TopicPartition, kafka.clients.consumer.OffsetAndMetadata = lambda *place: place, int
+    KafkaTopic("a:1", "clicks", "reach").acknowledge(messages)
+    admin = kafka.clients.admin.AdminClient.create()
+    admin.alterConsumerGroupOffsets.assert_called_once_with("reach", {("clicks", 3): 18})
+
+
 def test_text_files_as_a_stream(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     (inbox.folder / "clicks.log").write_text("1,a,5\n2,,6\n")
