@@ -2,37 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, Window
+from itertools import accumulate, groupby
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clicktide.session import Scratch, settings
+from clicktide.functions.literals import small_frame
+from clicktide.session import Scratch
 
+MAX_SAMPLE_TEXTS = 200_000
 MAX_SAMPLE_BYTES = 256 << 20
 
 
 def sample_texts(documents: DataFrame, max_texts: int, max_bytes: int, labels: DataFrame | None = None) -> list[Row]:
-    """Rows ``(label, text)`` of whole, distinct texts, sorted by label: per label at most ``max_texts`` and ``max_bytes``.
+    """Rows ``(label, text)`` of whole, distinct texts, sorted by label: per label up to both bounds.
 
     ``documents`` have a ``text``, and either a ``label`` or an ``id`` under which ``labels`` gives it. Texts are taken
     in the order of their hashes, so the sample does not depend on the partitioning, and only the chosen ones are
-    shuffled. Unlabelled and empty texts, and those beyond ``max_bytes``, are not sampled. Raises ``ValueError`` if all
-    labels together exceed ``MAX_SAMPLE_BYTES``.
+    shuffled. Unlabelled and empty texts, and those beyond ``max_bytes``, are not sampled. Raises ``ValueError`` if
+    there are so many labels that the sample would exceed ``MAX_SAMPLE_TEXTS`` or ``MAX_SAMPLE_BYTES``.
     """
     hashed = documents.withColumn("hash", F.xxhash64("text"))
     sized = hashed.withColumn("bytes", F.octet_length("text")).drop("text").where(F.col("bytes").between(1, max_bytes))
     labelled = sized if labels is None else sized.distinct().join(labels.distinct(), "id")
-    distinct = labelled.select("label", "hash", "bytes").dropna().distinct()
-    by_hash = Window.partitionBy("label").orderBy("hash")
-    leading = distinct.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= max_texts)
-    fitting = leading.withColumn("so_far", F.sum("bytes").over(by_hash)).where(F.col("so_far") <= max_bytes)
-
-    spark = documents.sparkSession
-    # Lets every task keep only its own leading rows per label, so that no label's rows meet in one task.
-    with Scratch(spark) as scratch, settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": str(max_texts)}):
-        chosen = scratch.table(fitting.select("label", "hash", "bytes"))
-        size = chosen.agg(F.sum(F.col("bytes") + F.octet_length(F.col("label").cast("string")) + 32)).first()[0] or 0
-        if size > MAX_SAMPLE_BYTES:
-            raise ValueError(f"The sample would take {size} bytes; use fewer labels or lower bounds per label")
-        found = hashed.select("hash", "text").join(F.broadcast(chosen), "hash")
-        texts = found.groupBy("label", "hash").agg(F.min("text"))
-        return [Row(label=label, text=text) for label, _, text in sorted(texts.collect())]
+
+    chosen = []
+    for _, rows in groupby(_leading(labelled.select("label", "hash", "bytes"), max_texts), key=lambda row: row.label):
+        rows = list(rows)[:max_texts]
+        chosen += [row for row, so_far in zip(rows, accumulate(row.bytes for row in rows)) if so_far <= max_bytes]
+    if sum(row.bytes for row in chosen) > MAX_SAMPLE_BYTES:
+        raise ValueError("The sample would be too large; use fewer labels or fewer bytes per label")
+
+    wanted = small_frame(documents.sparkSession, chosen, labelled.select("label", "hash").schema)
+    texts = hashed.select("hash", "text").join(F.broadcast(wanted), "hash").groupBy("label", "hash").agg(F.min("text"))
+    return [Row(label=label, text=text) for label, _, text in sorted(texts.collect())]
+
+
+def _leading(candidates: DataFrame, count: int) -> list[Row]:
+    """Sorted: a little over ``count`` rows per label, by a threshold on the hash, so that no task gathers a label."""
+    spark, max_labels = candidates.sparkSession, MAX_SAMPLE_TEXTS // count
+    with Scratch(spark) as scratch:
+        candidates = scratch.table(candidates.dropna().distinct())
+        shares = candidates.groupBy("label").agg((count + 6 * count**0.5 + 10) / F.count("*")).take(max_labels + 1)
+        if len(shares) > max_labels:
+            raise ValueError("The sample would be too large; use fewer labels or fewer texts per label")
+        schema = T.StructType([candidates.schema["label"]]).add("share", T.DoubleType())
+        with_share = candidates.join(F.broadcast(small_frame(spark, shares, schema)), "label")
+        return sorted(with_share.where(F.col("hash") / 2.0**64 + 0.5 <= F.col("share")).collect())
