@@ -35,7 +35,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.id_type = np.dtype("<u2" if len(self._token_bytes) <= 1 << 16 else "<u4")
+        self.id_type = _id_type(self._tokenizer)
         self._words = pa.array([], pa.binary())
         self._word_ids = pa.array([], pa.binary())
 
@@ -76,6 +76,10 @@ class Encoder:
         return binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
+def _id_type(tokenizer: Tokenizer) -> np.dtype:
+    return np.dtype("<u2" if max(tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+
+
 def _word_cuts(content: np.ndarray) -> np.ndarray:
     """Per byte offset and for the end: whether a space stands there, after visible ASCII or after U+00C0 to U+07FF."""
     is_cut = np.zeros(len(content) + 1, np.bool_)
@@ -112,4 +116,4 @@ def token_function(tokenizer_file: str, end_id: int) -> tuple[Callable[[Column |
         ids, offsets = _encoder(definition).encode(texts)
         return binaries(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
-    return text_function(lambda: encode, "binary", _CHUNK_BYTES), _encoder(definition).id_type
+    return text_function(lambda: encode, "binary", _CHUNK_BYTES), _id_type(Tokenizer.from_str(definition))

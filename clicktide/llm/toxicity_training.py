@@ -59,13 +59,14 @@ class _Lexicon:
 
     def __init__(self, parts: list[_Counts], size: int) -> None:
         hashes, toxic, clean = map(np.concatenate, zip(*parts))
-        encoded = pa.array(hashes).dictionary_encode()
-        toxic, clean = (np.bincount(encoded.indices.to_numpy(), counts) for counts in (toxic, clean))
+        order = np.argsort(hashes)
+        firsts = run_bounds(hashes[order])[:-1]
+        toxic, clean = (np.add.reduceat(counts[order], firsts, dtype=np.float32) for counts in (toxic, clean))
         self._base = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
         self._by_chance = np.log(1 + np.count_nonzero(toxic > 2))
         surprise = self._ratio_and_surprise(toxic, clean)[1]
         kept = np.union1d(*(np.argsort(-rank, kind="stable")[: size // 2] for rank in (surprise, toxic + clean)))
-        self.hashes, self.surprise, self._clean = encoded.dictionary.to_numpy()[kept], surprise[kept], clean[kept]
+        self.hashes, self.surprise, self._clean = hashes[order[firsts[kept]]], surprise[kept], clean[kept]
 
     def evidence(self, toxic: np.ndarray) -> np.ndarray:
         """Given the toxic texts that count for each feature: its log-count ratio times the belief that it is real."""
@@ -99,24 +100,25 @@ def fit_toxicity(
 def train(texts: Sequence[str], labels: Sequence[bool], training: Training = Training()) -> ToxicityModel:
     """Fit to a sample in memory. With one label only, every text with words gets it; with none, all are clean."""
     random = np.random.default_rng(training.seed)
-    texts, labels = _without_near_copies(pa.array(texts or [""], pa.large_string()), np.array(labels or [0], np.float32))
+    texts, labels = _without_near_copies(pa.array(texts or [""]), np.array(labels or [0], np.float32))
     parts = list(chunks(texts))
-    features, sizes = [Features(part) for part in parts], [len(part) for part in parts]
-    counted = [dict(_count(*part)) for part in zip(features, np.split(labels, offsets_of(sizes)[1:-1]))]
-    lexicons = {kind: _Lexicon([part[kind] for part in counted], training.vocabulary) for kind in counted[0]}
+    sizes = [len(part) for part in parts]
+    lexicons = _lexicons(parts, np.split(labels, offsets_of(sizes)[1:-1]), training.vocabulary)
 
     weights = recurrent.initial_weights(2 * training.embedding, training.hidden, random)
     for kind, lexicon in lexicons.items():
         weights[kind] = random.normal(0, 0.02, (len(lexicon.hashes), training.embedding)).astype(np.float32)
     vocabulary = {kind: lexicon.hashes for kind, lexicon in lexicons.items()}
     model = ToxicityModel(vocabulary, weights, training.window, training.stride)
-    sample = Windows.join([model.windows(part) for part in features], sizes)
+    sample = Windows.join([model.windows(Features(part)) for part in parts], sizes)
     if len(np.unique(labels[sample.texts])) < 2:
         weights["heads"][:] = 0
         weights["prior"][:] = _MAX_EVIDENCE if labels.all() else -_MAX_EVIDENCE
     else:
-        _seed_embeddings(weights, lexicons, sample.take(np.flatnonzero(labels[sample.texts])))
+        toxic = labels[sample.texts] > 0
+        _seed_embeddings(weights, lexicons, Windows(sample.words[toxic], sample.texts[toxic], sample.bags))
         _descend(model, sample, labels, training, random)
+    pa.default_memory_pool().release_unused()
     return model
 
 
@@ -133,6 +135,11 @@ def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _lexicons(parts: list[pa.Array], labels: list[np.ndarray], size: int) -> dict[str, _Lexicon]:
+    counted = [dict(_count(Features(part), part_labels)) for part, part_labels in zip(parts, labels)]
+    return {kind: _Lexicon([part[kind] for part in counted], size) for kind in counted[0]}
+
+
 def _count(features: Features, labels: np.ndarray) -> Iterator[tuple[str, _Counts]]:
     words, texts = _distinct_pairs(features.tokens, np.repeat(np.arange(len(labels)), np.diff(features.text_offsets)))
     for kind, sizes in features.counts.items():
@@ -164,7 +171,7 @@ def _descend(
     chosen = np.empty(0, np.int64)
     for number in range(training.rounds):
         # Before the network has learned anything, the evidence in the embeddings tells which window is the worst.
-        badness = model.logits(sample) if number else (model.embed(sample) ** 2).sum(axis=1)[sample.words].max(axis=1)
+        badness = model.logits(sample) if number else model.embed(sample).sum(axis=1)[sample.words].max(axis=1)
         worst = np.lexsort((-badness, sample.texts))[run_bounds(sample.texts)[:-1]]
         # Every window of a clean text is clean, so those of earlier rounds stay.
         chosen = np.union1d(worst, chosen[labels[sample.texts[chosen]] == 0])

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from clicktide.llm.workers import raw_bytes
 
 _BASE = 0x9E3779B97F4A7C15
+_USUAL_TABLE_BITS = 21
 _IS_WORD_BYTE = bytes(byte >= 128 or chr(byte).isalnum() for byte in range(256))
 
 
@@ -39,6 +40,7 @@ class Words:
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
         self.offsets = np.searchsorted(self.starts, self.text_starts)
+        self._table_bits = max(len(self._stream).bit_length(), _USUAL_TABLE_BITS)
 
     @cached_property
     def hashes(self) -> np.ndarray:
@@ -46,17 +48,18 @@ class Words:
 
     def span_hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """A hash of each span's bytes, wherever the span lies."""
-        shift_back = _powers(pow(_BASE, -1, 1 << 64), len(self._stream).bit_length())
+        shift_back = _powers(pow(_BASE, -1, 1 << 64), self._table_bits)
         return mix((self._prefix_sums[starts + lengths] - self._prefix_sums[starts]) * shift_back[starts])
 
     @cached_property
     def _prefix_sums(self) -> np.ndarray:
         size = len(self._stream)
         sums = np.zeros(size + 1, np.uint64)
-        np.multiply(self._stream, _powers(_BASE, size.bit_length())[:size], out=sums[1:])
+        np.multiply(self._stream, _powers(_BASE, self._table_bits)[:size], out=sums[1:])
         return np.cumsum(sums, out=sums)
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=2)
 def _powers(base: int, log_count: int) -> np.ndarray:
-    return np.cumprod(np.full(1 << log_count, base, np.uint64))
+    powers = np.full(1 << log_count, base, np.uint64)
+    return np.cumprod(powers, out=powers)
