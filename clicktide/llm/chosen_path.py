@@ -20,9 +20,9 @@ class ChosenPath:
     """What counts as a link, how sure it is to be found, and how much work one step may take.
 
     A pair of exactly ``threshold`` is found with a probability of at least ``recall``, and a closer pair more surely.
-    Each text is represented by ``tokens`` sampled shingles. Buckets of up to ``small_bucket`` texts are compared pair by
-    pair, and larger ones are split, at most ``max_depth`` times. Beyond ``task_bucket`` texts that takes a shuffle. The
-    exact comparison works on blocks of about ``block_texts`` texts or ``block_shingles`` shingles.
+    Each text is represented by ``tokens`` sampled shingles. Buckets of up to ``small_bucket`` texts are compared pair
+    by pair, and larger ones are split, at most ``max_depth`` times. Beyond ``task_bucket`` texts that takes a shuffle.
+    The exact comparison works on blocks of about ``block_texts`` texts or ``block_shingles`` shingles.
     """
 
     threshold: float = 0.8
@@ -41,7 +41,7 @@ class ChosenPath:
 
     @cached_property
     def branches(self) -> np.ndarray:
-        """The chance of each branch of a bucket. They add up to ``1 / threshold``, so a link stays in one on average."""
+        """The chance of each branch. They add up to ``1 / threshold``, so a link stays in one on average."""
         return np.minimum(1 / self.threshold - np.arange(math.ceil(1 / self.threshold)), 1)
 
     @cached_property
@@ -96,7 +96,9 @@ class ChosenPath:
                 return leaders
             rows, paths = self.split(rows[~(small | deepest)], paths[~(small | deepest)], tokens)
 
-    def _brute_force(self, leaders: np.ndarray, rows: np.ndarray, following: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    def _brute_force(
+        self, leaders: np.ndarray, rows: np.ndarray, following: np.ndarray, tokens: np.ndarray
+    ) -> np.ndarray:
         """Compare each row's tokens with those of the rows ``following`` it in its bucket, unless already connected."""
         for distance in range(1, following.max(initial=0) + 1):
             places = np.flatnonzero(following >= distance)

@@ -173,9 +173,9 @@ def find_benchmark(index: PositionalIndex, windows: DataFrame, slop: int = 0) ->
 def contamination_report(index: PositionalIndex, matches: DataFrame) -> DataFrame:
     """One row per indexed row, given the matches of ``find_benchmark``.
 
-    ``n_hit`` of its ``n_words`` lie inside an exact match, which makes it ``contaminated``. ``items`` are the sorted ids
-    of the items with an exact match, and ``near_items`` those that match only within the slop. Items that share an id
-    count as one, and an item without an id hits words but is not listed. An empty benchmark hits nothing.
+    ``n_hit`` of its ``n_words`` lie inside an exact match, which makes it ``contaminated``. ``items`` are the sorted
+    ids of the items with an exact match, and ``near_items`` those that match only within the slop. Items that share an
+    id count as one, and an item without an id hits words but is not listed. An empty benchmark hits nothing.
     """
     exact = F.col("exact")
     earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)

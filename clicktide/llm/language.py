@@ -116,7 +116,7 @@ class LanguageModel:
 
 
 class Identifier:
-    """Applies a model within one task. It keeps parsers up to a fixed size, and makes the others anew for each chunk."""
+    """Applies a model within one task. It keeps parsers up to a fixed size, and makes others anew for each chunk."""
 
     def __init__(self, model: LanguageModel) -> None:
         self._model = model

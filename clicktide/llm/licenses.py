@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import random
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,18 +66,20 @@ def fit_licenses(
     training: Training = Training(),
     text: str = "text",
 ) -> LicenseModel:
-    """Fit the classifier on variants of ``templates``, against a sample of the corpus's paragraphs as the unknown class.
+    """Fit the classifier on variants of ``templates``, with a sample of the corpus as the unknown class.
 
     Each document offers one of its lines, and those with the least hashes are taken.
     """
-    lines = evaluate_once(documents.select(F.col(text).alias("text")), lines=F.split("text", _LINE_BREAK), hash=F.xxhash64("text"))
-    offered = lines.select("hash", F.get("lines", F.pmod("hash", F.size("lines")).cast("int")).alias("line"))
+    lines = documents.select(F.split(text, _LINE_BREAK).alias("lines"), F.xxhash64(text).alias("hash"))
+    offered = evaluate_once(lines, line=F.get("lines", F.pmod("hash", F.size("lines")).cast("int"))).drop("lines")
     fitting = offered.where(F.length("line").between(1, training.sample_chars))
     sample = fitting.orderBy("hash").take(training.sample_paragraphs)
     return train(templates, sorted({row.line for row in sample}), training)
 
 
-def train(templates: Mapping[str, Sequence[str]], background: Sequence[str], training: Training = Training()) -> LicenseModel:
+def train(
+    templates: Mapping[str, Sequence[str]], background: Sequence[str], training: Training = Training()
+) -> LicenseModel:
     """Fit on four fifths of the examples, and calibrate on the rest. Background that holds a notice is set aside."""
     families = sorted(templates)
     bigrams = [[sorted(set(word_ngrams(text)[1])) for text in templates[family]] for family in families]
@@ -172,44 +174,57 @@ def classify_paragraphs(
 ) -> DataFrame:
     """Every paragraph of every row, without a shuffle. ``separator`` is the pattern between paragraphs.
 
-    Gives ``doc_id``, ``paragraph`` (from 0), its ``text``, its ``family`` (``unknown`` if none has ``min_probability``),
+    Gives ``doc_id``, ``paragraph`` (from 0), ``text``, ``family`` (``unknown`` if none has ``min_probability``),
     that class's ``probability``, the greatest ``similarity`` to a template of the family (the share of the template's
     bigrams that the paragraph holds), and whether that has ``confirmed`` it. A null text is one empty paragraph.
     """
     split = F.posexplode(F.split(F.coalesce(text, F.lit("")), separator)).alias("paragraph", "text")
-    paragraphs = documents.select(F.col(id_column).alias("doc_id"), split)
-    worded = evaluate_once(paragraphs, words=F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
+    paragraphs = _with_grams(documents.select(F.col(id_column).alias("doc_id"), split), model)
+    predicted = _with_prediction(evaluate_once(paragraphs, log_odds=_log_odds(model)), min_probability)
+
+    def share_held(bigrams: Column) -> Column:
+        return F.try_divide(F.size(F.array_intersect(bigrams, "grams")), F.size(bigrams))
+
+    templates = F.get(array_literal(model.templates, T.ArrayType(T.ArrayType(T.StringType()))), "best")
+    compared = evaluate_once(
+        predicted,
+        family=F.coalesce(F.get(array_literal(model.families, T.StringType()), "best"), F.lit(UNKNOWN)),
+        similarity=F.coalesce(F.array_max(F.transform(templates, share_held)), F.lit(0.0)),
+    )
+    confirmed = (F.col("best").isNotNull() & (F.col("similarity") >= min_similarity)).alias("confirmed")
+    return compared.select("doc_id", "paragraph", "text", "family", "probability", "similarity", confirmed)
 
-    # Only the words of the model and its templates can start a known n-gram, so the other words cost one lookup each.
+
+def _with_grams(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
+    """Add ``grams``, the sparse features: the distinct n-grams that the model or its templates know."""
     known = {*model.weights, *(gram for family in model.templates for template in family for gram in template)}
     starts_gram, is_known = _member("word", {gram.split()[0] for gram in known}), _member("gram", known)
     pairs = f"transform(words, (word, at) -> if({starts_gram}, concat(word, ' ', get(words, at + 1)), null))"
-    described = evaluate_once(worded, grams=F.expr(f"array_distinct(filter(concat(words, {pairs}), gram -> {is_known}))"))
+    grams = F.expr(f"array_distinct(filter(concat(words, {pairs}), gram -> {is_known}))")
+    worded = evaluate_once(paragraphs, words=F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
+    return evaluate_once(worded, grams=grams).drop("words")
 
+
+def _log_odds(model: LicenseModel) -> Column:
     weights = F.from_json(F.lit(json.dumps(model.weights)), "map<string, array<double>>")
     rows = F.transform(F.expr(f"filter(grams, gram -> {_member('gram', model.weights)})"), lambda gram: weights[gram])
     bias = array_literal(model.bias, T.DoubleType())
-    summed = F.aggregate(rows, bias, lambda total, row: F.zip_with(total, row, lambda a, b: a + b))
-    scored = evaluate_once(described.drop("words"), log_odds=summed)
+    return F.aggregate(rows, bias, lambda total, row: F.zip_with(total, row, lambda a, b: a + b))
+
 
-    scored = evaluate_once(scored, top=F.array_max("log_odds"))
+def _with_prediction(scored: DataFrame, min_probability: float) -> DataFrame:
+    """From ``log_odds``, add the ``best`` family's number, null for the unknown class, and its ``probability``."""
     top, peak = F.col("top"), F.greatest("top", F.lit(0.0))
-    scored = evaluate_once(scored, total=F.aggregate("log_odds", F.exp(-peak), lambda total, x: total + F.exp(x - peak)))
+    total = F.aggregate("log_odds", F.exp(-peak), lambda so_far, log_odds: so_far + F.exp(log_odds - peak))
     is_licence = F.exp(top - peak) / F.col("total") >= min_probability
-    best = F.when(is_licence, F.array_position("log_odds", top).cast("int") - 1)
-    templates = F.get(array_literal(model.templates, T.ArrayType(T.ArrayType(T.StringType()))), best)
-    held = F.transform(templates, lambda bigrams: F.try_divide(F.size(F.array_intersect(bigrams, "grams")), F.size(bigrams)))
-    judged = evaluate_once(
-        scored,
-        family=F.coalesce(F.get(array_literal(model.families, T.StringType()), best), F.lit(UNKNOWN)),
+    return evaluate_once(
+        evaluate_once(evaluate_once(scored, top=F.array_max("log_odds")), total=total),
+        best=F.when(is_licence, F.array_position("log_odds", top).cast("int") - 1),
         probability=F.exp(F.when(is_licence, top).otherwise(0.0) - peak) / F.col("total"),
-        similarity=F.coalesce(F.array_max(held), F.lit(0.0)),
     )
-    confirmed = (F.col("family") != UNKNOWN) & (F.col("similarity") >= min_similarity)
-    return judged.select("doc_id", "paragraph", "text", "family", "probability", "similarity", confirmed.alias("confirmed"))
 
 
-def _member(variable: str, grams: Sequence[str]) -> str:
+def _member(variable: str, grams: Iterable[str]) -> str:
     """SQL for a hashed membership test. N-grams are letters, digits and spaces, and so need no escaping."""
     return f"{variable} IN ('', " + ", ".join(f"'{gram}'" for gram in sorted(grams)) + ")"
 
@@ -218,9 +233,9 @@ def scan_licenses(paragraphs: DataFrame) -> DataFrame:
     """One row per ``doc_id`` of ``classify_paragraphs``. Only first paragraphs and notices are shuffled.
 
     ``license`` is the family of the most probable confirmed paragraph, ties going to the first, or else ``unknown``;
-    ``paragraph``, ``probability`` and ``similarity`` are that paragraph's, or else null. ``licenses`` lists all confirmed
-    families, and ``unconfirmed`` those that only the classifier saw. Null and empty texts are ``unknown``. Rows that
-    share an id, or have none, are reported together. An empty table gives no rows.
+    ``paragraph``, ``probability`` and ``similarity`` are that paragraph's, or else null. ``licenses`` lists all
+    confirmed families, and ``unconfirmed`` those that only the classifier saw. Null and empty texts are ``unknown``.
+    Rows that share an id, or have none, are reported together. An empty table gives no rows.
     """
     family, confirmed = F.col("family"), F.col("confirmed")
     ranked = F.struct("probability", (-F.col("paragraph")).alias("earliness"), "paragraph", "family", "similarity")

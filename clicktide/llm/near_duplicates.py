@@ -59,8 +59,8 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_classes``, that with the least id, with all its columns."""
     with Scratch(documents.sparkSession) as scratch:
         rows, classes = _classify(documents.select(id_column, text).toDF("doc_id", "text"), method, scratch)
-        members = lookup(rows, classes.select("digest", "least"), "digest").withColumn("node", _node("doc_id", "digest"))
-        fates = members.groupBy("node", (F.col("node") == F.col("least")).alias("leads")).count()
+        members, node = lookup(rows, classes.select("digest", "least"), "digest"), _node("doc_id", "digest")
+        fates = members.groupBy(node.alias("node"), (node == F.col("least")).alias("leads")).count()
         surplus = materialize(fates.where(~F.col("leads") | (F.col("count") > 1)).drop("count"))
 
     keyed = documents.select(_node(id_column, _digest(text)).alias("node"), F.struct("*").alias("row"))
@@ -88,7 +88,10 @@ def _classify(documents: DataFrame, method: ChosenPath, scratch: Scratch) -> tup
     digested = documents.withColumn("digest", _digest("text"))
     rows = scratch.table(digested.withColumn("sketch", sketch("text")).select("doc_id", "digest", "sketch.*"))
     distinct = rows.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("shingles", "tokens"))
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        F.first("shingles").alias("shingles"),
+        F.first("tokens").alias("tokens"),
     )
     texts = scratch.table(distinct.withColumn("set", F.monotonically_increasing_id()))
 
@@ -175,7 +178,7 @@ def _seats(groups: DataFrame, texts: DataFrame, method: ChosenPath, scratch: Scr
 
 
 def _verify(documents: DataFrame, seats: DataFrame, method: ChosenPath) -> DataFrame:
-    """Per tile and text with a link in it: the text's ``node``, its ``links`` there, and a ``leader`` that they reach."""
+    """Per tile and text with a link in it: its ``node``, its ``links`` there, and a ``leader`` that they reach."""
     wanted = documents.select(_node("doc_id", "digest").alias("node"), "text").join(broadcast_if_small(seats), "node")
     block, partner = F.col("block"), F.col("partner")
     tiles = wanted.dropDuplicates(["node"]).withColumn("partner", F.explode("partners")).select(

@@ -59,7 +59,7 @@ class DeficitRoundRobin:
         return self._first_rounds[phase] + (short_of_it - self._credits[phase, queue]) // self._quanta[phase, queue]
 
     def turns(self, queue: int, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each turn that sends some of a queue's tokens ``start:stop``: its first token, and its stream position."""
+        """For each turn that sends some of a queue's tokens ``start:stop``: its first token and stream position."""
         first, last = self.round_of(queue, start), self.round_of(queue, stop - 1)
         skips_rounds = last - first > stop - start
         rounds = np.unique(self.round_of(queue, np.arange(start, stop))) if skips_rounds else np.arange(first, last + 1)
@@ -184,7 +184,7 @@ def _cut(documents: pa.RecordBatch, schedule: DeficitRoundRobin, length: int, id
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: ``sequence_id``, the padded ``input_ids``, and the ``piece_lengths`` for attention masks."""
+    """One row per sequence: ``sequence_id``, padded ``input_ids``, and ``piece_lengths`` for attention masks."""
     ship_package(pieces.sparkSession)
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
 

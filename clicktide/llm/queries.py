@@ -47,7 +47,7 @@ def toxicity_model(documents: DataFrame, data_dir: str) -> toxicity.ToxicityMode
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens that all mix the sources as the corpus does."""
+    """Where each piece of a document lies in sequences of 1,024 tokens that all mix the sources as the corpus does."""
     pieces = pack(read_table(spark, data_dir, "documents"), default_tokenizer_file())
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")

@@ -1,4 +1,4 @@
-"""Sharding by histogram sort (Kalé and Krishnan, 1993): shards of near-equal bytes, in key order, with one exchange."""
+"""Sharding by histogram sort (Kalé and Krishnan, 1993): near-equal bytes, in key order, with one exchange."""
 
 from __future__ import annotations
 

@@ -47,7 +47,7 @@ def sample_tokens(hashes: np.ndarray, offsets: np.ndarray, count: int) -> np.nda
 
 
 def overlaps(texts: pa.Array, width: int, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
-    """The number of distinct shingles that each ``left`` text shares with each ``right`` one, and that each text has."""
+    """How many distinct shingles each ``left`` text shares with each ``right`` one, and how many each text has."""
     sets = []
     for chunk in chunks(texts):
         hashes, offsets = shingle_hashes(chunk, width)

@@ -24,6 +24,7 @@ ALLOW, BLOCK = "allow", "block"
 # Words that mark a host as a blocked seed when they stand between the dots and hyphens of its name.
 BLOCKED_WORDS = ("adult", "ads", "bet", "bets", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
+_RULE = "verdict string, host string, path string"
 _ANCHOR = r"""(?i)<a\s[^<>]*+>"""
 _LINKED_HOST = r"""(?i)\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s>]+)"""
 _DISOWNED = r"""(?i)\srel\s*+=\s*+["']?[^"'=]*?\b(?:nofollow|sponsored|ugc)\b"""
@@ -70,9 +71,9 @@ def path_of(url: Column | str) -> Column:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule], id_column: str = "page_id", url: str = "url") -> DataFrame:
-    """``page_id``, ``host``, ``path``, and the longest ``rule`` that fits with its ``ruling``. A tie goes to blocking."""
+    """``page_id``, ``host``, ``path``, and the longest ``rule`` that fits with its ``ruling``. Block wins a tie."""
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
-    table = array_literal([rule._asdict() for rule in ordered], as_struct_type("verdict string, host string, path string"))
+    table = array_literal([rule._asdict() for rule in ordered], as_struct_type(_RULE))
 
     def fits(rule: Column) -> Column:
         in_domain = F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), rule["host"]))
@@ -85,11 +86,12 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], id_column: str = "page_
 
 
 def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``(source, target, weight)``: how many pages of one host link to another. Links marked as disowned do not count."""
-    anchors = F.filter(F.regexp_extract_all(html, F.lit(_ANCHOR), 0), lambda tag: tag.contains("//") & ~tag.rlike(_DISOWNED))
-    targets = F.array_distinct(F.transform(anchors, lambda tag: _lower(F.regexp_extract(tag, _LINKED_HOST, 1))))
+    """``(source, target, weight)``: how many pages of one host link to another. Disowned links do not count."""
+    anchors = F.regexp_extract_all(html, F.lit(_ANCHOR), 0)
+    endorsed = F.filter(anchors, lambda tag: tag.contains("//") & ~tag.rlike(_DISOWNED))
+    targets = F.array_distinct(F.transform(endorsed, lambda tag: _lower(F.regexp_extract(tag, _LINKED_HOST, 1))))
     links = pages.select(host_of(url).alias("source"), F.explode(targets).alias("target"))
-    between_hosts = links.where((F.col("source") != "") & (F.col("target") != "") & (F.col("source") != F.col("target")))
+    between_hosts = links.where("source != '' AND target NOT IN ('', source)")
     return between_hosts.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
@@ -100,9 +102,8 @@ def seed_hosts(ruled: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -
     if rules allow all its pages.
     """
     words = "|".join(map(re.escape, blocked_words)) or "(?!)"
-    ruling = F.col("ruling")
-    hosts = ruled.where(F.col("host") != "").groupBy("host")
-    judged = hosts.agg(F.every(ruling.eqNullSafe(ALLOW)).alias("allowed"), F.every(ruling.eqNullSafe(BLOCK)).alias("barred"))
+    allowed, barred = (F.every(F.col("ruling").eqNullSafe(verdict)) for verdict in (ALLOW, BLOCK))
+    judged = ruled.where(F.col("host") != "").groupBy("host").agg(allowed.alias("allowed"), barred.alias("barred"))
     blocked = F.col("barred") | F.col("host").rlike(rf"(?:^|[.-])(?:{words})(?:$|[.:-])")
     return judged.where(blocked | F.col("allowed")).select("host", (~blocked).alias("trusted"))
 
@@ -115,20 +116,26 @@ def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation
     """
     with Scratch(links.sparkSession) as scratch:
         seeds = scratch.table(seeds.select("host", "trusted").dropna().distinct())
-        edges = _edges(scratch.table(links.select("source", "target", "weight").dropna().where("weight > 0")), propagation, scratch)
+        links = scratch.table(links.select("source", "target", "weight").dropna().where("weight > 0"))
+        edges = _edges(links, propagation, scratch)
         lanes = scratch.table(edges.select("trusted", "host", "lane").distinct())
 
         # Both walks advance together, told apart by ``trusted``. ``fresh`` is what a host has yet to pass on.
         scores = seeds.withColumns({"score": F.lit(1.0), "fresh": F.lit(1.0)})
         while not scores.where(F.col("fresh") > propagation.tolerance).isEmpty():
-            sending = scores.where("fresh > 0").join(lanes, ["trusted", "host"]).join(edges, ["trusted", "host", "lane"])
-            flow = F.col("fresh") * F.col("share") * propagation.damping
-            arrived = sending.select("trusted", F.col("to").alias("host"), flow.alias("score"), flow.alias("fresh"))
-            summed = scores.withColumn("fresh", F.lit(0.0)).unionByName(arrived).groupBy("trusted", "host")
-            scores = scratch.table(summed.agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh")), replacing=scores)
+            scores = scratch.table(_pass_on(scores, lanes, edges, propagation.damping), replacing=scores)
         return materialize(_verdicts(scores, seeds, propagation))
 
 
+def _pass_on(scores: DataFrame, lanes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """One step of the power iteration. What arrives at a popular host is summed in each task before the shuffle."""
+    sending = scores.where("fresh > 0").join(lanes, ["trusted", "host"]).join(edges, ["trusted", "host", "lane"])
+    flow = F.col("fresh") * F.col("share") * damping
+    arrived = sending.select("trusted", F.col("to").alias("host"), flow.alias("score"), flow.alias("fresh"))
+    hosts = scores.withColumn("fresh", F.lit(0.0)).unionByName(arrived).groupBy("trusted", "host")
+    return hosts.agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh"))
+
+
 def _edges(links: DataFrame, propagation: Propagation, scratch: Scratch) -> DataFrame:
     """Each link forwards for trust and backwards for distrust, with its ``share`` of what leaves its ``host``.
 
@@ -183,7 +190,8 @@ def filter_urls(
     gives no rows.
     """
     ruled = apply_rules(pages, rules, id_column, url)
-    reputation = host_reputation(host_links(pages, url, html), seed_hosts(ruled) if seeds is None else seeds, propagation)
+    seeds = seed_hosts(ruled) if seeds is None else seeds
+    reputation = host_reputation(host_links(pages, url, html), seeds, propagation)
     verdict = F.coalesce("ruling", F.when(F.col("blocked"), BLOCK), F.lit(ALLOW))
     judged = lookup(ruled, reputation, "host", "left").fillna(0.0, ["trust", "distrust"])
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")

@@ -20,6 +20,7 @@ from clicktide.session import Scratch, materialize
 
 _QUERIES_PER_SCAN = 128
 _QUERIES_PER_TILE = 2048
+_BOUNDS = "id long, block long, lower double, uppers array<double>"
 _LONGEST = float(1 << 63)
 
 
@@ -60,7 +61,9 @@ def build_approximation_file(
     return ApproximationFile(materialize(together.mapInArrow(partial(_approximate, bits=bits), schema)), block_count)
 
 
-def top_k(index: ApproximationFile, queries: DataFrame, k: int, id_column: str = "vec_id", vector: str = "vector") -> DataFrame:
+def top_k(
+    index: ApproximationFile, queries: DataFrame, k: int, id_column: str = "vec_id", vector: str = "vector"
+) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if there are fewer: ``query_id, rank, vec_id, score``.
 
     The first pass scans only cells, block against block, and learns a distance that ``k`` vectors are sure to beat. The
@@ -78,7 +81,7 @@ def top_k(index: ApproximationFile, queries: DataFrame, k: int, id_column: str =
         batches = queries.groupBy(lane).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
         tiles = batches.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(index.block_count - 1))))
         scanned = tiles.join(index.blocks.drop("vectors").hint("merge"), "block")
-        bounds = scratch.table(scanned.mapInArrow(partial(_scan, k=k), "id long, block long, lower double, uppers array<double>"))
+        bounds = scratch.table(scanned.mapInArrow(partial(_scan, k=k), _BOUNDS))
 
         nearest_first = Window.partitionBy("id").orderBy("sure")
         uppers = bounds.select("id", F.explode("uppers").alias("sure"))
@@ -141,7 +144,8 @@ class Block:
             vectors = _matrix(some.field("vector"), len(self._centres))[:, : len(self._centres)]
             distances, slack = -(vectors @ self._centres), np.abs(vectors.astype(float)) @ self._radii
             own = some.field("id").to_numpy()[:, None] == self.ids
-            lower, upper = (np.where(own, np.inf, (distances + way * slack).clip(-_LONGEST, _LONGEST)) for way in (-1, 1))
+            lower, upper = (bound.clip(-_LONGEST, _LONGEST) for bound in (distances - slack, distances + slack))
+            lower[own] = upper[own] = np.inf
             yield from zip(some, vectors, lower, upper)
 
 
@@ -179,9 +183,10 @@ def read_in_bound_order(
     waiting = waiting[np.argsort(lower[waiting])]
     rows, scores, step = np.empty(0, np.int64), np.empty(0, np.int64), k
     while len(waiting) and (len(rows) < k or lower[waiting[0]] <= -float(scores[-1])):
-        rows, scores = np.append(rows, waiting[:step]), np.append(scores, _inner_products(vectors[waiting[:step]], query))
+        read, waiting = waiting[:step], waiting[step:]
+        rows, scores = np.append(rows, read), np.append(scores, _inner_products(vectors[read], query))
         best = np.lexsort((rows, ~scores))[:k]
-        rows, scores, waiting, step = rows[best], scores[best], waiting[step:], 2 * step
+        rows, scores, step = rows[best], scores[best], 2 * step
     return rows, scores
 
 

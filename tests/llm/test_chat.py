@@ -38,7 +38,8 @@ def test_odd_conversations_read_back_exactly(spark):
 
     expected = []
     for conversation in {row[0] for row in rows}:
-        ordered = sorted((turn is None, turn, role or "", text or "") for c, turn, role, text in rows if c == conversation)
+        own = [row for row in rows if row[0] == conversation]
+        ordered = sorted((turn is None, turn, role or "", text or "") for _, turn, role, text in own)
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in ordered)
         loss = "".join(text for *_, role, text in ordered if role == "assistant")
         digests = [sha256(part.encode()).hexdigest() for part in (whole, loss)]

@@ -38,19 +38,21 @@ def test_exact_matches_are_those_of_scanning_every_text(spark, monkeypatch, slop
     chance = random.Random(1)
 
     def text(count):
-        words = chance.choices(["a", "A", "b", "é", "É", "Éb", "ÉB", "7", "rare"], [9, 3, 5, 2, 2, 1, 1, 2, 1], k=count)
+        words = chance.choices("a A b é É Éb ÉB 7 rare".split(), [9, 3, 5, 2, 2, 1, 1, 2, 1], k=count)
         return "".join(word + chance.choice([" ", ", ", "_", "\n"]) for word in words)
 
     documents = [(number, text(chance.randrange(70))) for number in range(60)]
     documents += [documents[0], (1, text(30)), (None, text(30)), (70, None), (71, ""), (72, "a " * 5_000 + "end")]
     items = [(number, text(chance.randint(3, 8))) for number in range(8, 20)]
-    items += [items[0], (9, "rare 7"), (None, "b b b b"), (30, None), (31, "?"), (32, "a a a a a"), (33, "END"), (34, "new")]
+    items += [items[0], (9, "rare 7"), (None, "b b b b"), (30, None), (31, "?")]
+    items += [(32, "a a a a a"), (33, "END"), (34, "new")]
     found = report(spark, documents, items, slop=slop)
     assert bag((*row[:4], row[5]) for row in found) == bag(by_scanning(documents, items))
 
 
 def test_proximity_allows_a_few_inserted_words_but_no_other_order(spark):
-    texts = ["one two three one", "one x two three x one", "one two x x x three one", "two one three one", "one two three"]
+    texts = ["one two three one", "one x two three x one", "one two x x x three one"]
+    texts += ["two one three one", "one two three"]
     found = sorted(report(spark, list(enumerate(texts)), [(5, "one two three one")], slop=2))
     assert [row[3:5] for row in found] == [((5,), ()), ((), (5,)), ((), ()), ((), ()), ((), ())]
 

@@ -42,7 +42,8 @@ def model(spark):
 def test_unseen_texts_are_identified_despite_unequal_references(spark, model):
     chance = random.Random(3)
     rows = [(0, made_up_text(chance, 8, syllables=SYLLABLES[name]).upper(), name) for name in [*SYLLABLES] * 40]
-    beginning, rest = (made_up_text(chance, count, syllables=SYLLABLES[name]) for count, name in [(9_000, "aa"), (30_000, "bb")])
+    beginning = made_up_text(chance, 9_000, syllables=SYLLABLES["aa"])
+    rest = made_up_text(chance, 30_000, syllables=SYLLABLES["bb"])
     found = language.identify_language(frame(spark, [*rows, (1, f"{beginning} {rest}", "bb")], LABELLED), model)
     assert model.languages == ["aa", "bb", "cc"]
     assert all(row.lang == row.lang_pred and 0.5 < row.lang_score <= 1 for row in found.collect())

@@ -50,9 +50,11 @@ def test_a_prediction_that_no_template_bears_out_stays_unconfirmed(spark, model)
 
 def test_odd_documents_get_one_row_each(spark, model):
     filler, mit = made_up_text(random.Random(2), 40_000), "Released under the MIT License."
-    rows = [(1, None), (2, ""), (3, f"x\n{filler} {mit}\n{filler} {mit}"), (None, mit), (4, f"{mit}\nAll rights reserved.")]
+    rows = [(1, None), (2, ""), (3, f"x\n{filler} {mit}\n{filler} {mit}"), (None, mit)]
+    rows += [(4, f"{mit}\nAll rights reserved.")]
     documents = frame(spark, [*rows, rows[-1]], DOCUMENT).selectExpr("*", "1 AS family", "2 AS words")
-    found = {row.doc_id: row for row in licenses.scan_licenses(licenses.classify_paragraphs(documents, model)).collect()}
+    scanned = licenses.scan_licenses(licenses.classify_paragraphs(documents, model))
+    found = {row.doc_id: row for row in scanned.collect()}
     expected = {1: [], 2: [], 3: ["MIT"], None: ["MIT"], 4: ["MIT", "proprietary"]}
     assert {doc_id: row.licenses for doc_id, row in found.items()} == expected
     assert (found[1].license, found[3].license, found[3].paragraph, found[3].similarity) == ("unknown", "MIT", 1, 1)

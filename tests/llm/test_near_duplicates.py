@@ -19,13 +19,15 @@ TINY_LIMITS = ChosenPath(small_bucket=2, task_bucket=12, max_depth=2, block_text
 
 def corpus():
     chance = random.Random(1)
-    numbered, base, long = [f"w{number}" for number in range(400)], made_up_words(chance, 120), made_up_text(chance, 30_000)
+    numbered = [f"w{number}" for number in range(400)]
+    base, long = made_up_words(chance, 120), made_up_text(chance, 30_000)
     texts = [made_up_text(chance, chance.randint(1, 80)) for _ in range(40)]
     # A chain in which only neighbours are alike, then a pair at exactly 0.8 and a text just below it.
     texts += [" ".join(numbered[start : start + 104]) for start in range(0, 100, 10)]
     texts += [" ".join(numbered[300 : 300 + length]) for length in (54, 44, 35)]
     texts += [" ".join([*base[:place], "edit", *base[place + 1 :]]) for place in range(0, 120, 3)]
-    texts += [texts[-1]] * 30 + [long, f"{long} more", None, "", "?!", "?!", "!?", "Two words", "two, WORDS.", "words two"]
+    texts += [texts[-1]] * 30 + [long, f"{long} more"]
+    texts += [None, "", "?!", "?!", "!?", "Two words", "two, WORDS.", "words two"]
     rows = list(enumerate(texts))
     return [*rows, rows[0], (None, texts[1]), (None, "a text without an id"), (2, "another text under a known id")]
 
@@ -67,7 +69,8 @@ def test_the_runs_reach_the_recall_at_exactly_the_threshold(recall):
     shingles = np.random.default_rng(0).integers(0, 1 << 64, (pairs, 100), np.uint64)
     sets = np.stack([shingles[:, :90], shingles[:, 10:]], axis=1)
     tokens = sample_tokens(sets.ravel(), 90 * np.arange(2 * pairs + 1), method.tokens)
-    rows, paths = np.repeat(np.arange(2 * pairs), method.runs), np.tile(np.arange(method.runs, dtype=np.uint64), 2 * pairs)
+    rows = np.repeat(np.arange(2 * pairs), method.runs)
+    paths = np.tile(np.arange(method.runs, dtype=np.uint64), 2 * pairs)
     for _ in range(method.max_depth):
         rows, paths = method.split(rows, paths, tokens)
     leaders = method.candidate_groups(paths, np.full(len(rows), method.max_depth), tokens[rows])

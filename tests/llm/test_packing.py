@@ -18,7 +18,7 @@ from tests.llm.corpus import made_up_text
 from tests.support import bag, frame
 
 SOURCED = "doc_id bigint, text string, source string"
-FRAGMENTS = ["a", "It", "'s", "'", " ", "  ", "\n", "\t", "é", "\xa0", "\x85", "\u2003", "\x1c", "字", "🌱", "7", "!", "\0"]
+FRAGMENTS = ["It", "'s", "  ", *"a' \n\té\xa0\x85\u2003\x1c字🌱7!\0"]
 
 
 @pytest.fixture(scope="module")

@@ -34,7 +34,8 @@ def test_the_longest_rule_that_fits_decides(spark):
 def test_links_are_counted_once_per_page(spark):
     html = """<A class=x HREF='HTTP://B.org/x'><a href="//b.org"><a href=https://c.org?q><a href="/local">
         <a href="http://a.org/self"><a rel="external nofollow" href="http://d.org"><img src="http://e.org">"""
-    pages = [(1, "http://a.org", html), (2, "http://a.org/2", "<a " * 50_000 + html[:36]), (3, None, html), (4, "//", None)]
+    pages = [(1, "http://a.org", html), (2, "http://a.org/2", "<a " * 50_000 + html[:36])]
+    pages += [(3, None, html), (4, "//", None)]
     assert bag(url_filter.host_links(frame(spark, pages, PAGE))) == bag([("a.org", "b.org", 2), ("a.org", "c.org", 1)])
 
 
@@ -67,7 +68,8 @@ def test_distrust_reaches_promoters_unless_trust_outweighs_it(spark):
 
     pages = [page("casino.org", "victim.org"), page("victim.org"), page("farm.org", "casino.org"), page("alone.org")]
     pages += [page("feeder.org", "farm.org"), page("good.com", "news.org"), page("news.org", "casino.org")]
-    judged = url_filter.filter_urls(frame(spark, [*pages, pages[0], page("casino.com")], PAGE).selectExpr("*", "1 AS host"), URL_RULES)
+    pages += [pages[0], page("casino.com")]
+    judged = url_filter.filter_urls(frame(spark, pages, PAGE).selectExpr("*", "1 AS host"), URL_RULES)
     assert judged.count() == 9 and not runs_python(plan_of(judged))
     blocked = sorted(row.host for row in judged.where("verdict = 'block'").collect())
     assert blocked == ["casino.org", "casino.org", "farm.org", "feeder.org"]

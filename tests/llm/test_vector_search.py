@@ -33,7 +33,8 @@ def test_the_results_are_those_of_scoring_every_vector(spark, bits, k):
     queries = [row for at, row in enumerate(rows) if at % 10 == 0 or len(row[1] or []) != 6]
     table = spark.createDataFrame(rows, VECTOR).selectExpr("*", "1 AS id", "2 AS block")
     index = vector_search.build_approximation_file(table, bits, block_values=500)
-    assert bag(vector_search.top_k(index, spark.createDataFrame(queries, VECTOR), k)) == bag(by_brute_force(rows, queries, k))
+    found = vector_search.top_k(index, spark.createDataFrame(queries, VECTOR), k)
+    assert bag(found) == bag(by_brute_force(rows, queries, k))
 
 
 def test_reading_stops_once_the_last_result_is_certain():
