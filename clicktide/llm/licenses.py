@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from clicktide.functions.columns import evaluate_once
 from clicktide.functions.literals import array_literal
 from clicktide.llm.license_texts import LOOK_ALIKES, TEMPLATES
+from clicktide.llm.sampling import sample_texts
 
 UNKNOWN = "unknown"
 _WORD = r"[\p{L}\p{Nd}]+"
@@ -71,10 +72,10 @@ def fit_licenses(
     Each document offers one of its lines, and those with the least hashes are taken.
     """
     lines = documents.select(F.split(text, _LINE_BREAK).alias("lines"), F.xxhash64(text).alias("hash"))
-    offered = evaluate_once(lines, line=F.get("lines", F.pmod("hash", F.size("lines")).cast("int"))).drop("lines")
-    fitting = offered.where(F.length("line").between(1, training.sample_chars))
-    sample = fitting.orderBy("hash").take(training.sample_paragraphs)
-    return train(templates, sorted({row.line for row in sample}), training)
+    offered = evaluate_once(lines, text=F.get("lines", F.pmod("hash", F.size("lines")).cast("int")))
+    fitting = offered.where(F.length("text") <= training.sample_chars).select("text", F.lit(UNKNOWN).alias("label"))
+    sample = sample_texts(fitting, training.sample_paragraphs, training.sample_paragraphs * training.sample_chars)
+    return train(templates, [row.text for row in sample], training)
 
 
 def train(
