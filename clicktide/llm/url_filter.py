@@ -42,8 +42,8 @@ class Rule(NamedTuple):
 class Propagation:
     """A walk follows a link with the chance ``damping``, and otherwise returns to a seed.
 
-    Scores are in units of an average seed's share. Propagation ends when no host passes on more than ``tolerance``. A
-    host is blocked if its distrust reaches ``min_distrust`` and exceeds ``trust_ratio`` times its trust.
+    Scores are in units of an average seed's share. Propagation ends when at most ``tolerance`` per seed is still under
+    way. A host is blocked if its distrust reaches ``min_distrust`` and exceeds ``trust_ratio`` times its trust.
     """
 
     damping: float = 0.85
@@ -122,11 +122,17 @@ def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation
 
         # Both walks advance together, told apart by ``trusted``. ``fresh`` is what a host has yet to pass on.
         scores = seeds.withColumns({"score": F.lit(1.0), "fresh": F.lit(1.0)})
-        while not scores.where(F.col("fresh") > propagation.tolerance).isEmpty():
+        under_way = started = _under_way(scores)
+        while any(under_way[walk] > propagation.tolerance * started[walk] for walk in started):
             scores = scratch.table(_pass_on(scores, lanes, edges, propagation.damping), replacing=scores)
+            under_way = _under_way(scores)
         return materialize(_verdicts(scores, seeds, propagation))
 
 
+def _under_way(scores: DataFrame) -> dict[bool, float]:
+    return dict(scores.groupBy("trusted").sum("fresh").collect())
+
+
 def _pass_on(scores: DataFrame, lanes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """One step of the power iteration. What arrives at a popular host is summed in each task before the shuffle."""
     sending = scores.where("fresh > 0").join(lanes, ["trusted", "host"]).join(edges, ["trusted", "host", "lane"])

@@ -62,6 +62,13 @@ def test_the_scores_solve_the_equations_of_personalised_pagerank(spark):
     assert found == pytest.approx(np.stack([pagerank(weights, [0, 1]), pagerank(weights.T, [2])], axis=1), abs=5e-4)
 
 
+def test_a_score_that_is_spread_thinly_still_gathers_again(spark):
+    links = [link for middle in range(2, 5_000) for link in [(0, middle, 1), (middle, 1, 1)]]
+    links = frame(spark, links, "source int, target int, weight int")
+    reputation = url_filter.host_reputation(links, frame(spark, [(0, True)], "host int, trusted boolean"))
+    assert reputation.where("host = 1").first().trust == pytest.approx(0.85**2 / (1 + 0.85 + 0.85**2))
+
+
 def test_distrust_reaches_promoters_unless_trust_outweighs_it(spark):
     def page(host, *targets):
         return None, f"http://{host}/", "".join(f'<a href="http://{target}/">' for target in targets)
