@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -48,7 +49,12 @@ class PositionalIndex:
         return self.entries.where(F.col("term").isNull()).select("doc", "doc_id", words)
 
 
-def build_index(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> PositionalIndex:
+def build_index(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text: str = "text",
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> PositionalIndex:
     """Index every word of every row. Each task stores the segment of its own documents, so nothing is shuffled.
 
     A null text has no words. Rows with a null or repeated id are indexed like any other.
@@ -64,7 +70,7 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text: str = "te
         "position",
         F.when(word.isNull(), F.col("id")).alias("doc_id"),
     )
-    return PositionalIndex(materialize(entries.sortWithinPartitions("term")))
+    return PositionalIndex(store(entries.sortWithinPartitions("term")))
 
 
 def benchmark_windows(items: DataFrame, window: int = 10, id_column: str = "item_id", text: str = "text") -> DataFrame:
@@ -163,11 +169,9 @@ def find_benchmark(index: PositionalIndex, windows: DataFrame, slop: int = 0) ->
 
     A window that several items share is searched once.
     """
-    spark = windows.sparkSession
-    with Scratch(spark) as scratch:
-        windows = scratch.table(windows.withColumn("phrase", F.xxhash64("terms")))
-        matches = search(index, windows.select("phrase", "terms").distinct(), slop)
-        return materialize(lookup(matches, windows.select("phrase", "item_id"), "phrase").drop("phrase"))
+    windows = materialize(windows.withColumn("phrase", F.xxhash64("terms")))
+    matches = search(index, windows.select("phrase", "terms").distinct(), slop)
+    return lookup(matches, windows.select("phrase", "item_id"), "phrase").drop("phrase")
 
 
 def contamination_report(index: PositionalIndex, matches: DataFrame) -> DataFrame:
@@ -202,9 +206,11 @@ def drop_contaminated(
 ) -> DataFrame:
     """``documents`` without those that match one of the ``benchmark_windows``, with all their columns.
 
-    Rows that share an id, or have none, stay or go together.
+    Each row is judged by its own text, even if its id is null or repeated.
     """
-    index = build_index(documents, id_column, text)
-    matched = find_benchmark(index, windows, slop).select("doc").distinct()
-    leaked = broadcast_if_small(materialize(index.documents.join(matched, "doc").select("doc_id").distinct()))
-    return documents.join(leaked, documents[id_column].eqNullSafe(leaked["doc_id"]), "left_anti")
+    identity = F.struct(documents[id_column].alias("id"), F.xxhash64(documents[text]).alias("hash"))
+    with Scratch(documents.sparkSession) as scratch:
+        index = build_index(documents.select(identity, text).toDF("doc_id", "text"), store=scratch.table)
+        matched = find_benchmark(index, windows, slop).select("doc").distinct()
+        leaked = broadcast_if_small(materialize(index.documents.join(matched, "doc").select("doc_id").distinct()))
+    return documents.join(leaked, identity == leaked["doc_id"], "left_anti")

@@ -92,7 +92,7 @@ def pack(
     ``weights`` are the target token proportions by source; ``None`` as a key stands for all sources that are not named.
     By default each source's target is its share of the corpus, and all but the ``max_queues`` largest share one queue.
     Every window of ``sequences_per_window`` sequences meets the targets to within a few tokens while no queue is dry.
-    Longer windows cut documents less often. Each queue is in the order of a hash of the ids, whatever the partitioning.
+    Longer windows cut documents less often. Each queue is shuffled by a hash of id and text, whatever the partitioning.
 
     A null or empty text is just ``end_id``, and a long one spans many sequences. A null source is not named. Rows with
     null or repeated ids are each packed, other columns are ignored, and an empty table gives no pieces.
@@ -100,7 +100,8 @@ def pack(
     if min(sequence_length, sequences_per_window, *(weights or {}).values()) <= 0:
         raise ValueError("Lengths and weights must be positive")
     encode, id_type = token_function(tokenizer_file, end_id)
-    rows = documents.select(id_column, F.col(source).cast("string"), encode(text)).toDF("doc_id", "source", "ids")
+    rows = documents.select(id_column, F.col(source).cast("string"), F.xxhash64(id_column, text), encode(text))
+    rows = rows.toDF("doc_id", "source", "hash", "ids")
     encoded = materialize(rows.withColumn("doc_tokens", (F.octet_length("ids") / id_type.itemsize).cast("long")))
 
     named = sorted(name for name in weights if name is not None) if weights else _largest_sources(encoded, max_queues)
@@ -126,8 +127,7 @@ def _largest_sources(encoded: DataFrame, count: int) -> list[str]:
 def _line_up(queued: DataFrame, tokens: int) -> DataFrame:
     """Add ``ahead``, the tokens before each document in its queue. Queues are cut into blocks by ranges of the hash."""
     blocks = max(4 * shuffle_width(queued.sparkSession), tokens // _TOKENS_PER_BLOCK)
-    hashed = queued.withColumn("hash", F.xxhash64(F.coalesce(F.col("doc_id").cast("string").cast("binary"), "ids")))
-    blocked = hashed.withColumn("block", F.shiftright("hash", 64 - blocks.bit_length()))
+    blocked = queued.withColumn("block", F.shiftright("hash", 64 - blocks.bit_length()))
 
     def earlier(tokens: str, within: list[str], order: list[str]) -> Column:
         before = Window.partitionBy(within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)

@@ -59,8 +59,10 @@ def test_proximity_allows_a_few_inserted_words_but_no_other_order(spark):
 
 def test_only_contaminated_rows_go(spark):
     rows = [(1, "the Secret answer", 1), (2, "the answer", 2), (3, None, 3), (None, "secret answer", 4)]
+    clean = [*rows[1:3], (None, "no secret", 5)]
     windows = decontamination.benchmark_windows(frame(spark, [(1, "secret answer")], ITEM))
-    assert bag(decontamination.drop_contaminated(frame(spark, rows, f"{DOCUMENT}, doc int"), windows)) == bag(rows[1:3])
+    documents = frame(spark, [*rows, clean[-1]], f"{DOCUMENT}, doc int")
+    assert bag(decontamination.drop_contaminated(documents, windows)) == bag(clean)
 
 
 def test_empty_tables_match_nothing(spark):
