@@ -55,7 +55,7 @@ def shard_by_bytes(
     kept = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
     located = _locate(rows.select(key, F.struct(*(rows[f"`{name}`"] for name in kept)).alias("row")), lows)
     rank = F.row_number().over(Window.partitionBy("cell").orderBy(*(F.col("key")[i] for i in range(len(keys)))))
-    return located.select(
+    return located.repartitionById(max(len(lows), 1), "cell").select(
         "row.*",
         F.get(array_literal(shard_of, T.IntegerType()), "cell").alias("shard"),
         (F.get(array_literal(first_slot, T.LongType()), "cell") + rank - 1).alias("slot"),
