@@ -94,17 +94,21 @@ class CrossParser:
         for step, column in enumerate(symbols):
             entries[step] = entry = self.table.take((entry >> 1) + column)
 
-        lanes = np.arange(symbols.shape[1])
-        while len(lanes := lanes[lanes + 1 < symbols.shape[1]] + 1):
-            entry = entries[-1, lanes - 1]
-            for step, column in enumerate(symbols):
-                entry = self.table.take((entry >> 1) + column[lanes])
-                differs = entry != entries[step, lanes]
-                lanes, entry = lanes[differs], entry[differs]
-                entries[step, lanes] = entry
-                if not len(lanes):
-                    break
-        return (entries.astype(np.uint8) & 1).T.ravel()[: len(stream)]
+        lanes, entry = np.arange(1, symbols.shape[1]), entry[:-1]
+        for step, column in enumerate(symbols):
+            entry = self.table.take((entry >> 1) + column[lanes])
+            differs = entry != entries[step, lanes]
+            lanes, entry = lanes[differs], entry[differs]
+            entries[step, lanes] = entry
+            if not len(lanes):
+                break
+
+        # In a periodic text two parses may never fall in. What follows such lanes is parsed byte by byte.
+        parsed, table = memoryview(entries.T.ravel()), memoryview(self.table)
+        for at in ((lanes + 1) * _LANE_BYTES).tolist():
+            while at < len(stream) and parsed[at] != (entry := table[(parsed[at - 1] >> 1) + padded[at]]):
+                parsed[at], at = entry, at + 1
+        return np.asarray(parsed)[: len(stream)] & 1
 
 
 @dataclass(frozen=True)

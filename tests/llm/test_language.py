@@ -30,6 +30,11 @@ def test_phrases_are_the_longest_matches_also_across_lanes(alphabet):
     assert np.flatnonzero(starts).tolist() == parsed_one_phrase_at_a_time(reference, text)
 
 
+def test_a_long_periodic_text_is_parsed_in_one_pass():
+    starts = language.CrossParser(language.SuffixAutomaton(b"baab")).phrase_starts(np.full(3_000_000, 97, np.uint8))
+    assert starts[::2].all() and not starts[1::2].any()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(2)
