@@ -25,7 +25,8 @@ from clicktide.llm.sampling import sample_texts
 
 UNKNOWN = "unknown"
 _WORD = r"[\p{L}\p{Nd}]+"
-_LINE_BREAK = "\n"
+# A blank line, or a line break after the end of a sentence. Lines that are merely wrapped stay together.
+PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
 
 
 @dataclass(frozen=True)
@@ -69,10 +70,10 @@ def fit_licenses(
 ) -> LicenseModel:
     """Fit the classifier on variants of ``templates``, with a sample of the corpus as the unknown class.
 
-    Each document offers one of its lines, and those with the least hashes are taken.
+    Each document offers one of its paragraphs, and those with the least hashes are taken.
     """
-    lines = documents.select(F.split(text, _LINE_BREAK).alias("lines"), F.xxhash64(text).alias("hash"))
-    offered = evaluate_once(lines, text=F.get("lines", F.pmod("hash", F.size("lines")).cast("int")))
+    split = documents.select(F.split(text, PARAGRAPH_BREAK).alias("parts"), F.xxhash64(text).alias("hash"))
+    offered = evaluate_once(split, text=F.get("parts", F.pmod("hash", F.size("parts")).cast("int")))
     fitting = offered.where(F.length("text") <= training.sample_chars).select("text", F.lit(UNKNOWN).alias("label"))
     sample = sample_texts(fitting, training.sample_paragraphs, training.sample_paragraphs * training.sample_chars)
     return train(templates, [row.text for row in sample], training)
@@ -169,7 +170,7 @@ def classify_paragraphs(
     model: LicenseModel,
     min_probability: float = 0.5,
     min_similarity: float = 0.5,
-    separator: str = _LINE_BREAK,
+    separator: str = PARAGRAPH_BREAK,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:

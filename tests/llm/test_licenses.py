@@ -19,6 +19,7 @@ NOTICES = {
     "Text is licensed under CC BY-SA 3.0; other terms may apply": "CC-BY-SA",
     "The data set is licensed under CC BY 4.0 by its makers": "CC-BY",
     "Our code is hereby released under the MIT license, see the file": "MIT",
+    "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy of this\n# software": "MIT",
     "They renewed their fishing license at the public office.": "unknown",
     "We reserved a table for all of us.": "unknown",
 }
@@ -32,7 +33,7 @@ def model(spark):
 
 
 def test_new_wordings_get_their_family_and_the_probability_of_the_regression(spark, model):
-    paragraphs = licenses.classify_paragraphs(frame(spark, [(1, "\n".join(NOTICES))], DOCUMENT), model)
+    paragraphs = licenses.classify_paragraphs(frame(spark, [(1, "\n\n".join(NOTICES))], DOCUMENT), model)
     assert "Exchange" not in plan_of(paragraphs) and not runs_python(plan_of(paragraphs))
     rows = paragraphs.collect()
     assert {row.text: row.family if row.confirmed else "unknown" for row in rows} == NOTICES
@@ -50,7 +51,7 @@ def test_a_prediction_that_no_template_bears_out_stays_unconfirmed(spark, model)
 
 def test_odd_documents_get_one_row_each(spark, model):
     filler, mit = made_up_text(random.Random(2), 40_000), "Released under the MIT License."
-    rows = [(1, None), (2, ""), (3, f"x\n{filler} {mit}\n{filler} {mit}"), (None, mit)]
+    rows = [(1, None), (2, ""), (3, f"x.\n{filler} {mit}\n{filler} {mit}"), (None, mit)]
     rows += [(4, f"{mit}\nAll rights reserved.")]
     documents = frame(spark, [*rows, rows[-1]], DOCUMENT).selectExpr("*", "1 AS family", "2 AS words")
     scanned = licenses.scan_licenses(licenses.classify_paragraphs(documents, model))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +53,20 @@ def test_held_out_toxicity(spark, data_root):
     assert flagged[1] >= 0.85 and flagged[0] <= 0.02
 
 
+def test_every_licence_line_is_found_and_nothing_else(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    marks = {
+        "Apache": "Licensed under the Apache License",
+        "CC-BY-NC": "Licensed under CC BY-NC",
+        "GPL": "the GNU General Public License",
+        "MIT": "Released under the MIT License",
+        "proprietary": "All rights reserved",
+    }
+    rows = queries.document_licenses(spark, data_dir).join(read_table(spark, data_dir, "documents"), "doc_id").collect()
+    assert all(family in row.licenses for row in rows for family, mark in marks.items() if mark in row.text)
+    assert all(re.search("(?i)licens|rights|released", row.text) for row in rows if row.licenses)
+
+
 def test_the_pipeline_packs_the_clean_documents_and_no_others(spark, data_dir, tables):
     def ids(sql):
         return {row[0] for row in tables.sql(sql).fetchall()}
