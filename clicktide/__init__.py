@@ -1,3 +1,3 @@
 """Ad reach, inactivity alerts and database loads over message streams, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

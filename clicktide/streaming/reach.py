@@ -2,8 +2,7 @@
 
 Lateness is judged click by click, in order of arrival, so results do not depend on how the stream is cut into
 batches. The large state is which devices each open hour has seen. The job that reports only closed hours spools them
-and counts once. The jobs that report each new device look it up in Spark's state store; as that store drops late rows,
-they read the topic a second time to report those.
+and counts once. The jobs that report each new device look it up in Spark's state store.
 """
 
 from __future__ import annotations
@@ -15,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktide.functions.columns import evaluate_once
 from clicktide.functions.epoch import DAY_MS, HOURS, Tumbling, earlier
-from clicktide.operators.decode import accepted, decode_clicks
+from clicktide.operators.decode import accepted, decode_clicks, without_valid_text
 from clicktide.operators.distinct import WINDOW_END, Reach, with_window_end
 from clicktide.operators.joins import lookup
 from clicktide.operators.lateness import DEFAULT_DELAY_MS, mark_late, with_closing_time
@@ -210,7 +210,9 @@ def _start(
 
 def _with_first_clicks(messages: DataFrame, reach: Reach, remember_ms: int) -> DataFrame:
     """The decoded messages, and one more row, marked by ``first_click``, for each device that is new to its window."""
-    decoded = decode_clicks(messages)
+    # Both branches read one shuffle, so the topic is read and decoded once. The generator keeps their filters above it.
+    shuffled = without_valid_text(decode_clicks(messages)).repartition("seq")
+    decoded = evaluate_once(shuffled, **{name: F.col(name) for name in shuffled.columns})
     newcomers = distinct_in_window(accepted(decoded), reach, remember_ms, first_click=F.min(F.struct(*ARRIVAL_ORDER)))
     return decoded.unionByName(newcomers.drop(reach.item), allowMissingColumns=True)
 

@@ -46,7 +46,7 @@ def test_cutting_keys_adds_no_shuffle_of_the_rows(spark, odd_dir, tiny_slices, q
 def test_sessions_scan_once_and_meet_by_user_only_as_sums(spark, odd_dir, tiny_slices):
     plan = plan_of(visits.browsing_sessions(spark, odd_dir))
     by_user, by_span, by_view = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
-    assert plan.count("FileScan") == 1 and "seq" in by_view and "span" in by_span and by_user.count("#") == 1
+    assert plan.count("FileScan") == 1 and "seq" in by_view and [by_span.count("#"), by_user.count("#")] == [2, 1]
 
 
 def test_summaries_that_carry_text_are_not_forced_into_a_broadcast(spark, odd_dir, tiny_slices):

@@ -112,8 +112,9 @@ def test_running_counts_are_current_after_every_run(spark, inbox):
     table = reach.running_reach_table(str(inbox.root / "reach"))
     first, *rest = cut(as_lines(CLICKS), 77, 150)
     inbox.deliver(first)
-    run_job(inbox, reach.start_running_reach_job, table)
+    query, _ = run_job(inbox, reach.start_running_reach_job, table)
     assert bag(table.read(spark)) == bag(count_reach(CLICKS[:77])[0])
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 77
     inbox.deliver(*rest)
     run_job(inbox, reach.start_running_reach_job, table)
     assert bag(table.read(spark)) == bag(COUNTS)
