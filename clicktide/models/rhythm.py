@@ -67,7 +67,7 @@ class DailyRhythm:
         signal = expected * max(excess, 0.0) / total
         rhythm = (expected + departure * signal / (signal + noise)) / total * volume
         both = cells.select(key, "hour", rhythm.alias("rhythm"), F.get("last_day", "hour").alias("last"))
-        return cls(both.select(key, "hour", _blend(key).alias("rate")), key, cut_ms)
+        return cls(_blended(both, key), key, cut_ms)
 
     def forecast(self) -> DataFrame:
         """The ``forecast`` for each key and each of the 24 windows after the cut."""
@@ -79,14 +79,19 @@ def _by_hour(value: Column) -> Column:
     return F.array(*(F.sum(F.when(F.col("hour") == hour, value).otherwise(0.0)) for hour in range(_HOURS_PER_DAY)))
 
 
-def _blend(key: str) -> Column:
-    """Shrink a key's ``last`` day towards its ``rhythm`` (James and Stein, 1961), taking the counts to be Poisson."""
+def _blended(cells: DataFrame, key: str) -> DataFrame:
+    """Shrink each key's ``last`` day towards its ``rhythm`` (James and Stein, 1961).
+
+    Chance is that of Poisson counts, or less for a key whose departure changes less than that from hour to hour.
+    """
     whole_day = Window.partitionBy(key)
     difference, variance = F.col("last") - F.col("rhythm"), (F.col("last") + F.col("rhythm")) / 2
+    cells = cells.withColumn("change", difference - F.lag(difference).over(whole_day.orderBy("hour")))
     deviation = F.sqrt(F.sum(2 * variance**2 + variance).over(whole_day))
-    by_chance = F.sum(variance).over(whole_day) + _CHANCE_DEVIATIONS * deviation
+    if_poisson = F.sum(variance).over(whole_day) + _CHANCE_DEVIATIONS * deviation
+    by_chance = F.least(if_poisson, F.sum(F.col("change") ** 2).over(whole_day))
     weight = F.greatest(1 - F.try_divide(by_chance, F.sum(difference**2).over(whole_day)), F.lit(0.0))
-    return F.col("rhythm") + weight * difference
+    return cells.select(key, "hour", (F.col("rhythm") + weight * difference).alias("rate"))
 
 
 def _next_volume_and_noise(history: DataFrame, decay: float, total: float) -> tuple[float, float]:
