@@ -172,7 +172,7 @@ def _seats(groups: DataFrame, texts: DataFrame, method: ChosenPath, scratch: Scr
     members = lookup(anchored, parts, "anchor").select(
         _node("doc_id", "digest").alias("node"), "copies", block.alias("block"), F.explode("groups").alias("group")
     )
-    blocks = scratch.table(members.groupBy("group").agg(F.collect_set("block").alias("blocks")))
+    blocks = scratch.table(members.groupBy("group").agg(F.sort_array(F.collect_set("block")).alias("blocks")))
     partners = F.array_distinct(F.flatten(F.collect_set("blocks")))
     return lookup(members, blocks, "group").groupBy("node", "copies", "block").agg(partners.alias("partners"))
 

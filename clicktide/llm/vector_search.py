@@ -119,7 +119,8 @@ def _approximate(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Re
                 highs = ordered[np.append(np.searchsorted(ordered, lows[1:]), len(values)) - 1]
                 cells[:, dimension] = np.searchsorted(lows, values, side="right") - 1
                 marks.append(np.stack([lows, highs], axis=1).tobytes())
-            stored = {"cells": cells, "ids": batch["id"][start:stop].to_numpy(), "vectors": vectors}
+            narrowest = np.min_scalar_type(min(vectors.min(), ~vectors.max()))
+            stored = {"cells": cells, "ids": batch["id"][start:stop].to_numpy(), "vectors": vectors.astype(narrowest)}
             yield pa.record_batch(
                 {"block": batch["block"][start : start + 1], "marks": [marks]}
                 | {name: [values.tobytes()] for name, values in stored.items()}
@@ -165,7 +166,8 @@ def _refine(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
     for batch in batches:
         for tile in batch.to_struct_array():
             block, found = Block(tile), []
-            vectors = np.frombuffer(tile["vectors"].as_py(), np.int64).reshape(len(block.ids), -1)
+            exact, cells = tile["vectors"].as_buffer(), tile["cells"].as_buffer()
+            vectors = np.frombuffer(exact, f"i{exact.size // cells.size}").reshape(len(block.ids), -1)
             for query, vector, lower, _ in block.bounds(tile["queries"].values):
                 rows, scores = read_in_bound_order(vectors, vector, lower, min(query["sure"].as_py(), _LONGEST), k)
                 found.append(np.stack([np.full(len(rows), query["id"].as_py()), block.ids[rows], scores]))
