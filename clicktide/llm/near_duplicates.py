@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from clicktide.llm.chosen_path import ChosenPath, merge
 from clicktide.llm.shingles import overlaps, sample_tokens, shingle_hashes
 from clicktide.llm.words import mix
-from clicktide.llm.workers import binaries, raw_bytes, run_bounds, text_function, whole_groups
+from clicktide.llm.workers import binaries, map_batches, raw_bytes, run_bounds, text_function, whole_groups
 from clicktide.operators.components import connected_components
 from clicktide.operators.joins import lookup
 from clicktide.session import Scratch, broadcast_if_small, materialize
@@ -122,7 +122,7 @@ def _candidate_groups(sketches: DataFrame, method: ChosenPath, scratch: Scratch)
     frontier = sketches.withColumn("paths", F.sequence(F.lit(1).cast("long"), F.lit(method.runs)))
     manageable = []
     for depth in range(1, method.max_depth + 1):
-        entries = scratch.table(frontier.mapInArrow(partial(_descend, method=method), "set long, path long"))
+        entries = scratch.table(map_batches(frontier, _descend, "set long, path long", method=method))
         sizes = scratch.table(entries.groupBy("path").count().where(F.col("count") > 1))
         too_large = F.col("count") > method.task_bucket
         shared = scratch.table(lookup(entries, sizes, "path"), replacing=entries)
@@ -133,7 +133,7 @@ def _candidate_groups(sketches: DataFrame, method: ChosenPath, scratch: Scratch)
         frontier = sketches.join(oversized.groupBy("set").agg(F.collect_list("path").alias("paths")), "set")
 
     buckets = sketches.join(reduce(DataFrame.union, manageable), "set").repartition("path").sortWithinPartitions("path")
-    groups = buckets.mapInArrow(partial(_finish_recursion, method=method), "group long, set long")
+    groups = map_batches(buckets, _finish_recursion, "group long, set long", method=method)
     return groups.distinct().union(oversized.select("path", "set"))
 
 
@@ -192,7 +192,7 @@ def _verify(documents: DataFrame, seats: DataFrame, method: ChosenPath) -> DataF
     node = tiles.schema["node"].dataType
     schema = T.StructType().add("node", node).add("leader", node).add("links", T.LongType())
     together = tiles.repartition("tile").sortWithinPartitions("tile", "right", "node")
-    return together.mapInArrow(partial(_compare_tiles, method=method), schema)
+    return map_batches(together, _compare_tiles, schema, method=method)
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], method: ChosenPath) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import types as T
 
 from clicktide.functions.literals import array_literal, as_struct_type
 from clicktide.llm.tokens import token_function
-from clicktide.llm.workers import binaries, offsets_of, ranges, raw_bytes, run_bounds, ship_package
+from clicktide.llm.workers import binaries, map_batches, offsets_of, ranges, raw_bytes, run_bounds, ship_package
 from clicktide.session import broadcast_if_small, materialize, shuffle_width
 
 # Credit is counted in this fraction of a token, so that every task computes exactly the same deficits.
@@ -115,8 +114,8 @@ def pack(
     schedule = DeficitRoundRobin(totals, targets, sequence_length * sequences_per_window)
 
     schema = T.StructType([*encoded.select("doc_id", "source").schema, *as_struct_type(_PIECE_FIELDS)])
-    cut = partial(_cut_batches, schedule=schedule, sequence_length=sequence_length, id_type=id_type)
-    return _line_up(queued, sum(totals)).mapInArrow(cut, schema)
+    in_line = _line_up(queued, sum(totals))
+    return map_batches(in_line, _cut_batches, schema, schedule=schedule, length=sequence_length, id_type=id_type)
 
 
 def _largest_sources(encoded: DataFrame, count: int) -> list[str]:
@@ -142,14 +141,14 @@ def _line_up(queued: DataFrame, tokens: int) -> DataFrame:
 
 
 def _cut_batches(
-    batches: Iterator[pa.RecordBatch], schedule: DeficitRoundRobin, sequence_length: int, id_type: np.dtype
+    batches: Iterator[pa.RecordBatch], schedule: DeficitRoundRobin, length: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         offsets = raw_bytes(batch["ids"])[1][:-1] // id_type.itemsize
         # Neighbours in one queue have the same lead over their offset in the batch.
         keys = [batch["queue"].to_numpy(), batch["ahead"].to_numpy() - offsets, offsets // _TOKENS_PER_STEP]
         for start, stop in pairwise(np.unique(np.concatenate([run_bounds(key) for key in keys]))):
-            yield _cut(batch[start:stop], schedule, sequence_length, id_type)
+            yield _cut(batch[start:stop], schedule, length, id_type)
 
 
 def _cut(documents: pa.RecordBatch, schedule: DeficitRoundRobin, length: int, id_type: np.dtype) -> pa.RecordBatch:

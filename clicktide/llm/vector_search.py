@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.workers import run_bounds, ship_package, whole_groups
+from clicktide.llm.workers import map_batches, run_bounds, whole_groups
 from clicktide.session import Scratch, materialize
 
 _QUERIES_PER_SCAN = 128
@@ -51,14 +50,13 @@ def build_approximation_file(
     """
     if not 1 <= bits <= 8:
         raise ValueError("bits must be from 1 to 8")
-    ship_package(vectors.sparkSession)
     rows = _usable(vectors, id_column, vector)
     count, dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     block_count = count * (dimensions or 1) // block_values + 1
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(block_count)))
     together = dealt.distinct().repartition("block").sortWithinPartitions("block", "id")
     schema = "block long, marks array<binary>, cells binary, ids binary, vectors binary"
-    return ApproximationFile(materialize(together.mapInArrow(partial(_approximate, bits=bits), schema)), block_count)
+    return ApproximationFile(materialize(map_batches(together, _approximate, schema, bits=bits)), block_count)
 
 
 def top_k(
@@ -81,7 +79,7 @@ def top_k(
         batches = queries.groupBy(lane).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
         tiles = batches.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(index.block_count - 1))))
         scanned = tiles.join(index.blocks.drop("vectors").hint("merge"), "block")
-        bounds = scratch.table(scanned.mapInArrow(partial(_scan, k=k), _BOUNDS))
+        bounds = scratch.table(map_batches(scanned, _scan, _BOUNDS, k=k))
 
         nearest_first = Window.partitionBy("id").orderBy("sure")
         uppers = bounds.select("id", F.explode("uppers").alias("sure"))
@@ -90,7 +88,7 @@ def top_k(
         visits = bounds.join(asked, "id").where(F.col("lower") <= F.col("sure"))
         requests = visits.groupBy("block", lane).agg(F.collect_set(F.struct("id", "vector", "sure")).alias("queries"))
         read = requests.join(index.blocks.hint("merge"), "block")
-        scores = read.mapInArrow(partial(_refine, k=k), "query_id long, vec_id long, score long")
+        scores = map_batches(read, _refine, "query_id long, vec_id long, score long", k=k)
 
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return materialize(scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))

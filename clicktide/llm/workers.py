@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import io
+import sys
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -12,8 +15,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicktide.folders import Folder
 from clicktide.session import new_work_folder
@@ -46,13 +50,38 @@ def text_function(
     ship_package(SparkSession.active())
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = start()
-        for texts in batches:
-            yield pa.concat_arrays([compute(chunk) for chunk in chunks(texts, chunk_bytes)])
+        yield from _by_chunk(start(), batches, chunk_bytes)
+        release_memory()
 
     return F.arrow_udf(over_texts, returns)
 
 
+def _by_chunk(compute: Callable[[pa.Array], pa.Array], batches: Iterator[pa.Array], limit: int) -> Iterator[pa.Array]:
+    for texts in batches:
+        yield pa.concat_arrays([compute(chunk) for chunk in chunks(texts, limit)])
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: T.StructType | str, **arguments: object
+) -> DataFrame:
+    """``function(batches, **arguments)`` over the Arrow batches of each partition."""
+    ship_package(rows.sparkSession)
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches, **arguments)
+        release_memory()
+
+    return rows.mapInArrow(over_batches, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Idle workers would otherwise hold their peak while the JVM needs its own."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Whole texts in runs of about ``limit`` bytes, which bounds the memory to process them. Null becomes empty."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy() + 1, dtype=np.int64)
