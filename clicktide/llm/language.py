@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.sampling import sample_texts
+from clicktide.llm.sampling import fit_in_task, sample_texts
 from clicktide.llm.words import lower_case_stream
 from clicktide.llm.workers import text_function
 
@@ -170,10 +171,14 @@ def fit_languages(
     """
     examples = labelled.where(F.col(text).rlike(r"\p{L}")).select(text, F.col(label).cast("string"))
     sample = sample_texts(examples.toDF("text", "label"), sample_texts_per_language, sample_bytes_per_language)
+    return fit_in_task(sample, partial(_build_model, reference_bytes=reference_bytes))
+
+
+def _build_model(texts: Sequence[str], sorted_labels: Sequence[str], reference_bytes: int) -> LanguageModel:
     languages, automata = [], []
-    for language, rows in groupby(sample, key=lambda row: row.label):
+    for language, examples in groupby(zip(sorted_labels, texts), key=lambda example: example[0]):
         languages.append(language)
-        automata.append(SuffixAutomaton(_reference([row.text for row in rows], reference_bytes)))
+        automata.append(SuffixAutomaton(_reference([text for _, text in examples], reference_bytes)))
         if sum(automaton.edges.nbytes for automaton in automata) > MAX_MODEL_BYTES:
             raise ValueError("The model is too large to send to the executors; lower reference_bytes")
     return LanguageModel(languages, automata)

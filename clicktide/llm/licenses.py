@@ -76,7 +76,7 @@ def fit_licenses(
     offered = evaluate_once(split, text=F.get("parts", F.pmod("hash", F.size("parts")).cast("int")))
     fitting = offered.where(F.length("text") <= training.sample_chars).select("text", F.lit(UNKNOWN).alias("label"))
     sample = sample_texts(fitting, training.sample_paragraphs, training.sample_paragraphs * training.sample_chars)
-    return train(templates, [row.text for row in sample], training)
+    return train(templates, [row.text for row in sample.collect()], training)
 
 
 def train(

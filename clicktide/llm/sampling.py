@@ -1,22 +1,29 @@
-"""Bounded samples of labelled texts: the only texts that leave the executors when a model is fitted."""
+"""Bounded samples of labelled texts, and fitting models on them."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
 from itertools import accumulate, groupby
+from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktide.functions.literals import small_frame
+from clicktide.llm.workers import map_batches
 from clicktide.session import Scratch
 
 MAX_SAMPLE_TEXTS = 200_000
 MAX_SAMPLE_BYTES = 256 << 20
 
+Model = TypeVar("Model")
 
-def sample_texts(documents: DataFrame, max_texts: int, max_bytes: int, labels: DataFrame | None = None) -> list[Row]:
-    """Rows ``(label, text)`` of whole, distinct texts, sorted by label: per label up to both bounds.
+
+def sample_texts(documents: DataFrame, max_texts: int, max_bytes: int, labels: DataFrame | None = None) -> DataFrame:
+    """Rows ``(label, hash, text)`` of whole, distinct texts, sorted in one partition: per label up to both bounds.
 
     ``documents`` have a ``text``, and either a ``label`` or an ``id`` under which ``labels`` gives it. Texts are taken
     in the order of their hashes, so the sample does not depend on the partitioning, and only the chosen ones are
@@ -35,8 +42,21 @@ def sample_texts(documents: DataFrame, max_texts: int, max_bytes: int, labels: D
         raise ValueError("The sample would be too large; use fewer labels or fewer bytes per label")
 
     wanted = small_frame(documents.sparkSession, chosen, labelled.select("label", "hash").schema)
-    texts = hashed.select("hash", "text").join(F.broadcast(wanted), "hash").groupBy("label", "hash").agg(F.min("text"))
-    return [Row(label=label, text=text) for label, _, text in sorted(texts.collect())]
+    found = hashed.select("hash", "text").join(F.broadcast(wanted), "hash")
+    texts = found.groupBy("label", "hash").agg(F.min("text").alias("text"))
+    return texts.repartition(1).sortWithinPartitions("label", "hash")
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[list[str], list], Model]) -> Model:
+    """``fit(texts, labels)`` on the result of ``sample_texts``. It runs on an executor, which sends back the model."""
+    fitted = map_batches(sample, _fit, "model binary", fit=fit).collect()
+    return pickle.loads(fitted[0].model) if fitted else fit([], [])
+
+
+def _fit(batches: Iterator[pa.RecordBatch], fit: Callable) -> Iterator[pa.RecordBatch]:
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    model = fit([row["text"] for row in rows], [row["label"] for row in rows])
+    yield pa.record_batch({"model": [pickle.dumps(model)]})
 
 
 def _leading(candidates: DataFrame, count: int) -> list[Row]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm import recurrent
-from clicktide.llm.sampling import sample_texts
+from clicktide.llm.sampling import fit_in_task, sample_texts
 from clicktide.llm.shingles import sample_tokens, shingle_hashes
 from clicktide.llm.toxicity import Features, ToxicityModel, Windows
 from clicktide.llm.workers import chunks, offsets_of, ranges, run_bounds
@@ -94,7 +95,7 @@ def fit_toxicity(
     known = labels.select(id_column, F.col(label).cast("boolean")).toDF("id", "label")
     texts = documents.select(id_column, text).toDF("id", "text")
     sample = sample_texts(texts, training.sample_texts, training.sample_bytes, known)
-    return train([row.text for row in sample], [row.label for row in sample], training)
+    return fit_in_task(sample, partial(train, training=training))
 
 
 def train(texts: Sequence[str], labels: Sequence[bool], training: Training = Training()) -> ToxicityModel:
@@ -118,7 +119,6 @@ def train(texts: Sequence[str], labels: Sequence[bool], training: Training = Tra
         toxic = labels[sample.texts] > 0
         _seed_embeddings(weights, lexicons, Windows(sample.words[toxic], sample.texts[toxic], sample.bags))
         _descend(model, sample, labels, training, random)
-    pa.default_memory_pool().release_unused()
     return model
 
 

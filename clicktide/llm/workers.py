@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import ctypes
-import gc
 import io
 import sys
 import weakref
@@ -75,8 +74,7 @@ def map_batches(
 
 
 def release_memory() -> None:
-    """Hand freed memory back to the system. Idle workers would otherwise hold their peak while the JVM needs its own."""
-    gc.collect()
+    """Hand freed memory back to the system. An idle worker would otherwise keep its peak from the JVM."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
         libc.malloc_trim(0)
