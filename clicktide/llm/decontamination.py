@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.columns import evaluate_once
 from clicktide.operators.joins import lookup
-from clicktide.session import Scratch, broadcast_if_small, materialize
+from clicktide.session import Scratch, broadcast_if_small, materialize, settings
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -53,15 +53,18 @@ def build_index(
     documents: DataFrame,
     id_column: str = "doc_id",
     text: str = "text",
+    segment_bytes: int | None = 6 << 20,
     store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> PositionalIndex:
-    """Index every word of every row. Each task stores the segment of its own documents, so nothing is shuffled.
+    """Index every word of every row. Each task sorts and stores the segment of its own documents.
+
+    Sorting postings takes about twenty times the room of their compressed text. The texts are therefore first dealt
+    into segments of ``segment_bytes``, whose postings fit in memory. With ``None`` they stay where they are.
 
     A null text has no words. Rows with a null or repeated id are indexed like any other.
     """
-    numbered = documents.select(
-        F.monotonically_increasing_id().alias("doc"), F.col(id_column).alias("id"), F.col(text).alias("text")
-    )
+    rows = documents.select(id_column, text).toDF("id", "text")
+    numbered = (rows.hint("rebalance") if segment_bytes else rows).withColumn("doc", F.monotonically_increasing_id())
     ending_in_null = F.concat(_words("text"), F.array(F.lit(None).cast("string")))
     word = F.col("word")
     entries = numbered.select("doc", "id", F.posexplode(ending_in_null).alias("position", "word")).select(
@@ -70,7 +73,9 @@ def build_index(
         "position",
         F.when(word.isNull(), F.col("id")).alias("doc_id"),
     )
-    return PositionalIndex(store(entries.sortWithinPartitions("term")))
+    sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(segment_bytes)} if segment_bytes else {}
+    with settings(documents.sparkSession, sizing):
+        return PositionalIndex(store(entries.sortWithinPartitions("term")))
 
 
 def benchmark_windows(items: DataFrame, window: int = 10, id_column: str = "item_id", text: str = "text") -> DataFrame:
