@@ -14,12 +14,14 @@ from pyspark.sql import types as T
 from clicktide.functions.literals import array_literal, as_struct_type
 from clicktide.llm.tokens import token_function
 from clicktide.llm.workers import binaries, map_batches, offsets_of, ranges, raw_bytes, run_bounds, ship_package
-from clicktide.session import broadcast_if_small, materialize, shuffle_width
+from clicktide.session import broadcast_if_small, materialize, settings, shuffle_width
 
 # Credit is counted in this fraction of a token, so that every task computes exactly the same deficits.
 _CREDIT_BITS = 12
 _TOKENS_PER_STEP = 1 << 19
 _TOKENS_PER_BLOCK = 1 << 24
+# The JVM and the worker each hold several copies of a batch, beside the worker's vocabulary and remembered words.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(5 << 20)}
 _PIECE_FIELDS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -101,7 +103,8 @@ def pack(
     encode, id_type = token_function(tokenizer_file, end_id)
     rows = documents.select(id_column, F.col(source).cast("string"), F.xxhash64(id_column, text), encode(text))
     rows = rows.toDF("doc_id", "source", "hash", "ids")
-    encoded = materialize(rows.withColumn("doc_tokens", (F.octet_length("ids") / id_type.itemsize).cast("long")))
+    with settings(documents.sparkSession, _SMALL_BATCHES):
+        encoded = materialize(rows.withColumn("doc_tokens", (F.octet_length("ids") / id_type.itemsize).cast("long")))
 
     named = sorted(name for name in weights if name is not None) if weights else _largest_sources(encoded, max_queues)
     place = F.array_position(array_literal(named, T.StringType()), F.col("source"))
