@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 TURN_START = "<|im_start|>"
@@ -29,6 +31,7 @@ def expand_replies(
     target_role: str = "assistant",
     keep_unanswered: bool = False,
     replies_per_task: int = 32,
+    per_conversation: Callable[[DataFrame], DataFrame] = lambda examples: examples,
 ) -> DataFrame:
     """One example per turn of ``target_role``: all earlier turns as context, and that reply alone under the loss.
 
@@ -39,6 +42,9 @@ def expand_replies(
     The last example holds its whole conversation, which must therefore fit a row. The examples of a long conversation,
     whose size is quadratic in its length, are made by different tasks, ``replies_per_task`` at a time.
 
+    ``per_conversation`` is a further step on the examples that treats each conversation on its own, such as a grouping
+    by ``conv_id``. Given here, it shuffles only the long conversations again, as the others are still together.
+
     A null text or role is empty. Turns without a number come last, ties go by role and then text, and a repeated row is
     a turn of its own. Rows without a conversation id form one conversation. Other columns are ignored, and an empty
     table gives no examples.
@@ -46,20 +52,35 @@ def expand_replies(
     cleaned = turns.select(conversation, order, role, text).toDF("conv_id", "turn", "role", "text").fillna(
         "", ["role", "text"]
     )
-    transcripts = _transcripts(cleaned, target_role, keep_unanswered).where(F.size("masks") > 0)
+    replies = F.count_if(F.col("role") == target_role)
+    whole = _in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    measured = cleaned.withColumn("is_long", replies.over(whole) > replies_per_task)
+    short = _transcripts(measured.where(~F.col("is_long")), target_role, keep_unanswered)
+    long = _transcripts(measured.where("is_long"), target_role, keep_unanswered)
+    in_place = _examples(short.withColumns({"first": F.lit(0), "examples": F.size("masks")}))
+    spread = _examples(_batches(long, replies_per_task).repartition("conv_id", "first"))
+    return per_conversation(in_place).unionByName(per_conversation(spread))
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
 
-    batch_starts = F.sequence(F.lit(0), F.size("masks") - 1, F.lit(replies_per_task))
-    batch = F.slice("masks", F.col("first") + 1, replies_per_task)
-    batches = transcripts.withColumn("first", F.explode(batch_starts)).select(
+
+def _batches(transcripts: DataFrame, size: int) -> DataFrame:
+    """Each transcript's masks, ``size`` at a time from the ``first``, with as much of its text as they need."""
+    batch = F.slice("masks", F.col("first") + 1, size)
+    return transcripts.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("masks") - 1, F.lit(size)))).select(
         "conv_id",
         "first",
         F.size("masks").alias("examples"),
         batch.alias("masks"),
         F.left("text", F.element_at(batch, -1)["end"]).alias("text"),
     )
-    spread = batches.where("first = 0").unionByName(batches.where("first > 0").repartition("conv_id", "first"))
+
+
+def _examples(batches: DataFrame) -> DataFrame:
     example = F.col("first") + F.col("index")
-    return spread.select("*", F.posexplode("masks").alias("index", "mask")).select(
+    return batches.select("*", F.posexplode("masks").alias("index", "mask")).select(
         "conv_id",
         example.alias("example"),
         (example == F.col("examples") - 1).alias("is_last"),
@@ -73,7 +94,7 @@ def _transcripts(turns: DataFrame, target_role: str, keep_unanswered: bool) -> D
     """Each conversation formatted once, with the ``masks`` of its examples and where each example ends."""
     header = F.concat(F.lit(TURN_START), F.replace(escape("role"), F.lit("\n"), F.lit(ROLE_BREAK)), F.lit("\n"))
     formatted = F.concat(header, escape("text"), F.lit(TURN_END))
-    in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    in_order = _in_order()
     placed = turns.withColumns(
         {
             "end": F.sum(F.length(formatted)).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),

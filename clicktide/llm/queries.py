@@ -60,7 +60,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_audit(turns: DataFrame) -> DataFrame:
     """Expand conversations into examples, and digest what can be read back from those: all turns, and all targets."""
-    examples = chat.expand_replies(turns, keep_unanswered=True)
+    return chat.expand_replies(turns, keep_unanswered=True, per_conversation=_digest_examples)
+
+
+def _digest_examples(examples: DataFrame) -> DataFrame:
     read = examples.select(
         "conv_id",
         F.when(F.col("is_last"), chat.read_turns("text")).alias("turns"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from hashlib import sha256
 
 from clicktide.llm import chat
@@ -48,5 +49,18 @@ def test_odd_conversations_read_back_exactly(spark):
     assert bag(audit.drop("formatted_chars", "n_examples")) == bag(expected)
 
 
+def test_spreading_a_conversation_does_not_change_its_examples(spark):
+    rows = [(size, turn, ["user", "assistant"][turn % 2], f"t{turn}") for size in range(1, 12) for turn in range(size)]
+    turns = frame(spark, rows, TURN)
+    spread, whole = (chat.expand_replies(turns, keep_unanswered=True, replies_per_task=size) for size in (2, 32))
+    assert bag(spread) == bag(whole) and whole.count() == 36
+
+
+def test_reading_back_shuffles_only_the_long_conversations_again(spark):
+    turns = spark.range(200, numPartitions=4).selectExpr("id % 50 conv_id", "id turn", "'assistant' role", "'a' text")
+    short, long = re.split(r"\n   \+- ", plan_of(chat_audit(turns)))
+    assert (short.count("Exchange"), long.count("Exchange")) == (1, 3)
+
+
 def test_an_empty_table_gives_no_examples(spark):
     assert chat.expand_replies(frame(spark, [], TURN)).isEmpty()
