@@ -7,7 +7,8 @@ is the same from blocked seeds against the links (Krishnan and Raj, 2006), and s
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 from clicktide.functions.columns import evaluate_once
 from clicktide.functions.literals import array_literal, as_struct_type
 from clicktide.operators.joins import lookup
-from clicktide.session import Scratch, materialize
+from clicktide.session import Scratch, cached, materialize, shuffle_width
 
 ALLOW, BLOCK = "allow", "block"
 # Words that mark a host as a blocked seed when they stand between the dots and hyphens of its name.
 BLOCKED_WORDS = ("adult", "ads", "bet", "bets", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
+_LANE_KEY = ["trusted", "host", "lane"]
 _RULE = "verdict string, host string, path string"
 _ANCHOR = r"""(?i)<a\s[^<>]*+>"""
 _LINKED_HOST = r"""(?i)\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s>]+)"""
@@ -118,24 +120,35 @@ def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation
         seeds = scratch.table(seeds.select("host", "trusted").dropna().distinct())
         links = scratch.table(links.select("source", "target", "weight").dropna().where("weight > 0"))
         edges = _edges(links, propagation, scratch)
-        lanes = scratch.table(edges.select("trusted", "host", "lane").distinct())
+        lanes = scratch.table(edges.select(_LANE_KEY).distinct())
+        tasks = min(edges.count() // propagation.edges_per_task + 1, shuffle_width(links.sparkSession))
 
         # Both walks advance together, told apart by ``trusted``. ``fresh`` is what a host has yet to pass on.
         scores = seeds.withColumns({"score": F.lit(1.0), "fresh": F.lit(1.0)})
         under_way = started = _under_way(scores)
-        while any(under_way[walk] > propagation.tolerance * started[walk] for walk in started):
-            scores = scratch.table(_pass_on(scores, lanes, edges, propagation.damping), replacing=scores)
-            under_way = _under_way(scores)
+        with _held_by(edges, _LANE_KEY, tasks) as edges:
+            while any(under_way[walk] > propagation.tolerance * started[walk] for walk in started):
+                scores = scratch.table(_pass_on(scores, lanes, edges, propagation.damping), replacing=scores)
+                under_way = _under_way(scores)
         return materialize(_verdicts(scores, seeds, propagation))
 
 
+@contextmanager
+def _held_by(table: DataFrame, keys: list[str], tasks: int) -> Iterator[DataFrame]:
+    """A stored table, partitioned and sorted once for many joins on ``keys``. What an executor loses is read again."""
+    with cached(table.repartition(tasks, *keys).sortWithinPartitions(keys)) as held:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        held.count()
+        yield held
+
+
 def _under_way(scores: DataFrame) -> dict[bool, float]:
     return dict(scores.groupBy("trusted").sum("fresh").collect())
 
 
 def _pass_on(scores: DataFrame, lanes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """One step of the power iteration. What arrives at a popular host is summed in each task before the shuffle."""
-    sending = scores.where("fresh > 0").join(lanes, ["trusted", "host"]).join(edges, ["trusted", "host", "lane"])
+    sending = scores.where("fresh > 0").join(lanes, ["trusted", "host"]).join(edges, _LANE_KEY)
     flow = F.col("fresh") * F.col("share") * damping
     arrived = sending.select("trusted", F.col("to").alias("host"), flow.alias("score"), flow.alias("fresh"))
     hosts = scores.withColumn("fresh", F.lit(0.0)).unionByName(arrived).groupBy("trusted", "host")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 from clicktide.llm import url_filter
 from clicktide.llm.queries import URL_RULES
+from clicktide.session import settings
 from tests.llm.corpus import runs_python
 from tests.support import bag, frame, plan_of
 
@@ -69,6 +71,23 @@ def test_a_score_that_is_spread_thinly_still_gathers_again(spark):
     assert reputation.where("host = 1").first().trust == pytest.approx(0.85**2 / (1 + 0.85 + 0.85**2))
 
 
+def test_a_step_shuffles_scores_but_no_edges(spark, monkeypatch):
+    steps, pass_on = [], url_filter._pass_on
+
+    def watched(*arguments):
+        scores = pass_on(*arguments)
+        steps.append(plan_of(scores))
+        return scores
+
+    monkeypatch.setattr(url_filter, "_pass_on", watched)
+    links = frame(spark, [(0, target, 1) for target in range(1, 20)], "source int, target int, weight int")
+    seeds = frame(spark, [(0, True)], "host int, trusted boolean")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        url_filter.host_reputation(links, seeds, url_filter.Propagation(edges_per_task=10))
+    by_lane = r"Exchange hashpartitioning\([^)]*lane[^)]*\), ENSURE_REQUIREMENTS"
+    assert [len(re.findall(by_lane, plan)) for plan in steps] == [1, 1]
+
+
 def test_distrust_reaches_promoters_unless_trust_outweighs_it(spark):
     def page(host, *targets):
         return None, f"http://{host}/", "".join(f'<a href="http://{target}/">' for target in targets)
