@@ -22,7 +22,8 @@ class ChosenPath:
     A pair of exactly ``threshold`` is found with a probability of at least ``recall``, and a closer pair more surely.
     Each text is represented by ``tokens`` sampled shingles. Buckets of up to ``small_bucket`` texts are compared pair
     by pair, and larger ones are split, at most ``max_depth`` times. Beyond ``task_bucket`` texts that takes a shuffle.
-    The exact comparison works on blocks of about ``block_texts`` texts or ``block_shingles`` shingles.
+    The exact comparison works on blocks of about ``block_texts`` texts or ``block_shingles`` shingles. Near copies that
+    fill more than ``crowd_blocks`` are a crowd, whose core needs no pairwise comparison.
     """
 
     threshold: float = 0.8
@@ -34,6 +35,7 @@ class ChosenPath:
     task_bucket: int = 20_000
     block_texts: int = 1024
     block_shingles: int = 1 << 19
+    crowd_blocks: int = 3
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):

@@ -3,9 +3,11 @@
 1. Exact copies collapse into one text, known by its digest.
 2. Every run of the chosen-path recursion splits the texts into buckets on sampled shared tokens. Buckets too large for
    a task are split by further shuffles; the rest of the recursion runs inside the tasks and leaves candidate groups.
-3. Candidates are dealt into blocks, and each two blocks that share a group meet in one tile. A pair lies in exactly one
-   tile, however many runs found it, and there its Jaccard similarity is computed exactly from the two texts.
-4. Tiles give link counts and spanning edges, never the pairs themselves. Connected components make the classes.
+3. In a crowd of near copies, the texts close to its consensus form a core. The triangle inequality proves all of them
+   linked, so their links are counted without comparing them with each other.
+4. Candidates are dealt into blocks, and each two blocks that share a group, but no core, meet in one tile. A pair lies
+   in one tile, however many runs found it, and there its Jaccard similarity is computed exactly from the two texts.
+5. Tiles give link counts and spanning edges, never the pairs themselves. Connected components make the classes.
 """
 
 from __future__ import annotations
@@ -21,13 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktide.llm.chosen_path import ChosenPath, merge
-from clicktide.llm.shingles import overlaps, sample_tokens, shingle_hashes
+from clicktide.llm.shingles import overlaps, sample_tokens, shingle_hashes, similarity_to_consensus
 from clicktide.llm.words import mix
 from clicktide.llm.workers import binaries, map_batches, raw_bytes, run_bounds, text_function, whole_groups
 from clicktide.operators.components import connected_components
 from clicktide.operators.joins import lookup
 from clicktide.session import Scratch, broadcast_if_small, materialize
 
+# How many texts of a crowd vote on its consensus.
+_VOTERS = 9
+_NO_CORE = -1
+_ROUNDING = 1e-9
+
 
 def near_duplicate_classes(
     documents: DataFrame, method: ChosenPath = ChosenPath(), id_column: str = "doc_id", text: str = "text"
@@ -35,8 +42,8 @@ def near_duplicate_classes(
     """Per row: ``doc_id``, ``class_id``, the least id that links connect it with, and ``n_links``, its linked rows.
 
     Two rows are linked if the Jaccard similarity of their whole texts' sets of lower-cased word shingles reaches the
-    threshold. No link is false, and equal texts are always linked. Counting the links of a group of near copies takes
-    time quadratic in its distinct texts, in tiles of bounded size.
+    threshold. No link is false, and equal texts are always linked. The work for a crowd of near copies grows with its
+    size times the number of its texts outside the core, in tiles of bounded size.
 
     A text shorter than a shingle is linked to those with the same words, and one without words to equal texts; null is
     empty. Rows with a null or repeated id count like any other, and a class without any id has a null ``class_id``.
@@ -96,8 +103,9 @@ def _classify(documents: DataFrame, method: ChosenPath, scratch: Scratch) -> tup
     texts = scratch.table(distinct.withColumn("set", F.monotonically_increasing_id()))
 
     groups = scratch.table(_candidate_groups(texts.select("set", "tokens"), method, scratch))
-    seats = scratch.table(_seats(groups, texts, method, scratch))
-    checked = scratch.table(_verify(digested, seats, method))
+    candidates = _with_cores(digested, _anchored(groups, texts, scratch), method, scratch)
+    seats = scratch.table(_seats(candidates, method, scratch))
+    checked = scratch.table(_verify(digested, seats, method).unionByName(_core_links(candidates, scratch)))
 
     spanning = checked.where(F.col("node") != F.col("leader")).select("node", "leader").toDF("a", "b")
     linked = checked.groupBy("node").agg(F.sum("links").alias("links")).join(connected_components(spanning), "node")
@@ -155,33 +163,94 @@ def _finish_recursion(batches: Iterator[pa.RecordBatch], method: ChosenPath) ->
         yield pa.record_batch({"group": names[leaders].view(np.int64), "set": batch["set"]}).filter(has_company)
 
 
-def _seats(groups: DataFrame, texts: DataFrame, method: ChosenPath, scratch: Scratch) -> DataFrame:
-    """Per candidate text: its ``node``, its ``copies``, its ``block``, and the blocks of all its ``partners``.
-
-    A text's anchor is the least text that it shares a group with, so near copies mostly agree on it. An anchor's texts
-    fill as few blocks as they fit.
-    """
+def _anchored(groups: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each candidate with its ``groups`` and its ``anchor``, the least text in them. Near copies mostly agree on it."""
     leaders = scratch.table(groups.groupBy("group").agg(F.min("set").alias("leader")))
     anchors = lookup(groups, leaders, "group").groupBy("set").agg(
         F.min("leader").alias("anchor"), F.collect_list("group").alias("groups")
     )
-    anchored = scratch.table(texts.drop("tokens").join(anchors, "set"))
+    node = _node("doc_id", "digest").alias("node")
+    return scratch.table(texts.join(anchors, "set").select(node, "copies", "shingles", "anchor", "groups"))
+
+
+def _in_parts(candidates: DataFrame, keys: list[str], method: ChosenPath, scratch: Scratch) -> DataFrame:
+    """Add the fewest blocks, or ``parts``, that the texts of a key fit, and each text's ``part``."""
     needed = F.greatest(F.count("*") / method.block_texts, F.sum("shingles") / method.block_shingles)
-    parts = scratch.table(anchored.groupBy("anchor").agg(F.ceil(needed).alias("parts")))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), F.col("parts")))
-    members = lookup(anchored, parts, "anchor").select(
-        _node("doc_id", "digest").alias("node"), "copies", block.alias("block"), F.explode("groups").alias("group")
+    parts = scratch.table(candidates.groupBy(keys).agg(F.ceil(needed).alias("parts")))
+    return lookup(candidates, parts, keys).withColumn("part", F.pmod(F.xxhash64("node.digest"), F.col("parts")))
+
+
+def _with_texts(documents: DataFrame, seats: DataFrame) -> DataFrame:
+    texts = documents.select(_node("doc_id", "digest").alias("node"), "text")
+    return texts.join(broadcast_if_small(seats), "node").dropDuplicates(["node"])
+
+
+def _with_cores(documents: DataFrame, candidates: DataFrame, method: ChosenPath, scratch: Scratch) -> DataFrame:
+    """Add ``core``: the anchor, for a text within half the allowed Jaccard distance of its crowd's consensus.
+
+    The same few voters go to every part of a crowd, so all parts measure against the same consensus.
+    """
+    crowded = _in_parts(candidates, ["anchor"], method, scratch).where(F.col("parts") > method.crowd_blocks)
+    if crowded.isEmpty():
+        return candidates.withColumn("core", F.lit(_NO_CORE).cast("long"))
+    voters = crowded.groupBy("anchor", F.pmod(F.xxhash64("node"), F.lit(_VOTERS))).agg(F.min("node").alias("node"))
+    marked = crowded.join(voters.select("node", F.lit(True).alias("votes")), "node", "left").fillna({"votes": False})
+    seats = scratch.table(marked.select("node", "anchor", "part", "parts", "votes"))
+    visited = F.when(F.col("votes"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+    tiles = _with_texts(documents, seats).withColumn("visited", F.explode(visited)).select(
+        F.xxhash64("anchor", "visited").alias("tile"),
+        (F.col("visited") == F.col("part")).alias("home"),
+        "votes",
+        "node",
+        "text",
+    )
+    together = tiles.repartition("tile").sortWithinPartitions("tile")
+    close = map_batches(together, _near_consensus, tiles.select("node").schema, method=method)
+    judged = candidates.join(close.withColumn("close", F.lit(True)), "node", "left")
+    core = F.when(F.col("close"), F.col("anchor")).otherwise(_NO_CORE)
+    return scratch.table(judged.select(*candidates.columns, core.alias("core")), replacing=candidates)
+
+
+def _near_consensus(batches: Iterator[pa.RecordBatch], method: ChosenPath) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, "tile"):
+        for start, stop in pairwise(run_bounds(batch["tile"].to_numpy())):
+            tile = batch[start:stop]
+            votes, home = (tile[name].to_numpy(zero_copy_only=False) for name in ("votes", "home"))
+            similarity = similarity_to_consensus(tile["text"], method.shingle_words, np.flatnonzero(votes))
+            yield tile.select(["node"]).filter(home & (similarity >= (1 + method.threshold) / 2 + _ROUNDING))
+
+
+def _core_links(candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per text of a core: its ``node``, its ``links`` to all the others, and their ``leader``."""
+    members = candidates.where(F.col("core") != _NO_CORE).select("node", "copies", "core")
+    cores = scratch.table(members.groupBy("core").agg(F.min("node").alias("leader"), F.sum("copies").alias("rows")))
+    return lookup(members, cores, "core").select("node", "leader", (F.col("rows") - F.col("copies")).alias("links"))
+
+
+def _seats(candidates: DataFrame, method: ChosenPath, scratch: Scratch) -> DataFrame:
+    """Per text left to compare: its ``node``, its ``copies``, its ``block``, and the blocks of all its ``partners``."""
+    members = _in_parts(candidates, ["anchor", "core"], method, scratch).select(
+        "node",
+        "copies",
+        "core",
+        F.xxhash64("anchor", "core", "part").alias("block"),
+        F.explode("groups").alias("group"),
+    )
+    sides = members.groupBy("group", "core").agg(F.collect_set("block").alias("blocks"))
+    groups = sides.groupBy("group").agg(F.collect_list(F.struct("core", "blocks")).alias("sides"))
+    unproven = F.filter("sides", lambda side: (side["core"] != F.col("core")) | (side["core"] == _NO_CORE))
+    facing = groups.withColumn("core", F.explode("sides.core")).select(
+        "group", "core", F.sort_array(F.flatten(unproven["blocks"])).alias("blocks")
     )
-    blocks = scratch.table(members.groupBy("group").agg(F.sort_array(F.collect_set("block")).alias("blocks")))
+    meeting = lookup(members, scratch.table(facing.where(F.size("blocks") > 0)), ["group", "core"])
     partners = F.array_distinct(F.flatten(F.collect_set("blocks")))
-    return lookup(members, blocks, "group").groupBy("node", "copies", "block").agg(partners.alias("partners"))
+    return meeting.groupBy("node", "copies", "block").agg(partners.alias("partners"))
 
 
 def _verify(documents: DataFrame, seats: DataFrame, method: ChosenPath) -> DataFrame:
     """Per tile and text with a link in it: its ``node``, its ``links`` there, and a ``leader`` that they reach."""
-    wanted = documents.select(_node("doc_id", "digest").alias("node"), "text").join(broadcast_if_small(seats), "node")
     block, partner = F.col("block"), F.col("partner")
-    tiles = wanted.dropDuplicates(["node"]).withColumn("partner", F.explode("partners")).select(
+    tiles = _with_texts(documents, seats).withColumn("partner", F.explode("partners")).select(
         F.xxhash64(F.least(block, partner), F.greatest(block, partner)).alias("tile"),
         (block <= partner).alias("left"),
         (block >= partner).alias("right"),

@@ -46,12 +46,26 @@ def sample_tokens(hashes: np.ndarray, offsets: np.ndarray, count: int) -> np.nda
     return np.ascontiguousarray(mix(least).T, np.uint32)
 
 
-def overlaps(texts: pa.Array, width: int, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
-    """How many distinct shingles each ``left`` text shares with each ``right`` one, and how many each text has."""
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     sets = []
     for chunk in chunks(texts):
         hashes, offsets = shingle_hashes(chunk, width)
         sets += [each[run_bounds(each)[:-1]] for each in map(np.sort, np.split(hashes, offsets[1:-1]))]
+    return sets
+
+
+def similarity_to_consensus(texts: pa.Array, width: int, voters: np.ndarray) -> np.ndarray:
+    """Each text's Jaccard similarity to the set of shingles that most of the texts numbered ``voters`` have."""
+    sets = _shingle_sets(texts, width)
+    proposed, votes = np.unique(np.concatenate([sets[voter] for voter in voters]), return_counts=True)
+    consensus, sizes = proposed[2 * votes > len(voters)], np.array([len(each) for each in sets])
+    shared = np.add.reduceat(np.isin(np.concatenate(sets), consensus), offsets_of(sizes)[:-1], dtype=np.int64)
+    return shared / (sizes + len(consensus) - shared)
+
+
+def overlaps(texts: pa.Array, width: int, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct shingles each ``left`` text shares with each ``right`` one, and how many each text has."""
+    sets = _shingle_sets(texts, width)
     sizes = np.array([len(each) for each in sets])
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)

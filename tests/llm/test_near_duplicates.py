@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from clicktide.llm import near_duplicates
 from clicktide.llm.chosen_path import ChosenPath, merge
 from clicktide.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from clicktide.llm.shingles import sample_tokens
@@ -53,6 +54,38 @@ def test_classes_and_links_are_those_of_comparing_all_pairs(spark, method):
     assert bag(near_duplicate_classes(documents, method)) == bag(by_brute_force(corpus()))
 
 
+def crowd(edits, seed=2):
+    """Near copies of one text of 200 words, each with its number of words replaced."""
+    chance, texts = random.Random(seed), []
+    base = made_up_words(chance, 200)
+    for number, count in enumerate(edits):
+        places = chance.sample(range(len(base)), count)
+        texts.append(" ".join(f"edit{number}" if place in places else word for place, word in enumerate(base)))
+    return texts
+
+
+def test_a_crowd_with_a_core_and_a_fringe_has_the_links_of_comparing_all_pairs(spark):
+    texts = crowd([1, 1, 1, 2, 2, 3, 4, 6] * 15) + crowd([1, 2, 3] * 20, seed=3)
+    rows = [*enumerate(texts[1:] + texts[1:20]), (None, texts[0]), (7, texts[9])]
+    classes = near_duplicate_classes(frame(spark, rows, DOCUMENT), ChosenPath(block_texts=8))
+    assert bag(classes) == bag(by_brute_force(rows))
+
+
+def test_the_texts_of_a_core_are_not_compared_with_each_other(spark, monkeypatch):
+    verify, visits = near_duplicates._verify, []
+
+    def counting(documents, seats, method):
+        visits.extend(len(seat.partners) for seat in seats.collect())
+        return verify(documents, seats, method)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    documents = frame(spark, list(enumerate(crowd([1] * 1_000))), DOCUMENT)
+    classes = near_duplicate_classes(documents, ChosenPath(block_texts=10))
+    assert bag(classes) == bag([(doc_id, 0, 999) for doc_id in range(1_000)])
+    # Without a core, each of the texts would visit a hundred tiles.
+    assert sum(visits) <= 10_000
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     rows = [(3, "a b c", 1), (1, "A b c", 2), (1, "A b c", 2), (None, "a b c", 3), (None, "alone", 4), (5, None, 5)]
     kept = drop_near_duplicates(frame(spark, rows, f"{DOCUMENT}, node int"))
