Intersect posting lists in place in the decontamination search

Symptom: benchmark_contamination (op8) shuffled 1,139 MB for 0.51 GB of documents, 2.24 times its input.
Evidence: the two intersections wrote 558 MB of that, because candidates were shuffled once per phrase word for the join and again to group their hits; the first also broadcast 155,194 of 256,410 document numbers.
Fix: deal postings and surviving candidates once by document and stretch of text, then expand, join and group inside that task; the rare terms' lists come from one index scan and need no document filter.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 761 -> 754 s, shuffle 1.07 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.50 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 113 -> 104 MB; at 6 GB of input CPU 4619 -> 4205 s, shuffle 10.79 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 28.72 -> 22.41 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 252 -> 134 MB; with hot keys, at 0.6 GB of input CPU 497 -> 520 s, shuffle 0.53 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.columns import evaluate_once
 from clicktide.operators.joins import lookup
-from clicktide.session import Scratch, broadcast_if_small, materialize, settings
+from clicktide.session import Scratch, broadcast_if_small, materialize, settings, shuffle_width
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Postings meet candidates in blocks of this many positions, so that a term repeated all over a text stays cheap.
 _BLOCK_BITS = 5
+# Candidates are dealt to tasks by the stretch of text in which they start, so that a very long text is still shared.
+_STRETCH_BITS = 10
+_STRETCH = ("doc", "stretch")
+# Lets a join use the partitions that its sides already have, although it compares more columns than these.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def _words(text: Column | str) -> Column:
@@ -96,24 +101,28 @@ def search(index: PositionalIndex, phrases: DataFrame, slop: int = 0, rare_terms
     The postings of each phrase's rarest term, moved back by that term's offset, propose starts. They are intersected
     with the lists of the next rarest, ``rare_terms`` lists in all. The long lists of the common terms are then read
     only for the documents that are left.
+
+    Only postings and surviving candidates are shuffled, by stretch of text. The many rows that they give with the
+    phrases and their words are made, joined and grouped within the task that holds the stretch.
     """
-    with Scratch(phrases.sparkSession) as scratch:
+    spark, rarity, rare_terms = phrases.sparkSession, F.col("rarity"), max(rare_terms, 1)
+    with Scratch(spark) as scratch, settings(spark, _JOIN_IN_PLACE):
         terms = scratch.table(_by_rarity(phrases, index.postings, scratch))
-        rarest = terms.where("rarity = 0").select("term", "phrase", "length", "offset")
-        candidates = scratch.table(
-            lookup(index.postings, rarest, "term").select(
-                "phrase",
-                "length",
-                "doc",
-                (F.col("position") - F.col("offset")).alias("start"),
-                F.array(F.struct("offset", "position")).alias("hits"),
-            )
-        )
-        rarity = F.col("rarity")
-        for turn in [*(rarity == rank for rank in range(1, rare_terms)), rarity >= max(rare_terms, 1)]:
-            survivors = _intersect(candidates, terms.where(turn).select("phrase", "term", "offset"), index, slop)
+        (last_offset,) = terms.agg(F.zeroifnull(F.max("offset"))).first()
+        short_lists = scratch.table(_lists_of(terms.where(rarity < rare_terms), index.postings))
+
+        rarest = terms.where(rarity == 0)
+        candidates = _propose(rarest, _by_stretch(_lists_of(rarest, short_lists), last_offset, 0))
+        for rank in range(1, rare_terms):
+            turn = terms.where(rarity == rank)
+            postings = _by_stretch(_lists_of(turn, short_lists), last_offset, slop)
+            survivors = _intersect(candidates, turn, postings, slop, sought=F.least("length", F.lit(rank + 1)))
             candidates = scratch.table(survivors, replacing=candidates)
-        return materialize(_matches(candidates))
+
+        common = terms.where(rarity >= rare_terms)
+        long_lists = lookup(_lists_of(common, index.postings), candidates.select("doc").distinct(), "doc", "left_semi")
+        postings = _by_stretch(long_lists, last_offset, slop)
+        return materialize(_matches(_intersect(candidates, common, postings, slop, sought=F.col("length"))))
 
 
 def _by_rarity(phrases: DataFrame, postings: DataFrame, scratch: Scratch) -> DataFrame:
@@ -125,24 +134,54 @@ def _by_rarity(phrases: DataFrame, postings: DataFrame, scratch: Scratch) -> Dat
     return lookup(terms, frequencies, "term", "left").withColumn("rarity", F.row_number().over(rarest_first) - 1)
 
 
-def _intersect(candidates: DataFrame, terms: DataFrame, index: PositionalIndex, slop: int) -> DataFrame:
-    """The candidates that have all of their phrase's ``terms`` within reach, with those postings added as hits."""
-    postings = lookup(index.postings, candidates.select("doc").distinct(), "doc", "left_semi")
-    postings = lookup(postings, terms.select("term").distinct(), "term", "left_semi")
+def _lists_of(terms: DataFrame, postings: DataFrame) -> DataFrame:
+    return lookup(postings, terms.select("term").distinct(), "term", "left_semi")
+
+
+def _by_stretch(postings: DataFrame, last_offset: int, slop: int) -> DataFrame:
+    """Deal each posting to every ``stretch`` in which a phrase that reaches it can start. Nearly always that is one."""
+    position = F.col("position")
+    stretches = F.sequence(_stretch_of(position - last_offset - slop), _stretch_of(position + slop))
+    return _dealt(postings.withColumn("stretch", F.explode(stretches)))
+
+
+def _stretch_of(start: Column) -> Column:
+    return F.shiftright(F.greatest(start, F.lit(0)), _STRETCH_BITS)
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    # The rows multiply after this shuffle, so its partitions must not be merged for being small.
+    return rows.repartition(shuffle_width(rows.sparkSession), *_STRETCH)
+
+
+def _propose(rarest: DataFrame, postings: DataFrame) -> DataFrame:
+    """A candidate for each posting of each phrase's ``rarest`` term, in the stretch where the phrase would start."""
+    start, hits = F.col("position") - F.col("offset"), F.array(F.struct("offset", "position"))
+    met = lookup(postings, rarest.select("term", "phrase", "length", "offset"), "term")
+    own = met.where(_stretch_of(start) == F.col("stretch"))
+    return own.select("phrase", "length", *_STRETCH, start.alias("start"), hits.alias("hits"))
+
+
+def _intersect(candidates: DataFrame, terms: DataFrame, postings: DataFrame, slop: int, sought: Column) -> DataFrame:
+    """Add the ``postings`` of ``terms`` within reach as hits. Keep the candidates that then have ``sought`` words."""
     postings = postings.withColumn("block", F.shiftright("position", _BLOCK_BITS)).alias("posting")
 
     expected = F.col("start") + F.col("offset")
     blocks = F.sequence(F.shiftright(expected - slop, _BLOCK_BITS), F.shiftright(expected + slop, _BLOCK_BITS))
-    probes = lookup(candidates, terms, "phrase", "left").withColumn("block", F.explode_outer(blocks)).alias("probe")
-    same_place = [F.col(f"probe.{name}") == F.col(f"posting.{name}") for name in ("doc", "term", "block")]
+    probes = lookup(_dealt(candidates), terms.select("phrase", "term", "offset"), "phrase", "left")
+    probes = probes.withColumn("block", F.explode_outer(blocks)).alias("probe")
+    same_place = [F.col(f"probe.{name}") == F.col(f"posting.{name}") for name in (*_STRETCH, "term", "block")]
     met = probes.join(postings, [*same_place, F.abs(F.col("position") - expected) <= slop], "left")
 
-    hit = F.when(F.col("position").isNotNull(), F.struct("offset", "position"))
-    found = met.groupBy("phrase", "length", "probe.doc", "start", "hits").agg(
-        F.collect_set("offset").alias("sought"), F.sort_array(F.collect_list(hit)).alias("found")
+    # A short phrase may have no word among ``terms``. Its candidates pass as they are.
+    is_hit, seeks_nothing = F.col("position").isNotNull(), F.col("offset").isNull()
+    found = (
+        met.where(is_hit | seeks_nothing)
+        .groupBy("phrase", "length", "probe.doc", "probe.stretch", "start", "hits")
+        .agg(F.sort_array(F.collect_list(F.when(is_hit, F.struct("offset", "position")))).alias("found"))
     )
-    complete = found.where(F.size(F.array_distinct("found.offset")) == F.size("sought"))
-    return complete.select("phrase", "length", "doc", "start", F.concat("hits", "found").alias("hits"))
+    extended = found.withColumn("hits", F.concat("hits", "found")).drop("found")
+    return extended.where(F.size(F.array_distinct("hits.offset")) == sought)
 
 
 def _matches(candidates: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
 from clicktide import session
 from clicktide.llm import decontamination
 from tests.llm.corpus import DOCUMENT, ascii_lower_words
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 ITEM = "item_id bigint, text string"
 
@@ -57,6 +58,37 @@ def test_proximity_allows_a_few_inserted_words_but_no_other_order(spark):
     assert [row[3:5] for row in found] == [((5,), ()), ((), (5,)), ((), ()), ((), ()), ((), ())]
 
 
+@pytest.mark.parametrize("rare_terms", [1, 2, 3])
+def test_a_match_is_found_once_wherever_it_lies_in_a_long_text(spark, rare_terms):
+    places = [0, 1, *range(1_016, 1_028)]
+    quotes = {"one two three four": True, "one x x two three x x four": False}
+    documents = [(place, "x " * place + quote) for place in places for quote in quotes]
+    # The last row makes the second word the rarest, so that the others are sought on both sides of it.
+    documents += [(None, "one two three four"), (5, None), (6, ""), (7, "four three one")]
+    index = decontamination.build_index(frame(spark, documents, DOCUMENT))
+    phrases = decontamination.benchmark_windows(frame(spark, [(1, "one two three four")], ITEM)).toDF("phrase", "terms")
+    found = decontamination.search(index, phrases, 2, rare_terms).join(index.documents, "doc")
+    expected = [(at, at, at + len(quote.split()), exact) for at in places for quote, exact in quotes.items()]
+    assert bag(found.select("doc_id", "start", "stop", "exact")) == bag([*expected, (None, 0, 4, True)])
+
+
+def test_candidates_are_not_shuffled_again_with_each_of_their_words(spark, monkeypatch):
+    index = decontamination.build_index(frame(spark, [(1, "one two three four")], DOCUMENT))
+    windows = decontamination.benchmark_windows(frame(spark, [(1, "one two three four")], ITEM))
+    plans, store = [], session._write_and_read
+
+    def record_and_store(rows, path):
+        plans.append(plan_of(rows))
+        return store(rows, path)
+
+    monkeypatch.setattr(session, "_write_and_read", record_and_store)
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert decontamination.find_benchmark(index, windows, slop=2).count() == 1
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", "".join(plans)))
+    # Each of the two intersections shuffles its two sides. The one other shuffle lists the documents that are left.
+    assert sorted(key for key in keys if "doc" in key) == ["doc", *["doc, stretch"] * 4]
+
+
 def test_only_contaminated_rows_go(spark):
     rows = [(1, "the Secret answer", 1), (2, "the answer", 2), (3, None, 3), (None, "secret answer", 4)]
     clean = [*rows[1:3], (None, "no secret", 5)]
