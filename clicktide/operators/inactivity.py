Stop rescanning settled rows in the out-of-order alert job

Symptom: out_of_order_alert_job ran 29 stages and read 435 MB of cached data for 600,000 messages.
Evidence: two passes only counted rows whose number the batch already gives, and every deadline, cancelled or not, was cached, sampled, sliced twice and sorted with the views by time (742,977 rows).
Fix: pass on only what can still fire, with its known size: deadlines that the user's next view cancels are dropped in the per-user pass, and only views that move the clock join the sort by time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 458 -> 414 s, shuffle 0.68 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.71 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 117 MB; at 6 GB of input CPU 1096 -> 1000 s, shuffle 3.90 -> 2.90 GB, spill 0.28 -> 0.15 GB, read 25.19 -> 16.31 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 459 -> 414 s, shuffle 0.68 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.71 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 117 MB.

@@ -157,20 +157,34 @@ def watermark_alerts(events: DataFrame, rule: Inactivity = SHOP_INACTIVITY) -> D
     return outcomes.where("fires").select("seq", rule.key, "alert_ms", "fired_ms")
 
 
-def deadlines_by_arrival(events: DataFrame, rule: Inactivity = SHOP_INACTIVITY, keep: Sequence[str] = ()) -> DataFrame:
-    """The deadline of each non-goal event, with the arrival of the key's ``next`` event and the columns in ``keep``."""
-    arrivals = Timeline.of(rule.label(events), [rule.key], ARRIVAL_ORDER, copies=True)
-    rows = arrivals.annotate(next=following(F.struct(*ARRIVAL_ORDER))).rows
+def deadlines_by_arrival(
+    events: DataFrame,
+    rule: Inactivity = SHOP_INACTIVITY,
+    keep: Sequence[str] = (),
+    of_next: Sequence[str] = (),
+    size: int | None = None,
+) -> DataFrame:
+    """The deadline of each non-goal event, with the arrival of the key's ``next`` event and the columns in ``keep``.
+
+    ``next`` also holds that event's columns in ``of_next``. The rough ``size`` of ``events`` saves a count.
+    """
+    arrivals = Timeline.of(rule.label(events), [rule.key], ARRIVAL_ORDER, copies=True, size=size)
+    rows = arrivals.annotate(next=following(F.struct(*ARRIVAL_ORDER, *of_next))).rows
     return rows.where(~F.col("is_goal")).select("alert_ms", *ARRIVAL_ORDER, rule.key, "next", *keep)
 
 
-def watermark_outcomes(deadlines: DataFrame, events: DataFrame, rule: Inactivity = SHOP_INACTIVITY) -> DataFrame:
-    """Add to ``deadlines_by_arrival`` whether each ``fires``, its ``fired_ms``, and the time that ``passed_ms`` it."""
+def watermark_outcomes(
+    deadlines: DataFrame, events: DataFrame, rule: Inactivity = SHOP_INACTIVITY, size: int | None = None
+) -> DataFrame:
+    """Add to ``deadlines_by_arrival`` whether each ``fires``, its ``fired_ms``, and the time that ``passed_ms`` it.
+
+    The rough ``size`` of both inputs together saves a count.
+    """
     arrival, is_deadline = F.struct(*ARRIVAL_ORDER), F.col("is_deadline")
     # Deadlines and event times share one axis, on which the events that pass a deadline are those that follow it.
     times = events.select(F.col(rule.time).alias("alert_ms"), F.lit(False).alias("is_deadline"), *ARRIVAL_ORDER)
     both = deadlines.withColumn("is_deadline", F.lit(True)).unionByName(times, allowMissingColumns=True)
-    axis = Timeline.of(both, [], ["alert_ms", "is_deadline", "seq"], copies=True)
+    axis = Timeline.of(both, [], ["alert_ms", "is_deadline", "seq"], copies=True, size=size)
     passer = F.when(~is_deadline, F.struct(arrival.alias("arrival"), F.col("alert_ms").alias("time_ms")))
     fired = F.greatest(arrival, "passer.arrival")
     fires = F.col("passer").isNotNull() & F.coalesce(fired < F.col("next"), F.lit(True))

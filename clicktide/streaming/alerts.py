@@ -88,25 +88,25 @@ def start_out_of_order_alert_job(
     soon as the clock is beyond it. Only the clock and the pending deadlines are kept, and batch cuts change nothing.
     """
     carry, labelled = Carry(run), rule.on_labelled()
+    is_behind, at_once = F.col(rule.time) < F.col("clock_ms"), F.col("alert_ms") < F.col("clock_ms")
+    # Only these views can be the first to pass a deadline.
+    moves_clock = ~is_behind & ~F.col(rule.time).eqNullSafe(F.col("high_water_ms"))
 
     def handle(batch: Batch) -> None:
         before = carry.load(batch)
+        size = batch.totals.rows + before.count(batch.spark)
         views = _essentials(accepted(batch.rows), rule, *ARRIVAL_ORDER)
         clock = F.greatest("high_water_ms", rule.time, F.lit(before.marks.get("seen_ms")).cast("bigint"))
-        clocked = with_high_water(views, rule.time, size=batch.totals.rows).withColumn("clock_ms", clock)
-        with cached(clocked.drop("high_water_ms")) as clocked:
-            is_behind = F.col(rule.time) < F.col("clock_ms")
+        with cached(with_high_water(views, rule.time, size=batch.totals.rows).withColumn("clock_ms", clock)) as clocked:
             late_views.write(clocked.where(is_behind).select("seq", rule.key, rule.time, "clock_ms"), batch.label)
-            kept = [rule.time, "is_goal", "clock_ms"]
-            with cached(inactivity.deadlines_by_arrival(before.joined_by(clocked), labelled, kept)) as deadlines:
-                outcomes = inactivity.watermark_outcomes(deadlines, clocked.where(~is_behind), labelled)
-                at_once = F.col("alert_ms") < F.col("clock_ms")
+            with cached(_standing_deadlines(before.joined_by(clocked), labelled, size)) as standing:
+                outcomes = inactivity.watermark_outcomes(standing, clocked.where(moves_clock), labelled, size)
                 fired_at = F.when(at_once, F.col("clock_ms")).otherwise(F.col("passed_ms")).alias("clock_ms")
                 fired = outcomes.where(at_once | F.col("fires"))
                 sink.write(fired.select("seq", rule.key, "alert_ms", fired_at), batch.label)
                 watermark = Watermark.of(before, batch.totals.greatest_ms, 0)
-                waiting = deadlines.where(F.col("next").isNull() & ~watermark.has_passed("alert_ms"))
-                carry.save(batch, waiting.select(*clocked.columns), seen_ms=watermark.seen_ms)
+                waiting = standing.where(F.col("next").isNull() & ~watermark.has_passed("alert_ms"))
+                carry.save(batch, waiting.select(*views.columns, "clock_ms"), seen_ms=watermark.seen_ms)
 
     return start_validated(decode_views(messages), handle, run, quarantine, greatest_ms=F.max(rule.time))
 
@@ -268,6 +268,16 @@ def _start_on_machine_clock(
     return start_validated(feed, handle, run, quarantine, now_ms=F.max("now_ms"), ticks=F.count("is_tick"))
 
 
+def _standing_deadlines(views: DataFrame, rule: Inactivity, size: int) -> DataFrame:
+    """``deadlines_by_arrival`` without those that the user's next view cancels before the clock is beyond them."""
+    kept = [rule.time, "is_goal", "clock_ms"]
+    deadlines = inactivity.deadlines_by_arrival(views, rule, kept, of_next=["high_water_ms"], size=size)
+    until_next = F.col("next.high_water_ms")
+    cancelled = until_next.isNotNull() & (F.greatest("clock_ms", until_next) <= F.col("alert_ms"))
+    # Labelling again here keeps ``alert_ms`` out of the shuffle.
+    return rule.label(deadlines).where(~cancelled).withColumn("next", F.col("next").dropFields("high_water_ms"))
+
+
 def _essentials(views: DataFrame, rule: Inactivity, *order: str) -> DataFrame:
     """Only what the rule needs to know of a view, so that long page names are neither shuffled nor carried."""
     return rule.label(views).select(*dict.fromkeys([rule.key, rule.time, *order, "is_goal", "alert_ms"]))

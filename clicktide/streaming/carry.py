@@ -12,8 +12,9 @@ import json
 from collections import deque
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicktide.folders import Draft, Folder
 from clicktide.functions.epoch import EARLIEST_MS, Tumbling
@@ -33,6 +34,10 @@ class Carried:
             return new_rows
         return new_rows.unionByName(new_rows.sparkSession.read.schema(new_rows.schema).parquet(self.rows_path))
 
+    def count(self, spark: SparkSession) -> int:
+        """The number of carried rows. No column is read for it."""
+        return 0 if self.rows_path is None else spark.read.schema(T.StructType()).parquet(self.rows_path).count()
+
     def highest(self, mark: str, value: int | None) -> int | None:
         """The greater of a carried mark and a new value, either of which may be missing."""
         return max((found for found in (self.marks.get(mark), value) if found is not None), default=None)

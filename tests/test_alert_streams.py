@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clicktide import schemas
+from clicktide.operators import inactivity
 from clicktide.streaming import alerts
 from clicktide.streaming.runner import stop_between_batches
 from tests import by_hand
@@ -29,6 +30,13 @@ def replay(inbox, sink, last_seq):
     finish(alerts.start_arrival_clock_alert_job(inbox.stream(), sink, inbox.run, **options))
 
 
+def apply_as_they_arrive(inbox):
+    output, late = inbox.table("alerts", alerts.CLOCKED_ALERT), inbox.table("late", alerts.LATE_VIEW)
+    sinks = {"quarantine": inbox.quarantine, "late_views": late}
+    finish(alerts.start_out_of_order_alert_job(inbox.stream(), output, inbox.run, **sinks))
+    return bag(output.read(inbox.spark)), bag(late.read(inbox.spark))
+
+
 def now_ms() -> int:
     return time.time_ns() // 1_000_000
 
@@ -88,6 +96,30 @@ def test_views_out_of_order_apply_as_they_arrive_whatever_the_batches(spark, inb
     assert bag(carried_rows(inbox).select("seq", "user_id", "alert_ms")) == bag(waiting)
 
 
+def test_only_standing_deadlines_and_views_that_move_the_clock_are_sorted_by_time(inbox, monkeypatch):
+    sorted_by_time, outcomes = [], inactivity.watermark_outcomes
+
+    def record(deadlines, events, rule, *size):
+        sorted_by_time.append((*(sorted(row.seq for row in rows.collect()) for rows in (deadlines, events)), *size))
+        return outcomes(deadlines, events, rule, *size)
+
+    monkeypatch.setattr(inactivity, "watermark_outcomes", record)
+    messages = as_messages(["1,home,0", "1,home,0", "1,home,5", "2,home,5", "2,shop_page,3", f"3,home,{HOUR}"])
+    inbox.deliver(*cut(messages, 5))
+    fired, _ = apply_as_they_arrive(inbox)
+    assert fired == bag([(2, 1, 5 + TIMEOUT, HOUR)])
+    # The size that saves the count includes the carried deadline.
+    assert sorted_by_time == [([2], [0, 2], 5), ([2, 5], [5], 2)]
+
+
+def test_views_out_of_order_among_copies_and_null_or_empty_messages(inbox, tiny_slices):
+    first, second = cut(as_lines(DISORDERED), 130)
+    inbox.deliver([*first, *first[::3], (998, 0, 0, None)], [], [(999, 0, 0, "")], second * 2)
+    fired, behind, waiting = by_hand.fire_by_watermark(DISORDERED)
+    assert apply_as_they_arrive(inbox) == (bag(fired), bag(behind))
+    assert bag(carried_rows(inbox).select("seq", "user_id", "alert_ms")) == bag(waiting)
+
+
 def test_alerts_per_hour_survive_restarts(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, schemas.VIEW)
     output = inbox.table("hours", "window_end_ms bigint, alerts bigint, alerted_keys bigint")
