Join first clicks with late clicks once per batch of reach corrections

Symptom: hourly_reach_corrections_stream ran 47 stages and scanned its cached batch ten times for 700,000 messages.
Evidence: the join of 500,032 first clicks with the late clicks ran four times, each with its own shuffle: for a count, a sample, the hourly totals and the corrections.
Fix: run that join once and share its narrow result (6 MB beside the 72 MB batch) until the batch ends.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 548 -> 546 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 5.41 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 1813 -> 1766 s, shuffle 6.97 -> 5.29 GB, spill 0.62 -> 0.64 GB, read 66.07 -> 34.68 GB, longest task 41 -> 44 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 518 -> 511 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 5.41 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -112,11 +112,14 @@ def start_reach_corrections(
     def handle(step: _Step) -> None:
         with cached(step.late_clicks()) as late:
             late_clicks.write(late.where(too_late), step.batch.label)
-            firsts = step.first_clicks.join(late.select("seq", "watermark_ms"), "seq", "left").where(~too_late)
-            is_late = F.col("watermark_ms").isNotNull()
+            kept = step.first_clicks.join(late.select("seq", "watermark_ms"), "seq", "left").where(~too_late)
+            # The counts and the corrections share this join. Only late devices keep their arrival, so it caches small.
+            arrival = (F.when(F.col("watermark_ms").isNotNull(), F.col(name)).alias(name) for name in ARRIVAL_ORDER)
+            firsts, is_late = kept.select(*reach.cell, *arrival), F.col("seq").isNotNull()
             added = {reach.count: _bigint(1), "revision": _bigint(is_late), "fresh": _bigint(is_late)}
             steps = step.before.joined_by(firsts.withColumns(added).select(*reach.cell, *added))
-            with cached(steps.groupBy(*reach.cell).agg(*(F.sum(name).alias(name) for name in added))) as counts:
+            counts = steps.groupBy(*reach.cell).agg(*(F.sum(name).alias(name) for name in added))
+            with cached(firsts), cached(counts):
                 sink.write(_revisions(step, counts, firsts.where(is_late)), step.batch.label)
                 correctable = earlier(F.lit(step.watermark.after_ms), correction_ms) <= F.col(WINDOW_END)
                 step.hand_on(counts.where(correctable).withColumn("fresh", _bigint(0)))

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from clicktide import schemas
 from clicktide.operators.lateness import split_late
-from clicktide.sinks import StopOnInvalid
+from clicktide.sinks import Sink, StopOnInvalid
 from clicktide.streaming import event_time, reach
 from clicktide.streaming.runner import start_stream
 from tests.by_hand import DELAY, HOUR, as_lines, as_rows, correct_reach, count_reach, cut, random_events
@@ -87,6 +87,29 @@ def test_corrections_do_not_depend_on_batches_or_failures(spark, inbox):
     assert carried_rows(inbox).count() == len({member[:2] for member in correctable})
 
 
+def test_corrections_do_not_go_back_to_the_clicks_that_were_counted(inbox):
+    columns_read = set()
+
+    class NotesInputs(Sink):
+        def deliver(self, rows, label):
+            inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+            columns_read.update(name for i in range(inputs.size()) for name in inputs.apply(i).schema().fieldNames())
+
+    inbox.deliver(as_messages(["1,a,0", f"1,a,{2 * HOUR}", "1,b,1"]))
+    run_job(inbox, reach.start_reach_corrections, NotesInputs())
+    assert "arrival_ms" in columns_read and not columns_read & {"first_click", "watermark_ms"}
+
+
+def test_corrections_of_a_busy_ad_among_copies_and_null_or_empty_messages(spark, inbox, tiny_slices):
+    clicks = [(0, 0, 1, "", 0), (1, 1, 2, "a", 2 * HOUR)]
+    clicks += [(seq, seq // 2, 1, f"d{seq % 70}", 5) for seq in range(2, 100)]
+    first, second = cut(as_lines(clicks), 50)
+    inbox.deliver([*first, *first[::3], (998, 0, 0, None)], [(999, 0, 0, "")], second * 2)
+    output = inbox.table("reach", reach.CORRECTED_REACH)
+    run_job(inbox, reach.start_reach_corrections, output)
+    assert bag(output.read(spark)) == bag(correct_reach(clicks, 24 * HOUR)[0])
+
+
 def test_closed_hours_do_not_depend_on_batches_or_failures(spark, inbox):
     output = inbox.table("reach", reach.CLOSED_REACH)
     first, second, *rest = cut(as_lines(CLICKS), 50, 111, 112, 190)
