Filter by document first when a benchmark is too large to broadcast

Symptom: with a benchmark too large to broadcast, benchmark_contamination (op8) needed more task memory since it intersects in place.
Evidence: the event log shows the whole index joined by term three times, twice only to look for hot documents; the peak lay in one of those two.
Fix: in that case keep the postings of the surviving documents first, store them once, and look up the common terms among them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 761 -> 754 s, shuffle 1.07 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.50 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 113 -> 104 MB; at 6 GB of input CPU 4619 -> 4205 s, shuffle 10.79 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 28.72 -> 22.41 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 252 -> 134 MB; with hot keys, at 0.6 GB of input CPU 497 -> 520 s, shuffle 0.53 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.columns import evaluate_once
 from clicktide.operators.joins import lookup
-from clicktide.session import Scratch, broadcast_if_small, materialize, settings, shuffle_width
+from clicktide.session import Scratch, broadcast_if_small, fits_broadcast, materialize, settings, shuffle_width
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -120,7 +120,7 @@ def search(index: PositionalIndex, phrases: DataFrame, slop: int = 0, rare_terms
             candidates = scratch.table(survivors, replacing=candidates)
 
         common = terms.where(rarity >= rare_terms)
-        long_lists = lookup(_lists_of(common, index.postings), candidates.select("doc").distinct(), "doc", "left_semi")
+        long_lists = _lists_within(candidates.select("doc").distinct(), common, index.postings, scratch)
         postings = _by_stretch(long_lists, last_offset, slop)
         return materialize(_matches(_intersect(candidates, common, postings, slop, sought=F.col("length"))))
 
@@ -138,6 +138,15 @@ def _lists_of(terms: DataFrame, postings: DataFrame) -> DataFrame:
     return lookup(postings, terms.select("term").distinct(), "term", "left_semi")
 
 
+def _lists_within(docs: DataFrame, terms: DataFrame, postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The postings of ``terms`` in ``docs``. The terms filter first only if that takes no shuffle."""
+    wanted = terms.select("term").distinct()
+    if fits_broadcast(wanted):
+        return lookup(postings.join(F.broadcast(wanted), "term", "left_semi"), docs, "doc", "left_semi")
+    # Stored, because a lookup that cannot broadcast reads its rows three times.
+    return _lists_of(terms, scratch.table(lookup(postings, docs, "doc", "left_semi")))
+
+
 def _by_stretch(postings: DataFrame, last_offset: int, slop: int) -> DataFrame:
     """Deal each posting to every ``stretch`` in which a phrase that reaches it can start. Nearly always that is one."""
     position = F.col("position")

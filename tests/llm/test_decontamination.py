@@ -89,6 +89,22 @@ def test_candidates_are_not_shuffled_again_with_each_of_their_words(spark, monke
     assert sorted(key for key in keys if "doc" in key) == ["doc", *["doc, stretch"] * 4]
 
 
+def test_common_terms_too_many_to_broadcast_are_sought_only_in_the_documents_left(spark, monkeypatch):
+    searched, lists_of = [], decontamination._lists_of
+
+    def record(terms, postings):
+        searched.append(postings.count())
+        return lists_of(terms, postings)
+
+    monkeypatch.setattr(decontamination, "_lists_of", record)
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 1)
+    items = [(1, "one two three four")]
+    documents = [*items, (1, "three four " * 20), (None, "one two three four"), (2, None), (3, "")]
+    found = report(spark, documents, items)
+    assert bag((*row[:4], row[5]) for row in found) == bag(by_scanning(documents, items))
+    assert searched[-1] == 8
+
+
 def test_only_contaminated_rows_go(spark):
     rows = [(1, "the Secret answer", 1), (2, "the answer", 2), (3, None, 3), (None, "secret answer", 4)]
     clean = [*rows[1:3], (None, "no secret", 5)]
